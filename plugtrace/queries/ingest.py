@@ -1,0 +1,73 @@
+"""Reports that ingest the snapshot's log files, as real text files, and its feed, as a stream."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plugtrace.operators import profiling
+from plugtrace.plans import landing
+from plugtrace.plans.history import run_history
+from plugtrace.runtime import scratch_folder
+from plugtrace.schemas import EVENT_COLUMNS
+from plugtrace.sources import logs
+from plugtrace.sources.snapshot import (
+    charger_sites,
+    drop_files,
+    drop_lines,
+    feed_lines,
+    feed_stream,
+    raw_events,
+)
+from plugtrace.sources.warehouse import Warehouse
+from plugtrace.streaming.ingest import consume_feed, watch_drop_folder
+from plugtrace.streaming.replay import replay
+
+
+def _names_by_arrival(spark: SparkSession, folder: str) -> list[str]:
+    listing = drop_files(spark, folder).orderBy("dropped_ts", "file_name").select("file_name")
+    return [row.file_name for row in listing.collect()]
+
+
+def _unpack_logs(spark: SparkSession, folder: str, target: str) -> list[str]:
+    return logs.write_logs(drop_lines(spark, folder), _names_by_arrival(spark, folder), target)
+
+
+def log_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse counts, fleet shape, time span and balance of Starts and Stops of each log file."""
+    paths = _unpack_logs(spark, folder, scratch_folder(spark, "drop"))
+    return profiling.log_profile(logs.read_logs(spark, paths), logs.file_names(spark, paths))
+
+
+def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table after every log file was loaded into it, whatever its name."""
+    warehouse = Warehouse.temporary(spark)
+    paths = _unpack_logs(spark, folder, scratch_folder(spark, "drop"))
+    landing.load_log_files(warehouse, paths, drop_files(spark, folder))
+    return warehouse.landing.read().select(
+        F.col("source").alias("file_name"), F.col("source_seq").alias("frame_no"), *EVENT_COLUMNS
+    )
+
+
+def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts per file from two runs of the folder watcher, with files arriving between."""
+    warehouse, watched = Warehouse.temporary(spark), scratch_folder(spark, "drop")
+    names = _names_by_arrival(spark, folder)
+    for arriving in (names[: len(names) // 2], names[len(names) // 2 :]):
+        logs.write_logs(drop_lines(spark, folder), arriving, watched)
+        watch_drop_folder(watched, warehouse, drop_files(spark, folder)).awaitTermination()
+    return landing.ingest_report(warehouse).withColumnRenamed("source", "file_name")
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table after the feed was consumed into it over several runs."""
+    warehouse = Warehouse.temporary(spark)
+    replay(feed_lines(spark, folder), F.col("feed_seq"), lambda feed: consume_feed(feed, warehouse))
+    return warehouse.landing.read().select(F.col("source_seq").alias("feed_seq"), *EVENT_COLUMNS)
+
+
+def logs_to_fleet_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly charger ranking once the log files and the feed have joined the landed frames."""
+    warehouse, watched = Warehouse.temporary(spark), scratch_folder(spark, "drop")
+    landing.land_events(warehouse, raw_events(spark, folder), load_id="snapshot")
+    _unpack_logs(spark, folder, watched)
+    sites, arrivals = charger_sites(spark, folder), drop_files(spark, folder)
+    return run_history(warehouse, watched, feed_stream(spark, folder), sites, arrivals)
