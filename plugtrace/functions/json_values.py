@@ -1,5 +1,7 @@
 """Strict JSON parsing and comparison by value, on top of Spark's variant type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,22 +47,21 @@ def parse_strict(text: Column) -> Column:
     )
 
 
-def parse_members(text: Column, members: str) -> Column:
-    """Read the declared ``members`` of exactly one JSON object into a struct.
+def read_members(text: Column, members: str, read: Callable[[Column], Column]) -> Column:
+    """Parse the declared ``members`` of exactly one JSON object, and ``read`` from that struct.
 
     A value of the wrong shape becomes null and affects nothing else. The quick schema-driven
     parser cannot promise that, so the few documents it complains about are read as variants.
     """
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
-    schema = f"items array<struct<{members}, seal string>>, {_MISMATCH} string"
-    tolerant = F.try_variant_get(parse_strict(text), "$", f"struct<{members}, seal string>")
-    return bind(
-        F.from_json(sealed, schema, _STRICT),
-        lambda quick: F.when(
-            quick[_MISMATCH].isNull() & (F.get(quick["items"], 1)["seal"] == _seal(text)),
-            F.get(quick["items"], 0),
-        ).otherwise(tolerant),
-    )
+    item = f"struct<{members}, seal string>"
+
+    def checked(quick: Column) -> Column:
+        is_sound = quick[_MISMATCH].isNull() & (F.get(quick["items"], 1)["seal"] == _seal(text))
+        tolerant = F.try_variant_get(parse_strict(text), "$", item)
+        return bind(F.when(is_sound, F.get(quick["items"], 0)).otherwise(tolerant), read)
+
+    return bind(F.from_json(sealed, f"items array<{item}>, {_MISMATCH} string", _STRICT), checked)
 
 
 def is_object(value: Column) -> Column:

@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
-_EXACT = "decimal(30, 18)"
+_MILLION = 1e6
+_FINE_UNITS = 2.0**32
+_NOISE = 2.0**-51
 
 
 def parse_number(text: Column) -> Column:
@@ -14,24 +16,25 @@ def parse_number(text: Column) -> Column:
 
 
 def exact_parts(value: Column | str) -> tuple[Column, Column]:
-    """Give a double as the decimal it was written as or, if too large for one, as it is.
+    """Split a double into two whole numbers: its millionths, and fine units for what remains.
 
-    Exactly one of the two parts is filled for a non-null value.
+    Whole numbers add up without rounding, so in any order alike, until they pass 2**53. A
+    remainder that is only the binary noise of a short decimal, such as 0.1, is dropped.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    fits = F.abs(value) < 1e11
-    return F.when(fits, value.try_cast(_EXACT)), F.when(~fits, value)
+    scaled = (F.col(value) if isinstance(value, str) else value) * _MILLION
+    millionths = F.rint(scaled)
+    rest = scaled - millionths
+    return millionths, F.when(F.abs(rest) > F.abs(scaled) * _NOISE, F.rint(rest * _FINE_UNITS))
 
 
-def from_exact_parts(decimal: Column, oversized: Column) -> Column:
-    """Add up the two parts of ``exact_parts``, or sums of them; missing parts count as 0."""
-    return F.coalesce(decimal.cast("double"), F.lit(0.0)) + F.coalesce(oversized, F.lit(0.0))
+def from_exact_parts(millionths: Column, fine: Column) -> Column:
+    """Put the parts of ``exact_parts``, or sums of them, together again."""
+    return (millionths + F.coalesce(fine / _FINE_UNITS, F.lit(0.0))) / _MILLION
 
 
 def exact_sum(value: Column | str) -> Column:
-    """Aggregate: the sum in decimal arithmetic, as a double. An empty sum is 0."""
-    decimal, oversized = exact_parts(value)
-    return from_exact_parts(F.sum(decimal), F.sum(oversized))
+    """Aggregate: the sum as decimal arithmetic would give it. An empty sum is 0."""
+    return F.coalesce(from_exact_parts(*map(F.sum, exact_parts(value))), F.lit(0.0))
 
 
 def exact_mean(value: Column | str) -> Column:
@@ -40,8 +43,10 @@ def exact_mean(value: Column | str) -> Column:
 
 
 def exact_difference(left: Column, right: Column) -> Column:
-    """Subtract in decimal arithmetic, so that two close meter readings leave no binary noise."""
-    return F.coalesce((left.try_cast(_EXACT) - right.try_cast(_EXACT)).cast("double"), left - right)
+    """Subtract so that two close meter readings leave their decimal difference, without noise."""
+    rounded = F.rint((left - right) * _MILLION) / _MILLION + 0.0
+    is_noise = F.abs(left - right - rounded) <= (F.abs(left) + F.abs(right)) * _NOISE
+    return F.when(is_noise, rounded).otherwise(left - right)
 
 
 def round_half_even(value: Column, places: int) -> Column:

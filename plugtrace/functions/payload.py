@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plugtrace.functions.evaluation import bind
-from plugtrace.functions.json_values import as_integer, as_string
+from plugtrace.functions.json_values import as_integer, as_string, read_members
 from plugtrace.functions.numbers import parse_number
 from plugtrace.functions.times import parse_time
 from plugtrace.protocol import MEASURANDS
@@ -72,16 +73,31 @@ FIELDS = {
 }
 
 
-def members_of(fields: list[Field]) -> str:
-    """Declare just the payload members that the fields need, so that the parser skips the rest."""
+def may_have_fields(payload: Column) -> Column:
+    """False for the empty payloads that make up half of all traffic, which need no parsing."""
+    return F.octet_length(payload) >= len('{"":0}')
+
+
+@cache
+def read_fields(*names: str) -> Column:
+    """A struct of the named ``FIELDS`` of the ``payload`` column, from one pass over its text.
+
+    The parser skips all members that these fields do not need.
+    """
+    fields = [FIELDS[name] for name in names]
     members = sorted({member for field in fields for member in field.members})
     sample = ", ".join(sorted({member for field in fields for member in field.sample_members}))
     if sample:
         entry = f"timestamp string, sampledValue array<struct<{sample}>>"
         members.append(f"meterValue array<struct<{entry}>>")
-    return ", ".join(members)
 
+    def read(body: Column) -> Column:
+        def typed(samples: Column) -> Column:
+            return F.struct(*[FIELDS[name].read(body, samples).alias(name) for name in names])
+
+        if not sample:
+            return typed(F.lit(None))
+        return bind(F.flatten(F.array_compact(body["meterValue"]["sampledValue"])), typed)
 
-def all_samples(body: Column) -> Column:
-    """The samples of a parsed payload in list order, passing over missing lists."""
-    return F.flatten(F.array_compact(body["meterValue"]["sampledValue"]))
+    payload = F.col("payload")
+    return F.when(may_have_fields(payload), read_members(payload, ", ".join(members), read))

@@ -41,7 +41,9 @@ def fault_events(events: DataFrame) -> DataFrame:
 
 def distinct_faults(events: DataFrame) -> DataFrame:
     """Every fault report once."""
-    return select_faults(dedup_frames(of_action(events, STATUS_NOTIFICATION), *FAULT_FIELDS))
+    # Few notifications are faults, so parsing those twice costs less than shuffling all.
+    reports = with_fields(of_action(events, STATUS_NOTIFICATION), "error_code", "stated_time")
+    return select_faults(dedup_frames(reports.where(is_fault()), *FAULT_FIELDS))
 
 
 def fault_counts(events: DataFrame) -> DataFrame:

@@ -16,10 +16,13 @@ from plugtrace.functions.aggregates import first_filled, last_filled
 from plugtrace.runtime import settle
 
 BLOCK = "_block"
-BLOCK_ROWS_SETTING = "spark.plugtrace.blockRows"
-DEFAULT_BLOCK_ROWS = 32_768
+
+# A session setting: groups with more rows than this are split.
+LARGE_GROUP_SETTING = "spark.plugtrace.largeGroupRows"
+LARGE_GROUP_ROWS = 131_072
 MAX_CUTS = 8_192
 
+_BLOCKS_PER_LARGE_GROUP = 4
 _PROBES_PER_BLOCK = 16
 _LEAD_IN = "_lead_in"
 _CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -80,15 +83,17 @@ def _choose_cuts(places: DataFrame) -> tuple[str, list[int]]:
     with the input, so that at most ``MAX_CUTS`` places ever leave the cluster.
     """
     row_count = places.count()
-    smallest = int(places.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    block_rows = max(smallest, 2 * row_count // MAX_CUTS)
-    if row_count <= block_rows:
+    large = int(places.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+    if row_count <= large:
         return "[]", []
+    block_rows = max(large // _BLOCKS_PER_LARGE_GROUP, 2 * row_count // MAX_CUTS, 1)
     stride = min(_PROBES_PER_BLOCK, block_rows)
-    in_group = Window.partitionBy("place._group").orderBy("place")
+    group = Window.partitionBy("place._group")
+    is_large = F.count("*").over(group) >= stride * _BLOCKS_PER_LARGE_GROUP
+    ends_block = F.row_number().over(group.orderBy("place")) % stride == 0
     return (
         places.sample(stride / block_rows, seed=0)
-        .withColumn("is_cut", F.row_number().over(in_group) % stride == 0)
+        .withColumn("is_cut", is_large & ends_block)
         .where("is_cut")
         .limit(MAX_CUTS)
         .agg(F.to_json(F.collect_list("place"), _CUT_FORMAT), F.collect_set("place._group"))

@@ -3,32 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.functions.evaluation import once
-from plugtrace.functions.json_values import allow_repeated_keys, parse_members
-from plugtrace.functions.payload import FIELDS, all_samples, members_of
+from plugtrace.functions.json_values import allow_repeated_keys
+from plugtrace.functions.payload import read_fields
 from plugtrace.protocol import MEASURANDS, METER_VALUES
 
 CURVE_MEASURES = ("power_kw", "soc_pct", "energy_register_kwh")
 
 _IDS = ("connector_id", "transaction_id")
 _TEXTS = ("status", "error_code", "reason")
-_SHORTEST_WITH_A_FIELD = len('{"a":0}')
 
 
 def with_fields(events: DataFrame, *names: str) -> DataFrame:
     """Add the named ``FIELDS``. A payload that is no JSON object leaves all of them null."""
     allow_repeated_keys(events.sparkSession)
-    fields = {name: FIELDS[name] for name in names}
-    payload, body, samples = F.col("payload"), F.col("_body"), F.col("_samples")
-    parsed = F.when(
-        F.octet_length(payload) >= _SHORTEST_WITH_A_FIELD,
-        parse_members(payload, members_of(list(fields.values()))),
-    )
-    rows = events.select("*", once(parsed).alias("_body"))
-    if any(field.sample_members for field in fields.values()):
-        rows = rows.select("*", all_samples(body).alias("_samples"))
-    typed = [field.read(body, samples).alias(name) for name, field in fields.items()]
-    return rows.select(*events.columns, *typed)
+    # Like ``once``, the generator keeps later filters from parsing the payload again.
+    return events.select("*", F.inline(F.array(read_fields(*dict.fromkeys(names)))))
 
 
 def of_action(events: DataFrame, *actions: str) -> DataFrame:

@@ -3,16 +3,19 @@
 Rows are the same frame if charger, type, id and action are equal and their payloads are equal as
 JSON values. Respelling a payload for that comparison costs several times as much as parsing it,
 so the work is done in steps. Identical texts are collapsed first, before the shuffle, which also
-disposes of a frame with millions of copies. A large payload is then respelled only if another
-text agrees with it in everything that was parsed.
+disposes of a frame with millions of copies. A payload that states a time is then respelled only
+if another text agrees with it in its times and samples.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugtrace.functions.json_values import allow_repeated_keys, canonical_object
+from plugtrace.functions.json_values import EMPTY_OBJECT, allow_repeated_keys, canonical_object
+from plugtrace.functions.payload import may_have_fields
 from plugtrace.functions.times import period_number, seconds_between
-from plugtrace.operators.payloads import with_fields
+from plugtrace.operators.payloads import call_time, with_fields
 from plugtrace.schemas import ARRIVAL, EVENT_COLUMNS, FRAME_COLUMNS
 
 _ENVELOPE = ("charger_id", "msg_type", "unique_id", "action")
@@ -20,17 +23,24 @@ _LOOKALIKES = ("_likeness", *_ENVELOPE)
 _FRAME = (*_LOOKALIKES, "_content")
 
 
+@cache
+def _canonical_payload() -> Column:
+    payload = F.col("payload")
+    return F.when(may_have_fields(payload), canonical_object(payload)).otherwise(EMPTY_OBJECT)
+
+
 def _identify(texts: DataFrame, *fields: str) -> DataFrame:
     """Add ``fields`` and the ``_FRAME`` columns to rows that hold each text only a few times."""
-    canonical = canonical_object(F.col("payload"))
-    likeness = F.when(
-        F.col("meter_time").isNotNull(), F.xxhash64(*_ENVELOPE, "meter_time", "sample_values")
-    ).otherwise(F.xxhash64(*_ENVELOPE, canonical))
+    traits = ("payload_time", "meter_time", "sample_values")
+    likeness = F.when(call_time().isNotNull(), F.xxhash64(*_ENVELOPE, *traits)).otherwise(
+        F.xxhash64(*_ENVELOPE, _canonical_payload())
+    )
+    has_lookalike = F.count("*").over(Window.partitionBy(*_LOOKALIKES)) > 1
     return (
-        with_fields(texts, *fields, "meter_time", "sample_values")
+        with_fields(texts, *fields, *traits)
         .withColumn("_likeness", likeness)
-        .withColumn("_lookalikes", F.count("*").over(Window.partitionBy(*_LOOKALIKES)))
-        .withColumn("_content", F.when(F.col("_lookalikes") > 1, canonical))
+        .withColumn("_has_lookalike", has_lookalike)
+        .withColumn("_content", F.when(F.col("_has_lookalike"), _canonical_payload()))
     )
 
 
@@ -93,6 +103,6 @@ def with_frame_digest(events: DataFrame, only: Column | None = None) -> DataFram
     It is the costly way, for copies that are never seen together: across batches or stored days.
     """
     allow_repeated_keys(events.sparkSession)
-    text = F.concat(F.to_json(F.struct(*_ENVELOPE)), canonical_object(F.col("payload")))
+    text = F.concat(F.to_json(F.struct(*_ENVELOPE)), _canonical_payload())
     digest = F.unhex(F.sha2(text, 256))
     return events.withColumn("digest", digest if only is None else F.when(only, digest))

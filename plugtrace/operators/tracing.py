@@ -68,7 +68,9 @@ def resolve_stops(frames: DataFrame) -> DataFrame:
     """The Stops, each with the connector of its transaction, which is null if that is unknown."""
     link = nearest(F.when(F.col("action").isNull(), F.col("connector_id")))
     both = link_replies(frames).unionByName(of_action(frames, STOP))
-    return of_action(look_back(both, TRANSACTION, ARRIVAL, connector_id=link), STOP)
+    stops = of_action(look_back(both, TRANSACTION, ARRIVAL, connector_id=link), STOP)
+    # A lookup over blocks reads its input twice, which would multiply along the chain.
+    return settle(stops) if BLOCK in stops.columns else stops
 
 
 def assign_sessions(frames: DataFrame) -> DataFrame:

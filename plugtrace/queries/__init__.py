@@ -3,3 +3,35 @@
 Each takes ``(spark, folder)`` and returns a DataFrame. Those that need stored tables or a stream
 build them in a new temporary warehouse, and return what they read back from it.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Report = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = (
+    "ingest",
+    "frames",
+    "sessions",
+    "fleet",
+    "live",
+    "health",
+    "profiling",
+    "storage",
+    "streams",
+    "models",
+)
+
+
+def all_reports() -> dict[str, Report]:
+    """Every report by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in _TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -17,8 +17,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default type, this one has statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON compresses so well that one megabyte of Parquet is already worth a task.
+    # JSON compresses so well that far fewer bytes than usual are already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 BROADCAST_ROWS = 100_000
