@@ -42,9 +42,9 @@ def _trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def non_blank_lines(lines: DataFrame) -> DataFrame:
-    """Drop the lines that hold only white space; they count neither as accepted nor as skipped."""
-    return lines.where(F.col("line_text").rlike(f"[^{WHITE_SPACE}]"))
+def is_blank() -> Column:
+    """Whether a line holds only white space; it then counts neither as accepted nor as skipped."""
+    return ~F.col("line_text").rlike(f"[^{WHITE_SPACE}]")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     sender = F.substring_index("_line", SEPARATOR, 1)
     body = _trim(F.substr("_line", F.length(sender) + len(SEPARATOR) + 1))
     parsed = (
-        non_blank_lines(lines)
+        lines.where(~is_blank())
         .select("*", _trim("line_text").alias("_line"))
         .select(
             *lines.columns,

@@ -8,7 +8,6 @@ from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plugtrace.operators.faults import distinct_faults
 from plugtrace.operators.fleet import daily_stats

@@ -6,9 +6,8 @@ file becomes visible in one step, and a load that is repeated under the same id
 
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.functions.times import utc_day
@@ -16,8 +15,8 @@ from plugtrace.operators.lines import (
     accepted_frames,
     classify_lines,
     decode_frames,
+    is_blank,
     line_counts,
-    non_blank_lines,
 )
 from plugtrace.operators.ordered import BLOCK, look_back, split_groups, total
 from plugtrace.runtime import broadcast_if_small, settle
@@ -44,72 +43,72 @@ def _last_event_id(warehouse: Warehouse, load_id: str) -> int:
     return ids.where(F.col("load_id") != load_id).agg(F.max("event_id")).first()[0] or 0
 
 
-def land_file_lines(
+def land_files(
     warehouse: Warehouse,
-    lines: DataFrame,
-    files: DataFrame,
+    paths: Sequence[str],
     load_id: str,
+    landed_at: Column,
     arrivals: DataFrame | None = None,
 ) -> None:
-    """Land log lines straight from their scan, numbered by file name and then line order.
+    """Land the frames of log files, numbered by file name and then line, with a receipt per file.
 
-    ``lines`` carry the ``ingest_ts`` of their file, unless ``arrivals`` has a ``dropped_ts`` for
-    it. Every file among them or in ``files`` gets a receipt.
+    A file's frames share one ``ingest_ts``: its ``dropped_ts`` in ``arrivals``, or ``landed_at``.
 
     The frames are never shuffled. Each task counts through its own pieces of files, and only
     one row per piece is needed to work out where that count starts in the file and in the table.
     """
+    lines = read_logs(warehouse.spark, paths)
     frames = settle(decode_frames(lines).withColumn("counter", F.monotonically_increasing_id()))
-    splits = _number_splits(frames, _last_event_id(warehouse, load_id), arrivals)
+    splits = _number_splits(frames, _last_event_id(warehouse, load_id))
+    if arrivals is not None:
+        splits = splits.join(arrivals.select("file_name", "dropped_ts"), "file_name", "left")
+        landed_at = F.coalesce("dropped_ts", landed_at)
+    splits = settle(splits.withColumn("ingest_ts", landed_at))
+
     place = F.col("counter") - F.col("first_counter") + 1
-    numbered = frames.drop("ingest_ts").join(broadcast_if_small(splits), _SPLIT)
-    numbered = numbered.withColumns(
+    numbered = frames.join(broadcast_if_small(splits), _SPLIT).withColumns(
         {"event_id": F.col("id_before") + place, "source_seq": F.col("frames_before") + place}
     )
     land_events(warehouse, numbered.withColumnRenamed("file_name", "source"), load_id)
-
-    line_totals = non_blank_lines(lines).groupBy("file_name").agg(F.count("*").alias("lines"))
-    tallies = splits.unionByName(line_totals, allowMissingColumns=True)
-    tallies = tallies.unionByName(files.select("file_name"), allowMissingColumns=True)
-    ingested, read = (F.coalesce(F.sum(name), F.lit(0)) for name in ("frames", "lines"))
-    receipts = tallies.groupBy(F.col("file_name").alias("source")).agg(
-        ingested.alias("ingested"),
-        (read - ingested).alias("skipped"),
-        read.alias("total"),
-        F.max(F.col("id_before") + F.col("frames")).alias("last_event_id"),
-        F.lit(load_id).alias("load_id"),
-    )
-    warehouse.receipts.write(receipts, regroup=False)
+    receipts = _file_receipts(file_names(warehouse.spark, paths), lines, splits)
+    warehouse.receipts.write(receipts.withColumn("load_id", F.lit(load_id)), regroup=False)
 
 
-def _number_splits(frames: DataFrame, last_id: int, arrivals: DataFrame | None) -> DataFrame:
+def _number_splits(frames: DataFrame, last_id: int) -> DataFrame:
     """Per piece of a file: its frames, how many precede it in the file, and the id before it."""
     splits = frames.groupBy(*_SPLIT).agg(
-        F.count("*").alias("frames"),
-        F.min("counter").alias("first_counter"),
-        F.min("ingest_ts").alias("ingest_ts"),
+        F.count("*").alias("frames"), F.min("counter").alias("first_counter")
     )
-    if arrivals is not None:
-        dated = splits.join(arrivals.select("file_name", "dropped_ts"), "file_name", "left")
-        splits = dated.withColumn("ingest_ts", F.coalesce("dropped_ts", "ingest_ts"))
     sizes = total(F.col("frames"))
-    blocks = split_groups(settle(splits), [], _SPLIT)
-    in_load = look_back(blocks, [], _SPLIT, id_before=sizes)
+    in_load = look_back(split_groups(settle(splits), [], _SPLIT), [], _SPLIT, id_before=sizes)
     in_file = look_back(in_load, ["file_name"], _SPLIT, frames_before=sizes).drop(BLOCK)
     counted = in_file.fillna(0, ["id_before", "frames_before"])
     return counted.withColumn("id_before", F.col("id_before") + last_id)
 
 
+def _file_receipts(files: DataFrame, lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Count each file's lines, without parsing them again, and set its frames against them."""
+    read = lines.groupBy("file_name").agg(F.count_if(~is_blank()).alias("lines"))
+    counts = splits.unionByName(read, allowMissingColumns=True)
+    ingested, non_blank = (F.coalesce(F.sum(name), F.lit(0)) for name in ("frames", "lines"))
+    return (
+        counts.unionByName(files, allowMissingColumns=True)
+        .groupBy(F.col("file_name").alias("source"))
+        .agg(
+            ingested.alias("ingested"),
+            (non_blank - ingested).alias("skipped"),
+            non_blank.alias("total"),
+            F.max(F.col("id_before") + F.col("frames")).alias("last_event_id"),
+        )
+    )
+
+
 def load_log_files(
     warehouse: Warehouse, paths: Sequence[str], arrivals: DataFrame | None = None
 ) -> DataFrame:
-    """Append the frames of log files to the landing table, and return a receipt per file.
-
-    A file's frames share one ``ingest_ts``: its ``dropped_ts`` in ``arrivals``, or else now.
-    """
-    spark, load_id = warehouse.spark, f"files-{uuid.uuid4().hex}"
-    lines = read_logs(spark, paths).withColumn("ingest_ts", F.lit(datetime.now(UTC)))
-    land_file_lines(warehouse, lines, file_names(spark, paths), load_id, arrivals)
+    """Land log files now, even if they were loaded before, and return their receipts."""
+    load_id = f"files-{uuid.uuid4().hex}"
+    land_files(warehouse, paths, load_id, F.current_timestamp(), arrivals)
     return warehouse.receipts.read([load_id])
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugtrace.runtime import scratch_folder
@@ -17,15 +17,13 @@ from plugtrace.sources import files
 
 LOG_PATTERN = "ocpp-data-*.txt"
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-def _with_origin(text: DataFrame) -> DataFrame:
+
+def _scanned_name() -> Column:
     # Spark gives the name as part of a URI, in which a plus sign is not a space.
-    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
 
 
 def _base_name(path: str) -> str:
@@ -46,20 +44,25 @@ def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for name in filter(files.is_hidden, names):
         raise ValueError(f"Spark would pass over the hidden file {name!r}; rename it first")
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return _with_origin(spark.read.text(literal_paths))
+    return spark.read.text(literal_paths).select(
+        _scanned_name(),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
 
 
-def stream_logs(spark: SparkSession, folder: str, pattern: str = LOG_PATTERN) -> DataFrame:
-    """The lines of the matching files in a folder. Each name is read once, however old the file."""
-    reader = spark.readStream.options(pathGlobFilter=pattern, fileNameOnly=True, maxFileAge="36500d")
-    return _with_origin(reader.text(folder))
+def discover_logs(spark: SparkSession, folder: str, pattern: str = LOG_PATTERN) -> DataFrame:
+    """A stream of the ``file_name`` of each matching, non-empty file that appears in a folder."""
+    # By default Spark would ignore a file that is a week older than the newest it has seen.
+    reader = spark.readStream.options(pathGlobFilter=pattern, maxFileAge="36500d")
+    return reader.load(folder, "binaryFile", _LISTING).select(_scanned_name())
 
 
 def empty_logs(spark: SparkSession, folder: str, pattern: str = LOG_PATTERN) -> DataFrame:
-    """The names of the matching files without content, of which a scan shows no trace."""
+    """The ``file_name`` of each matching file without content, of which a scan shows no trace."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    filled = _with_origin(listing.withColumn("value", F.lit(None))).select("file_name")
-    return file_names(spark, [unquote(uri) for uri in listing.inputFiles()]).subtract(filled)
+    listed = file_names(spark, [unquote(uri) for uri in listing.inputFiles()])
+    return listed.subtract(listing.select(_scanned_name()))
 
 
 def write_logs(lines: DataFrame, names: Sequence[str], folder: str) -> list[str]:

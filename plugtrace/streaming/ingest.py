@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plugtrace.plans.landing import land_feed_lines, land_file_lines
-from plugtrace.sources.logs import LOG_PATTERN, empty_logs, stream_logs
+from plugtrace.plans.landing import land_feed_lines, land_files
+from plugtrace.sources.logs import LOG_PATTERN, discover_logs, empty_logs
 from plugtrace.sources.warehouse import Warehouse
 from plugtrace.streaming.batches import Job
 
@@ -39,14 +39,16 @@ def watch_drop_folder(
     Files must appear whole, by a rename. Their frames take the file's ``dropped_ts`` in
     ``arrivals`` as ``ingest_ts``, or else the time of the scan that found it.
     """
+    spark = warehouse.spark
 
     def process(batch: DataFrame, batch_id: int) -> None:
         load_id = _load_id(batch, batch_id)
-        earlier = warehouse.receipts.read().where(F.col("load_id") != load_id)
-        empty = empty_logs(warehouse.spark, folder, pattern).subtract(earlier.select("source"))
-        land_file_lines(warehouse, batch, empty, load_id, arrivals)
-
-    lines = stream_logs(warehouse.spark, folder, pattern)
-    return Job(warehouse, "watch_drop_folder").start(
-        lines.withColumn("ingest_ts", F.current_timestamp()), process, every
-    )
+        loaded = warehouse.receipts.read().where(F.col("load_id") != load_id).select("source")
+        found = batch.select("file_name").union(empty_logs(spark, folder, pattern))
+        paths = [f"{folder}/{file.file_name}" for file in found.subtract(loaded).collect()]
+        if paths:
+            scanned_at = batch.agg(F.min("scanned_at")).scalar()
+            land_files(warehouse, paths, load_id, scanned_at, arrivals)
+
+    names = discover_logs(spark, folder, pattern).withColumn("scanned_at", F.current_timestamp())
+    return Job(warehouse, "watch_drop_folder").start(names, process, every)
