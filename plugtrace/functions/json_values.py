@@ -1,6 +1,6 @@
 """Strict JSON parsing and comparison by value, on top of Spark's variant type."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +47,19 @@ def parse_strict(text: Column) -> Column:
     )
 
 
-def read_members(text: Column, members: str, read: Callable[[Column], Column]) -> Column:
+def object_type(members: Iterable[str]) -> str:
+    """The struct type with these declared members, in the key order of ``canonical_object``."""
+    return f"struct<{', '.join(sorted(set(members)))}>"
+
+
+def read_members(text: Column, members: Iterable[str], read: Callable[[Column], Column]) -> Column:
     """Parse the declared ``members`` of exactly one JSON object, and ``read`` from that struct.
 
     A value of the wrong shape becomes null and affects nothing else. The quick schema-driven
     parser cannot promise that, so the few documents it complains about are read as variants.
     """
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
-    item = f"struct<{members}, seal string>"
+    item = object_type([*members, "seal string"])
 
     def checked(quick: Column) -> Column:
         is_sound = quick[_MISMATCH].isNull() & (F.get(quick["items"], 1)["seal"] == _seal(text))
@@ -93,6 +98,30 @@ def canonical_object(text: Column) -> Column:
     return bind(parse_strict(text), respell)
 
 
+def canonical_from_members(text: Column, parsed: Column, variants: Iterable[str]) -> Column:
+    """The result of ``canonical_object`` at a fraction of its cost, or null where that is unsure.
+
+    ``parsed`` comes from ``read_members``, and ``variants`` are its members of that type. Printing
+    it is canonical unless parsing dropped a member, which loses a colon, turned a value into text,
+    which adds quotes, or met anything but plain strings and integers.
+    """
+
+    def occurrences(within: Column, mark: str) -> Column:
+        return F.octet_length(within) - F.octet_length(F.replace(within, F.lit(mark)))
+
+    def if_faithful(printed: Column) -> Column:
+        kinds = F.concat_ws("", *[F.schema_of_variant(parsed[name]) for name in variants])
+        return F.when(
+            kinds.rlike("^(BIGINT|STRING)*$")
+            & ~(text.contains("\\") | printed.contains("null"))
+            & (occurrences(printed, ":") == occurrences(text, ":"))
+            & (occurrences(printed, '"') == occurrences(text, '"')),
+            printed,
+        )
+
+    return bind(F.to_json(parsed, {"ignoreNullFields": "true"}), if_faithful)
+
+
 def _spell_doubles_plainly(text: Column) -> Column:
     """Make ``1e2``, which a variant keeps as a double and prints as ``100.0``, equal to ``100``."""
 

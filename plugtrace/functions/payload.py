@@ -8,10 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plugtrace.functions.evaluation import bind
-from plugtrace.functions.json_values import as_integer, as_string, read_members
+from plugtrace.functions.json_values import (
+    as_integer,
+    as_string,
+    canonical_from_members,
+    canonical_object,
+    object_type,
+    read_members,
+)
 from plugtrace.functions.numbers import parse_number
 from plugtrace.functions.times import parse_time
-from plugtrace.protocol import MEASURANDS
+from plugtrace.protocol import COMMON_MEMBERS, MEASURANDS, SAMPLE_MEMBERS
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,12 @@ def _measurand(name: str) -> Field:
     return Field(read, sample_members=("measurand string", "value string"))
 
 
+def _canonical_payload(body: Column, _: Column) -> Column:
+    payload = F.col("payload")
+    variants = [name for name, kind in COMMON_MEMBERS.items() if kind == "variant"]
+    return F.coalesce(canonical_from_members(payload, body, variants), canonical_object(payload))
+
+
 FIELDS = {
     "connector_id": _member("connectorId", as_integer),
     "transaction_id": _member("transactionId", as_integer),
@@ -65,19 +78,16 @@ FIELDS = {
         lambda _, samples: as_string(F.get(F.array_compact(samples), 0)["context"]),
         sample_members=("context variant",),
     ),
-    "sample_values": Field(
-        lambda _, samples: samples["value"].try_cast("array<double>"),
-        sample_members=("value string",),
+    # The whole payload, spelled so that equal values give equal text.
+    "canonical_payload": Field(
+        _canonical_payload,
+        tuple(f"{name} {kind}" for name, kind in COMMON_MEMBERS.items()),
+        tuple(f"{name} string" for name in SAMPLE_MEMBERS),
     ),
     **{column: _measurand(name) for column, name in MEASURANDS.items()},
 }
 
 
-def may_have_fields(payload: Column) -> Column:
-    """False for the empty payloads that make up half of all traffic, which need no parsing."""
-    return F.octet_length(payload) >= len('{"":0}')
-
-
 @cache
 def read_fields(*names: str) -> Column:
     """A struct of the named ``FIELDS`` of the ``payload`` column, from one pass over its text.
@@ -85,11 +95,11 @@ def read_fields(*names: str) -> Column:
     The parser skips all members that these fields do not need.
     """
     fields = [FIELDS[name] for name in names]
-    members = sorted({member for field in fields for member in field.members})
-    sample = ", ".join(sorted({member for field in fields for member in field.sample_members}))
+    members = [member for field in fields for member in field.members]
+    sample = [member for field in fields for member in field.sample_members]
     if sample:
-        entry = f"timestamp string, sampledValue array<struct<{sample}>>"
-        members.append(f"meterValue array<struct<{entry}>>")
+        entry = object_type(["timestamp string", f"sampledValue array<{object_type(sample)}>"])
+        members.append(f"meterValue array<{entry}>")
 
     def read(body: Column) -> Column:
         def typed(samples: Column) -> Column:
@@ -100,4 +110,5 @@ def read_fields(*names: str) -> Column:
         return bind(F.flatten(F.array_compact(body["meterValue"]["sampledValue"])), typed)
 
     payload = F.col("payload")
-    return F.when(may_have_fields(payload), read_members(payload, ", ".join(members), read))
+    # Half of all payloads are empty, and need no parsing.
+    return F.when(F.octet_length(payload) >= len('{"":0}'), read_members(payload, members, read))

@@ -7,13 +7,15 @@ from plugtrace.functions.times import seconds_between, utc_day
 from plugtrace.operators.ordered import collapse_runs
 from plugtrace.operators.payloads import of_action, with_fields
 from plugtrace.operators.ranges import join_instants
-from plugtrace.operators.replays import dedup_frames
+from plugtrace.operators.replays import dedup_frames, first_copies, with_frame_digest
 from plugtrace.protocol import NO_ERROR, STATUS_NOTIFICATION
 from plugtrace.schemas import CONNECTOR
 
 WHOLE_CHARGER = 0
 FAULT_FIELDS = ("connector_id", "status", "error_code", "stated_time")
 
+_FAULT_COLUMNS = ("event_id", *CONNECTOR, "status", "error_code", "fault_time", "day", "ingest_ts")
+
 
 def is_fault() -> Column:
     """Whether a typed frame reports an error code at a valid time. Its status plays no role."""
@@ -21,42 +23,32 @@ def is_fault() -> Column:
     return F.coalesce((F.col("action") == STATUS_NOTIFICATION) & reports_error, F.lit(False))
 
 
-def select_faults(frames: DataFrame) -> DataFrame:
-    """The faults among frames that have the ``FAULT_FIELDS``."""
-    return frames.where(is_fault()).select(
-        "event_id",
-        *CONNECTOR,
-        "status",
-        "error_code",
-        F.col("stated_time").alias("fault_time"),
-        utc_day("stated_time").alias("day"),
-        "ingest_ts",
-    )
+def _fault_reports(events: DataFrame) -> DataFrame:
+    reports = with_fields(of_action(events, STATUS_NOTIFICATION), *FAULT_FIELDS).where(is_fault())
+    return reports.withColumns({"fault_time": F.col("stated_time"), "day": utc_day("stated_time")})
 
 
 def fault_events(events: DataFrame) -> DataFrame:
     """Every fault report as it landed, replays included."""
-    return select_faults(with_fields(of_action(events, STATUS_NOTIFICATION), *FAULT_FIELDS))
+    return _fault_reports(events).select(*_FAULT_COLUMNS)
+
+
+def digested_faults(events: DataFrame) -> DataFrame:
+    """Every fault report, with a ``digest`` that is equal for its copies."""
+    return with_frame_digest(_fault_reports(events)).select(*_FAULT_COLUMNS, "digest")
 
 
 def distinct_faults(events: DataFrame) -> DataFrame:
     """Every fault report once."""
-    # Few notifications are faults, so parsing those twice costs less than shuffling all.
-    reports = with_fields(of_action(events, STATUS_NOTIFICATION), "error_code", "stated_time")
-    return select_faults(dedup_frames(reports.where(is_fault()), *FAULT_FIELDS))
+    return first_copies(digested_faults(events))
 
 
 def fault_counts(events: DataFrame) -> DataFrame:
     """Fault reports per connector and day, as landed and without replays."""
-    landed = fault_events(events).withColumn("is_distinct", F.lit(False))
-    distinct = distinct_faults(events).withColumn("is_distinct", F.lit(True))
     return (
-        landed.unionByName(distinct)
+        digested_faults(events)
         .groupBy(*CONNECTOR, "day")
-        .agg(
-            F.count_if(~F.col("is_distinct")).alias("fault_count"),
-            F.count_if("is_distinct").alias("distinct_faults"),
-        )
+        .agg(F.count("*").alias("fault_count"), F.count_distinct("digest").alias("distinct_faults"))
     )
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.functions.json_values import allow_repeated_keys
-from plugtrace.functions.payload import read_fields
+from plugtrace.functions.payload import FIELDS, read_fields
 from plugtrace.protocol import MEASURANDS, METER_VALUES
+from plugtrace.runtime import spread_for_parsing
 
 CURVE_MEASURES = ("power_kw", "soc_pct", "energy_register_kwh")
 
@@ -16,6 +17,8 @@ _TEXTS = ("status", "error_code", "reason")
 def with_fields(events: DataFrame, *names: str) -> DataFrame:
     """Add the named ``FIELDS``. A payload that is no JSON object leaves all of them null."""
     allow_repeated_keys(events.sparkSession)
+    if any(FIELDS[name].sample_members for name in names):
+        events = spread_for_parsing(events)
     # Like ``once``, the generator keeps later filters from parsing the payload again.
     return events.select("*", F.inline(F.array(read_fields(*dict.fromkeys(names)))))
 

@@ -1,72 +1,49 @@
 """Recognise copies of one frame, so that a replay never counts twice.
 
 Rows are the same frame if charger, type, id and action are equal and their payloads are equal as
-JSON values. Respelling a payload for that comparison costs several times as much as parsing it,
-so the work is done in steps. Identical texts are collapsed first, before the shuffle, which also
-disposes of a frame with millions of copies. A payload that states a time is then respelled only
-if another text agrees with it in its times and samples.
+JSON values. A 16-byte digest of all that stands in for it, so payloads need not be shuffled.
 """
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugtrace.functions.json_values import EMPTY_OBJECT, allow_repeated_keys, canonical_object
-from plugtrace.functions.payload import may_have_fields
-from plugtrace.functions.times import period_number, seconds_between
-from plugtrace.operators.payloads import call_time, with_fields
-from plugtrace.schemas import ARRIVAL, EVENT_COLUMNS, FRAME_COLUMNS
+from plugtrace.functions.json_values import EMPTY_OBJECT
+from plugtrace.functions.times import seconds_between
+from plugtrace.operators.payloads import with_fields
+from plugtrace.schemas import EVENT_COLUMNS
 
-_ENVELOPE = ("charger_id", "msg_type", "unique_id", "action")
-_LOOKALIKES = ("_likeness", *_ENVELOPE)
-_FRAME = (*_LOOKALIKES, "_content")
+_DIGEST_BYTES = 16
 
 
-@cache
-def _canonical_payload() -> Column:
-    payload = F.col("payload")
-    return F.when(may_have_fields(payload), canonical_object(payload)).otherwise(EMPTY_OBJECT)
+def with_frame_digest(events: DataFrame, *fields: str) -> DataFrame:
+    """Add the ``digest`` that copies share and, from the same parse, the named payload fields."""
+    envelope = F.to_json(F.array("charger_id", F.col("msg_type").cast("string"), "unique_id", "action"))
+    frame = F.concat(envelope, F.coalesce("canonical_payload", F.lit(EMPTY_OBJECT)))
+    digest = F.substring(F.unhex(F.sha2(frame, 256)), 1, _DIGEST_BYTES)
+    parsed = with_fields(events, *fields, "canonical_payload")
+    return parsed.select(*events.columns, *fields, digest.alias("digest"))
 
 
-def _identify(texts: DataFrame, *fields: str) -> DataFrame:
-    """Add ``fields`` and the ``_FRAME`` columns to rows that hold each text only a few times."""
-    traits = ("payload_time", "meter_time", "sample_values")
-    likeness = F.when(call_time().isNotNull(), F.xxhash64(*_ENVELOPE, *traits)).otherwise(
-        F.xxhash64(*_ENVELOPE, _canonical_payload())
-    )
-    has_lookalike = F.count("*").over(Window.partitionBy(*_LOOKALIKES)) > 1
-    return (
-        with_fields(texts, *fields, *traits)
-        .withColumn("_likeness", likeness)
-        .withColumn("_has_lookalike", has_lookalike)
-        .withColumn("_content", F.when(F.col("_has_lookalike"), _canonical_payload()))
-    )
+def first_copies(digested: DataFrame) -> DataFrame:
+    """Keep the copy of each frame that has the lowest event id."""
+    # Spark applies this limit before the shuffle too, so a task sends one row per frame at most.
+    copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("event_id"))
+    return digested.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no", "digest")
 
 
 def dedup_frames(events: DataFrame, *fields: str) -> DataFrame:
-    """Keep each frame's copy with the lowest event id, and add the named payload ``fields``."""
-    texts = events.groupBy(*FRAME_COLUMNS).agg(
-        F.min("event_id").alias("event_id"), F.min_by("ingest_ts", "event_id").alias("ingest_ts")
-    )
-    copy_number = F.row_number().over(Window.partitionBy(*_FRAME).orderBy("event_id"))
-    firsts = _identify(texts, *fields).withColumn("_copy", copy_number).where("_copy = 1")
-    return firsts.select(*EVENT_COLUMNS, *fields)
+    """Collapse replayed frames to their first copy, and add the named payload ``fields``."""
+    return first_copies(with_frame_digest(events.select(*EVENT_COLUMNS), *fields))
 
 
 def replay_audit(events: DataFrame) -> DataFrame:
     """Per charger: how much of its traffic is replayed, and how late the copies come."""
-    texts = events.groupBy(*FRAME_COLUMNS).agg(
-        F.count("*").alias("copies"),
-        F.min("ingest_ts").alias("first_ts"),
-        F.max("ingest_ts").alias("last_ts"),
-    )
     frames = (
-        _identify(texts)
-        .groupBy(*_FRAME)
+        with_frame_digest(events)
+        .groupBy("charger_id", "digest")
         .agg(
-            F.sum("copies").alias("copies"),
-            seconds_between(F.min("first_ts"), F.max("last_ts")).alias("spread"),
+            F.count("*").alias("copies"),
+            seconds_between(F.min("ingest_ts"), F.max("ingest_ts")).alias("spread"),
         )
     )
     return frames.groupBy("charger_id").agg(
@@ -76,33 +53,3 @@ def replay_audit(events: DataFrame) -> DataFrame:
         F.max("copies").alias("max_copies"),
         F.max("spread").alias("max_replay_seconds"),
     )
-
-
-def replay_bursts(events: DataFrame, window_seconds: int, *fields: str) -> DataFrame:
-    """Reduce the copies of each text to its first arrival in every period of the window's length.
-
-    ``last_ts`` is the text's last arrival in that period. ``is_fresh`` marks the rows that no copy
-    of their frame precedes by the window or less; the rows reduced away cannot be fresh.
-    """
-    bursts = (
-        events.groupBy(*FRAME_COLUMNS, period_number("ingest_ts", window_seconds))
-        .agg(F.min(F.struct(*ARRIVAL)).alias("first"), F.max("ingest_ts").alias("last_ts"))
-        .select(*FRAME_COLUMNS, "first.*", "last_ts")
-    )
-    copies = Window.partitionBy(*_FRAME).orderBy(*ARRIVAL)
-    last_heard = F.max("last_ts").over(copies.rowsBetween(Window.unboundedPreceding, -1))
-    is_fresh = F.coalesce(seconds_between(last_heard, "ingest_ts") > window_seconds, F.lit(True))
-    return _identify(bursts, *fields).select(
-        *EVENT_COLUMNS, *fields, "last_ts", is_fresh.alias("is_fresh")
-    )
-
-
-def with_frame_digest(events: DataFrame, only: Column | None = None) -> DataFrame:
-    """Add a ``digest`` that is equal exactly for copies, to all rows or ``only`` to some.
-
-    It is the costly way, for copies that are never seen together: across batches or stored days.
-    """
-    allow_repeated_keys(events.sparkSession)
-    text = F.concat(F.to_json(F.struct(*_ENVELOPE)), _canonical_payload())
-    digest = F.unhex(F.sha2(text, 256))
-    return events.withColumn("digest", digest if only is None else F.when(only, digest))

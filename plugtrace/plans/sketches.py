@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from plugtrace.operators.fleet import in_periods
 from plugtrace.operators.replays import with_frame_digest
 from plugtrace.plans.archive import with_ingest_day
-from plugtrace.schemas import FRAME_COLUMNS
 from plugtrace.sources.warehouse import Warehouse
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
@@ -21,12 +20,11 @@ def sketch_days(
 ) -> None:
     """Store one summary for each of the given ingestion days, or for all, that has events."""
     dated = warehouse.sketches.within(with_ingest_day(events), days)
-    texts = dated.groupBy("ingest_day", *FRAME_COLUMNS).count()
     summaries = (
-        with_frame_digest(texts)
+        with_frame_digest(dated)
         .groupBy("ingest_day")
         .agg(
-            F.sum("count").alias("landed"),
+            F.count("*").alias("landed"),
             # Hashed first, because a sketch ignores the empty string.
             F.hll_sketch_agg(F.xxhash64("charger_id"), _REGISTER_BITS).alias("chargers"),
             F.hll_sketch_agg("digest", _REGISTER_BITS).alias("frames"),

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plugtrace.operators import calls, lines, payloads, replays
+from plugtrace.runtime import spread_for_parsing
 from plugtrace.sources.snapshot import drop_lines, feed_lines, raw_events
 
 
 def decode_frames(spark: SparkSession, folder: str) -> DataFrame:
     """The protocol frame of every accepted feed line."""
-    return lines.decode_frames(feed_lines(spark, folder).select("feed_seq", "line_text"))
+    feed = feed_lines(spark, folder).select("feed_seq", "line_text")
+    return lines.decode_frames(spread_for_parsing(feed))
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every skipped line of the log files with its reason, so that none is lost silently."""
-    rejected = lines.rejected_lines(drop_lines(spark, folder))
+    rejected = lines.rejected_lines(spread_for_parsing(drop_lines(spark, folder)))
     return rejected.select("file_name", "line_no", "reason", "line_text")
 
 

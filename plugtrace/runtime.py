@@ -17,13 +17,13 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default type, this one has statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON compresses so well that far fewer bytes than usual are already worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 BROADCAST_ROWS = 100_000
 
+_SMALLEST_SCAN_TASK_BYTES = 4 << 20
+_SMALLEST_PARSE_TASK_BYTES = 128 << 10
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -71,3 +71,18 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow, settled ``rows`` and ask for a broadcast join only if they are few."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores. One that fills them anyway is left as it is.
+
+    JSON compresses so well that a few megabytes, which Spark scans in one task, take seconds
+    to parse.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _SMALLEST_PARSE_TASK_BYTES)
+    is_too_coarse = tasks > 1 and size < cores * _SMALLEST_SCAN_TASK_BYTES
+    return rows.repartition(tasks) if is_too_coarse else rows

@@ -35,6 +35,14 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
         return self.within(rows, partitions)
 
+    def stream(self) -> DataFrame:
+        """The table's rows as they are written. A partition that is replaced comes again in full."""
+        files.make_folder(self.spark, self.path)
+        stored = no_rows(self.spark, self.schema).drop(*self.partition_by).schema
+        # A file can vanish only because its partition was replaced, by files that are yet to come.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        return reader.schema(stored).parquet(self.path)
+
     def within(self, rows: DataFrame, partitions: Collection | None) -> DataFrame:
         """Keep the rows that belong in the given top-level partitions; ``None`` keeps all."""
         if partitions is None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plugtrace.functions.json_values import allow_repeated_keys
-from plugtrace.runtime import no_rows, settle
+from plugtrace.runtime import no_rows
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 
@@ -42,6 +42,16 @@ class Job:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
+    def received(self, batch: DataFrame) -> DataFrame:
+        """Run a stateful batch exactly once, and give its rows to the warehouse's own session.
+
+        The session of a stateful query has adaptive execution off, and so would not split
+        skewed joins.
+        """
+        path = f"{self.folder}/received"
+        batch.write.mode("overwrite").parquet(path)
+        return self.warehouse.spark.read.schema(batch.schema).parquet(path)
+
     def carried_into(self, batch_id: int, schema: str) -> DataFrame:
         """The rows that the batch before this one carried over."""
         spark = self.warehouse.spark
@@ -70,9 +80,10 @@ class Ledger:
 
     table: Table
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Record a batch's rows."""
-        self.table.write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch's rows, and return them as read back, like ``Job.received``."""
+        self.table.write(rows.withColumn("batch_id", F.lit(batch_id)))
+        return self.table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def before(self, batch_id: int, *partitions: object) -> DataFrame:
         """What earlier batches recorded in the given partitions."""
@@ -80,8 +91,7 @@ class Ledger:
 
     def extend_groups(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """Record a batch's rows, and return all recorded rows of the groups that they add to."""
-        rows = settle(rows)
-        self.add(rows, batch_id)
+        rows = self.add(rows, batch_id)
         group = F.struct(*keys).alias("_group")
         recorded = self.table.read(self.table.partitions_of(rows)).select("*", group)
         return recorded.join(rows.select(group).distinct(), "_group", "left_semi").drop("_group")

@@ -6,15 +6,15 @@ task. Here it is always the right copy, and copies are combined before the shuff
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plugtrace.functions.times import shifted
+from plugtrace.functions.times import period_number, seconds_between, shifted
 from plugtrace.operators.live import LIVE_MINUTES
-from plugtrace.operators.replays import replay_bursts
+from plugtrace.operators.replays import with_frame_digest
 from plugtrace.runtime import settle
-from plugtrace.schemas import EVENT_COLUMNS, RAW_EVENTS
+from plugtrace.schemas import ARRIVAL, EVENT_COLUMNS, RAW_EVENTS
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 from plugtrace.streaming.batches import Job
@@ -25,26 +25,28 @@ def fresh_events_table(warehouse: Warehouse) -> Table:
     return warehouse.table("fresh_events", f"{RAW_EVENTS}, batch_id bigint", "batch_id")
 
 
-def fresh_in_batch(
-    job: Job, batch: DataFrame, batch_id: int, window_minutes: int, *fields: str
-) -> DataFrame:
-    """The batch's rows that no copy precedes within the window, with the named payload fields.
+def fresh_in_batch(job: Job, frames: DataFrame, batch_id: int, window_minutes: int) -> DataFrame:
+    """The batch's frames that no copy with their ``digest`` precedes within the window.
 
-    The last arrival of each text is carried over for as long as it lies in the window.
+    Each frame's last arrival is carried over for as long as it lies in the window.
     """
-    window_seconds = window_minutes * 60
-    carried = job.carried_into(batch_id, RAW_EVENTS)
-    events = batch.select(*EVENT_COLUMNS).unionByName(carried)
-    bursts = settle(replay_bursts(events, window_seconds, *fields))
-
-    horizon = shifted(bursts.agg(F.max("last_ts")).scalar(), -window_seconds)
-    # Without an id, a carried row sorts before new copies of its instant and is never emitted.
-    remembered = bursts.where(F.col("last_ts") >= horizon).withColumns(
-        {"ingest_ts": F.col("last_ts"), "event_id": F.lit(None).cast("bigint")}
+    seconds = window_minutes * 60
+    others = [name for name in frames.columns if name not in ("digest", *ARRIVAL)]
+    # Within a period of the window's length only the first copy can be fresh. Reducing to it
+    # leaves a frame one row per period, however many copies it has.
+    bursts = frames.groupBy("digest", period_number("ingest_ts", seconds)).agg(
+        F.min(F.struct(*ARRIVAL, *others)).alias("first"), F.max("ingest_ts").alias("last_ts")
     )
-    job.carry_over(remembered.select(*EVENT_COLUMNS), batch_id)
-    fresh = bursts.where(F.col("is_fresh") & F.col("event_id").isNotNull())
-    return fresh.select(*EVENT_COLUMNS, *fields)
+    bursts = bursts.select("digest", "first", "last_ts").unionByName(
+        job.carried_into(batch_id, "digest binary, last_ts timestamp"), allowMissingColumns=True
+    )
+    carried_first = Window.partitionBy("digest").orderBy("first.ingest_ts", "last_ts")
+    bursts = settle(bursts.withColumn("last_heard", F.lag("last_ts").over(carried_first)))
+
+    horizon = shifted(bursts.agg(F.max("last_ts")).scalar(), -seconds)
+    job.carry_over(bursts.where(F.col("last_ts") >= horizon).select("digest", "last_ts"), batch_id)
+    is_replay = seconds_between("last_heard", "first.ingest_ts") <= seconds
+    return bursts.where(F.col("first").isNotNull() & ~is_replay.eqNullSafe(True)).select("first.*")
 
 
 def drop_recent_replays(
@@ -62,7 +64,7 @@ def drop_recent_replays(
             fresh.withColumn("batch_id", F.lit(batch_id)), regroup=False
         )
 
-    return job.start(events, process, every)
+    return job.start(with_frame_digest(events.select(*EVENT_COLUMNS)), process, every)
 
 
 def leading_copies(frames: DataFrame, precedence: Sequence[str]) -> DataFrame:

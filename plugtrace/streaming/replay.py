@@ -11,6 +11,8 @@ from plugtrace.sources import files
 
 DELIVERIES = 3
 
+_MIN_FILE_ROWS = 2_000
+
 
 def replay(
     rows: DataFrame,
@@ -26,9 +28,14 @@ def replay(
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     shares = [count / deliveries for count in range(1, deliveries + 1)]
-    limits = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+    count, limits = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
+    if count == 0:
+        return
     delivery = sum(((position > limit).cast("int") for limit in limits[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/pending")
+    # Enough files for each delivery to keep all cores busy.
+    file_rows = max(count // (deliveries * spark.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
+    writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_rows)
+    writer.partitionBy("delivery").parquet(f"{folder}/pending")
 
     files.make_folder(spark, f"{folder}/inbox")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plugtrace.functions.times import utc_day
 from plugtrace.operators.faults import is_fault
 from plugtrace.operators.fleet import daily_stats
-from plugtrace.operators.payloads import event_time, of_action, with_fields
+from plugtrace.operators.payloads import event_time, of_action
 from plugtrace.operators.replays import with_frame_digest
 from plugtrace.operators.sessions import (
     as_tallies,
@@ -107,8 +107,7 @@ class _Keeper:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         warehouse = self.job.warehouse
-        batch = settle(batch)
-        self.ledger.add(batch, batch_id)
+        batch = self.ledger.add(batch, batch_id)
         ticks = self.ledger.before(batch_id, _CLOCK)
         clock, changes_past = _take_stock(batch, ticks)
 
@@ -172,21 +171,20 @@ def _ledger_candidates(events: DataFrame) -> DataFrame:
         .when(F.col("action").isin(STOP, METER_VALUES), _CHARGING)
         .when(is_session_frame(), _OPENING)
     )
-    typed = with_fields(events, *SESSION_FIELDS, "error_code", "stated_time")
-    frames = with_frame_digest(typed.withColumn("role", role), only=F.col("role").isNotNull())
+    frames = with_frame_digest(events, *SESSION_FIELDS, "error_code", "stated_time")
 
     def entry(digest: Column, lateness: Column, role: Column) -> Column:
         return F.struct(digest.alias("digest"), lateness.alias("lateness"), role.alias("role"))
 
     entries = F.array(
-        entry(F.col("digest"), F.lit(0).cast("bigint"), F.col("role")),
+        entry(F.col("digest"), F.lit(0).cast("bigint"), role),
         *[
             entry(F.lit(time).cast("binary"), -F.unix_micros(time), F.lit(_CLOCK))
             for time in ("ingest_ts", "payload_time")
         ],
     )
     kept = ("event_id", "ingest_ts", "charger_id", "unique_id", "action", *SESSION_FIELDS)
-    return frames.select(*kept, F.inline(entries)).dropna(subset=["digest", "lateness"])
+    return frames.select(*kept, F.inline(entries)).dropna(subset=["role", "lateness"])
 
 
 def _changes_past(ticks: DataFrame) -> Column:

@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plugtrace.functions.numbers import exact_sum
 from plugtrace.functions.times import period_number, utc_day
-from plugtrace.operators.faults import FAULT_FIELDS, is_fault
+from plugtrace.operators.faults import digested_faults
 from plugtrace.operators.live import LIVE_MINUTES
-from plugtrace.operators.payloads import of_action, sample_time, with_fields
+from plugtrace.operators.payloads import of_action, sample_time
 from plugtrace.operators.replays import with_frame_digest
 from plugtrace.operators.sites import with_sites
-from plugtrace.protocol import METER_VALUES, STATUS_NOTIFICATION
-from plugtrace.runtime import settle
-from plugtrace.schemas import CONNECTOR
+from plugtrace.protocol import METER_VALUES
+from plugtrace.schemas import ARRIVAL, CONNECTOR
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 from plugtrace.streaming.batches import Job
@@ -57,8 +56,7 @@ def count_daily_faults(
     group = ["site_id", "day", "error_code"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Settled first: the state store commits only if every task of the batch is run.
-        new = settle(batch).where(~F.col("displaces")).withColumn("faults", F.lit(1))
+        new = job.received(batch).where(~F.col("displaces")).withColumn("faults", F.lit(1))
         by_charger = totals(new, ["charger_id", "day", "error_code"])
         added = totals(with_sites(by_charger, sites), group)
         recorded = job.ledger(_FAULTS, "day").extend_groups(added, batch_id, group)
@@ -69,15 +67,7 @@ def count_daily_faults(
             F.sum("faults").alias("faults"), F.max("last_fault_time").alias("last_fault_time")
         )
 
-    reports = with_fields(of_action(events, STATUS_NOTIFICATION), *FAULT_FIELDS).where(is_fault())
-    faults = with_frame_digest(reports).select(
-        "digest",
-        "event_id",
-        "charger_id",
-        "error_code",
-        utc_day("stated_time").alias("day"),
-        F.col("stated_time").alias("last_fault_time"),
-    )
+    faults = digested_faults(events).withColumnRenamed("fault_time", "last_fault_time")
     return job.start(leading_copies(faults, ["event_id"]), process, every, output_mode="update")
 
 
@@ -99,8 +89,7 @@ def track_site_load(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         added = (
-            fresh_in_batch(job, batch, batch_id, LIVE_MINUTES, *fields)
-            .where(F.col("power_kw").isNotNull())
+            fresh_in_batch(job, batch, batch_id, LIVE_MINUTES)
             .groupBy(*CONNECTOR, window_start.alias("window_start"))
             .agg(F.count("*").alias("samples"), exact_sum("power_kw").alias("power_sum"))
             .withColumn("day", utc_day("window_start"))
@@ -119,4 +108,6 @@ def track_site_load(
         )
         site_load_table(warehouse).upsert(loads, group)
 
-    return job.start(of_action(events, METER_VALUES), process, every)
+    meters = with_frame_digest(of_action(events, METER_VALUES), *fields)
+    samples = meters.where(F.col("power_kw").isNotNull())
+    return job.start(samples.select("digest", *ARRIVAL, "charger_id", *fields), process, every)

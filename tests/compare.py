@@ -3,6 +3,7 @@
 import json
 import math
 from fractions import Fraction
+from pathlib import Path
 
 
 def rows_of(frame):
@@ -42,3 +43,18 @@ def assert_rows(frame, expected, json_columns=()):
             if name in json_columns:
                 left, right = json.loads(left), json.loads(right)
             assert _same(left, right), f"{name}: {left!r} is not {right!r} in {got}"
+
+
+def tuples(frame, *columns):
+    """The given columns of all rows, sorted by them."""
+    return [tuple(row.values()) for row in rows_of(frame.select(*columns).orderBy(*columns))]
+
+
+def values(frame, column):
+    """One column of all rows, sorted."""
+    return [value for (value,) in tuples(frame, column)]
+
+
+def data_files(table, partition="*"):
+    """The files of a table or of one partition. Spark names them anew with every write."""
+    return set(Path(table.path).glob(f"{table.partition_by[0]}={partition}/**/*.parquet"))
