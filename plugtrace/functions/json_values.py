@@ -1,6 +1,6 @@
-"""Strict JSON parsing and comparison by value, on top of Spark's variant type."""
+"""Strict JSON parsing, built from Spark's more lenient parsers."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from plugtrace.functions.evaluation import bind
 EMPTY_OBJECT = "{}"
 STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 
-_TOKEN = rf'{STRING_PATTERN}|[-\d][-\d.E]*+|[^-\d"]++'
-_DOUBLE_TOKEN = r"^[-\d.]+(E-?\d+|\.0)$"
-_WITHOUT_EXPONENT = "0." + "#" * 340
+# The members of a JSON object that are to be parsed, with their Spark types.
+Members = Mapping[str, str]
+
 _MISMATCH = "mismatch"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -37,32 +37,37 @@ def _seal(text: Column) -> Column:
 
 def parse_strict(text: Column) -> Column:
     """Parse exactly one JSON value into a variant; anything else gives null."""
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
+    seal = _seal(text)
     return bind(
-        sealed,
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))),
         lambda items: F.when(
-            F.try_variant_get(items, "$[1]", "string") == _seal(text),
+            F.try_variant_get(items, "$[1]", "string") == seal,
             F.try_variant_get(items, "$[0]", "variant"),
         ),
     )
 
 
-def object_type(members: Iterable[str]) -> str:
-    """The struct type with these declared members, in the key order of ``canonical_object``."""
-    return f"struct<{', '.join(sorted(set(members)))}>"
+def struct_type(members: Members) -> str:
+    """The Spark type of a nested object with these members."""
+    return f"struct<{', '.join(f'{name} {kind}' for name, kind in members.items())}>"
+
+
+def document_type(members: Members) -> str:
+    """The type that ``read_members`` parses a whole document as."""
+    return struct_type({**members, "seal": "string"})
 
 
-def read_members(text: Column, members: Iterable[str], read: Callable[[Column], Column]) -> Column:
+def read_members(text: Column, members: Members, read: Callable[[Column], Column]) -> Column:
     """Parse the declared ``members`` of exactly one JSON object, and ``read`` from that struct.
 
     A value of the wrong shape becomes null and affects nothing else. The quick schema-driven
     parser cannot promise that, so the few documents it complains about are read as variants.
     """
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
-    item = object_type([*members, "seal string"])
+    seal, item = _seal(text), document_type(members)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
 
     def checked(quick: Column) -> Column:
-        is_sound = quick[_MISMATCH].isNull() & (F.get(quick["items"], 1)["seal"] == _seal(text))
+        is_sound = quick[_MISMATCH].isNull() & (F.get(quick["items"], 1)["seal"] == seal)
         tolerant = F.try_variant_get(parse_strict(text), "$", item)
         return bind(F.when(is_sound, F.get(quick["items"], 0)).otherwise(tolerant), read)
 
@@ -71,7 +76,7 @@ def read_members(text: Column, members: Iterable[str], read: Callable[[Column],
 
 def is_object(value: Column) -> Column:
     """Tell whether a variant holds a JSON object."""
-    return F.try_variant_get(value, "$", "map<string, variant>").isNotNull()
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
 def as_integer(value: Column) -> Column:
@@ -82,52 +87,3 @@ def as_integer(value: Column) -> Column:
 def as_string(value: Column) -> Column:
     """The variant's value if it is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def canonical_object(text: Column) -> Column:
-    """Respell a JSON object so that equal values give equal text; anything else gives ``{}``."""
-
-    def respell(value: Column) -> Column:
-        may_hold_doubles = F.schema_of_variant(value).rlike("DOUBLE|VARIANT")
-        return (
-            F.when(~is_object(value), EMPTY_OBJECT)
-            .when(may_hold_doubles, _spell_doubles_plainly(F.to_json(value)))
-            .otherwise(F.to_json(value))
-        )
-
-    return bind(parse_strict(text), respell)
-
-
-def canonical_from_members(text: Column, parsed: Column, variants: Iterable[str]) -> Column:
-    """The result of ``canonical_object`` at a fraction of its cost, or null where that is unsure.
-
-    ``parsed`` comes from ``read_members``, and ``variants`` are its members of that type. Printing
-    it is canonical unless parsing dropped a member, which loses a colon, turned a value into text,
-    which adds quotes, or met anything but plain strings and integers.
-    """
-
-    def occurrences(within: Column, mark: str) -> Column:
-        return F.octet_length(within) - F.octet_length(F.replace(within, F.lit(mark)))
-
-    def if_faithful(printed: Column) -> Column:
-        kinds = F.concat_ws("", *[F.schema_of_variant(parsed[name]) for name in variants])
-        return F.when(
-            kinds.rlike("^(BIGINT|STRING)*$")
-            & ~(text.contains("\\") | printed.contains("null"))
-            & (occurrences(printed, ":") == occurrences(text, ":"))
-            & (occurrences(printed, '"') == occurrences(text, '"')),
-            printed,
-        )
-
-    return bind(F.to_json(parsed, {"ignoreNullFields": "true"}), if_faithful)
-
-
-def _spell_doubles_plainly(text: Column) -> Column:
-    """Make ``1e2``, which a variant keeps as a double and prints as ``100.0``, equal to ``100``."""
-
-    def respell(token: Column) -> Column:
-        number = token.try_cast("double") + 0.0
-        plain = F.call_function("format_number", number, F.lit(_WITHOUT_EXPONENT))
-        return F.when(token.rlike(_DOUBLE_TOKEN), plain).otherwise(token)
-
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), respell), "")

@@ -1,24 +1,55 @@
-"""How each typed field is read from a parsed payload. These rules hold for every job."""
+"""How each typed field is read from a payload. These rules hold for every job."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cache
+from dataclasses import dataclass, field
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plugtrace.functions.canonical import canonical_spelling
 from plugtrace.functions.evaluation import bind
 from plugtrace.functions.json_values import (
+    Members,
     as_integer,
     as_string,
-    canonical_from_members,
-    canonical_object,
-    object_type,
     read_members,
+    struct_type,
 )
 from plugtrace.functions.numbers import parse_number
 from plugtrace.functions.times import parse_time
-from plugtrace.protocol import COMMON_MEMBERS, MEASURANDS, SAMPLE_MEMBERS
+from plugtrace.protocol import MEASURANDS, SAMPLE_MEMBERS
+
+
+def _strings(*names: str) -> Members:
+    return dict.fromkeys(names, "string")
+
+
+def _meter_values(sample: Members) -> Members:
+    entry = {"timestamp": "string", "sampledValue": f"array<{struct_type(sample)}>"}
+    return {"meterValue": f"array<{struct_type(entry)}>"}
+
+
+# The members of the frequent messages and their replies, in the order that chargers tend to send
+# them. Members whose JSON type has to be told are parsed as variants.
+USUAL_MEMBERS = {
+    "connectorId": "variant",
+    "transactionId": "variant",
+    "idTag": "string",
+    "idTagInfo": struct_type(_strings("expiryDate", "parentIdTag", "status")),
+    "meterStart": "variant",
+    "meterStop": "variant",
+    "errorCode": "variant",
+    "info": "string",
+    "reason": "variant",
+    "status": "variant",
+    "currentTime": "string",
+    "timestamp": "string",
+    "vendorId": "string",
+    "vendorErrorCode": "string",
+    **_meter_values(_strings(*SAMPLE_MEMBERS)),
+}
 
 
 @dataclass(frozen=True)
@@ -30,11 +61,11 @@ class Field:
 
     read: Callable[[Column, Column], Column]
     members: tuple[str, ...] = ()
-    sample_members: tuple[str, ...] = ()
+    sample_members: Members = field(default_factory=dict)
 
 
 def _member(name: str, convert: Callable[[Column], Column]) -> Field:
-    return Field(lambda body, _: convert(body[name]), (f"{name} variant",))
+    return Field(lambda body, _: convert(body[name]), (name,))
 
 
 def _payload_time(body: Column, _: Column) -> Column:
@@ -46,6 +77,14 @@ def _meter_time(body: Column, _: Column) -> Column:
     return F.get(F.array_compact(F.transform(body["meterValue"]["timestamp"], parse_time)), 0)
 
 
+def _first_context(_: Column, samples: Column) -> Column:
+    return as_string(F.get(F.array_compact(samples), 0)["context"])
+
+
+def _canonical_payload(body: Column, _: Column) -> Column:
+    return canonical_spelling(F.col("payload"), body, USUAL_MEMBERS)
+
+
 def _measurand(name: str) -> Field:
     """The first sample of that name decides, even if its value is unreadable."""
 
@@ -53,13 +92,7 @@ def _measurand(name: str) -> Field:
         index = F.array_position(samples["measurand"], name).cast("int") - 1
         return bind(F.get(samples, index)["value"], parse_number)
 
-    return Field(read, sample_members=("measurand string", "value string"))
-
-
-def _canonical_payload(body: Column, _: Column) -> Column:
-    payload = F.col("payload")
-    variants = [name for name, kind in COMMON_MEMBERS.items() if kind == "variant"]
-    return F.coalesce(canonical_from_members(payload, body, variants), canonical_object(payload))
+    return Field(read, sample_members=_strings("value", "measurand"))
 
 
 FIELDS = {
@@ -68,38 +101,36 @@ FIELDS = {
     "status": _member("status", as_string),
     "error_code": _member("errorCode", as_string),
     "reason": _member("reason", as_string),
-    # The field timestamp alone.
-    "stated_time": Field(lambda body, _: parse_time(body["timestamp"]), ("timestamp string",)),
-    # The field timestamp or, only if that is missing or empty, currentTime.
-    "payload_time": Field(_payload_time, ("timestamp string", "currentTime string")),
+    # The member timestamp alone.
+    "stated_time": _member("timestamp", parse_time),
+    # The member timestamp or, only if that is missing or empty, currentTime.
+    "payload_time": Field(_payload_time, ("timestamp", "currentTime")),
     # The first valid time in the meterValue list.
-    "meter_time": Field(_meter_time, sample_members=("value string",)),
-    "meter_context": Field(
-        lambda _, samples: as_string(F.get(F.array_compact(samples), 0)["context"]),
-        sample_members=("context variant",),
-    ),
-    # The whole payload, spelled so that equal values give equal text.
-    "canonical_payload": Field(
-        _canonical_payload,
-        tuple(f"{name} {kind}" for name, kind in COMMON_MEMBERS.items()),
-        tuple(f"{name} string" for name in SAMPLE_MEMBERS),
-    ),
+    "meter_time": Field(_meter_time, sample_members=_strings("value")),
+    "meter_context": Field(_first_context, sample_members={"context": "variant"}),
+    # The whole payload in one spelling per value. It cannot be read along with meter_context.
+    "canonical_payload": Field(_canonical_payload, (*USUAL_MEMBERS,), _strings(*SAMPLE_MEMBERS)),
     **{column: _measurand(name) for column, name in MEASURANDS.items()},
 }
 
 
+def may_have_member(*names: str) -> Column:
+    """A cheap test before parsing: a payload either spells a member's name out or uses an escape."""
+    payload = F.col("payload")
+    return reduce(or_, [payload.contains(text) for text in (*names, "\\u")])
+
+
 @cache
 def read_fields(*names: str) -> Column:
     """A struct of the named ``FIELDS`` of the ``payload`` column, from one pass over its text.
 
     The parser skips all members that these fields do not need.
     """
-    fields = [FIELDS[name] for name in names]
-    members = [member for field in fields for member in field.members]
-    sample = [member for field in fields for member in field.sample_members]
+    needed = {member for name in names for member in FIELDS[name].members}
+    members = {name: kind for name, kind in USUAL_MEMBERS.items() if name in needed}
+    sample = dict(item for name in names for item in FIELDS[name].sample_members.items())
     if sample:
-        entry = object_type(["timestamp string", f"sampledValue array<{object_type(sample)}>"])
-        members.append(f"meterValue array<{entry}>")
+        members |= _meter_values({name: sample[name] for name in SAMPLE_MEMBERS if name in sample})
 
     def read(body: Column) -> Column:
         def typed(samples: Column) -> Column:

@@ -12,7 +12,8 @@ from plugtrace.operators.payloads import of_action, with_fields
 from plugtrace.operators.sessions import (
     ACTIVE,
     ACTIVE_SECONDS,
-    newest_time,
+    data_clock,
+    reconstruct_sessions,
     summarize_sessions,
 )
 from plugtrace.operators.tracing import trace_events
@@ -43,10 +44,6 @@ def recent_window(events: DataFrame, minutes: float = LIVE_MINUTES) -> DataFrame
     return landed_since(events, before_newest(events, minutes))
 
 
-def _window_clock(window: DataFrame) -> Column:
-    return with_fields(window, "payload_time").agg(newest_time()).scalar()
-
-
 def live_sessions(
     events: DataFrame,
     sites: DataFrame | None = None,
@@ -55,7 +52,7 @@ def live_sessions(
 ) -> DataFrame:
     """The sessions of the live window, as if it held the only frames there are."""
     window = recent_window(events, window_minutes)
-    return summarize_sessions(trace_events(window), _window_clock(window), sites, active_seconds)
+    return reconstruct_sessions(window, sites, active_seconds=active_seconds)
 
 
 def latest_readings(events: DataFrame) -> DataFrame:
@@ -89,7 +86,7 @@ def window_overview(
 
     Choosing ``chargers`` changes no values: the clock is still the whole fleet's.
     """
-    clock = _window_clock(window)
+    clock = data_clock(window)
     if chargers is not None:
         window = window.where(F.col("charger_id").isin(list(chargers)))
     active = _active_sessions(window, clock, active_seconds)
@@ -129,7 +126,7 @@ def live_totals(
     """The headline figures of the live window, as one row."""
     window_start = before_newest(events, window_minutes)
     window = landed_since(events, window_start)
-    clock = _window_clock(window)
+    clock = data_clock(window)
     charging = _active_sessions(window, clock, active_seconds).agg(F.count_distinct("charger_id"))
     traffic = window.agg(
         F.count("*").alias("frames"), F.count_distinct("charger_id").alias("chargers_seen")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.functions.json_values import allow_repeated_keys
-from plugtrace.functions.payload import FIELDS, read_fields
+from plugtrace.functions.payload import FIELDS, may_have_member, read_fields
 from plugtrace.protocol import MEASURANDS, METER_VALUES
 from plugtrace.runtime import spread_for_parsing
 
@@ -43,6 +43,12 @@ def call_time() -> Column:
     return F.coalesce("payload_time", "meter_time")
 
 
+def payload_times(events: DataFrame) -> DataFrame:
+    """The ``payload_time`` of the frames that may state one."""
+    timed = events.where(may_have_member(*FIELDS["payload_time"].members))
+    return with_fields(timed, "payload_time").select("payload_time")
+
+
 def typed_payloads(events: DataFrame) -> DataFrame:
     """The ids, texts and times of every frame."""
     return with_fields(events, *_IDS, *_TEXTS, "payload_time", "meter_time").select(

@@ -12,8 +12,8 @@ from plugtrace.operators.payloads import (
     CURVE_MEASURES,
     event_time,
     of_action,
+    payload_times,
     sample_time,
-    with_fields,
 )
 from plugtrace.operators.sites import with_sites
 from plugtrace.operators.tracing import SESSION_ACTIONS, distinct_session_frames, trace_frames
@@ -35,19 +35,18 @@ def newest_time() -> Column:
     return F.coalesce(F.max("payload_time"), F.max("ingest_ts"))
 
 
-def data_clock(events: DataFrame, session_frames: DataFrame) -> Column:
+def data_clock(events: DataFrame, session_frames: DataFrame | None = None) -> Column:
     """The fleet's own idea of now, which makes rebuilds repeatable, as a scalar subquery.
 
-    ``session_frames`` are those of the same events, and spare parsing the large payloads again.
+    Passing the ``session_frames`` of the same events spares parsing their large payloads again.
     """
-    action = F.col("action")
-    others = events.where(action.isNull() | ~action.isin(*SESSION_ACTIONS))
-    times = (
-        with_fields(others, "payload_time")
-        .select("payload_time")
-        .unionByName(session_frames.select("payload_time"))
-        .unionByName(events.select("ingest_ts"), allowMissingColumns=True)
-    )
+    if session_frames is None:
+        stated = payload_times(events)
+    else:
+        action = F.col("action")
+        others = events.where(action.isNull() | ~action.isin(*SESSION_ACTIONS))
+        stated = payload_times(others).unionByName(session_frames.select("payload_time"))
+    times = stated.unionByName(events.select("ingest_ts"), allowMissingColumns=True)
     return times.agg(newest_time()).scalar()
 
 

@@ -12,7 +12,7 @@ from plugtrace.functions.times import (
     seconds_in_period,
 )
 from plugtrace.operators.ordered import collapse_runs
-from plugtrace.operators.payloads import of_action, with_fields
+from plugtrace.operators.payloads import of_action, payload_times
 from plugtrace.operators.ranges import expand_range
 from plugtrace.operators.replays import dedup_frames
 from plugtrace.protocol import DOWN_STATES, STATUS_NOTIFICATION
@@ -57,7 +57,7 @@ def status_transitions(intervals: DataFrame) -> DataFrame:
 
 def newest_payload_time(events: DataFrame) -> Column:
     """The newest time that any payload states, as a scalar subquery."""
-    return with_fields(events, "payload_time").agg(F.max("payload_time")).scalar()
+    return payload_times(events).agg(F.max("payload_time")).scalar()
 
 
 def connector_availability(intervals: DataFrame, until: Column) -> DataFrame:

@@ -13,6 +13,7 @@ No lookup depends on the ones after it, so each is a window and none needs a seq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugtrace.functions.payload import may_have_member
 from plugtrace.operators.ordered import BLOCK, look_back, nearest, split_groups
 from plugtrace.operators.payloads import CURVE_MEASURES, event_time, of_action
 from plugtrace.operators.replays import dedup_frames
@@ -39,12 +40,8 @@ def is_session_frame() -> Column:
 
 def distinct_session_frames(events: DataFrame, *extra_fields: str) -> DataFrame:
     """Parse and settle the frames that sessions are made of, without replays or payload text."""
-    payload = F.col("payload")
-    # A payload that has the field either spells its name out or uses a Unicode escape.
-    may_name_transaction = payload.contains("transactionId") | payload.contains("\\u")
-    candidates = events.where(
-        F.col("action").isin(*SESSION_ACTIONS) | (F.col("action").isNull() & may_name_transaction)
-    )
+    may_link = F.col("action").isNull() & may_have_member("transactionId")
+    candidates = events.where(F.col("action").isin(*SESSION_ACTIONS) | may_link)
     frames = dedup_frames(candidates, *SESSION_FIELDS, *extra_fields).where(is_session_frame())
     return split_chargers(frames.drop("msg_type", "payload"))
 

@@ -31,23 +31,5 @@ MEASURANDS = {
     "power_offered_w": "Power.Offered",
 }
 
-# The payload members of the frequent messages and of their replies, with the types to parse them as.
-COMMON_MEMBERS = {
-    "connectorId": "variant",
-    "currentTime": "string",
-    "errorCode": "variant",
-    "idTag": "string",
-    "idTagInfo": "struct<expiryDate string, parentIdTag string, status string>",
-    "info": "string",
-    "meterStart": "variant",
-    "meterStop": "variant",
-    "reason": "variant",
-    "status": "variant",
-    "timestamp": "string",
-    "transactionId": "variant",
-    "vendorErrorCode": "string",
-    "vendorId": "string",
-}
-
 # The members of a sampled value. All of them are strings.
 SAMPLE_MEMBERS = ("value", "context", "format", "measurand", "phase", "location", "unit")

@@ -9,11 +9,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from plugtrace.functions.json_values import allow_repeated_keys, canonical_object
 from plugtrace.functions.numbers import exact_difference, exact_sum, parse_number, round_half_even
+from plugtrace.functions.payload import USUAL_MEMBERS
 from plugtrace.functions.times import format_time, parse_time, utc_day
 from plugtrace.operators.payloads import with_fields
-from plugtrace.protocol import COMMON_MEMBERS, SAMPLE_MEMBERS
+from plugtrace.protocol import SAMPLE_MEMBERS
 from tests.compare import rows_of
 from tests.traffic import NOON, frame_of
 
@@ -84,9 +84,17 @@ def test_difference_of_meter_readings_has_no_noise(spark):
     assert 3.9e-7 < rises[2] < 4.1e-7
 
 
+def canonical(spark, texts):
+    payloads = frame_of(spark, [(text,) for text in texts], "payload string")
+    return [r["canonical_payload"] or "{}" for r in rows_of(with_fields(payloads, "canonical_payload"))]
+
+
 def test_equal_values_have_one_canonical_text(spark):
-    allow_repeated_keys(spark)
     spellings = [
+        ['{"transactionId":1,"idTag":"é"}', '{"idTag": "\\u00e9", "transactionId": 1e0}'],
+        ['{"idTag":"5"}', '{"idTag":7,"idTag":"5"}'],
+        ['{"idTag":5}', '{"idTag":  5}'],
+        ['{"idTag":5,"x":0}'],
         ['{"a":1,"b":[2]}', '{ "b" : [2.0], "\\u0061" : 1e0 }', '{"a":7,"b":[20E-1],"a":1.00}'],
         ['{"n":10000000}', '{"n":1e7}'],
         ['{"n":0.00001}', '{"n":1e-05}'],
@@ -100,7 +108,7 @@ def test_equal_values_have_one_canonical_text(spark):
         ['{"a":null}'],
         ["{}", "{ }", "[]", "null", '"done"', '[{"a":1}]', '{"a":1} x', '{"a":1},2', "{'a':1}", ""],
     ]
-    texts = iter(apply(spark, canonical_object, [text for group in spellings for text in group]))
+    texts = iter(canonical(spark, [text for group in spellings for text in group]))
     groups = [{next(texts) for _ in group} for group in spellings]
     assert all(len(group) == 1 for group in groups)
     assert len(set.union(*groups)) == len(spellings)
@@ -115,15 +123,15 @@ _TEXTS = st.sampled_from(["", "5", "a b"])
 _ENTRIES = _objects(["sampledValue"], st.lists(_objects(SAMPLE_MEMBERS, _TEXTS) | st.just(3), max_size=2))
 _PAYLOADS = st.builds(
     lambda plain, meter: plain | meter,
-    _objects(COMMON_MEMBERS, _TEXTS | st.integers(0, 3)),
+    _objects(USUAL_MEMBERS, _TEXTS | st.integers(0, 3)),
     _objects(["meterValue"], st.lists(_ENTRIES, max_size=2)),
 )
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(_PAYLOADS, min_size=60, max_size=60))
-def test_quick_canonical_text_equals_the_general_one(spark, payloads):
-    texts = [json.dumps(p, ensure_ascii=flag, indent=flag or None) for p in payloads for flag in (0, 1)]
-    frame = with_fields(frame_of(spark, [(text,) for text in texts], "payload string"), "canonical_payload")
-    for row in rows_of(frame.withColumn("general", canonical_object(F.col("payload")))):
-        assert (row["canonical_payload"] or "{}") == row["general"], row["payload"]
+def test_canonical_text_keeps_the_value_and_ignores_the_spelling(spark, payloads):
+    styles = [{"separators": (",", ":"), "ensure_ascii": False}, {"sort_keys": True, "indent": 1}]
+    compact, spacious = (canonical(spark, [json.dumps(p, **s) for p in payloads]) for s in styles)
+    assert compact == spacious
+    assert [json.loads(text) for text in compact] == payloads

@@ -1,10 +1,13 @@
-"""Every report with an exact result equals its brute-force version."""
+"""Every report with an exact result equals its brute-force version, and its SQL if it has any."""
 
+import duckdb
 import pytest
 
 from plugtrace.queries import all_reports
+from plugtrace.queries.statements import has_statement, statement
 from tests.brute_force import Expected
 from tests.compare import assert_rows
+from tests.traffic import write_snapshot
 
 REPORTS = all_reports()
 EXACT = [name for name in REPORTS if hasattr(Expected, name)]
@@ -18,4 +21,27 @@ def check(spark, snapshot, name):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_report_on_unruly_traffic(spark, unruly_snapshot, name):
+    assert getattr(unruly_snapshot, name)(), "the traffic gives this report nothing to find"
     check(spark, unruly_snapshot, name)
+
+
+@pytest.mark.parametrize("name", ["charging_curve", "call_replies", "fault_episodes", "ingest_lag"])
+def test_report_is_unchanged_when_groups_are_split(spark, unruly_snapshot, tiny_blocks, name):
+    check(spark, unruly_snapshot, name)
+
+
+@pytest.mark.parametrize("name", ["live_totals", "data_coverage", "measurand_summary", "log_profile"])
+def test_report_on_empty_tables(spark, tmp_path, name):
+    check(spark, Expected(write_snapshot(tmp_path)), name)
+
+
+@pytest.mark.parametrize("name", list(filter(has_statement, REPORTS)))
+def test_report_equals_its_sql(spark, fleet_snapshot, name):
+    with duckdb.connect() as database:
+        database.sql("SET TimeZone = 'UTC'")
+        for table in ("raw_events", "charger_sites"):
+            database.read_parquet(f"{fleet_snapshot.folder}/{table}.parquet").create_view(table)
+        expected = database.sql(statement(name)).to_arrow_table()
+    report = REPORTS[name](spark, fleet_snapshot.folder)
+    assert report.columns == expected.column_names
+    assert_rows(report, expected.to_pylist())
