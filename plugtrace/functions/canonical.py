@@ -66,12 +66,13 @@ def _reprint(text: Column, parsed: Column, members: Members) -> Column:
     """
     variants = [parsed[name] for name, kind in members.items() if kind == "variant"]
     kinds = F.concat_ws("", *map(F.schema_of_variant, variants))
+    has_plain_variants = kinds.rlike("^(BIGINT|STRING)*$")
 
     def count(mark: str, within: Column) -> Column:
         return F.size(F.split(within, mark))
 
     def if_faithful(printed: Column) -> Column:
-        is_plain = kinds.rlike("^(BIGINT|STRING)*$") & ~text.contains("\\") & ~printed.contains("null")
+        is_plain = has_plain_variants & ~text.contains("\\") & ~printed.contains("null")
         colons, quotes = (count(mark, printed) == count(mark, text) for mark in ':"')
         return F.when(is_plain & ((printed == text) | (colons & quotes)), printed)
 

@@ -115,7 +115,7 @@ FIELDS = {
 
 
 def may_have_member(*names: str) -> Column:
-    """A cheap test before parsing: a payload either spells a member's name out or uses an escape."""
+    """A cheap test before parsing: a member's name is either spelled out or uses an escape."""
     payload = F.col("payload")
     return reduce(or_, [payload.contains(text) for text in (*names, "\\u")])
 

@@ -34,9 +34,14 @@ def period_number(time: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+def numbered_day(number: Column) -> Column:
+    """The date of the day with that ``period_number``."""
+    return F.date_from_unix_date(number.cast("int"))
+
+
 def utc_day(time: Column | str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+    return numbered_day(period_number(time, DAY))
 
 
 def day_text(day: Column | str) -> Column:

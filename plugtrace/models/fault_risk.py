@@ -9,7 +9,7 @@ description, and that towards the fleet's, the fewer of them there are.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugtrace.functions.times import DAY, period_number
+from plugtrace.functions.times import DAY, numbered_day, period_number
 from plugtrace.operators.faults import fault_events
 from plugtrace.operators.live import before_newest
 from plugtrace.operators.ranges import expand_range
@@ -27,7 +27,8 @@ def fault_risk(events: DataFrame, scored_days: int = SCORED_DAYS) -> DataFrame:
     charger_days = settle(_describe_days(events, scored_days))
     is_scored = F.col("day_number") == F.col("scored_day")
     kinds = charger_days.groupBy("scored_day", *_DESCRIPTION).agg(
-        F.count_if(~is_scored).alias("days"), F.count_if(~is_scored & F.col("known")).alias("faults")
+        F.count_if(~is_scored).alias("days"),
+        F.count_if(~is_scored & F.col("known")).alias("faults"),
     )
     risk = _pulled_rate((), F.lit(0.5), 2)
     for depth in range(1, len(_DESCRIPTION) + 1):
@@ -36,7 +37,7 @@ def fault_risk(events: DataFrame, scored_days: int = SCORED_DAYS) -> DataFrame:
     # A few dozen rows per scored day, since both parts of a description are small numbers.
     model = F.broadcast(kinds.withColumn("risk", risk))
     scored = charger_days.where(is_scored).join(model, ["scored_day", *_DESCRIPTION])
-    day = F.date_from_unix_date(F.col("scored_day").cast("int"))
+    day = numbered_day(F.col("scored_day"))
     return scored.select("charger_id", day.alias("day"), "faulted", "risk")
 
 
@@ -71,7 +72,8 @@ def _describe_days(events: DataFrame, scored_days: int) -> DataFrame:
     )
     in_order = Window.partitionBy("charger_id", "scored_day").orderBy("day_number")
     memory = in_order.rowsBetween(-MEMORY_DAYS, -1)
-    quiet_days = F.col("day_number") - F.max(F.when(F.col("known"), F.col("day_number"))).over(memory)
+    day = F.col("day_number")
+    quiet_days = day - F.max(F.when(F.col("known"), day)).over(memory)
     described = days.withColumns(
         {
             # Both on a scale that doubles: 1, 2, 3 to 4, 5 to 8 and more days.

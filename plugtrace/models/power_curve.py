@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.functions.numbers import exact_sum
-from plugtrace.runtime import settle
+from plugtrace.runtime import broadcast_if_small, settle
 
 HELD_OUT_DAYS = 3
 BAND_PERCENT = 2
@@ -40,7 +40,7 @@ def expected_power(training: DataFrame, readings: DataFrame) -> DataFrame:
     ratio = F.try_divide(exact_sum("delivered"), exact_sum(F.col("expected_kw") * F.col("count")))
     factor = (ratio * count + PRIOR_READINGS) / (count + PRIOR_READINGS)
     for part in _PARTS:
-        factors = settle(cells.groupBy(part).agg(factor.alias("factor")))
+        factors = broadcast_if_small(settle(cells.groupBy(part).agg(factor.alias("factor"))))
         cells, scored = _apply(cells, factors, part), _apply(scored, factors, part)
     return scored.select(*readings.columns, "expected_kw")
 

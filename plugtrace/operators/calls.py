@@ -18,7 +18,8 @@ def call_replies(events: DataFrame, within_seconds: float = REPLY_SECONDS) -> Da
     kind = F.col("msg_type")
     messages = events.where(kind.isin(CALL, CALL_RESULT, CALL_ERROR)).select(*CALL_COLUMNS, kind)
     next_reply = nearest(F.when(kind != CALL, F.struct("msg_type", *ARRIVAL)))
-    matched = look_ahead(split_groups(messages, MESSAGE, ARRIVAL), MESSAGE, ARRIVAL, reply=next_reply)
+    blocks = split_groups(messages, MESSAGE, ARRIVAL)
+    matched = look_ahead(blocks, MESSAGE, ARRIVAL, reply=next_reply)
 
     latency = seconds_between("ingest_ts", "reply.ingest_ts")
     in_time = latency <= within_seconds

@@ -58,7 +58,8 @@ def energy_cross_check(traced: DataFrame) -> DataFrame:
     paired = look_back(as_tallies(blocks), keys, _SAMPLE_ORDER, previous=point)
 
     hours_apart = seconds_between("previous.sample_time", "sample_time") / HOUR
-    trapezoid = F.when(has_power, (F.col("power_kw") + F.col("previous.power_kw")) / 2 * hours_apart)
+    pair_power = (F.col("power_kw") + F.col("previous.power_kw")) / 2
+    trapezoid = F.when(has_power, pair_power * hours_apart)
     sessions = merge_tallies(
         paired, F.count("first_register").alias("registers"), exact_sum(trapezoid).alias("area")
     ).where(F.col("end_time").isNotNull())
@@ -135,8 +136,9 @@ def inferred_session_ends(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """When sessions without a Stop really ended: at the next idle state or the next Start."""
     # At equal times a state is met before a Start, and neither ends a session of that instant.
     state, next_start, unclosed = range(3)
+    notifications = of_action(events, STATUS_NOTIFICATION)
     states = (
-        with_fields(of_action(events, STATUS_NOTIFICATION), "connector_id", "status", "payload_time")
+        with_fields(notifications, "connector_id", "status", "payload_time")
         .where(F.col("status").isin(*NOT_CHARGING_STATES) & F.col("payload_time").isNotNull())
         .select("event_id", *CONNECTOR, F.col("payload_time").alias("time"))
         .withColumn("role", F.lit(state))

@@ -66,7 +66,8 @@ def session_explorer(live: DataFrame, stored: DataFrame) -> DataFrame:
 
 def freshest_readings(live: DataFrame, stored: DataFrame) -> DataFrame:
     """A session's live readings if it has any, and otherwise its stored ones."""
-    return _blend(live, stored.join(live.select("session_id").distinct(), "session_id", "left_anti"))
+    live_ids = live.select("session_id").distinct()
+    return _blend(live, stored.join(live_ids, "session_id", "left_anti"))
 
 
 def known_chargers(sessions: DataFrame, window: DataFrame) -> DataFrame:
@@ -97,10 +98,12 @@ def charging_curve(readings: DataFrame) -> DataFrame:
     )
 
 
-def preview(table: DataFrame, key: str, rows: int = PREVIEW_ROWS, newest: bool = False) -> DataFrame:
+def preview(
+    table: DataFrame, key: str, rows: int = PREVIEW_ROWS, newest: bool = False
+) -> DataFrame:
     """The rows with the lowest or, if ``newest``, highest ``key``, and the size of the table."""
     if rows not in PREVIEW_SIZES:
-        raise ValueError(f"a preview has {PREVIEW_SIZES[0]} to {PREVIEW_SIZES[-1]} rows, not {rows}")
+        raise ValueError(f"a preview has {PREVIEW_SIZES[0]} to {PREVIEW_SIZES[-1]} rows")
     shown = table.orderBy(key, ascending=not newest).limit(rows)
     in_order = F.sort_array(F.collect_list(F.struct(key, F.struct("*").alias("row"))), not newest)
     return shown.select(F.posexplode(in_order)).select(

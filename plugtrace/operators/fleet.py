@@ -91,7 +91,7 @@ def _rank_by_energy(periods: DataFrame, unit: tuple[str, ...]) -> DataFrame:
 
 
 def charger_ranking(daily: DataFrame, period: str | None = None) -> DataFrame:
-    """Rank chargers by energy sold in one day (``yyyy-MM-dd``) or month (``yyyy-MM``), or in all."""
+    """Rank chargers by energy sold in one ``yyyy-MM-dd`` or ``yyyy-MM``, or in every period."""
     unit = ("charger_id",)
     return _rank_by_energy(_unit_periods(charger_daily(daily), unit, period), unit)
 
@@ -200,5 +200,5 @@ def dimension_values(daily: DataFrame) -> DataFrame:
         choice("connector", connector.cast("string"), connector, charger),
     )
     values = daily.select(F.inline(choices)).where(F.col("label").isNotNull()).distinct()
-    listed = number_rows(values, ["dimension", "charger_id"], ["sort_key", "label"], "list_position")
-    return listed.drop("sort_key")
+    lists, order = ["dimension", "charger_id"], ["sort_key", "label"]
+    return number_rows(values, lists, order, "list_position").drop("sort_key")

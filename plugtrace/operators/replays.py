@@ -17,7 +17,8 @@ _DIGEST_BYTES = 16
 
 def with_frame_digest(events: DataFrame, *fields: str) -> DataFrame:
     """Add the ``digest`` that copies share and, from the same parse, the named payload fields."""
-    envelope = F.to_json(F.array("charger_id", F.col("msg_type").cast("string"), "unique_id", "action"))
+    msg_type = F.col("msg_type").cast("string")
+    envelope = F.to_json(F.array("charger_id", msg_type, "unique_id", "action"))
     frame = F.concat(envelope, F.coalesce("canonical_payload", F.lit(EMPTY_OBJECT)))
     digest = F.substring(F.unhex(F.sha2(frame, 256)), 1, _DIGEST_BYTES)
     parsed = with_fields(events, *fields, "canonical_payload")

@@ -32,7 +32,7 @@ def site_hourly_energy(sessions: DataFrame) -> DataFrame:
     levels = steps.withColumns(
         {
             "running": F.sum("step").over(by_hour),
-            "rate": from_exact_parts(*[F.sum(part).over(by_hour) for part in ("rate", "fine_rate")]),
+            "rate": from_exact_parts(F.sum("rate").over(by_hour), F.sum("fine_rate").over(by_hour)),
             "next_hour": F.lead("hour").over(by_hour),
         }
     )

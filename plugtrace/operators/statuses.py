@@ -7,6 +7,7 @@ from plugtrace.functions.numbers import exact_mean, exact_sum
 from plugtrace.functions.times import (
     DAY,
     last_period_before,
+    numbered_day,
     period_number,
     seconds_between,
     seconds_in_period,
@@ -61,7 +62,7 @@ def newest_payload_time(events: DataFrame) -> Column:
 
 
 def connector_availability(intervals: DataFrame, until: Column) -> DataFrame:
-    """Known time, downtime and availability per connector and day; current states last ``until``."""
+    """Known time, downtime and availability per connector and day. Last states end ``until``."""
     closed = intervals.select(
         *CONNECTOR, "status", "from_time", F.coalesce("to_time", until).alias("to_time")
     ).where(F.col("from_time") < F.col("to_time"))
@@ -71,7 +72,7 @@ def connector_availability(intervals: DataFrame, until: Column) -> DataFrame:
     seconds = seconds_in_period("from_time", "to_time", F.col("day_number"), DAY)
     known, down = F.col("known_seconds"), F.col("down_seconds")
     return (
-        days.groupBy(*CONNECTOR, F.date_from_unix_date(F.col("day_number").cast("int")).alias("day"))
+        days.groupBy(*CONNECTOR, numbered_day(F.col("day_number")).alias("day"))
         .agg(
             exact_sum(seconds).alias("known_seconds"),
             exact_sum(F.when(F.col("status").isin(*DOWN_STATES), seconds)).alias("down_seconds"),

@@ -56,9 +56,10 @@ def link_replies(frames: DataFrame) -> DataFrame:
     action = F.col("action")
     # The struct lets a Start without a connector hide the Starts before it.
     start = nearest(F.when(action == START, F.struct("connector_id")))
-    linked = look_back(frames.where(action.isNull() | (action == START)), MESSAGE, ARRIVAL, _s=start)
-    replies = linked.where(action.isNull() & F.col("_s.connector_id").isNotNull())
-    return replies.withColumn("connector_id", F.col("_s.connector_id")).drop("_s")
+    openings = frames.where(action.isNull() | (action == START))
+    replies = look_back(openings, MESSAGE, ARRIVAL, _start=start).where(action.isNull())
+    linked = replies.withColumn("connector_id", F.col("_start.connector_id")).drop("_start")
+    return linked.where(F.col("connector_id").isNotNull())
 
 
 def resolve_stops(frames: DataFrame) -> DataFrame:

@@ -22,38 +22,50 @@ from plugtrace.streaming.ingest import consume_feed, watch_drop_folder
 from plugtrace.streaming.replay import replay
 
 
-def _names_by_arrival(spark: SparkSession, folder: str) -> list[str]:
-    listing = drop_files(spark, folder).orderBy("dropped_ts", "file_name").select("file_name")
-    return [row.file_name for row in listing.collect()]
+def _names_by_arrival(listing: DataFrame) -> list[str]:
+    return [file.file_name for file in listing.orderBy("dropped_ts", "file_name").collect()]
 
 
-def _unpack_logs(spark: SparkSession, folder: str, target: str) -> list[str]:
-    return logs.write_logs(drop_lines(spark, folder), _names_by_arrival(spark, folder), target)
+def _unpack_every_log(spark: SparkSession, folder: str) -> tuple[list[str], DataFrame]:
+    """Write all files under readable names; give their paths, and their listing by those names."""
+    name, target = F.col("file_name"), scratch_folder(spark, "drop")
+    renamed = {"listed_name": name, "file_name": logs.readable_name(name)}
+    listing = drop_files(spark, folder).withColumns(renamed)
+    lines = drop_lines(spark, folder).withColumns(renamed)
+    return logs.write_logs(lines, _names_by_arrival(listing), target), listing
+
+
+def _under_listed_names(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    named = rows.join(listing, "file_name").withColumn("file_name", F.col("listed_name"))
+    return named.select(*rows.columns)
 
 
 def log_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Parse counts, fleet shape, time span and balance of Starts and Stops of each log file."""
-    paths = _unpack_logs(spark, folder, scratch_folder(spark, "drop"))
-    return profiling.log_profile(logs.read_logs(spark, paths), logs.file_names(spark, paths))
+    paths, listing = _unpack_every_log(spark, folder)
+    profile = profiling.log_profile(logs.read_logs(spark, paths), listing)
+    return _under_listed_names(profile, listing)
 
 
 def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landing table after every log file was loaded into it, whatever its name."""
     warehouse = Warehouse.temporary(spark)
-    paths = _unpack_logs(spark, folder, scratch_folder(spark, "drop"))
-    landing.load_log_files(warehouse, paths, drop_files(spark, folder))
-    return warehouse.landing.read().select(
+    paths, listing = _unpack_every_log(spark, folder)
+    landing.load_log_files(warehouse, paths, arrivals=listing)
+    landed = warehouse.landing.read().select(
         F.col("source").alias("file_name"), F.col("source_seq").alias("frame_no"), *EVENT_COLUMNS
     )
+    return _under_listed_names(landed, listing)
 
 
 def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts per file from two runs of the folder watcher, with files arriving between."""
     warehouse, watched = Warehouse.temporary(spark), scratch_folder(spark, "drop")
-    names = _names_by_arrival(spark, folder)
+    listing = drop_files(spark, folder)
+    names = _names_by_arrival(listing)
     for arriving in (names[: len(names) // 2], names[len(names) // 2 :]):
         logs.write_logs(drop_lines(spark, folder), arriving, watched)
-        watch_drop_folder(watched, warehouse, drop_files(spark, folder)).awaitTermination()
+        watch_drop_folder(watched, warehouse, arrivals=listing).awaitTermination()
     return landing.ingest_report(warehouse).withColumnRenamed("source", "file_name")
 
 
@@ -68,6 +80,6 @@ def logs_to_fleet_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly charger ranking once the log files and the feed have joined the landed frames."""
     warehouse, watched = Warehouse.temporary(spark), scratch_folder(spark, "drop")
     landing.land_events(warehouse, raw_events(spark, folder), load_id="snapshot")
-    _unpack_logs(spark, folder, watched)
     sites, arrivals = charger_sites(spark, folder), drop_files(spark, folder)
+    logs.write_logs(drop_lines(spark, folder), _names_by_arrival(arrivals), watched)
     return run_history(warehouse, watched, feed_stream(spark, folder), sites, arrivals)

@@ -17,6 +17,7 @@ from plugtrace.sources import files
 
 LOG_PATTERN = "ocpp-data-*.txt"
 
+_AWKWARD_NAME = r"^[_.]|:|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -65,6 +66,11 @@ def empty_logs(spark: SparkSession, folder: str, pattern: str = LOG_PATTERN) ->
     return listed.subtract(listing.select(_scanned_name()))
 
 
+def readable_name(name: Column) -> Column:
+    """A file's own name or, if Spark would hide, decompress or misparse that, a neutral one."""
+    return F.when(name.rlike(_AWKWARD_NAME), F.sha2(name, 256)).otherwise(name)
+
+
 def write_logs(lines: DataFrame, names: Sequence[str], folder: str) -> list[str]:
     """Write the named files from a table of numbered lines, and return their paths."""
     spark = lines.sparkSession
@@ -79,7 +85,10 @@ def write_logs(lines: DataFrame, names: Sequence[str], folder: str) -> list[str]
     files.make_folder(spark, folder)
     paths = [f"{folder}/{name}" for name in names]
     for slot, path in enumerate(paths):
-        for part in files.visible_names(spark, f"{staging}/slot={slot}"):
+        parts = files.visible_names(spark, f"{staging}/slot={slot}")
+        if parts:
+            (part,) = parts
             files.publish(spark, f"{staging}/slot={slot}/{part}", path)
-        files.make_empty_file(spark, path)
+        else:
+            files.make_empty_file(spark, path)
     return paths

@@ -36,7 +36,7 @@ class Table:
         return self.within(rows, partitions)
 
     def stream(self) -> DataFrame:
-        """The table's rows as they are written. A partition that is replaced comes again in full."""
+        """The rows as they are written. A partition that is replaced comes again in full."""
         files.make_folder(self.spark, self.path)
         stored = no_rows(self.spark, self.schema).drop(*self.partition_by).schema
         # A file can vanish only because its partition was replaced, by files that are yet to come.

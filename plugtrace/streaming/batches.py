@@ -4,7 +4,8 @@ After a failure Spark repeats the last batch with the same id and the same rows.
 is therefore an overwrite keyed by that id, and every read of state leaves that id out.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plugtrace.functions.json_values import allow_repeated_keys
-from plugtrace.runtime import no_rows
+from plugtrace.runtime import is_single_machine, no_rows, settle
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A query keeps one state store per shuffle partition; one machine needs only one per core."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    if is_single_machine(spark):
+        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 @dataclass(frozen=True)
 class Job:
     """A named streaming job with its progress and state in a warehouse."""
@@ -40,7 +54,8 @@ class Job:
         allow_repeated_keys(stream.sparkSession)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        with _state_partitions(stream.sparkSession):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def received(self, batch: DataFrame) -> DataFrame:
         """Run a stateful batch exactly once, and give its rows to the warehouse's own session.
@@ -69,9 +84,8 @@ class Job:
 
     def ledger(self, schema: str, partition: str) -> "Ledger":
         """The job's table of what each batch has added."""
-        schema = f"{schema}, batch_id bigint"
-        table = Table(self.warehouse.spark, f"{self.folder}/ledger", schema, (partition, "batch_id"))
-        return Ledger(table)
+        path, schema = f"{self.folder}/ledger", f"{schema}, batch_id bigint"
+        return Ledger(Table(self.warehouse.spark, path, schema, (partition, "batch_id")))
 
 
 @dataclass(frozen=True)
@@ -80,10 +94,9 @@ class Ledger:
 
     table: Table
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch's rows, and return them as read back, like ``Job.received``."""
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Record a batch's rows."""
         self.table.write(rows.withColumn("batch_id", F.lit(batch_id)))
-        return self.table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def before(self, batch_id: int, *partitions: object) -> DataFrame:
         """What earlier batches recorded in the given partitions."""
@@ -91,7 +104,8 @@ class Ledger:
 
     def extend_groups(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """Record a batch's rows, and return all recorded rows of the groups that they add to."""
-        rows = self.add(rows, batch_id)
+        rows = settle(rows)
+        self.add(rows, batch_id)
         group = F.struct(*keys).alias("_group")
         recorded = self.table.read(self.table.partitions_of(rows)).select("*", group)
         return recorded.join(rows.select(group).distinct(), "_group", "left_semi").drop("_group")

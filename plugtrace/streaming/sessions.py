@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plugtrace.functions.times import utc_day
+from plugtrace.functions.times import shifted, utc_day
 from plugtrace.operators.faults import is_fault
 from plugtrace.operators.fleet import daily_stats
 from plugtrace.operators.payloads import event_time, of_action
 from plugtrace.operators.replays import with_frame_digest
 from plugtrace.operators.sessions import (
+    ACTIVE_SECONDS,
     as_tallies,
     finish_sessions,
     merge_tallies,
@@ -36,7 +37,7 @@ from plugtrace.operators.tracing import (
     split_chargers,
 )
 from plugtrace.protocol import METER_VALUES, START, STOP
-from plugtrace.runtime import settle
+from plugtrace.runtime import broadcast_if_small, settle
 from plugtrace.schemas import ARRIVAL, CONNECTOR, MESSAGE, TRANSACTION, column_names
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
@@ -107,7 +108,8 @@ class _Keeper:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         warehouse = self.job.warehouse
-        batch = self.ledger.add(batch, batch_id)
+        batch = self.job.received(batch)
+        self.ledger.add(batch, batch_id)
         ticks = self.ledger.before(batch_id, _CLOCK)
         clock, changes_past = _take_stock(batch, ticks)
 
@@ -128,7 +130,7 @@ class _Keeper:
         self.job.carry_over(_open_sessions(tallies), batch_id)
 
         sessions = finish_sessions(tallies.where("is_new"), clock, self.sites)
-        aged = restated_sessions(warehouse.sessions.read(), clock)
+        aged = restated_sessions(_possibly_active(warehouse.sessions.read(), ticks, clock), clock)
         aged = aged.join(sessions, "start_event_id", "left_anti")
         if retraced is not None:
             aged = aged.join(retraced, "charger_id", "left_anti")
@@ -157,7 +159,8 @@ class _Keeper:
 
         faults = self.ledger.table.read([_FAULT]).where(~F.col("displaces"))
         faults = faults.withColumn("day", utc_day("payload_time"))
-        warehouse.daily.rebuild(daily_stats(warehouse.sessions.read(days), faults, self.sites), days)
+        rebuilt = daily_stats(warehouse.sessions.read(days), faults, self.sites)
+        warehouse.daily.rebuild(rebuilt, days)
 
 
 def _ledger_candidates(events: DataFrame) -> DataFrame:
@@ -202,13 +205,24 @@ def _take_stock(batch: DataFrame, ticks: DataFrame) -> tuple[Column, bool]:
     return F.timestamp_micros(F.lit(micros).cast("bigint")), late_frames > 0
 
 
+def _possibly_active(sessions: DataFrame, ticks: DataFrame, clock: Column) -> DataFrame:
+    """Only the days that can hold an active session, by the clock before the batch or after it."""
+    earliest = F.least(ticks.agg(newest_time()).scalar(), clock)
+    return sessions.where(F.col("day") >= utc_day(shifted(earliest, -ACTIVE_SECONDS)))
+
+
+def _named_by(frames: DataFrame, naming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The frames whose keys occur in ``naming``. A usual batch only scans them, with no shuffle."""
+    wanted = broadcast_if_small(settle(naming.select(*keys).distinct()))
+    return frames.join(wanted, list(keys), "left_semi")
+
+
 def _named_openings(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The earlier replies that new Stops name, and the earlier Starts that any reply names."""
     openings, is_reply = earlier.where(F.col("role") == _OPENING), F.col("action").isNull()
-    stopped = of_action(new, STOP).select(*TRANSACTION).distinct()
-    replies = openings.where(is_reply).join(stopped, list(TRANSACTION), "left_semi")
-    answered = replies.unionByName(new.where(is_reply)).select(*MESSAGE).distinct()
-    return replies.unionByName(of_action(openings, START).join(answered, list(MESSAGE), "left_semi"))
+    replies = _named_by(openings.where(is_reply), of_action(new, STOP), TRANSACTION)
+    all_replies = replies.unionByName(new.where(is_reply))
+    return replies.unionByName(_named_by(of_action(openings, START), all_replies, MESSAGE))
 
 
 def _trace(new: DataFrame, openings: DataFrame, still_open: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ def track_site_load(
     """
     job = Job(warehouse, "track_site_load")
     group = ["site_id", "day", "window_start"]
-    window_start = F.timestamp_seconds(period_number(sample_time(), window_seconds) * window_seconds)
+    window_number = period_number(sample_time(), window_seconds)
+    window_start = F.timestamp_seconds(window_number * window_seconds)
     fields = ("connector_id", "payload_time", "meter_time", "power_kw")
 
     def process(batch: DataFrame, batch_id: int) -> None:

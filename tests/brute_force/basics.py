@@ -131,7 +131,9 @@ def typed(event):
     payload_time = read_time(body.get("currentTime") if stated in (None, "") else stated)
     meter_time = next(filter(None, (read_time(entry.get("timestamp")) for entry in entries)), None)
     measures = {
-        column: next((read_number(s.get("value")) for s in samples if s.get("measurand") == m), None)
+        column: next(
+            (read_number(s.get("value")) for s in samples if s.get("measurand") == m), None
+        )
         for column, m in MEASURANDS.items()
     }
     envelope = (event["charger_id"], event["msg_type"], event["unique_id"], event["action"])
@@ -210,7 +212,9 @@ def trace(events, precedence=("event_id",)):
 def sessions(events, sites=None, precedence=("event_id",)):
     """The session rows, each with its ``meters`` and all its ``frames``."""
     now, result = clock(events), []
-    members = [frame for frame in trace(events, precedence)[0] if frame["start_event_id"] is not None]
+    members = [
+        frame for frame in trace(events, precedence)[0] if frame["start_event_id"] is not None
+    ]
     for frames in grouped(members, "start_event_id"):
         start, meters = frames[0], having(frames, "MeterValues")
         stop = next(iter(having(frames, "StopTransaction")), {})

@@ -268,7 +268,9 @@ class FleetResults(basics.Basics):
             ("charger", None, sorted(set(filled(rows, "charger_id")))),
         ]
         for own in grouped(rows, "charger_id"):
-            lists.append(("connector", own[0]["charger_id"], sorted(set(filled(own, "connector_id")))))
+            lists.append(
+                ("connector", own[0]["charger_id"], sorted(set(filled(own, "connector_id"))))
+            )
         return [
             {"dimension": name, "charger_id": owner, "label": str(value), "list_position": position}
             for name, owner, values in lists
@@ -308,7 +310,9 @@ class FleetResults(basics.Basics):
         both = ordered(ordered(both, "start_time", "start_event_id", reverse=True), "origin")
         ids = ("origin", "start_event_id", "charger_id", "session_id", "status")
         return [
-            pick(row, *ids, "start_time", "end_time", "duration", "total_energy_kwh", list_position=n)
+            pick(
+                row, *ids, "start_time", "end_time", "duration", "total_energy_kwh", list_position=n
+            )
             for listed in grouped(both, "charger_id")
             for n, row in enumerate(listed, start=1)
         ]

@@ -32,14 +32,18 @@ class IngestResults(basics.Basics):
             yield file, [line | {"ingest_ts": file["dropped_ts"]} for line in own]
 
     def decode_frames(self):
-        return [pick(row, "feed_seq", *FRAME_COLUMNS) for row in _accepted(self.table("feed_lines"))]
+        return [
+            pick(row, "feed_seq", *FRAME_COLUMNS) for row in _accepted(self.table("feed_lines"))
+        ]
 
     def rejected_lines(self):
         return _rejected(self.table("drop_lines"))
 
     def stream_ingest(self):
         frames = _accepted(self.table("feed_lines"))
-        return [pick(row, "feed_seq", *FRAME_COLUMNS, ingest_ts=row["received_ts"]) for row in frames]
+        return [
+            pick(row, "feed_seq", *FRAME_COLUMNS, ingest_ts=row["received_ts"]) for row in frames
+        ]
 
     def load_log_files(self):
         return [
@@ -69,4 +73,6 @@ class IngestResults(basics.Basics):
         return self.monthly_charger_ranking(self.events + landed)
 
     def feed_to_live_overview(self):
-        return overview([typed(row | {"event_id": row["feed_seq"]}) for row in self.stream_ingest()])
+        return overview(
+            [typed(row | {"event_id": row["feed_seq"]}) for row in self.stream_ingest()]
+        )

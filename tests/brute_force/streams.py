@@ -51,7 +51,9 @@ class StreamResults(basics.Basics):
         ]
         rows = []
         for own in grouped(samples, "site_id", "window_start"):
-            means = [mean(filled(on, "power_kw")) for on in grouped(own, "charger_id", "connector_id")]
+            means = [
+                mean(filled(on, "power_kw")) for on in grouped(own, "charger_id", "connector_id")
+            ]
             figures = {"samples": len(own), "connectors": len(means), "load_kw": sum(means)}
             rows.append(pick(own[0], "site_id", "window_start", **figures))
         return rows

@@ -3,7 +3,17 @@
 from itertools import groupby, pairwise, zip_longest
 
 from tests.brute_force import basics
-from tests.brute_force.basics import DAY, HOUR, filled, grouped, having, mean, ordered, pick, seconds
+from tests.brute_force.basics import (
+    DAY,
+    HOUR,
+    filled,
+    grouped,
+    having,
+    mean,
+    ordered,
+    pick,
+    seconds,
+)
 
 _CONNECTOR = ("charger_id", "connector_id")
 
@@ -33,7 +43,9 @@ class TimelineResults(basics.Basics):
 
     def site_hourly_energy(self):
         shares = [
-            pick(s, "site_id", hour_start=hour, time=t, kwh=s["total_energy_kwh"] * t / s["duration"])
+            pick(
+                s, "site_id", hour_start=hour, time=t, kwh=s["total_energy_kwh"] * t / s["duration"]
+            )
             for s in self._lasting_sessions()
             for hour, t in _pieces(s["start_time"], s["end_time"], HOUR)
         ]
@@ -58,7 +70,13 @@ class TimelineResults(basics.Basics):
             }
             peak = max(running, key=running.get)
             rows.append(
-                pick(own[0], "site_id", sessions=len(own), peak_sessions=running[peak], peak_time=peak)
+                pick(
+                    own[0],
+                    "site_id",
+                    sessions=len(own),
+                    peak_sessions=running[peak],
+                    peak_time=peak,
+                )
             )
         return rows
 
@@ -69,7 +87,11 @@ class TimelineResults(basics.Basics):
             first = own[:60]
             hours = seconds(first[0]["timestamp"], first[-1]["timestamp"]) / 3600
             power = mean(filled(first, "power_kw"))
-            figures = {"duration_hours": hours, "avg_power_kw": power, "estimated_kwh": power * hours}
+            figures = {
+                "duration_hours": hours,
+                "avg_power_kw": power,
+                "estimated_kwh": power * hours,
+            }
             rows.append(pick(own[0], *_CONNECTOR, samples=len(first), **figures))
         return rows
 
@@ -136,7 +158,9 @@ class TimelineResults(basics.Basics):
             for event in having(self.events, "StatusNotification")
             if event["status"] in ("Available", "Finishing", "Faulted") and event["payload_time"]
         ]
-        starts = [s | {"time": s["start_time"], "rank": 1, "source": "next_start"} for s in self.sessions]
+        starts = [
+            s | {"time": s["start_time"], "rank": 1, "source": "next_start"} for s in self.sessions
+        ]
         rows = []
         for own in grouped(ordered(evidence + starts, "time", "rank"), *_CONNECTOR):
             for session in (row for row in own if row["rank"] and row["end_time"] is None):
@@ -215,7 +239,9 @@ class TimelineResults(basics.Basics):
         ]
 
     def session_faults(self):
-        faults = [fault for fault in basics.faults(self.distinct) if fault["connector_id"] is not None]
+        faults = [
+            fault for fault in basics.faults(self.distinct) if fault["connector_id"] is not None
+        ]
         return [
             pick(session, "start_event_id", "charger_id", "stop_reason")
             | pick(fault, "error_code", fault_event_id=fault["event_id"])

@@ -44,7 +44,9 @@ class TrafficResults(basics.Basics):
         rows = []
         for events in grouped(basics.arrival(self.events), "charger_id"):
             frames = grouped(events, "frame")
-            spreads = [seconds(copies[0]["ingest_ts"], copies[-1]["ingest_ts"]) for copies in frames]
+            spreads = [
+                seconds(copies[0]["ingest_ts"], copies[-1]["ingest_ts"]) for copies in frames
+            ]
             rows.append(
                 pick(
                     events[0],
@@ -86,7 +88,9 @@ class TrafficResults(basics.Basics):
                         "event_id",
                         "charger_id",
                         "action",
-                        outcome={3: "result", 4: "error", None: "unanswered"}[reply.get("msg_type")],
+                        outcome={3: "result", 4: "error", None: "unanswered"}[
+                            reply.get("msg_type")
+                        ],
                         reply_event_id=reply.get("event_id"),
                         latency_seconds=seconds(call["ingest_ts"], reply.get("ingest_ts")),
                     )
@@ -180,7 +184,9 @@ class TrafficResults(basics.Basics):
         return rows
 
     def touched_days(self):
-        starts = [start for start in having(self.events, "StartTransaction") if start["stated_time"]]
+        starts = [
+            start for start in having(self.events, "StartTransaction") if start["stated_time"]
+        ]
         pairs = {(start["ingest_day"], start["stated_time"].date()) for start in starts}
         return [{"ingest_day": landed, "content_day": content} for landed, content in pairs]
 
@@ -191,7 +197,9 @@ class TrafficResults(basics.Basics):
         return raw(self.events)
 
     def scan_archive(self):
-        boundaries = having(self.events, "StartTransaction") + having(self.events, "StopTransaction")
+        boundaries = having(self.events, "StartTransaction") + having(
+            self.events, "StopTransaction"
+        )
         return raw(e for e in boundaries if (self.newest.date() - e["ingest_day"]).days <= 6)
 
     def table_preview(self):

@@ -19,7 +19,9 @@ DAY_MINUTES = 1440
 
 
 def write_log(path, count):
-    path.write_text("".join(f'c : [3,"{n}",{{}}]\n' + "broken\n\n" * (n % 3 == 0) for n in range(count)))
+    path.write_text(
+        "".join(f'c : [3,"{n}",{{}}]\n' + "broken\n\n" * (n % 3 == 0) for n in range(count))
+    )
     return str(path)
 
 
@@ -38,7 +40,10 @@ def test_line_order_survives_reading_a_file_in_many_pieces(warehouse, tmp_path,
     paths = [write_log(tmp_path / "b.txt", 600), write_log(tmp_path / "a.txt", 3)]
     receipts = load_log_files(warehouse, paths)
     setting("spark.sql.files.maxPartitionBytes", "128m")
-    assert tuples(receipts, "source", "ingested", "skipped") == [("a.txt", 3, 1), ("b.txt", 600, 200)]
+    assert tuples(receipts, "source", "ingested", "skipped") == [
+        ("a.txt", 3, 1),
+        ("b.txt", 600, 200),
+    ]
     landed = warehouse.landing.read()
     expected = [(n + 1, str(n)) for count in (3, 600) for n in range(count)]
     assert tuples(landed, "event_id", "source_seq", "unique_id") == [
@@ -57,7 +62,9 @@ def test_ids_keep_rising_after_the_highest_was_pruned(spark, warehouse, tmp_path
     assert values(warehouse.landing.read(), "event_id") == [1, 2, 3, 4, 7]
 
 
-@pytest.mark.parametrize("names, reason", [(["_a.txt"], "hidden"), (["x/a.txt", "y/a.txt"], "distinct")])
+@pytest.mark.parametrize(
+    "names, reason", [(["_a.txt"], "hidden"), (["x/a.txt", "y/a.txt"], "distinct")]
+)
 def test_files_that_would_be_lost_or_confused_are_refused(warehouse, names, reason):
     with pytest.raises(ValueError, match=reason):
         load_log_files(warehouse, names)
@@ -85,7 +92,10 @@ def test_pruning_and_catching_up_lose_nothing(spark, warehouse):
     assert values(landing.read(), "event_id") == [3, 4, 5, 6]
     complete_day = data_files(archive, DAYS[1])
     report = archive_missing(landing.read(), archive)
-    assert tuples(report, *report.columns) == [(DAYS[0], 3, 1, 6, True, 5), (DAYS[1], 1, 0, None, False, 1)]
+    assert tuples(report, *report.columns) == [
+        (DAYS[0], 3, 1, 6, True, 5),
+        (DAYS[1], 1, 0, None, False, 1),
+    ]
     assert values(archive.read(), "event_id") == [1, 2, 3, 4, 5, 6]
     assert data_files(archive, DAYS[1]) == complete_day
 
@@ -110,7 +120,9 @@ def test_building_some_days_replaces_or_clears_just_those(spark, warehouse):
 
 def test_a_day_with_only_faults_is_written_without_a_session_table(spark, warehouse):
     gold.build_daily_stats(warehouse, frame_of(spark, [Log().status(0, "Faulted", "OtherError")]))
-    assert tuples(warehouse.daily.read(), "day", "session_count", "fault_count") == [(DAYS[0], 0, 1)]
+    assert tuples(warehouse.daily.read(), "day", "session_count", "fault_count") == [
+        (DAYS[0], 0, 1)
+    ]
 
 
 def test_readings_are_replaced_by_session(spark, warehouse):
@@ -139,11 +151,16 @@ def test_lookback_updates_recent_sessions_and_ignores_a_replayed_start(spark, wa
     log.start(5 * DAY_MINUTES, 2)
     archive_days(frame_of(spark, log.rows), warehouse.archive)
     gold.refresh_with_lookback(warehouse, lookback_days=2)
-    assert tuples(warehouse.sessions.read(), "start_event_id", "status") == [(1, "incomplete"), (4, "active")]
+    assert tuples(warehouse.sessions.read(), "start_event_id", "status") == [
+        (1, "incomplete"),
+        (4, "active"),
+    ]
 
 
 def test_lookback_is_nearly_exact_on_ordinary_traffic(spark, fleet_snapshot):
     columns = ("start_event_id", "site_id", "status", "end_time", "event_count")
-    found = set(tuples(session_reports.refresh_with_lookback(spark, fleet_snapshot.folder), *columns))
+    found = set(
+        tuples(session_reports.refresh_with_lookback(spark, fleet_snapshot.folder), *columns)
+    )
     exact = {tuple(session[name] for name in columns) for session in fleet_snapshot.sessions}
     assert len(found ^ exact) <= 0.02 * len(exact)

@@ -12,7 +12,10 @@ def test_from_log_file_to_ranking(spark, tmp_path, capsys):
     log.meter(1, power_kw=7.25)
     log.stop(60, 1)
     actions = [f'"{row["action"]}",' if row["action"] else "" for row in log.rows]
-    lines = [f'c1 : [{r["msg_type"]},"{r["unique_id"]}",{a}{r["payload"]}]' for r, a in zip(log.rows, actions)]
+    lines = [
+        f'c1 : [{r["msg_type"]},"{r["unique_id"]}",{a}{r["payload"]}]'
+        for r, a in zip(log.rows, actions)
+    ]
     (tmp_path / "log.txt").write_text("\n".join(lines))
 
     warehouse = str(tmp_path / "warehouse")

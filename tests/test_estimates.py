@@ -24,7 +24,9 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, fleet_snapshot
     assert len(rows) == 6 * len(MEASURANDS)
     frames = fleet_snapshot.measurands()
     for row in rows:
-        exact, share = sorted(map(float, basics.filled(frames, row["measure"]))), row["percent"] / 100
+        exact, share = sorted(
+            map(float, basics.filled(frames, row["measure"]))
+        ), row["percent"] / 100
         assert row["value_count"] == len(exact)
         assert bisect_left(exact, row["estimate"]) <= (share + 0.005) * len(exact) + 1
         assert bisect_right(exact, row["estimate"]) >= (share - 0.005) * len(exact) - 1
@@ -45,11 +47,18 @@ def test_distinct_counts_are_within_five_percent(spark, request, traffic):
 
 
 def test_clusters_are_settled_and_beat_a_cut_by_energy(spark, fleet_snapshot):
-    found = {row["start_event_id"]: row for row in rows_of(models.session_clusters(spark, fleet_snapshot.folder))}
-    taken = [s for s in fleet_snapshot.sessions if (s["duration"] or 0) > 0 and s["total_energy_kwh"] > 0]
+    found = {
+        row["start_event_id"]: row
+        for row in rows_of(models.session_clusters(spark, fleet_snapshot.folder))
+    }
+    taken = [
+        s for s in fleet_snapshot.sessions if (s["duration"] or 0) > 0 and s["total_energy_kwh"] > 0
+    ]
     taken = basics.ordered(taken, "total_energy_kwh", "start_event_id")
     assert len(found) == len(taken)
-    points = np.array([[s["duration"], s["total_energy_kwh"], s["peak_power"]] for s in taken], float)
+    points = np.array(
+        [[s["duration"], s["total_energy_kwh"], s["peak_power"]] for s in taken], float
+    )
     points[:, :2] = np.log(points[:, :2])
     points = (points - points.mean(0)) / points.std(0)
 
@@ -59,20 +68,30 @@ def test_clusters_are_settled_and_beat_a_cut_by_energy(spark, fleet_snapshot):
     own = distances[np.arange(len(taken)), labels]
     assert [found[session["start_event_id"]]["distance"] for session in taken] == pytest.approx(own)
     assert np.mean(own == distances.min(1)) >= 0.99
-    assert np.sum(own**2) <= sum(np.sum((part - part.mean(0)) ** 2) for part in np.array_split(points, 4))
+    assert np.sum(own**2) <= sum(
+        np.sum((part - part.mean(0)) ** 2) for part in np.array_split(points, 4)
+    )
 
 
-@pytest.mark.parametrize("peaks, clusters", [([], 0), ([1] * 9 + [2, 3], 3), ([1] * 30 + [2, 30, 60, 90], 4)])
+@pytest.mark.parametrize(
+    "peaks, clusters", [([], 0), ([1] * 9 + [2, 3], 3), ([1] * 30 + [2, 30, 60, 90], 4)]
+)
 def test_clusters_of_few_distinct_sessions(spark, peaks, clusters):
     alike = {"charger_id": "c", "duration": 60.1, "total_energy_kwh": 0.1}
     sessions = [alike | {"start_event_id": n, "peak_power": peak} for n, peak in enumerate(peaks)]
-    found = tuples(session_clusters(frame_of(spark, sessions, SESSIONS)), "start_event_id", "cluster")
+    found = tuples(
+        session_clusters(frame_of(spark, sessions, SESSIONS)), "start_event_id", "cluster"
+    )
     assert len({cluster for _, cluster in found}) == clusters
     assert len({(peaks[n], cluster) for n, cluster in found}) == len(set(peaks))
 
 
 def test_power_model_beats_the_mean_on_held_out_days(spark, fleet_snapshot):
-    readings = [r for r in fleet_snapshot.build_session_readings() if None not in (r["power_kw"], r["soc_pct"])]
+    readings = [
+        r
+        for r in fleet_snapshot.build_session_readings()
+        if None not in (r["power_kw"], r["soc_pct"])
+    ]
     cutoff = fleet_snapshot.newest.date() - timedelta(days=3)
     mean = float(basics.mean([r["power_kw"] for r in readings if r["day"] <= cutoff]))
     scored = models.charging_curve_model(spark, fleet_snapshot.folder)
@@ -94,8 +113,15 @@ def test_fault_risk_tells_faulty_days_from_quiet_ones(spark, fleet_snapshot):
     scored = models.fault_risk_model(spark, fleet_snapshot.folder)
     faulty = {(fault["charger_id"], fault["day"]) for fault in fleet_snapshot.fault_events()}
     days = [fleet_snapshot.newest.date() - timedelta(days=n) for n in (1, 2, 3)]
-    known = {(e["charger_id"], day) for day in days for e in fleet_snapshot.events if e["ingest_day"] < day}
-    assert_rows(scored, [{"charger_id": c, "day": d, "faulted": (c, d) in faulty} for c, d in known])
+    known = {
+        (e["charger_id"], day)
+        for day in days
+        for e in fleet_snapshot.events
+        if e["ingest_day"] < day
+    }
+    assert_rows(
+        scored, [{"charger_id": c, "day": d, "faulted": (c, d) in faulty} for c, d in known]
+    )
 
     faulted, risk = np.array(tuples(scored, "faulted", "risk")).T
     assert 0 < risk.min() and risk.max() < 1
@@ -107,7 +133,11 @@ def test_fault_risk_does_not_depend_on_later_rows(spark, fleet_snapshot):
     day = fleet_snapshot.newest.date() - timedelta(days=3)
     blind = [e if e["ingest_day"] < day else e | {"payload": "{}"} for e in fleet_snapshot.events]
     risks = [
-        tuples(fault_risk(frame_of(spark, basics.raw(events))).where(F.col("day") == day), "charger_id", "risk")
+        tuples(
+            fault_risk(frame_of(spark, basics.raw(events))).where(F.col("day") == day),
+            "charger_id",
+            "risk",
+        )
         for events in (fleet_snapshot.events, blind)
     ]
     assert risks[0] == risks[1] != []

@@ -67,7 +67,9 @@ def test_rounding_judges_ties_on_decimal_values(spark):
 def test_sums_are_decimal_and_independent_of_order(spark):
     draw = random.Random(0)
     decimals = [Fraction(draw.randrange(-(10**8), 10**8), 1000) for _ in range(3000)]
-    frame = frame_of(spark, [(float(d), float(d / 7)) for d in decimals], "short double, long double")
+    frame = frame_of(
+        spark, [(float(d), float(d / 7)) for d in decimals], "short double, long double"
+    )
     sums = {
         tuple(frame.repartition(tasks).agg(exact_sum("short"), exact_sum("long")).first())
         for tasks in (1, 3, 11)
@@ -86,7 +88,9 @@ def test_difference_of_meter_readings_has_no_noise(spark):
 
 def canonical(spark, texts):
     payloads = frame_of(spark, [(text,) for text in texts], "payload string")
-    return [r["canonical_payload"] or "{}" for r in rows_of(with_fields(payloads, "canonical_payload"))]
+    return [
+        r["canonical_payload"] or "{}" for r in rows_of(with_fields(payloads, "canonical_payload"))
+    ]
 
 
 def test_equal_values_have_one_canonical_text(spark):
@@ -115,12 +119,18 @@ def test_equal_values_have_one_canonical_text(spark):
 
 
 def _objects(keys, usual):
-    odd = st.sampled_from([None, True, 5, 1.0, 1e22, [], {}, [None], {"x": 1}, "a:\"b", "é", "null"])
-    return st.dictionaries(st.sampled_from([*keys, "other", "seal"]), usual | usual | odd, max_size=3)
+    odd = st.sampled_from(
+        [None, True, 5, 1.0, 1e22, [], {}, [None], {"x": 1}, "a:\"b", "é", "null"]
+    )
+    return st.dictionaries(
+        st.sampled_from([*keys, "other", "seal"]), usual | usual | odd, max_size=3
+    )
 
 
 _TEXTS = st.sampled_from(["", "5", "a b"])
-_ENTRIES = _objects(["sampledValue"], st.lists(_objects(SAMPLE_MEMBERS, _TEXTS) | st.just(3), max_size=2))
+_ENTRIES = _objects(
+    ["sampledValue"], st.lists(_objects(SAMPLE_MEMBERS, _TEXTS) | st.just(3), max_size=2)
+)
 _PAYLOADS = st.builds(
     lambda plain, meter: plain | meter,
     _objects(USUAL_MEMBERS, _TEXTS | st.integers(0, 3)),

@@ -7,7 +7,13 @@ from tests.compare import rows_of, tuples
 from tests.traffic import frame_of
 
 ACCEPTED = {
-    'c1 : [2, "u1", "BootNotification", {"model": "X"}]': ("c1", 2, "u1", "BootNotification", {"model": "X"}),
+    'c1 : [2, "u1", "BootNotification", {"model": "X"}]': (
+        "c1",
+        2,
+        "u1",
+        "BootNotification",
+        {"model": "X"},
+    ),
     'c2 : [3, "u2", {"status": "Accepted"}]': ("c2", 3, "u2", None, {"status": "Accepted"}),
     'c3 : [4, "u3", "Busy", "try : \\"{later}\\",", {"in": 1}]': ("c3", 4, "u3", None, {"in": 1}),
     '\u00a0\tYard süd  :  [3,"u",{"a":" : "}]\u3000': ("Yard süd", 3, "u", None, {"a": " : "}),

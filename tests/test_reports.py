@@ -30,7 +30,9 @@ def test_report_is_unchanged_when_groups_are_split(spark, unruly_snapshot, tiny_
     check(spark, unruly_snapshot, name)
 
 
-@pytest.mark.parametrize("name", ["live_totals", "data_coverage", "measurand_summary", "log_profile"])
+@pytest.mark.parametrize(
+    "name", ["live_totals", "data_coverage", "measurand_summary", "log_profile"]
+)
 def test_report_on_empty_tables(spark, tmp_path, name):
     check(spark, Expected(write_snapshot(tmp_path)), name)
 

@@ -117,7 +117,9 @@ def test_sessions_ignore_replays_and_row_order(spark, scripts):
             if step == "S":
                 log.start(minute, connector, number, str(charger))
             elif step == "M":
-                log.meter(minute, connector, str(charger), power_kw=number, energy_register_kwh=number)
+                log.meter(
+                    minute, connector, str(charger), power_kw=number, energy_register_kwh=number
+                )
             elif step == "X":
                 log.stop(minute, number, str(charger))
             else:
@@ -154,7 +156,9 @@ def test_daily_statistics(daily):
     ]
 
 
-@pytest.mark.parametrize("period, grain, charger", [("2026-03", "month", "c1"), ("2026-04-01", "day", "c2")])
+@pytest.mark.parametrize(
+    "period, grain, charger", [("2026-03", "month", "c1"), ("2026-04-01", "day", "c2")]
+)
 def test_ranking_of_one_period(daily, period, grain, charger):
     ranking = charger_ranking(daily, period)
     assert tuples(ranking, "grain", "charger_id", "energy_rank") == [(grain, charger, 1)]

@@ -1,4 +1,4 @@
-"""Streaming jobs batch by batch, with failures between. The broken lines are made up for the tests."""
+"""Streaming jobs batch by batch, with crashes. The broken lines are made up for the tests."""
 
 import os
 from contextlib import contextmanager
@@ -77,7 +77,10 @@ def test_dropped_files_land_once_by_name(warehouse, tmp_path):
     second.write_text(first.read_text())
     os.utime(second, (86_400, 86_400))
     scan()
-    assert tuples(warehouse.landing.read(), "event_id", "source") == [(1, first.name), (2, second.name)]
+    assert tuples(warehouse.landing.read(), "event_id", "source") == [
+        (1, first.name),
+        (2, second.name),
+    ]
 
     written = data_files(warehouse.landing) | data_files(warehouse.receipts)
     first.write_text('c : [3,"changed",{}]\n')
@@ -143,7 +146,9 @@ def test_a_dropped_replay_extends_the_window(warehouse, deliver):
     frame = log.tick(0)
     deliver(dedup.drop_recent_replays, frame, log.again(frame, 59))
     with crash_before_commit():
-        deliver(dedup.drop_recent_replays, *[log.again(frame, minutes) for minutes in (119, 179.01)])
+        deliver(
+            dedup.drop_recent_replays, *[log.again(frame, minutes) for minutes in (119, 179.01)]
+        )
     deliver(dedup.drop_recent_replays, log.again(frame, 179.01))
     assert values(dedup.fresh_events_table(warehouse).read(), "event_id") == [1, 4]
 
@@ -153,12 +158,18 @@ def test_site_totals_do_not_double_after_a_crash(warehouse, deliver):
     fault = log.status(0, "Faulted", "OtherError")
     deliver(jobs[0], fault, log.meter(1, power_kw=10))
     deliver(jobs[1])
-    more = [log.status(2, "Faulted", "OtherError"), log.meter(3, power_kw=20), log.again(fault, 9, event_id=0)]
+    more = [
+        log.status(2, "Faulted", "OtherError"),
+        log.meter(3, power_kw=20),
+        log.again(fault, 9, event_id=0),
+    ]
     for job, rows in zip(jobs, (more, ())):
         with crash_before_commit():
             deliver(job, *rows)
         deliver(job)
-    assert tuples(sites.daily_faults_table(warehouse).read(), "faults", "last_fault_time") == [(2, at(2))]
+    assert tuples(sites.daily_faults_table(warehouse).read(), "faults", "last_fault_time") == [
+        (2, at(2))
+    ]
     assert tuples(sites.site_load_table(warehouse).read(), "samples", "load_kw") == [(2, 15)]
 
 
@@ -175,7 +186,10 @@ def test_a_call_waits_across_batches_for_its_reply(warehouse, deliver):
     calls = [log.add(0, "Heartbeat", {}, unique_id=key) for key in ("in time", "too late")]
     deliver(alerts.alert_unanswered_calls, *calls, log.tick(1))
     assert table.read().count() == 0
-    replies = [log.add(1, None, {}, unique_id="in time"), log.add(1.01, None, {}, unique_id="too late")]
+    replies = [
+        log.add(1, None, {}, unique_id="in time"),
+        log.add(1.01, None, {}, unique_id="too late"),
+    ]
     with crash_before_commit():
         deliver(alerts.alert_unanswered_calls, *replies)
     deliver(alerts.alert_unanswered_calls)

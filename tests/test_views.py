@@ -29,7 +29,9 @@ def test_overview_of_chosen_chargers_keeps_the_fleet_clock(events):
 
 
 def test_a_charger_with_two_active_sessions_counts_once(events):
-    assert tuples(live_totals(events), "frames", "chargers_seen", "chargers_in_session") == [(5, 2, 1)]
+    assert tuples(live_totals(events), "frames", "chargers_seen", "chargers_in_session") == [
+        (5, 2, 1)
+    ]
 
 
 @pytest.mark.parametrize(

@@ -171,7 +171,9 @@ class Unruly:
     def events(self, count):
         frames = self.frames(count, NOON)
         # Ids follow the order of arrival only roughly, and a few are far out of it.
-        jitter = [n + self.mostly(self.random.uniform(-3, 3), 0, 0, -count / 2) for n in range(count)]
+        jitter = [
+            n + self.mostly(self.random.uniform(-3, 3), 0, 0, -count / 2) for n in range(count)
+        ]
         rows = []
         for rank, position in enumerate(sorted(range(count), key=jitter.__getitem__)):
             now, (*envelope, payload) = frames[position]
@@ -185,9 +187,18 @@ class Unruly:
         charger, kind, key, action, payload = frame
         middle = {2: [action], 3: [], 4: ["Code", 'went : "wrong" {']}[kind]
         items = [kind, self.mostly(key, 7, None), *middle, payload]
-        items = self.mostly(items, items[:-1], [*items, "spare"], ["2", *items[1:]], [5, *items], {})
+        items = self.mostly(
+            items, items[:-1], [*items, "spare"], ["2", *items[1:]], [5, *items], {}
+        )
         line = f"{charger} : {self.spell(items)}"
-        broken = (line[: len(line) // 2], line + "]", line + line, line.replace('"', "'"), "", " \t")
+        broken = (
+            line[: len(line) // 2],
+            line + "]",
+            line + line,
+            line.replace('"', "'"),
+            "",
+            " \t",
+        )
         return self.mostly(line, f"\u00a0 {line}\t\u3000", line.replace(" : ", ":", 1), *broken)
 
 
@@ -204,7 +215,7 @@ def write_unruly_snapshot(folder, seed):
     events = source.events(1500)
     end = max(row[-1] for row in events)
     feed = [(5 * n, now, source.line(f)) for n, (now, f) in enumerate(source.frames(400, end))]
-    names = ["ocpp-data-b [1]+%20*.txt", "ocpp-data-ä.txt", "OCPP-DATA-c.txt", "ocpp-data-d.tmp"]
+    names = ["ocpp-data-b [1]+%20*.txt", "ocpp-data-ä.txt", "OCPP-DATA-c.txt", "_d.txt", "e.txt.gz"]
     lines = [
         (name, 2 * number + 1, source.line(frame))
         for name in [*names, "unlisted.txt"]
@@ -217,7 +228,15 @@ def write_unruly_snapshot(folder, seed):
         folder,
         raw_events=events,
         feed_lines=feed,
-        drop_files=[(name, end + timedelta(hours=9 - n, microseconds=n)) for n, name in enumerate(names)],
+        drop_files=[
+            (name, end + timedelta(hours=9 - n, microseconds=n)) for n, name in enumerate(names)
+        ],
         drop_lines=lines,
-        charger_sites=[("hub", "north"), ("c1", "north"), ("C1", "south"), ("", None), ("x", "west")],
+        charger_sites=[
+            ("hub", "north"),
+            ("c1", "north"),
+            ("C1", "south"),
+            ("", None),
+            ("x", "west"),
+        ],
     )
