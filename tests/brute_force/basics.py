@@ -185,7 +185,7 @@ def _latest(history, **wanted):
 
 
 def trace(events, precedence=("event_id",)):
-    """The traced Starts, Stops and meter frames, and the linking replies, by searching backwards."""
+    """The traced session frames and the linking replies, found by searching backwards."""
     traced, all_links = [], []
     for frames in grouped(arrival(first_copies(events, precedence)), "charger_id"):
         boundaries, links = [], []
