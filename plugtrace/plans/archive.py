@@ -29,7 +29,9 @@ def archive_days(landed: DataFrame, archive: Table, days: Collection[date] | Non
     A day without landed rows keeps what the archive has. Use ``archive_missing`` instead for
     days that have been pruned in part.
     """
-    archive.write(archive.within(with_ingest_day(landed), days), regroup=False)
+    rows = archive.within(with_ingest_day(landed), days)
+    # Meter frames are most of the bytes. Kept together, they are skipped by scans for the rest.
+    archive.write(rows.sortWithinPartitions("ingest_day", "action", "event_id"), regroup=False)
 
 
 def _with_archived_flag(landed: DataFrame, archive: Table) -> DataFrame:

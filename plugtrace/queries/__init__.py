@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 Report = Callable[[SparkSession, str], DataFrame]
 
 _TOPICS = (
-    "ingest",
     "frames",
     "sessions",
     "fleet",

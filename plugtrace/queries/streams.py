@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plugtrace.schemas import EVENT_COLUMNS
 from plugtrace.sources.snapshot import charger_sites, feed_lines, raw_events
 from plugtrace.sources.warehouse import Warehouse
 from plugtrace.streaming import alerts, dedup, live, sessions, sites
+from plugtrace.streaming.ingest import consume_feed
 from plugtrace.streaming.replay import replay
 
 
@@ -24,6 +26,13 @@ def _backfill(
     return warehouse
 
 
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table after the feed was consumed into it over several runs."""
+    warehouse = Warehouse.temporary(spark)
+    replay(feed_lines(spark, folder), F.col("feed_seq"), lambda feed: consume_feed(feed, warehouse))
+    return warehouse.landing.read().select(F.col("source_seq").alias("feed_seq"), *EVENT_COLUMNS)
+
+
 def refresh_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The session table, kept current together with the readings as rows reach the archive."""
     site_map = charger_sites(spark, folder)

@@ -1,8 +1,10 @@
 """The Spark session, and durable storage for intermediate results."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,13 +60,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not is_single_machine(spark):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="plugtrace-")
-        context.setCheckpointDir(folder)
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured is not None:
+        if current is None or posixpath.normpath(urlparse(configured).path) not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not is_single_machine(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="plugtrace-"))
     return context.getCheckpointDir()
 
 

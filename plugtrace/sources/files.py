@@ -3,14 +3,15 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -21,7 +22,7 @@ def is_hidden(name: str) -> bool:
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, in order and without the hidden ones; none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -37,19 +38,13 @@ def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
-def make_empty_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
-
-
 def publish(spark: SparkSession, staged: str, path: str) -> None:
     """Move freshly written output to its final, still unused path."""
-    file_system, source = _locate(spark, staged)
-    _, target = _locate(spark, path)
+    file_system, source = locate(spark, staged)
+    _, target = locate(spark, path)
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"cannot publish {staged} as {path}")

@@ -12,12 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugtrace.runtime import scratch_folder
 from plugtrace.sources import files
 
 LOG_PATTERN = "ocpp-data-*.txt"
 
-_AWKWARD_NAME = r"^[_.]|:|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -64,31 +62,3 @@ def empty_logs(spark: SparkSession, folder: str, pattern: str = LOG_PATTERN) ->
     listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     listed = file_names(spark, [unquote(uri) for uri in listing.inputFiles()])
     return listed.subtract(listing.select(_scanned_name()))
-
-
-def readable_name(name: Column) -> Column:
-    """A file's own name or, if Spark would hide, decompress or misparse that, a neutral one."""
-    return F.when(name.rlike(_AWKWARD_NAME), F.sha2(name, 256)).otherwise(name)
-
-
-def write_logs(lines: DataFrame, names: Sequence[str], folder: str) -> list[str]:
-    """Write the named files from a table of numbered lines, and return their paths."""
-    spark = lines.sparkSession
-    staging = scratch_folder(spark, "logs")
-    slots = spark.createDataFrame(
-        pa.table({"file_name": pa.array(names, pa.string()), "slot": pa.arange(0, len(names))})
-    )
-    numbered = lines.join(slots, "file_name").repartition("slot")
-    in_order = numbered.sortWithinPartitions("slot", "line_no").select("slot", "line_text")
-    in_order.write.option("maxRecordsPerFile", 0).partitionBy("slot").text(staging)
-
-    files.make_folder(spark, folder)
-    paths = [f"{folder}/{name}" for name in names]
-    for slot, path in enumerate(paths):
-        parts = files.visible_names(spark, f"{staging}/slot={slot}")
-        if parts:
-            (part,) = parts
-            files.publish(spark, f"{staging}/slot={slot}/{part}", path)
-        else:
-            files.make_empty_file(spark, path)
-    return paths

@@ -24,7 +24,7 @@ def _is_watched(row):
 
 
 class IngestResults(basics.Basics):
-    def _files(self):
+    def log_files(self):
         """Each listed file with its lines, which carry the time it was dropped."""
         lines = ordered(self.table("drop_lines"), "line_no")
         for file in self.table("drop_files"):
@@ -48,7 +48,7 @@ class IngestResults(basics.Basics):
     def load_log_files(self):
         return [
             pick(frame, "file_name", *FRAME_COLUMNS, "ingest_ts", frame_no=number)
-            for _, lines in self._files()
+            for _, lines in self.log_files()
             for number, frame in enumerate(_accepted(lines), start=1)
         ]
 
@@ -56,7 +56,7 @@ class IngestResults(basics.Basics):
         return [
             pick(file, "file_name", parsed=len(_accepted(lines)), skipped=len(_rejected(lines)))
             | shape([typed(frame) for frame in _accepted(lines)])
-            for file, lines in self._files()
+            for file, lines in self.log_files()
         ]
 
     def ingest_new_files(self):

@@ -15,8 +15,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        # The inputs are so small that the optimizing compiler would cost more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, off the full hour, and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "Australia/Adelaide",

@@ -1,49 +1,81 @@
 """Every report with an exact result equals its brute-force version, and its SQL if it has any."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
+from plugtrace.operators.ordered import LARGE_GROUP_SETTING
 from plugtrace.queries import all_reports
 from plugtrace.queries.statements import has_statement, statement
+from plugtrace.runtime import settle
 from tests.brute_force import Expected
 from tests.compare import assert_rows
 from tests.traffic import write_snapshot
 
 REPORTS = all_reports()
-EXACT = [name for name in REPORTS if hasattr(Expected, name)]
-FREE_IN_SPELLING = {"decode_frames", "stream_ingest", "load_log_files"}
+# In reverse, so that the slow streams start first.
+EXACT = [name for name in reversed(REPORTS) if hasattr(Expected, name)]
+FREE_IN_SPELLING = {"decode_frames", "stream_ingest"}
+USING_BLOCKS = [
+    "charging_curve",
+    "call_replies",
+    "fault_episodes",
+    "ingest_lag",
+    "connector_ranking",
+]
+NEVER_EMPTY = ["live_totals", "data_coverage", "measurand_summary", "fleet_shape"]
 
 
-def check(spark, snapshot, name):
-    json_columns = ["payload"] if name in FREE_IN_SPELLING else []
-    assert_rows(REPORTS[name](spark, snapshot.folder), getattr(snapshot, name)(), json_columns)
+@pytest.fixture(scope="module")
+def snapshots(fleet_snapshot, unruly_snapshot, tmp_path_factory):
+    empty = Expected(write_snapshot(tmp_path_factory.mktemp("empty")))
+    return {
+        "fleet": fleet_snapshot,
+        "unruly": unruly_snapshot,
+        "split": unruly_snapshot,
+        "empty": empty,
+    }
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_report_on_unruly_traffic(spark, unruly_snapshot, name):
-    assert getattr(unruly_snapshot, name)(), "the traffic gives this report nothing to find"
-    check(spark, unruly_snapshot, name)
+@pytest.fixture(scope="module")
+def results(request, spark, snapshots):
+    """Run the selected tests' reports side by side, since one alone leaves most cores idle."""
 
+    def run(traffic, name):
+        session = spark.newSession()
+        if traffic == "split":
+            session.conf.set(LARGE_GROUP_SETTING, 12)
+        return settle(REPORTS[name](session, snapshots[traffic].folder))
 
-@pytest.mark.parametrize("name", ["charging_curve", "call_replies", "fault_episodes", "ingest_lag"])
-def test_report_is_unchanged_when_groups_are_split(spark, unruly_snapshot, tiny_blocks, name):
-    check(spark, unruly_snapshot, name)
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["traffic"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(
-    "name", ["live_totals", "data_coverage", "measurand_summary", "log_profile"]
+    "traffic, name",
+    [("unruly", name) for name in EXACT]
+    + [("split", name) for name in USING_BLOCKS]
+    + [("empty", name) for name in NEVER_EMPTY],
 )
-def test_report_on_empty_tables(spark, tmp_path, name):
-    check(spark, Expected(write_snapshot(tmp_path)), name)
+def test_report_equals_brute_force(results, snapshots, traffic, name):
+    expected = getattr(snapshots[traffic], name)()
+    assert expected, "the traffic gives this report nothing to find"
+    json_columns = ["payload"] if name in FREE_IN_SPELLING else []
+    assert_rows(results[traffic, name].result(), expected, json_columns)
 
 
-@pytest.mark.parametrize("name", list(filter(has_statement, REPORTS)))
-def test_report_equals_its_sql(spark, fleet_snapshot, name):
+@pytest.mark.parametrize("traffic, name", [("fleet", n) for n in filter(has_statement, REPORTS)])
+def test_report_equals_its_sql(results, snapshots, traffic, name):
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for table in ("raw_events", "charger_sites"):
-            database.read_parquet(f"{fleet_snapshot.folder}/{table}.parquet").create_view(table)
+            database.read_parquet(f"{snapshots[traffic].folder}/{table}.parquet").create_view(table)
         expected = database.sql(statement(name)).to_arrow_table()
-    report = REPORTS[name](spark, fleet_snapshot.folder)
+    report = results[traffic, name].result()
     assert report.columns == expected.column_names
     assert_rows(report, expected.to_pylist())
