@@ -1,11 +1,29 @@
-"""Two ways to keep Spark from evaluating a costly expression more than once per row."""
+"""Ways to avoid building or evaluating a costly expression more than once."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember, per Spark application, the expressions that are built from names and constants.
+
+    Building one takes a call into the JVM per node, and every batch of a stream needs it again.
+    """
+    remembered = lru_cache(maxsize=256)(lambda _, *arguments: build(*arguments))
+
+    @wraps(build)
+    def lookup(*arguments: object) -> Column:
+        if any(isinstance(argument, Column) for argument in arguments):
+            return build(*arguments)
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return lookup
+
+
 def once(value: Column) -> Column:
     """Wrap a selected column so that later filters read it instead of recomputing it.
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plugtrace.functions.evaluation import reusable
+
 _DECIMAL_NUMBER = r"^[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 _MILLION = 1e6
 _FINE_UNITS = 2.0**32
@@ -32,11 +34,13 @@ def from_exact_parts(millionths: Column, fine: Column) -> Column:
     return (millionths + F.coalesce(fine / _FINE_UNITS, F.lit(0.0))) / _MILLION
 
 
+@reusable
 def exact_sum(value: Column | str) -> Column:
     """Aggregate: the sum as decimal arithmetic would give it. An empty sum is 0."""
     return F.coalesce(from_exact_parts(*map(F.sum, exact_parts(value))), F.lit(0.0))
 
 
+@reusable
 def exact_mean(value: Column | str) -> Column:
     """Aggregate: the mean of the non-null values by ``exact_sum``; null if there are none."""
     return F.try_divide(exact_sum(value), F.count(value))

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plugtrace.functions.canonical import canonical_spelling
-from plugtrace.functions.evaluation import bind
+from plugtrace.functions.evaluation import bind, reusable
 from plugtrace.functions.json_values import (
     Members,
     as_integer,
@@ -120,7 +120,7 @@ def may_have_member(*names: str) -> Column:
     return reduce(or_, [payload.contains(text) for text in (*names, "\\u")])
 
 
-@cache
+@reusable
 def read_fields(*names: str) -> Column:
     """A struct of the named ``FIELDS`` of the ``payload`` column, from one pass over its text.
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plugtrace.functions.evaluation import reusable
+
 MICROS = 1_000_000
 HOUR = 3_600
 DAY = 86_400
@@ -20,6 +22,7 @@ def parse_time(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+@reusable
 def format_time(time: Column | str) -> Column:
     """Write ``2026-03-25T10:00:00+00:00``, with six fraction digits unless they are all zero."""
     wall_clock = F.timestamp_add(
@@ -29,6 +32,7 @@ def format_time(time: Column | str) -> Column:
     return F.replace(text, F.lit(".000000"), F.lit(""))
 
 
+@reusable
 def period_number(time: Column | str, seconds: int) -> Column:
     """Number the periods of the given length from the epoch, and give that of ``time``."""
     return F.floor(F.unix_seconds(time) / seconds)
@@ -39,6 +43,7 @@ def numbered_day(number: Column) -> Column:
     return F.date_from_unix_date(number.cast("int"))
 
 
+@reusable
 def utc_day(time: Column | str) -> Column:
     """The UTC date of an instant."""
     return numbered_day(period_number(time, DAY))
@@ -59,6 +64,7 @@ def shifted(time: Column | str, seconds: float) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + round(seconds * MICROS))
 
 
+@reusable
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds with fractions; negative if ``end`` comes first."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS

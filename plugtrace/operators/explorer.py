@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plugtrace.functions.numbers import exact_difference
 from plugtrace.functions.times import month_text
+from plugtrace.operators.matching import not_matching
 from plugtrace.operators.ordered import farthest, look_back, number_rows, split_groups, total
 from plugtrace.operators.payloads import CURVE_MEASURES
 from plugtrace.operators.sessions import ACTIVE
@@ -66,8 +67,8 @@ def session_explorer(live: DataFrame, stored: DataFrame) -> DataFrame:
 
 def freshest_readings(live: DataFrame, stored: DataFrame) -> DataFrame:
     """A session's live readings if it has any, and otherwise its stored ones."""
-    live_ids = live.select("session_id").distinct()
-    return _blend(live, stored.join(live_ids, "session_id", "left_anti"))
+    live = settle(live)
+    return _blend(live, not_matching(stored, live, ["session_id"]))
 
 
 def known_chargers(sessions: DataFrame, window: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.functions.aggregates import first_filled, last_filled
+from plugtrace.functions.evaluation import reusable
 from plugtrace.functions.numbers import exact_difference, exact_sum
 from plugtrace.functions.times import HOUR, format_time, seconds_between, shifted, utc_day
+from plugtrace.operators.matching import matching
 from plugtrace.operators.payloads import (
     CURVE_MEASURES,
     event_time,
@@ -24,6 +26,7 @@ ACTIVE_SECONDS = 3_600
 COMPLETED, ACTIVE, INCOMPLETE = "completed", "active", "incomplete"
 
 
+@reusable
 def session_id() -> Column:
     """The readable id ``charger|connector|start``. Two distinct Starts can share it."""
     connector = F.coalesce(F.col("connector_id").cast("string"), F.lit("None"))
@@ -180,4 +183,4 @@ def session_readings(traced: DataFrame, *extra_columns: str) -> DataFrame:
 
 def readings_of_sessions(readings: DataFrame, sessions: DataFrame) -> DataFrame:
     """Keep the readings that belong to one of the given sessions."""
-    return readings.join(sessions, ["day", "session_id"], "left_semi").select(*readings.columns)
+    return matching(readings, sessions, ["session_id"])

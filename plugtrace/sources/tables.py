@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugtrace.operators.matching import not_matching
 from plugtrace.runtime import no_rows, settle
-from plugtrace.schemas import column_names
+from plugtrace.schemas import column_names, column_types
 from plugtrace.sources import files
 
 
@@ -47,7 +48,10 @@ class Table:
         """Keep the rows that belong in the given top-level partitions; ``None`` keeps all."""
         if partitions is None:
             return rows
-        return rows.where(F.col(self.partition_by[0]).isin(list(partitions)))
+        column = self.partition_by[0]
+        # Passed as text, because a date of the year 1, from an unset clock, does not convert.
+        wanted = [F.lit(str(value)).cast(column_types(self.schema)[column]) for value in partitions]
+        return rows.where(F.col(column).isin(wanted))
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The top-level partitions in which ``rows`` belong."""
@@ -109,8 +113,8 @@ class Table:
         else:
             self.replace(self.within(rows, partitions), partitions)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> set:
-        """Insert ``rows`` in place of the stored rows with their keys; return the partitions hit.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> None:
+        """Insert ``rows`` in place of the stored rows with their keys.
 
         ``remove`` names further keys to delete, each with its partition. A key must determine
         its partition, so that no other partition needs reading.
@@ -121,15 +125,14 @@ class Table:
         if remove is not None:
             outdated = outdated.unionByName(settle(remove.select(*located)))
         partitions = self.partitions_of(outdated)
-        if partitions:
-            stored = self.read(partitions).withColumn("_key", F.struct(*located))
-            gone = outdated.select(F.struct(*located).alias("_key")).distinct()
-            merged = stored.join(gone, "_key", "left_anti").drop("_key").unionByName(rows)
-            if remove is None:
-                self.write(merged)
-            else:
-                self.replace(merged, partitions)
-        return partitions
+        if not partitions:
+            return
+        if files.exists(self.spark, self.path):
+            rows = rows.unionByName(not_matching(self.read(partitions), outdated, located))
+        if remove is None:
+            self.write(rows)
+        else:
+            self.replace(rows, partitions)
 
 
 def read_evolved(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plugtrace.functions.json_values import allow_repeated_keys
+from plugtrace.operators.matching import matching
 from plugtrace.runtime import is_single_machine, no_rows, settle
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
@@ -106,6 +107,4 @@ class Ledger:
         """Record a batch's rows, and return all recorded rows of the groups that they add to."""
         rows = settle(rows)
         self.add(rows, batch_id)
-        group = F.struct(*keys).alias("_group")
-        recorded = self.table.read(self.table.partitions_of(rows)).select("*", group)
-        return recorded.join(rows.select(group).distinct(), "_group", "left_semi").drop("_group")
+        return matching(self.table.read(self.table.partitions_of(rows)), rows, keys)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plugtrace.functions.times import shifted, utc_day
 from plugtrace.operators.faults import is_fault
 from plugtrace.operators.fleet import daily_stats
+from plugtrace.operators.matching import matching
 from plugtrace.operators.payloads import event_time, of_action
 from plugtrace.operators.replays import with_frame_digest
 from plugtrace.operators.sessions import (
@@ -92,6 +93,8 @@ def track_sessions(
 
 @dataclass(frozen=True)
 class _Keeper:
+    """Applies batches of ``leading_copies`` to the derived tables."""
+
     job: Job
     sites: DataFrame | None
     precedence: Sequence[str]
@@ -118,7 +121,8 @@ class _Keeper:
         still_open = self.job.carried_into(batch_id, _OPEN_SESSIONS)
         retraced = None
         if changes_past:
-            retraced = settle(new.where(_changes_past(ticks)).select("charger_id").distinct())
+            chargers = new.where(_changes_past(ticks)).select("charger_id").distinct()
+            retraced = broadcast_if_small(settle(chargers))
             new = self._leaders(new.unionByName(earlier.join(retraced, "charger_id", "left_semi")))
             earlier = earlier.join(retraced, "charger_id", "left_anti")
             still_open = still_open.join(retraced, "charger_id", "left_anti")
@@ -211,22 +215,20 @@ def _possibly_active(sessions: DataFrame, ticks: DataFrame, clock: Column) -> Da
     return sessions.where(F.col("day") >= utc_day(shifted(earliest, -ACTIVE_SECONDS)))
 
 
-def _named_by(frames: DataFrame, naming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The frames whose keys occur in ``naming``. A usual batch only scans them, with no shuffle."""
-    wanted = broadcast_if_small(settle(naming.select(*keys).distinct()))
-    return frames.join(wanted, list(keys), "left_semi")
-
-
 def _named_openings(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The earlier replies that new Stops name, and the earlier Starts that any reply names."""
     openings, is_reply = earlier.where(F.col("role") == _OPENING), F.col("action").isNull()
-    replies = _named_by(openings.where(is_reply), of_action(new, STOP), TRANSACTION)
+    replies = matching(openings.where(is_reply), of_action(new, STOP), TRANSACTION)
     all_replies = replies.unionByName(new.where(is_reply))
-    return replies.unionByName(_named_by(of_action(openings, START), all_replies, MESSAGE))
+    return replies.unionByName(matching(of_action(openings, START), all_replies, MESSAGE))
 
 
 def _trace(new: DataFrame, openings: DataFrame, still_open: DataFrame) -> DataFrame:
-    """Trace new frames as tallies. Earlier ``openings`` serve only to resolve the new Stops."""
+    """Trace new frames as tallies, after those of the sessions that are ``still_open``.
+
+    Earlier ``openings``, which lack ``is_new``, serve only to resolve the new Stops. The open
+    sessions, which lack a ``role``, take no part in that.
+    """
     frames = as_tallies(new.withColumn("is_new", F.lit(True)))
     for others in (openings, still_open.withColumn("is_new", F.lit(False))):
         frames = frames.unionByName(others, allowMissingColumns=True)
