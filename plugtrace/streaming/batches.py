@@ -18,6 +18,9 @@ from plugtrace.runtime import is_single_machine, no_rows, settle
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 
+# A running job finds its ledger by this number, so it cannot change once a job has started.
+BATCHES_PER_COMPACTION = 500
+
 
 @contextmanager
 def _state_partitions(spark: SparkSession) -> Iterator[None]:
@@ -83,10 +86,22 @@ class Job:
         # Two folders in turn: a repeated batch finds its input intact, and nothing piles up.
         return f"{self.folder}/carried-{batch_id % 2}"
 
-    def ledger(self, schema: str, partition: str) -> "Ledger":
-        """The job's table of what each batch has added."""
-        path, schema = f"{self.folder}/ledger", f"{schema}, batch_id bigint"
-        return Ledger(Table(self.warehouse.spark, path, schema, (partition, "batch_id")))
+    def ledger(self, batch_id: int, schema: str, partition: str) -> "Ledger":
+        """Open, for one batch, the job's table of what every batch has added.
+
+        Each batch adds folders. Now and then all rows are merged into a second table, which
+        takes over until the first one's turn comes again.
+        """
+
+        def table(turn: int) -> Table:
+            path, columns = f"{self.folder}/ledger-{turn % 2}", f"{schema}, batch_id bigint"
+            return Table(self.warehouse.spark, path, columns, (partition, "batch_id"))
+
+        turn, batches_since = divmod(batch_id, BATCHES_PER_COMPACTION)
+        if turn > 0 and batches_since == 0:
+            merged = table(turn - 1).read().withColumn("batch_id", F.lit(batch_id - 1))
+            table(turn).replace_all(merged)
+        return Ledger(table(turn), batch_id)
 
 
 @dataclass(frozen=True)
@@ -94,17 +109,18 @@ class Ledger:
     """State that must never expire, partitioned so that a batch reads only the part it needs."""
 
     table: Table
+    batch_id: int
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Record a batch's rows."""
-        self.table.write(rows.withColumn("batch_id", F.lit(batch_id)))
+    def add(self, rows: DataFrame) -> None:
+        """Record this batch's rows."""
+        self.table.write(rows.withColumn("batch_id", F.lit(self.batch_id)))
 
-    def before(self, batch_id: int, *partitions: object) -> DataFrame:
-        """What earlier batches recorded in the given partitions."""
-        return self.table.read(partitions).where(F.col("batch_id") < batch_id).drop("batch_id")
+    def earlier(self, *partitions: object) -> DataFrame:
+        """What the batches before this one recorded in the given partitions."""
+        return self.table.read(partitions).where(F.col("batch_id") < self.batch_id).drop("batch_id")
 
-    def extend_groups(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """Record a batch's rows, and return all recorded rows of the groups that they add to."""
+    def extend_groups(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Record this batch's rows, and return all recorded rows of the groups that they add to."""
         rows = settle(rows)
-        self.add(rows, batch_id)
+        self.add(rows)
         return matching(self.table.read(self.table.partitions_of(rows)), rows, keys)

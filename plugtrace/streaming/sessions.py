@@ -101,23 +101,19 @@ class _Keeper:
     readings: bool
     daily: bool
 
-    @property
-    def ledger(self) -> Ledger:
-        return self.job.ledger(_FRAMES, "role")
-
     def start(self, events: DataFrame, every: str | None) -> StreamingQuery:
         frames = leading_copies(_ledger_candidates(events), ["lateness", *self.precedence])
         return self.job.start(frames.drop("lateness"), self.process, every, output_mode="update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        warehouse = self.job.warehouse
+        warehouse, ledger = self.job.warehouse, self.job.ledger(batch_id, _FRAMES, "role")
         batch = self.job.received(batch)
-        self.ledger.add(batch, batch_id)
-        ticks = self.ledger.before(batch_id, _CLOCK)
+        ledger.add(batch)
+        ticks = ledger.earlier(_CLOCK)
         clock, changes_past = _take_stock(batch, ticks)
 
         new = batch.where(F.col("role").isin(_OPENING, _CHARGING))
-        earlier = self.ledger.before(batch_id, _OPENING, _CHARGING)
+        earlier = ledger.earlier(_OPENING, _CHARGING)
         still_open = self.job.carried_into(batch_id, _OPEN_SESSIONS)
         retraced = None
         if changes_past:
@@ -142,7 +138,7 @@ class _Keeper:
         if self.readings:
             _store(warehouse.readings, session_readings(traced), "event_id", retraced)
         if self.daily:
-            self._refresh_daily(batch, traced, retraced)
+            self._refresh_daily(ledger, batch, traced, retraced)
 
     def _leaders(self, frames: DataFrame) -> DataFrame:
         """Drop the ledger rows that a better copy has displaced."""
@@ -150,18 +146,18 @@ class _Keeper:
         return frames.groupBy("digest").agg(leader).select("leader.*")
 
     def _refresh_daily(
-        self, batch: DataFrame, traced: DataFrame, retraced: DataFrame | None
+        self, ledger: Ledger, batch: DataFrame, traced: DataFrame, retraced: DataFrame | None
     ) -> None:
         """Recompute the days that the batch bears on, which a repeated batch finds alike."""
         warehouse = self.job.warehouse
         times = traced.where("is_new").select("start_time").dropna()
         times = times.union(batch.where(F.col("role") == _FAULT).select("payload_time"))
         if retraced is not None:
-            starts = of_action(self.ledger.table.read([_OPENING]), START)
+            starts = of_action(ledger.table.read([_OPENING]), START)
             times = times.union(starts.join(retraced, "charger_id").select(event_time()))
         days = warehouse.daily.partitions_of(times.select(utc_day("start_time").alias("day")))
 
-        faults = self.ledger.table.read([_FAULT]).where(~F.col("displaces"))
+        faults = ledger.table.read([_FAULT]).where(~F.col("displaces"))
         faults = faults.withColumn("day", utc_day("payload_time"))
         rebuilt = daily_stats(warehouse.sessions.read(days), faults, self.sites)
         warehouse.daily.rebuild(rebuilt, days)

@@ -59,7 +59,7 @@ def count_daily_faults(
         new = job.received(batch).where(~F.col("displaces")).withColumn("faults", F.lit(1))
         by_charger = totals(new, ["charger_id", "day", "error_code"])
         added = totals(with_sites(by_charger, sites), group)
-        recorded = job.ledger(_FAULTS, "day").extend_groups(added, batch_id, group)
+        recorded = job.ledger(batch_id, _FAULTS, "day").extend_groups(added, group)
         daily_faults_table(warehouse).upsert(totals(recorded, group), group)
 
     def totals(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -96,8 +96,8 @@ def track_site_load(
             .withColumn("day", utc_day("window_start"))
         )
         loads = (
-            job.ledger(_CONNECTOR_LOAD, "day")
-            .extend_groups(with_sites(added, sites), batch_id, group)
+            job.ledger(batch_id, _CONNECTOR_LOAD, "day")
+            .extend_groups(with_sites(added, sites), group)
             .groupBy(*group, *CONNECTOR)
             .agg(F.sum("samples").alias("samples"), exact_sum("power_sum").alias("power_sum"))
             .groupBy(*group)

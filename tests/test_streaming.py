@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from plugtrace.plans.archive import archive_days
 from plugtrace.plans.landing import ingest_report
 from plugtrace.schemas import FEED_LINES, RAW_EVENTS
-from plugtrace.streaming import alerts, dedup, live, sites
+from plugtrace.streaming import alerts, batches, dedup, live, sites
 from plugtrace.streaming.batches import Job
 from plugtrace.streaming.ingest import consume_feed, watch_drop_folder
 from plugtrace.streaming.sessions import refresh_gold, track_sessions
@@ -173,6 +174,20 @@ def test_site_totals_do_not_double_after_a_crash(warehouse, deliver):
     assert tuples(sites.site_load_table(warehouse).read(), "samples", "load_kw") == [(2, 15)]
 
 
+def test_compacting_a_ledger_bounds_its_folders_and_loses_nothing(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 1)
+    log, job = Log(), sites.count_daily_faults
+    faults = [log.status(minutes, "Faulted", "OtherError") for minutes in range(3)]
+    deliver(job, faults[0])
+    deliver(job, faults[1])
+    with crash_before_commit():
+        deliver(job, faults[2])
+    deliver(job)
+    assert values(sites.daily_faults_table(warehouse).read(), "faults") == [3]
+    folders = Path(warehouse.state_folder(job.__name__)).glob("ledger-0/*/*")
+    assert sorted(folder.name for folder in folders) == ["batch_id=1", "batch_id=2"]
+
+
 def test_an_older_batch_does_not_overwrite_latest_readings(warehouse, deliver):
     log = Log()
     deliver(live.track_latest_readings, log.meter(9, power_kw=20))
