@@ -6,6 +6,7 @@ fleet's traffic. ``split_groups`` cuts such groups into consecutive blocks. ``lo
 the blocks on that side of it. The results equal those of the plain window wherever the cuts fall.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugtrace.functions.aggregates import first_filled, last_filled
+from plugtrace.functions.evaluation import bind, once
 from plugtrace.runtime import settle
 
 BLOCK = "_block"
@@ -72,8 +74,9 @@ def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return rows
     cut_type = f"array<{places.schema['place'].dataType.simpleString()}>"
     sorted_cuts = F.sort_array(F.from_json(F.lit(cuts), cut_type, _CUT_FORMAT))
-    block = F.when(group.isin(large_groups), _count_up_to(sorted_cuts, place))
-    return rows.withColumn(BLOCK, block)
+    cut_count = len(json.loads(cuts))
+    block = bind(place, lambda here: _count_up_to(sorted_cuts, cut_count, here))
+    return rows.withColumn(BLOCK, once(F.when(group.isin(large_groups), block)))
 
 
 def _choose_cuts(places: DataFrame) -> tuple[str, list[int]]:
@@ -101,9 +104,9 @@ def _choose_cuts(places: DataFrame) -> tuple[str, list[int]]:
     )
 
 
-def _count_up_to(sorted_values: Column, value: Column) -> Column:
+def _count_up_to(sorted_values: Column, length: int, value: Column) -> Column:
     """Count the items at or below ``value`` by binary search."""
-    steps = [1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))]
+    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
     return F.aggregate(
         F.lit(steps),
         F.lit(0),
