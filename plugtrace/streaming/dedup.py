@@ -74,6 +74,7 @@ def leading_copies(frames: DataFrame, precedence: Sequence[str]) -> DataFrame:
     mode. Digests stay in Spark's state store for good, since a replay may come at any time.
     """
     # In a stream this is the time of the batch, which Spark records with the batch's offsets.
+    # It must rise from batch to batch, so the clock must not be set back between two of them.
     stamped = frames.withColumn("_batch", F.current_timestamp())
     others = [name for name in stamped.columns if name not in ("digest", *precedence)]
     leaders = stamped.groupBy("digest").agg(

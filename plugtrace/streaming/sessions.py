@@ -123,7 +123,8 @@ class _Keeper:
             earlier = earlier.join(retraced, "charger_id", "left_anti")
             still_open = still_open.join(retraced, "charger_id", "left_anti")
 
-        traced = settle(_trace(new, self._leaders(_named_openings(new, earlier)), still_open))
+        openings = self._leaders(_named_openings(new, earlier)) if batch_id else new.limit(0)
+        traced = settle(_trace(new, openings, still_open))
         tallies = merge_tallies(
             traced, F.min("ingest_ts").alias("ingest_ts"), F.bool_or("is_new").alias("is_new")
         )
