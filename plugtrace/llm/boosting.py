@@ -99,6 +99,9 @@ class Boosting:
         slope, curvature = left_sums(slopes), left_sums(curvatures)
         whole = slope[:, :, -1:], curvature[:, :, -1:]
         gains = worth(slope, curvature) + worth(whole[0] - slope, whole[1] - curvature)
-        gains = (gains - worth(*whole)).reshape(width, -1)
-        features, cuts = np.divmod(gains.argmax(axis=1), self.bins)
-        return features, np.where(gains.max(axis=1) >= self.min_gain, cuts, self.bins - 1)
+        features = gains.max(axis=2).argmax(axis=1)
+        gains = (gains - worth(*whole))[np.arange(width), features]
+        # All cuts through a gap in the data gain the same; the middle one leaves most room.
+        cuts = (gains.argmax(axis=1) + self.bins - 1 - gains[:, ::-1].argmax(axis=1)) // 2
+        is_worth_it = gains[np.arange(width), cuts] >= self.min_gain
+        return features, np.where(is_worth_it, cuts, self.bins - 1)
