@@ -53,9 +53,17 @@ def tiny_blocks(setting):
 
 
 @pytest.fixture(scope="session")
-def fleet_snapshot():
+def sample_data():
+    """The folder of sample snapshots. Tests that need it are skipped if it is not given."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def fleet_snapshot(sample_data):
     """A small fleet's ordinary traffic, and the results expected from it."""
-    return Expected(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Expected(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
