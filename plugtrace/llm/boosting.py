@@ -24,7 +24,7 @@ class Forest:
     leaves: np.ndarray
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        """Return the probability of class 1. All rows descend all trees together, level by level."""
+        """Return the probability of class 1. All rows descend all trees at once, level by level."""
         trees, inner = np.arange(len(self.leaves)), self.features.shape[1]
         nodes = np.zeros((len(rows), len(trees)), np.int64)
         for _ in range(inner.bit_length()):
@@ -67,7 +67,7 @@ class Boosting:
                 forest.features[tree, width - 1 : 2 * width - 1] = features
                 forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, cuts]
                 nodes = 2 * nodes + (binned[features[nodes], everyone] > cuts[nodes])
-            slope, curvature = (np.bincount(nodes, part, inner + 1) for part in (slopes, curvatures))
+            slope, curvature = (np.bincount(nodes, own, inner + 1) for own in (slopes, curvatures))
             forest.leaves[tree] = self.learning_rate * slope / (curvature + self.penalty)
             margins += forest.leaves[tree, nodes]
         return forest

@@ -105,7 +105,8 @@ def jaccard(shared: np.ndarray, left_total: np.ndarray, right_total: np.ndarray)
 
 def paired_similarity(left: WeightedSets, right: WeightedSets) -> np.ndarray:
     """Return the exact similarity of each left set to the right set in the same place."""
-    keys = [side.shingles.owners.view(np.uint64) << 48 | side.shingles.values for side in (left, right)]
+    sides = left.shingles, right.shingles
+    keys = [side.owners.view(np.uint64) << 48 | side.values for side in sides]
     common, in_left, in_right = np.intersect1d(*keys, assume_unique=True, return_indices=True)
     weights = np.minimum(left.weights[in_left], right.weights[in_right])
     shared = np.bincount((common >> 48).view(np.int64), weights, len(left.totals))

@@ -38,6 +38,7 @@ MAX_CENTROIDS = 1024
 _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _CLUSTERING_PASSES = 10
+_VERDICT_FIELDS = ("lang_pred", "score", "rejected")
 
 # Odd multipliers that hash the first, second and third letter of an n-gram.
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -115,7 +116,7 @@ class LanguageModel:
         expected = (1 + self.noise[nearest] / np.maximum(1, letters)) ** -0.5
         is_far = scores <= (1 - tolerance) * expected
         columns = [pa.array(languages, pa.string()), pa.array(scores), pa.array(is_far)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
+        return pa.StructArray.from_arrays(columns, _VERDICT_FIELDS)
 
 
 def _inverse_frequencies(texts: DataFrame, total: int) -> np.ndarray:
@@ -217,7 +218,7 @@ def with_language(
     repeated or not, and an empty table stays empty. Nothing is shuffled.
     """
     verdict = _verdict(documents, model, tolerance, text_column)
-    return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
+    return documents.withColumns({name: verdict[name] for name in _VERDICT_FIELDS})
 
 
 def drop_unknown_languages(

@@ -166,4 +166,4 @@ def assemble_windows(pieces: DataFrame, pad_id: int, window: int = 4096) -> Data
     windows = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padded = F.rpad(ids, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
-    return windows.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    return windows.withColumns({"ids": padded, "lengths": F.col("pieces.length")}).drop("pieces")

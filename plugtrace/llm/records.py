@@ -179,7 +179,7 @@ def scan_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
-    """Read ``doc_id`` and ``ids`` of the records that index ``entries`` point to, in their order."""
+    """Read ``doc_id`` and ``ids`` of the records that index ``entries`` name, in their order."""
     folder = _qualified(entries.sparkSession, folder)
 
     def fetch_all(wanted: list[dict]) -> pa.RecordBatch:

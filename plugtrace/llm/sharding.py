@@ -24,7 +24,7 @@ def shard_of(key: str, weights: Sequence[float]) -> Column:
     hashed = F.xxhash64(F.col(key).cast("string"))
 
     def bid(weight: Column, shard: Column) -> Column:
-        return F.struct((-weight / F.log(uniform(hashed, shard))).alias("bid"), shard.alias("shard"))
+        return F.struct(-weight / F.log(uniform(hashed, shard)), shard.alias("shard"))
 
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 

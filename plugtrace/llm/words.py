@@ -21,7 +21,7 @@ _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
 class Runs(NamedTuple):
-    """Values of several texts laid end to end; text ``i`` has ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The values of several texts, laid end to end, and the bounds between the texts."""
 
     values: np.ndarray
     bounds: np.ndarray
