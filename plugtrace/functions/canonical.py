@@ -13,34 +13,78 @@ from plugtrace.functions.json_values import (
     parse_strict,
 )
 
-_TOKEN = rf'{STRING_PATTERN}|[-\d][-\d.E]*+|[^-\d"]++'
-_DOUBLE_TOKEN = r"^[-\d.]+(E-?\d+|\.0)$"
-_WITHOUT_EXPONENT = "0." + "#" * 340
+_TOKEN = rf'(?s){STRING_PATTERN}|[-\d][-+.\deE]*+(?:\s*+:)?|[^-\d"]++|.'
+_NUMBER = r"^(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([-+]?\d++))?\z"
+
+# A variant keeps a number exactly if it has at most 38 digits and no exponent.
+_EXACT_DIGITS = 38
+_HAS_INEXACT_NUMBER = rf'^(?:{STRING_PATTERN}|[^"\d]++|[\d.]{{1,{_EXACT_DIGITS}}}+(?![\d.eE]))*+\d'
+
+# A Unicode noncharacter, which marks what is carried through the parser in disguise.
+_MARK = "\uffff"
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_BEFORE_FRAGILE_ESCAPE = rf"(?={_HIGH}(?!{_LOW})|\\u[fF]{{4}})|(?<!{_HIGH})(?={_LOW})"
 
 
 def sorted_spelling(text: Column) -> Column:
-    """Respell any JSON object with sorted keys; text that is no object gives ``{}``."""
+    """Respell any JSON object with sorted keys; text that is no object gives ``{}``.
+
+    The parser would round some numbers and lose lone surrogates, so those pass it as marked text.
+    """
 
     def respell(value: Column) -> Column:
-        may_hold_doubles = F.schema_of_variant(value).rlike("DOUBLE|VARIANT")
-        return (
-            F.when(~is_object(value), EMPTY_OBJECT)
-            .when(may_hold_doubles, _spell_doubles_plainly(F.to_json(value)))
-            .otherwise(F.to_json(value))
-        )
+        with_numbers = F.regexp_replace(F.to_json(value), f'"?{_MARK}#"?', "")
+        unmarked = F.replace(with_numbers, F.lit(_MARK), F.lit("\\u"))
+        return F.when(is_object(value), unmarked).otherwise(EMPTY_OBJECT)
+
+    marked = bind(_mark_surrogates(text), _mark_numbers)
+    return bind(bind(marked, parse_strict), respell)
+
 
-    return bind(parse_strict(text), respell)
+def _mark_surrogates(text: Column) -> Column:
+    """Write each lone surrogate, and the mark itself, as the mark and four hex digits."""
 
+    def mark(part: Column, number: Column) -> Column:
+        marked = F.concat(F.lit(_MARK), F.lower(part.substr(3, 4)), F.substr(part, F.lit(7)))
+        return F.when(number > 0, marked).otherwise(part)
 
-def _spell_doubles_plainly(text: Column) -> Column:
-    """Make ``1e2``, which a variant keeps as a double and prints as ``100.0``, equal to ``100``."""
+    # After this, every backslash begins an escape.
+    escaped = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
+    parts = F.split(F.replace(escaped, F.lit(_MARK), F.lit("\\uffff")), _BEFORE_FRAGILE_ESCAPE)
+    is_concerned = text.contains("\\u") | text.contains(_MARK)
+    return F.when(is_concerned, F.array_join(F.transform(parts, mark), "")).otherwise(text)
 
-    def respell(token: Column) -> Column:
-        number = token.try_cast("double") + 0.0
-        plain = F.call_function("format_number", number, F.lit(_WITHOUT_EXPONENT))
-        return F.when(token.rlike(_DOUBLE_TOKEN), plain).otherwise(token)
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), respell), "")
+def _mark_numbers(text: Column) -> Column:
+    """If a variant would round some number, turn all into marked strings of their exact value."""
+
+    def mark(token: Column) -> Column:
+        marked = F.concat(F.lit(f'"{_MARK}#'), _spell_number(token), F.lit(f'{_MARK}#"'))
+        return F.when(token.rlike(_NUMBER), marked).otherwise(token)
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), mark)
+    return F.when(text.rlike(_HAS_INEXACT_NUMBER), F.array_join(tokens, "")).otherwise(text)
+
+
+def _spell_number(token: Column) -> Column:
+    """Spell a number as a variant would, by moving its digits; far from 1 it gets an exponent."""
+    sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, n) for n in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(37, 0)")
+    point = F.length(digits) - F.length(fraction) + shift
+
+    def spell(number: Column) -> Column:
+        digits, point = number["digits"], number["point"]
+        size, place = F.length(digits), point.try_cast("int")
+        magnitude = (
+            F.when(F.abs(point) > _EXACT_DIGITS, F.concat(F.lit("0."), digits, F.lit("e"), point))
+            .when(place <= 0, F.concat(F.lit("0."), F.lpad(digits, size - place, "0")))
+            .when(place >= size, F.rpad(digits, place, "0"))
+            .otherwise(F.overlay(digits, F.lit("."), place + 1, 0))
+        )
+        return F.when(size == 0, "0").otherwise(F.coalesce(F.concat(sign, magnitude), token))
+
+    return bind(F.struct(F.rtrim(digits, F.lit("0")).alias("digits"), point.alias("point")), spell)
 
 
 def canonical_spelling(text: Column, parsed: Column, members: Members) -> Column:

@@ -20,6 +20,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": _MISMATCH,
 }
 
+# Sizes that are safely within the limits of the variant parser, which no setting lifts.
+_MAX_NUMBER, _MAX_KEY, _MAX_STRING, _KEPT_DEPTH = 990, 50_000, 20_000_000, 100
+_NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen"), str(2**31 - 1))
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_BARE_TOKEN = rf'{STRING_PATTERN}(?:\s*+:)?|[\[\]{{}},]|[^\[\]{{}},"\s]++'
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated key win; by default Spark rejects the whole document."""
@@ -35,8 +41,7 @@ def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def parse_strict(text: Column) -> Column:
-    """Parse exactly one JSON value into a variant; anything else gives null."""
+def _parse_sealed(text: Column) -> Column:
     seal = _seal(text)
     return bind(
         F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))),
@@ -47,6 +52,69 @@ def parse_strict(text: Column) -> Column:
     )
 
 
+def _is_well_formed(text: Column) -> Column:
+    """Whether the text is strict JSON of any size, or several such values with commas between."""
+    bare = F.regexp_replace(text, rf'\G([^"]*+){_VALID_STRING}', '$1""')
+    sealed = F.concat(F.lit('{"skipped":['), bare, F.lit('],"seal":"'), _seal(text), F.lit('"}'))
+    return F.from_json(sealed, "seal string", _STRICT | _NO_LIMITS) == F.struct(_seal(text))
+
+
+def _within_limits(text: Column) -> Column:
+    """Put short stand-ins of the same JSON type in place of the oversized parts of valid JSON."""
+
+    def shortened(token: Column) -> Column:
+        is_key, is_text, length = token.endswith(":"), token.startswith('"'), F.length(token)
+        digest = F.concat(F.lit('"'), F.sha2(token, 256), F.when(is_key, '":').otherwise('"'))
+        nearest = token.try_cast("double").cast("string")
+        return (
+            F.when(is_text & (length > F.when(is_key, _MAX_KEY).otherwise(_MAX_STRING)), digest)
+            .when(~is_text & (length > _MAX_NUMBER), F.regexp_replace(nearest, "Infinity", "1e308"))
+            .otherwise(token)
+        )
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(_BARE_TOKEN), 0), shortened)
+    return bind(tokens, _without_deep_parts)
+
+
+def _without_deep_parts(tokens: Column) -> Column:
+    """Join tokens, with a digest in place of each list or object below ``_KEPT_DEPTH`` levels."""
+
+    def state(depth: Column, place: Column, edges: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), edges.alias("edges"))
+
+    def step(so_far: Column, token: Column) -> Column:
+        depth, place, edges = so_far["depth"], so_far["place"], so_far["edges"]
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        edges = (
+            F.when(opens & (depth == _KEPT_DEPTH), F.concat(edges, F.array(place)))
+            .when(closes & (depth == _KEPT_DEPTH + 1), F.concat(edges, F.array(place + 1)))
+            .otherwise(edges)
+        )
+        return state(depth + opens.cast("int") - closes.cast("int"), place + 1, edges)
+
+    def join(last: Column) -> Column:
+        def stretch(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(last["edges"], number + 1), last["place"])
+            text = F.array_join(F.slice(tokens, start, end - start), "")
+            digest = F.concat(F.lit('["'), F.sha2(text, 256), F.lit('"]'))
+            return F.when(number % 2 == 0, text).otherwise(digest)
+
+        return F.array_join(F.transform(last["edges"], stretch), "")
+
+    kind = "struct<depth: int, place: int, edges: array<int>>"
+    return F.aggregate(tokens, state(F.lit(0), F.lit(1), F.lit([1])).cast(kind), step, join)
+
+
+def parse_strict(text: Column) -> Column:
+    """Parse exactly one JSON value into a variant; anything else gives null.
+
+    A part that is too large for the parser gets a stand-in, and costs the value nothing else.
+    """
+    is_oversized = (F.octet_length(text) > _MAX_NUMBER) & _is_well_formed(text)
+    second_try = F.when(is_oversized, bind(_within_limits(text), _parse_sealed))
+    return F.coalesce(_parse_sealed(text), second_try)
+
+
 def struct_type(members: Members) -> str:
     """The Spark type of a nested object with these members."""
     return f"struct<{', '.join(f'{name} {kind}' for name, kind in members.items())}>"

@@ -7,7 +7,8 @@ from plugtrace.functions.evaluation import reusable
 
 _DECIMAL_NUMBER = r"^[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 _MILLION = 1e6
-_FINE_UNITS = 2.0**32
+_FINE_UNITS = 2**32
+_EXACT_BELOW = 1e12
 _NOISE = 2.0**-51
 
 
@@ -18,26 +19,32 @@ def parse_number(text: Column) -> Column:
 
 
 def exact_parts(value: Column | str) -> tuple[Column, Column]:
-    """Split a double into two whole numbers: its millionths, and fine units for what remains.
+    """Split a double into a whole number of fine units and, if it is too large for that, itself.
 
-    Whole numbers add up without rounding, so in any order alike, until they pass 2**53. A
-    remainder that is only the binary noise of a short decimal, such as 0.1, is dropped.
+    The units are decimals, which add up without rounding and so in any order alike. What is only
+    the binary noise of a short decimal, such as 0.1, is dropped. A value of 1e12 or more, which no
+    meter reads, is added as a plain double.
     """
-    scaled = (F.col(value) if isinstance(value, str) else value) * _MILLION
+    value = F.col(value) if isinstance(value, str) else value
+    scaled = value * _MILLION
     millionths = F.rint(scaled)
     rest = scaled - millionths
-    return millionths, F.when(F.abs(rest) > F.abs(scaled) * _NOISE, F.rint(rest * _FINE_UNITS))
+    fine = F.when(F.abs(rest) > F.abs(scaled) * _NOISE, F.rint(rest * _FINE_UNITS)).otherwise(0)
+    units = millionths.cast("bigint").cast("decimal(19, 0)") * _FINE_UNITS + fine.cast("bigint")
+    is_exact = F.abs(value) < _EXACT_BELOW
+    return F.when(is_exact, units), F.when(~is_exact, value)
 
 
-def from_exact_parts(millionths: Column, fine: Column) -> Column:
-    """Put the parts of ``exact_parts``, or sums of them, together again."""
-    return (millionths + F.coalesce(fine / _FINE_UNITS, F.lit(0.0))) / _MILLION
+def from_exact_parts(units: Column, outsized: Column) -> Column:
+    """Put the parts of ``exact_parts``, or sums of them, together again. Null counts as 0."""
+    exact = F.coalesce(units.cast("double") / _FINE_UNITS / _MILLION, F.lit(0.0))
+    return exact + F.coalesce(outsized, F.lit(0.0))
 
 
 @reusable
 def exact_sum(value: Column | str) -> Column:
     """Aggregate: the sum as decimal arithmetic would give it. An empty sum is 0."""
-    return F.coalesce(from_exact_parts(*map(F.sum, exact_parts(value))), F.lit(0.0))
+    return from_exact_parts(*map(F.sum, exact_parts(value)))
 
 
 @reusable

@@ -104,7 +104,9 @@ def _payload_text(body: Column, items: Column, length: Column) -> Column:
     )
 
     def unless_repeating(text: Column) -> Column:
-        return F.when(bind(F.json_object_keys(text), lambda k: k == F.array_distinct(k)), text)
+        # The keys are null if the payload is beyond the parser's limits; it then stays as sent.
+        keys = F.json_object_keys(text)
+        return F.when(bind(keys, lambda found: found.eqNullSafe(F.array_distinct(found))), text)
 
     text = F.coalesce(bind(as_sent, unless_repeating), F.to_json(payload))
     return F.when(is_object(payload), text).otherwise(EMPTY_OBJECT)

@@ -32,7 +32,7 @@ def site_hourly_energy(sessions: DataFrame) -> DataFrame:
     levels = steps.withColumns(
         {
             "running": F.sum("step").over(by_hour),
-            "rate": from_exact_parts(F.sum("rate").over(by_hour), F.sum("fine_rate").over(by_hour)),
+            "rate": from_exact_parts(F.sum("rate").over(by_hour), F.sum("huge_rate").over(by_hour)),
             "next_hour": F.lead("hour").over(by_hour),
         }
     )
@@ -67,7 +67,7 @@ def _hourly_steps(sessions: DataFrame) -> DataFrame:
     per_second = F.col("total_energy_kwh") / F.col("duration")
     is_direct = F.col("step") == 0
     seconds = F.when(is_direct, seconds_in_period("start_time", "end_time", F.col("hour"), HOUR))
-    rate, fine_rate = exact_parts(per_second * HOUR * F.col("step"))
+    rate, huge_rate = exact_parts(per_second * HOUR * F.col("step"))
     return (
         sessions.select("*", F.inline(F.array_compact(F.array(*marks))))
         .groupBy("site_id", "hour")
@@ -77,7 +77,7 @@ def _hourly_steps(sessions: DataFrame) -> DataFrame:
             exact_sum(per_second * seconds).alias("energy"),
             F.sum("step").alias("step"),
             F.sum(rate).alias("rate"),
-            F.sum(fine_rate).alias("fine_rate"),
+            F.sum(huge_rate).alias("huge_rate"),
         )
     )
 

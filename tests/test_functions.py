@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plugtrace.functions.numbers import exact_difference, exact_sum, parse_number, round_half_even
 from plugtrace.functions.payload import USUAL_MEMBERS
 from plugtrace.functions.times import format_time, parse_time, utc_day
+from plugtrace.operators.lines import decode_frames
 from plugtrace.operators.payloads import with_fields
 from plugtrace.protocol import SAMPLE_MEMBERS
 from tests.compare import rows_of
@@ -79,6 +80,13 @@ def test_sums_are_decimal_and_independent_of_order(spark):
     assert abs(long - sum(decimals) / 7) < 1e-8
 
 
+def test_large_sums_stay_exact_and_huge_values_finite(spark):
+    values = spark.range(3000).select((F.col("id") * 0.125 + 987_654_321.001).alias("value"))
+    sums = {values.repartition(tasks).agg(exact_sum("value")).first()[0] for tasks in (1, 3, 11)}
+    assert len(sums) == 1
+    assert apply(spark, exact_sum, [1e303, 2.5, None], "double") == [1e303]
+
+
 def test_difference_of_meter_readings_has_no_noise(spark):
     subtract = [30863.218, 30850.873, 30850.8730004]
     rises = apply(spark, lambda last: exact_difference(last, F.lit(30850.873)), subtract, "double")
@@ -107,6 +115,17 @@ def test_equal_values_have_one_canonical_text(spark):
         ['{"n":"10000000","m":1e0}'],
         ['{"n":9007199254740993}'],
         ['{"n":9007199254740992}'],
+        ['{"n":1e23}', '{"n":100000000000000000000000}', '{"n":0.0010E+26}'],
+        ['{"n":99999999999999991611392}'],
+        ['{"n":-12.5}', '{"n":-125e-1}', '{"n":-12.5' + "0" * 60 + "}"],
+        ['{"n":1e400}', '{"n":1' + "0" * 400 + "}"],
+        ['{"n":2e400}'],
+        ['{"s":"\\ud800"}', '{"s": "\\uD800"}'],
+        ['{"s":"\\udc00"}'],
+        ['{"s":"?"}'],
+        ['{"s":"\\\\ud800"}', '{"s":"\\u005cud800"}'],
+        ['{"s":"\\uffffd800"}', '{"s":"\uffffd800"}'],
+        ['{"s":"\\ud83d\\udd0c"}', '{"s":"\U0001f50c"}'],
         ['{"a":[1,2]}'],
         ['{"a":[2,1]}'],
         ['{"a":null}'],
@@ -118,6 +137,29 @@ def test_equal_values_have_one_canonical_text(spark):
     assert len(set.union(*groups)) == len(spellings)
 
 
+OVERSIZED = ["9" * 1200, "[" * 1100 + "1" + "]" * 1100, '{"' + "k" * 60_000 + '1":0}']
+
+
+def test_an_oversized_member_costs_no_other_and_still_tells_payloads_apart(spark):
+    texts = [f'{{"x":{part},"connectorId":{n}}}' for part in OVERSIZED for n in (1, 2)]
+    payloads = frame_of(spark, [(text,) for text in texts], "payload string")
+    found = rows_of(with_fields(payloads, "connector_id"))
+    assert [row["connector_id"] for row in found] == [1, 2] * 3
+
+    changed = [text.replace("1", "3", 1).replace("9", "8", 1) for text in texts[1::2]]
+    respelled = [f'{{ "connectorId" : 1, "x" : {part} }}' for part in OVERSIZED]
+    broken = [texts[2].replace("[1]", "[1,]"), texts[0] + ",1", '{1e2:3,"n":1e2}']
+    spelled = canonical(spark, texts + changed + respelled + broken)
+    assert len({*spelled[:9], "{}"}) == 10
+    assert spelled[9:] == [*spelled[0:6:2], "{}", "{}", "{}"]
+
+
+def test_a_line_with_an_oversized_member_lands_as_sent(spark):
+    payloads = [f'{{"connectorId":1,"x":{part}}}' for part in OVERSIZED]
+    lines = frame_of(spark, [(f'c : [3,"u",{text}]',) for text in payloads], "line_text string")
+    assert [row["payload"] for row in rows_of(decode_frames(lines))] == payloads
+
+
 def _objects(keys, usual):
     odd = st.sampled_from(
         [None, True, 5, 1.0, 1e22, [], {}, [None], {"x": 1}, "a:\"b", "é", "null"]
