@@ -6,7 +6,6 @@ fleet's traffic. ``split_groups`` cuts such groups into consecutive blocks. ``lo
 the blocks on that side of it. The results equal those of the plain window wherever the cuts fall.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,20 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugtrace.functions.aggregates import first_filled, last_filled
-from plugtrace.functions.evaluation import bind, once
-from plugtrace.runtime import settle
+from plugtrace.runtime import broadcast_if_small, settle
 
 BLOCK = "_block"
 
-# A session setting: groups with more rows than this are split.
+# A session setting: groups from about this many rows are split into blocks a quarter that size.
 LARGE_GROUP_SETTING = "spark.plugtrace.largeGroupRows"
 LARGE_GROUP_ROWS = 131_072
-MAX_CUTS = 8_192
 
 _BLOCKS_PER_LARGE_GROUP = 4
-_PROBES_PER_BLOCK = 16
+_PROBES_PER_LARGE_GROUP = 64
 _LEAD_IN = "_lead_in"
-_CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -66,54 +62,22 @@ def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     also serve any finer grouping in the same order. ``rows`` are read several times, so they
     should be settled or cheap to compute.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(group.alias("_group"), *order)
-    places = rows.select(place.alias("place"))
-    cuts, large_groups = _choose_cuts(places)
-    if not large_groups:
+    limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+    if rows.count() <= limit:
+        return rows
+    # Random probes decide only which groups are split, and that changes no result.
+    group, probes = F.xxhash64(F.lit(0), *keys), min(_PROBES_PER_LARGE_GROUP, limit)
+    probed = rows.select(group.alias("_group")).sample(probes / limit, seed=0)
+    large = settle(probed.groupBy("_group").count().where(F.col("count") >= probes).drop("count"))
+    if large.isEmpty():
         return rows
-    cut_type = f"array<{places.schema['place'].dataType.simpleString()}>"
-    sorted_cuts = F.sort_array(F.from_json(F.lit(cuts), cut_type, _CUT_FORMAT))
-    cut_count = len(json.loads(cuts))
-    block = bind(place, lambda here: _count_up_to(sorted_cuts, cut_count, here))
-    return rows.withColumn(BLOCK, once(F.when(group.isin(large_groups), block)))
-
-
-def _choose_cuts(places: DataFrame) -> tuple[str, list[int]]:
-    """Find evenly spaced places in large groups, as JSON, and the groups that they lie in.
-
-    As in a range partitioning, random probes decide only where the work is divided. Blocks grow
-    with the input, so that at most ``MAX_CUTS`` places ever leave the cluster.
-    """
-    row_count = places.count()
-    large = int(places.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
-    if row_count <= large:
-        return "[]", []
-    block_rows = max(large // _BLOCKS_PER_LARGE_GROUP, 2 * row_count // MAX_CUTS, 1)
-    stride = min(_PROBES_PER_BLOCK, block_rows)
-    group = Window.partitionBy("place._group")
-    is_large = F.count("*").over(group) >= stride * _BLOCKS_PER_LARGE_GROUP
-    ends_block = F.row_number().over(group.orderBy("place")) % stride == 0
-    return (
-        places.sample(stride / block_rows, seed=0)
-        .withColumn("is_cut", is_large & ends_block)
-        .where("is_cut")
-        .limit(MAX_CUTS)
-        .agg(F.to_json(F.collect_list("place"), _CUT_FORMAT), F.collect_set("place._group"))
-        .first()
-    )
-
 
-def _count_up_to(sorted_values: Column, length: int, value: Column) -> Column:
-    """Count the items at or below ``value`` by binary search."""
-    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda count, step: F.when(
-            F.get(sorted_values, count + step - 1) <= value, count + step
-        ).otherwise(count),
-    )
+    large, is_member = broadcast_if_small(large), group == F.col("_group")
+    # A range sort spreads a group over many tasks, and these ids rise in the sorted order.
+    block = F.expr(f"monotonically_increasing_id() DIV {max(1, limit // _BLOCKS_PER_LARGE_GROUP)}")
+    members, others = (rows.join(large, is_member, how) for how in ("left_semi", "left_anti"))
+    blocks = settle(members.orderBy(group, *order).withColumn(BLOCK, block))
+    return others.unionByName(blocks, allowMissingColumns=True)
 
 
 def look_back(
