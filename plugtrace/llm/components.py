@@ -1,25 +1,37 @@
 """Connected components, across the cluster and inside one task."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.runtime import settle
+from plugtrace.llm.batches import reach_workers
+from plugtrace.llm.tables import Workspace
+from plugtrace.runtime import broadcast_if_small, settle
+
+EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Turn two columns of linked nodes into ``node`` and ``root``, its component's smallest node.
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Turn settled pairs of linked nodes into ``node`` and ``root``, its component's smallest.
 
-    Roots get no row of their own. This alternates large-star and small-star steps (Kiveris et
-    al., 2014), which never add an edge and flatten a chain in logarithmically many passes. A
-    node's neighbours are only ever aggregated and joined, so a hub needs no task of its own.
+    Roots get no row of their own. In each pass, every task first contracts its share of the edges
+    into stars. A large-star and a small-star step (Kiveris et al., 2014) then join stars across
+    tasks; they never add an edge, and flatten a chain in logarithmically many passes. A node's
+    neighbours are only ever aggregated and joined, so a hub needs no task of its own.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = settle(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _is_flat(edges):
-        edges = settle(_small_star(_large_star(edges)))
-    return edges
+    edges = links
+    while True:
+        workspace = Workspace(max(1, math.ceil(edges.count() / edges_per_task)))
+        edges = settle(_contract(edges.coalesce(workspace.tasks), edges_per_task))
+        if workspace.tasks == 1 or _is_flat(edges):
+            return broadcast_if_small(edges)
+        for step in (_large_star, _small_star):
+            smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+            edges = workspace.keep(step(edges, workspace.lookup(smallest)))
 
 
 def with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
@@ -35,20 +47,39 @@ def _is_flat(edges: DataFrame) -> bool:
     return uses.where("points = 1 AND edges > 1").isEmpty()
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _contract(edges: DataFrame, limit: int) -> DataFrame:
+    """Replace every ``limit`` edges of a task by the stars that connect the same nodes."""
+
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+        nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)
+        roots = nodes[local_roots(len(nodes), *np.split(numbers, 2))]
+        return pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    reach_workers()
+    return edges.mapInArrow(contract, "node long, root long")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Point each node's larger neighbours to its smallest one."""
-    moved = with_root(edges, _smallest_neighbours(edges), "root", "smallest")
+    moved = with_root(edges, smallest, "root", "smallest")
     return moved.select("node", F.col("smallest").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the smallest of those."""
     mover = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(_smallest_neighbours(edges), "node")
+    moved = edges.join(smallest, "node")
     return moved.select(mover.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

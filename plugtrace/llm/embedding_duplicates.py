@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from plugtrace.llm.batches import matrix_of, reach_workers, rows_array
 from plugtrace.llm.components import connected_components, local_roots, with_root
 from plugtrace.llm.lattice import LatticeHash
-from plugtrace.llm.tables import fingerprint, store
+from plugtrace.llm.tables import Workspace, fingerprint, store
 from plugtrace.llm.tiles import compare_in_tiles
-from plugtrace.runtime import settle
 
 _HASHING_BATCH_ROWS = 256
 
@@ -46,7 +45,8 @@ class NeighbourSearch:
         cells = np.empty((len(vectors), self.hashing.tables, self.hashing.probes), np.int64)
         for length in np.unique(lengths):
             places = np.flatnonzero(lengths == length)
-            for part in np.split(places, range(_HASHING_BATCH_ROWS, len(places), _HASHING_BATCH_ROWS)):
+            for first in range(0, len(places), _HASHING_BATCH_ROWS):
+                part = places[first : first + _HASHING_BATCH_ROWS]
                 cells[part] = self.hashing.cells(_unit_vectors(vectors.take(part)))
         return rows_array(cells.reshape(len(vectors), -1))
 
@@ -83,13 +83,12 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda x: x != 0)
 
 
-def _search_tables(nodes: DataFrame, search: NeighbourSearch) -> DataFrame:
+def _search_tables(nodes: DataFrame, search: NeighbourSearch, workspace: Workspace) -> DataFrame:
     probes = search.hashing.probes
     visits = nodes.select("node", "group", "length", F.posexplode("cells").alias("place", "cell"))
+    table = F.floor(F.col("place") / probes).alias("table")
     members = visits.select(
-        F.struct("group", "length", F.floor(F.col("place") / probes).alias("table"), "cell").alias(
-            "bucket"
-        ),
+        F.struct("group", "length", table, "cell").alias("bucket"),
         "node",
         F.col("node").alias("family"),
         F.lit(1).alias("size"),
@@ -97,8 +96,8 @@ def _search_tables(nodes: DataFrame, search: NeighbourSearch) -> DataFrame:
         (F.col("place") % probes == 0).alias("is_column"),
     )
     contents = nodes.select("node", "copies", "vector", "cells")
-    schema = "node long, root long, links long"
-    return settle(compare_in_tiles(members, contents, search.count_links, schema, search.tile_vectors))
+    count, schema = search.count_links, "node long, root long, links long"
+    return compare_in_tiles(members, contents, count, schema, search.tile_vectors, workspace)
 
 
 def embedding_components(
@@ -144,12 +143,13 @@ def embedding_components(
     }
     nodes = store(distinct.withColumns(hashed), "hashed-vectors")
 
-    found = _search_tables(nodes, search)
+    workspace = Workspace.sized_like(nodes)
+    found = workspace.keep(_search_tables(nodes, search, workspace))
     components = connected_components(found.select("node", "root"))
     grouped = with_root(nodes.drop("vector", "cells"), components, "node", "root")
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    answers = grouped.join(links, "node", "left").join(names, "root")
+    answers = grouped.join(links, "node", "left").join(workspace.keep(names), "root")
 
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     linked = usable.select("vec_id", "content").join(answers, "content")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plugtrace.llm.batches import rows_array, text_function
 from plugtrace.llm.components import connected_components, with_root
 from plugtrace.llm.dart_minhash import Shingling, band_keys, jaccard, paired_similarity
-from plugtrace.llm.tables import keyed_rows, keyed_texts, store
+from plugtrace.llm.tables import Workspace, keyed_rows, keyed_texts, store
 from plugtrace.llm.tiles import compare_in_tiles
 from plugtrace.runtime import broadcast_if_small, settle
 
@@ -79,46 +79,44 @@ class CopySearch:
         return pa.table({"node": families[firsts], "root": merged[firsts]})
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, workspace: Workspace) -> DataFrame:
     """List the members of buckets that have several, once for buckets with the same members."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("members"),
         F.min("node").alias("first"),
         F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
     distinct = buckets.where("members > 1").groupBy("members", "first", "roster")
-    chosen = settle(distinct.agg(F.min("bucket").alias("bucket")).select("bucket", "members"))
-    return settle(members.join(broadcast_if_small(chosen), "bucket"))
+    chosen = distinct.agg(F.min("bucket").alias("bucket")).select("bucket", "members")
+    return workspace.keep(members.join(workspace.lookup(chosen), "bucket"))
 
 
-def _link_nodes(nodes: DataFrame, texts: DataFrame, search: CopySearch) -> DataFrame:
+def _link_nodes(
+    nodes: DataFrame, texts: DataFrame, search: CopySearch, workspace: Workspace
+) -> DataFrame:
     """Return the components of the nodes that are linked by near copies."""
-    members = _shared_buckets(nodes)
-    company = members.groupBy("node").agg(F.sum("members").alias("company"))
-    wanted = settle(nodes.select("node", "key", "size").join(company, "node"))
-    found = texts.join(broadcast_if_small(wanted.select("key", "node")), "key")
-    contents = store(found.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
-
-    members = members.join(wanted, "node")
-    leaders = members.groupBy("bucket").agg(
-        F.max(F.struct("company", "node"))["node"].alias("leader")
-    )
+    members = _shared_buckets(nodes, workspace)
+    company = workspace.lookup(members.groupBy("node").agg(F.sum("members").alias("company")))
+    wanted = workspace.lookup(nodes.join(company, "node").select("key", "node"))
+    found = texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
+    contents = store(found.coalesce(workspace.tasks), "candidate-texts")
+
+    leader = F.max(F.struct("company", "node"))["node"].alias("leader")
+    leaders = workspace.lookup(members.join(company, "node").groupBy("bucket").agg(leader))
     followers = members.join(leaders, "bucket").where("node != leader")
-    followers = settle(followers.select("bucket", "node", "size", "leader"))
     pairs = followers.select("node", "leader").distinct().join(contents, "node")
     pairs = pairs.join(contents.toDF("leader", "leader_text"), "leader")
     is_copy = text_function(search.are_copies, "boolean")("text", "leader_text")
-    families = connected_components(pairs.where(is_copy).select("node", "leader"))
+    families = connected_components(workspace.keep(pairs.where(is_copy).select("node", "leader")))
 
     placed = with_root(followers, families, "node", "family")
     placed = with_root(placed, families, "leader", "leading_family")
     roles = {"is_row": F.col("family") != F.col("leading_family"), "is_column": F.lit(True)}
-    placed = settle(placed.withColumns(roles).drop("leader", "leading_family"))
-    merges = compare_in_tiles(
-        placed, contents, search.merge_families, "node long, root long", search.tile_bytes
-    )
-    return connected_components(families.unionByName(merges))
+    placed = workspace.keep(placed.withColumns(roles).drop("members", "leader", "leading_family"))
+    merge, schema = search.merge_families, "node long, root long"
+    merges = compare_in_tiles(placed, contents, merge, schema, search.tile_bytes, workspace)
+    return connected_components(families.unionByName(workspace.keep(merges)))
 
 
 def _survivors(texts: DataFrame, search: CopySearch) -> DataFrame:
@@ -129,14 +127,16 @@ def _survivors(texts: DataFrame, search: CopySearch) -> DataFrame:
         text_function(search.buckets_of, "array<long>")("text").alias("buckets"),
     )
     signed = store(signed, "signatures")
+    workspace = Workspace.sized_like(signed)
     distinct = signed.select("key.*", "size", "buckets").groupBy("content", "size", "buckets")
     nodes = distinct.agg(F.struct(F.min("doc_id").alias("doc_id"), "content").alias("key"))
-    nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
+    nodes = nodes.coalesce(workspace.tasks).withColumn("node", F.monotonically_increasing_id())
+    nodes = store(nodes, "distinct-texts")
 
-    components = _link_nodes(nodes, texts, search)
+    components = _link_nodes(nodes, texts, search, workspace)
     grouped = with_root(nodes.select("node", "content", "key"), components, "node", "root")
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-    survivors = grouped.join(grouped.groupBy("root").agg(first.alias("survivor")), "root")
+    first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("survivor")
+    survivors = grouped.join(workspace.keep(grouped.groupBy("root").agg(first)), "root")
     rows = signed.select("key", "key.content")
     return rows.join(survivors.select("content", "survivor"), "content").drop("content")
 

@@ -1,12 +1,13 @@
 """Table-level steps that several operators share."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugtrace.llm.batches import text_of
-from plugtrace.runtime import scratch_folder
+from plugtrace.runtime import broadcast_if_small, scratch_folder, settle
 
 FINGERPRINT = "struct<high: bigint, low: bigint>"
 DOCUMENT_KEY = f"struct<doc_id: bigint, content: {FINGERPRINT}>"
@@ -25,6 +26,34 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@dataclass(frozen=True)
+class Workspace:
+    """Keeps the narrow tables that an operator derives from one stored table.
+
+    They are no larger than that table, so they get as many files as it has splits, and not one
+    for each shuffle partition. Every later read then starts only as many tasks as the data needs.
+    """
+
+    tasks: int
+
+    @classmethod
+    def sized_like(cls, stored: DataFrame) -> "Workspace":
+        """Take the size of a table that comes straight from ``store``."""
+        return cls(max(1, stored.rdd.getNumPartitions()))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into the shared folder."""
+        return settle(rows.coalesce(self.tasks))
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """Prepare the side of a join that has one row for a key which may be hot on the other.
+
+        The rows are counted, and broadcast if they are few. Otherwise they enter the join by a
+        plain shuffle, which lets Spark split the hot key; an aggregate in their place would not.
+        """
+        return broadcast_if_small(self.keep(rows))
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """Hash values to 128 bits, enough to stand for them among trillions."""
     return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))

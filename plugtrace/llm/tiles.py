@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.llm.batches import reach_workers
+from plugtrace.llm.tables import Workspace
 
 
 def compare_in_tiles(
@@ -15,6 +16,7 @@ def compare_in_tiles(
     compare: Callable[[pa.Table], pa.Table],
     schema: str,
     side: int,
+    workspace: Workspace,
 ) -> DataFrame:
     """Let every row member of a bucket meet every column member of it in exactly one tile.
 
@@ -46,7 +48,7 @@ def compare_in_tiles(
         "is_row": F.col("is_row") & (tile - tile % width == row * width),
         "is_column": F.col("is_column") & (tile % width == column),
     }
-    placed = members.join(grids, "bucket").join(contents, "node")
+    placed = members.join(workspace.lookup(grids), "bucket").join(contents, "node")
     tiled = placed.withColumn("tile", F.explode(own_tiles)).withColumns(roles)
 
     def run(table: pa.Table) -> pa.Table:
