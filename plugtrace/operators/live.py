@@ -23,12 +23,20 @@ from plugtrace.schemas import ARRIVAL, EVENT_COLUMNS
 LIVE_MINUTES = 60
 
 
+def newest_day(events: DataFrame) -> DataFrame:
+    """The last day of a table stored by day, found without reading a column; else all events."""
+    if "ingest_day" not in events.columns:
+        return events
+    day = events.agg(F.max("ingest_day").cast("string")).first()[0]
+    return events.where(F.col("ingest_day") == F.lit(day).cast("date"))
+
+
 def before_newest(events: DataFrame, minutes: float = 0) -> Column:
     """The instant that many minutes before the newest arrival; null if there are no events.
 
     It is computed at once, so that scans receive it as a constant and can skip older data.
     """
-    newest = events.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]
+    newest = newest_day(events).agg(F.unix_micros(F.max("ingest_ts"))).first()[0]
     return shifted(F.timestamp_micros(F.lit(newest).cast("bigint")), -minutes * 60)
 
 

@@ -10,15 +10,19 @@ id, and a Stop has the id but no connector. Three as-of lookups, in arrival orde
 No lookup depends on the ones after it, so each is a window and none needs a sequential loop.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.functions.payload import may_have_member
-from plugtrace.operators.ordered import BLOCK, look_back, nearest, split_groups
+from plugtrace.functions.times import day_text, utc_day
+from plugtrace.operators.ordered import BLOCK, look_ahead, look_back, nearest, split_groups
 from plugtrace.operators.payloads import CURVE_MEASURES, event_time, of_action
 from plugtrace.operators.replays import dedup_frames
 from plugtrace.protocol import METER_VALUES, START, STOP
-from plugtrace.runtime import settle
+from plugtrace.runtime import broadcast_if_small, settle
 from plugtrace.schemas import ARRIVAL, CONNECTOR, MESSAGE, TRANSACTION
 
 SESSION_ACTIONS = (START, STOP, METER_VALUES)
@@ -38,16 +42,52 @@ def is_session_frame() -> Column:
     return F.coalesce(action.isin(*SESSION_ACTIONS), F.col("transaction_id").isNotNull())
 
 
-def distinct_session_frames(events: DataFrame, *extra_fields: str) -> DataFrame:
-    """Parse and settle the frames that sessions are made of, without replays or payload text."""
+def boundary_frames(events: DataFrame) -> DataFrame:
+    """Parse and settle the Starts, their replies and the Stops, without replays or payload text."""
     may_link = F.col("action").isNull() & may_have_member("transactionId")
-    candidates = events.where(F.col("action").isin(*SESSION_ACTIONS) | may_link)
-    frames = dedup_frames(candidates, *SESSION_FIELDS, *extra_fields).where(is_session_frame())
+    candidates = events.where(F.col("action").isin(START, STOP) | may_link)
+    frames = dedup_frames(candidates, *SESSION_FIELDS).where(is_session_frame())
     return split_chargers(frames.drop("msg_type", "payload"))
 
 
+def distinct_session_frames(
+    events: DataFrame, *extra_fields: str, days: Collection[date] | None = None
+) -> DataFrame:
+    """Settle the Starts, resolved Stops and meter frames, without replays or payload text.
+
+    Meter frames are most of the rows, and join only after the Stops have been resolved. With
+    ``days``, only the sessions that start on those days are sure to have all of theirs.
+    """
+    boundaries = boundary_frames(events)
+    located = of_action(boundaries, START).unionByName(resolve_stops(boundaries))
+    meters = of_action(events, METER_VALUES)
+    if days is not None:
+        located = settle(located)
+        meters = meters_for_days(meters, located, days)
+    meters = dedup_frames(meters, *SESSION_FIELDS, *extra_fields).drop("msg_type", "payload")
+    return settle(meters.unionByName(located.drop(BLOCK), allowMissingColumns=True))
+
+
+def meters_for_days(meters: DataFrame, located: DataFrame, days: Collection[date]) -> DataFrame:
+    """Narrow raw meter frames, without parsing any, to those that sessions of ``days`` may need.
+
+    Those are a charger's frames up to the highest id that arrived before the last such session
+    ended. So every earlier copy stays in view, and replays are still told exactly.
+    """
+    ends = look_ahead(located, CONNECTOR, ARRIVAL, ended_at=nearest(F.col("ingest_ts")))
+    is_chosen = day_text(utc_day(event_time())).isin([day.isoformat() for day in days])
+    last_end = F.when(F.every(F.col("ended_at").isNotNull()), F.max("ended_at")).alias("ended_at")
+    chargers = settle(of_action(ends, START).where(is_chosen).groupBy("charger_id").agg(last_end))
+
+    in_time = meters.join(broadcast_if_small(chargers), "charger_id").where(
+        F.col("ended_at").isNull() | (F.col("ingest_ts") <= F.col("ended_at"))
+    )
+    limits = settle(in_time.groupBy("charger_id").agg(F.max("event_id").alias("last_id")))
+    return meters.join(broadcast_if_small(limits), "charger_id").where("event_id <= last_id")
+
+
 def split_chargers(frames: DataFrame) -> DataFrame:
-    """Settle typed frames and divide busy chargers into blocks that serve all three lookups."""
+    """Settle typed frames and divide busy chargers into blocks that serve any of the lookups."""
     return split_groups(settle(frames), ["charger_id"], ARRIVAL)
 
 
@@ -88,9 +128,8 @@ def assign_sessions(frames: DataFrame) -> DataFrame:
 
 
 def trace_frames(frames: DataFrame) -> DataFrame:
-    """Run the three lookups over ``distinct_session_frames``."""
-    own_connector = of_action(frames, START, METER_VALUES)
-    return assign_sessions(own_connector.unionByName(resolve_stops(frames)))
+    """Give each of ``distinct_session_frames`` its session."""
+    return assign_sessions(split_groups(frames, CONNECTOR, ARRIVAL))
 
 
 def trace_events(events: DataFrame, *extra_fields: str) -> DataFrame:

@@ -1,25 +1,27 @@
 """Build the derived tables from the archive: sessions, their readings and daily statistics.
 
-``days`` are start days. A session takes its frames from any ingestion day, so the choice of days
-limits what is written, not what is read; any number of days costs one pass.
+``days`` are start days. A session takes its frames from any ingestion day, so all Starts and Stops
+are traced, but only the meter frames that the chosen days' sessions may need are parsed.
 """
 
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from plugtrace.functions.times import shifted, utc_day
 from plugtrace.operators.faults import distinct_faults
 from plugtrace.operators.fleet import daily_stats
 from plugtrace.operators.sessions import (
+    ACTIVE_SECONDS,
     data_clock,
     readings_of_sessions,
-    reconstruct_sessions,
     restated_sessions,
     session_readings,
     summarize_sessions,
 )
-from plugtrace.operators.tracing import distinct_session_frames, trace_events, trace_frames
+from plugtrace.operators.tracing import distinct_session_frames, trace_frames
 from plugtrace.runtime import settle
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
@@ -29,25 +31,42 @@ LOOKBACK_DAYS = 3
 Days = Collection[date] | None
 
 
+def _clock(events: DataFrame, frames: DataFrame, days: Days) -> Column:
+    """A clock that gives the sessions of ``days`` the same status as the data clock does.
+
+    Once they are too old to be active it does not matter by how much, and the meter frames that
+    ``frames`` leaves out need not be parsed for their times either.
+    """
+    if days is None:
+        return data_clock(events, frames)
+    newest = F.max("payload_time")
+    last_day = F.lit(max(days, default=date.min).isoformat()).cast("date")
+    are_past = frames.agg(utc_day(shifted(newest, -ACTIVE_SECONDS)) > last_day).first()[0]
+    return frames.agg(newest).scalar() if are_past else data_clock(events)
+
+
 def build_sessions(
     warehouse: Warehouse, events: DataFrame, sites: DataFrame | None = None, days: Days = None
 ) -> None:
     """Store the sessions of the given days, or of all. A given day without any is cleared."""
-    warehouse.sessions.rebuild(reconstruct_sessions(events, sites), days)
+    frames = distinct_session_frames(events, days=days)
+    sessions = summarize_sessions(trace_frames(frames), _clock(events, frames, days), sites)
+    warehouse.sessions.rebuild(sessions, days)
 
 
 def build_readings(warehouse: Warehouse, events: DataFrame, days: Days = None) -> None:
     """Store the readings of the sessions that started on the given days, or on any."""
-    warehouse.readings.rebuild(session_readings(trace_events(events)), days)
+    traced = trace_frames(distinct_session_frames(events, days=days))
+    warehouse.readings.rebuild(session_readings(traced), days)
 
 
 def build_sessions_and_readings(
     warehouse: Warehouse, events: DataFrame, sites: DataFrame | None = None, days: Days = None
 ) -> None:
     """Store both tables from one pass over the payloads."""
-    frames = distinct_session_frames(events)
-    traced = settle(trace_frames(frames))
-    warehouse.sessions.rebuild(summarize_sessions(traced, data_clock(events, frames), sites), days)
+    frames = distinct_session_frames(events, days=days)
+    traced, clock = settle(trace_frames(frames)), _clock(events, frames, days)
+    warehouse.sessions.rebuild(summarize_sessions(traced, clock, sites), days)
     warehouse.readings.rebuild(session_readings(traced), days)
 
 

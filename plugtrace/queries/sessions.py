@@ -19,7 +19,7 @@ def _sessions_with_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every reply that tied a transaction id to a connector."""
-    links = tracing.link_replies(tracing.distinct_session_frames(raw_events(spark, folder)))
+    links = tracing.link_replies(tracing.boundary_frames(raw_events(spark, folder)))
     return links.select("event_id", "charger_id", "transaction_id", "connector_id", "ingest_ts")
 
 

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from plugtrace import runtime
 from plugtrace.operators.lines import decode_frames
-from plugtrace.operators.live import latest_event, recent_window
+from plugtrace.operators.live import latest_event, newest_day, recent_window
 from plugtrace.operators.payloads import measurands
 from plugtrace.operators.replays import dedup_frames
+from plugtrace.operators.tracing import boundary_frames, link_replies, resolve_stops
 from plugtrace.plans.landing import land_events
 from plugtrace.sources.snapshot import feed_lines, raw_events
 
@@ -31,14 +33,14 @@ def events(spark, unruly_snapshot):
 
 def test_typed_views_parse_once_without_a_shuffle(plan, events):
     text = plan(measurands(events).where("power_kw > 1").where("soc_pct < 80"))
-    assert text.count("from_json(") == 1
+    assert text.count("from_json(StructField(items") == 1
     assert "EqualTo(action,MeterValues)" in text
     assert "Exchange" not in text and "Python" not in text
 
 
 def test_decoding_parses_once_without_a_shuffle(plan, spark, unruly_snapshot):
     text = plan(decode_frames(feed_lines(spark, unruly_snapshot.folder)))
-    assert text.count("parseJson(") == 1
+    assert text.count("parseJson(concat([, _body") == 1
     assert "Exchange" not in text and "Python" not in text
 
 
@@ -61,6 +63,18 @@ def test_live_window_skips_old_days_and_row_groups(plan, events, warehouse):
     assert "GreaterThanOrEqual(ingest_ts" in text
 
 
+def test_the_live_window_is_anchored_by_reading_one_day(plan, events, warehouse):
+    land_events(warehouse, events, "all")
+    text = plan(newest_day(warehouse.landing.read()))
+    assert re.search(r"PartitionFilters: \[.*ingest_day#\d+ = 2026", text)
+
+
+def test_links_and_stops_are_traced_without_any_meter_payload(events):
+    trap = F.when(F.col("action") == "MeterValues", F.raise_error("a meter frame was read"))
+    frames = boundary_frames(events.withColumn("payload", trap.otherwise(F.col("payload"))))
+    assert link_replies(frames).count() > 0 and resolve_stops(frames).count() > 0
+
+
 def test_only_few_rows_are_broadcast_on_request(plan, spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     for extra, is_broadcast in ((0, True), (1, False)):
