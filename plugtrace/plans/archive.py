@@ -10,7 +10,8 @@ from plugtrace.functions.times import utc_day
 from plugtrace.operators.live import before_newest
 from plugtrace.operators.payloads import of_action, with_fields
 from plugtrace.protocol import START
-from plugtrace.runtime import settle
+from plugtrace.runtime import broadcast_if_small, settle
+from plugtrace.sources import files
 from plugtrace.sources.tables import Table
 
 RETENTION_HOURS = 24
@@ -23,15 +24,22 @@ def with_ingest_day(events: DataFrame) -> DataFrame:
     return events.withColumn("ingest_day", utc_day("ingest_ts"))
 
 
+def archive_new(landed: DataFrame, archive: Table) -> None:
+    """Append the landed rows that the archive lacks. A stream over it then gets just those."""
+    archive.add_missing(with_ingest_day(landed), "event_id")
+
+
 def archive_days(landed: DataFrame, archive: Table, days: Collection[date] | None = None) -> None:
     """Copy the given ingestion days, or all, into the archive in place of earlier copies.
 
-    A day without landed rows keeps what the archive has. Use ``archive_missing`` instead for
-    days that have been pruned in part.
+    Archived rows that have been pruned from the landing table stay, and a day without landed rows
+    is not touched. Rewriting a day also merges the small files of ``archive_new``.
     """
-    rows = archive.within(with_ingest_day(landed), days)
-    # Meter frames are most of the bytes. Kept together, they are skipped by scans for the rest.
-    archive.write(rows.sortWithinPartitions("ingest_day", "action", "event_id"), regroup=False)
+    rows = archive.within(with_ingest_day(landed), days).select(*archive.columns)
+    if files.exists(archive.spark, archive.path):
+        stored = archive.read(archive.partitions_of(rows))
+        rows = rows.unionByName(stored.join(rows, "event_id", "left_anti"))
+    archive.write(rows, regroup=False)
 
 
 def _with_archived_flag(landed: DataFrame, archive: Table) -> DataFrame:
@@ -66,8 +74,7 @@ def archive_missing(landed: DataFrame, archive: Table) -> DataFrame:
     days = archive.partitions_of(gaps.where(F.col("missing") > 0))
     if days:
         fresh = archive.within(landed, days)
-        pruned = archive.read(days).join(fresh, "event_id", "left_anti")
-        archive_days(fresh.unionByName(pruned), archive, days)
+        archive_days(fresh, archive)
         if not archive_gaps(fresh, archive).where(F.col("missing") > 0).isEmpty():
             raise RuntimeError(f"{archive.path} still lacks landed rows after catching up")
     archived = archive.read(archive.partitions_of(gaps)).groupBy("ingest_day").count()
@@ -84,27 +91,30 @@ def archive_missing(landed: DataFrame, archive: Table) -> DataFrame:
 def prune_landing(landing: Table, archive: Table, hours: float = RETENTION_HOURS) -> int:
     """Drop the archived rows that landed over ``hours`` before the newest; return their number.
 
-    Only the loads that lose some rows but not all are rewritten.
+    Only the days up to that time are read, and only loads that lose some rows but not all are
+    rewritten.
     """
-    landed = landing.read()
-    is_expired = F.col("is_archived") & (F.col("ingest_ts") < before_newest(landed, hours * 60))
-    flagged = _with_archived_flag(landed, archive).withColumn("is_expired", is_expired)
-    loads = (
-        flagged.groupBy("ingest_day", "load_id")
-        .agg(F.count_if("is_expired").alias("expired"), F.bool_and("is_expired").alias("emptied"))
-        .collect()  # One row per partition folder.
+    expiry = before_newest(landing.read(landing.stored_partitions()[-1:]), hours * 60)
+    old = landing.read().where(F.col("ingest_day") <= utc_day(expiry))
+    is_expired = F.col("is_archived") & (F.col("ingest_ts") < expiry)
+    flagged = _with_archived_flag(old, archive).withColumn("is_expired", is_expired)
+    loads = settle(
+        flagged.groupBy(*landing.partition_by).agg(
+            F.count_if("is_expired").alias("expired"), F.bool_and("is_expired").alias("emptied")
+        )
     )
-    kept_days = {load.ingest_day for load in loads if not load.emptied}
-    thinned = [f"{day}/{name}" for day, name, expired, emptied in loads if expired and not emptied]
-    if thinned:
-        is_thinned = F.concat_ws("/", "ingest_day", "load_id").isin(thinned)
-        landing.write(flagged.where(is_thinned & ~F.col("is_expired")))
-    for load in loads:
-        if load.emptied and load.ingest_day in kept_days:
-            landing.clear(load.ingest_day, load.load_id)
-    for day in {load.ingest_day for load in loads} - kept_days:
+    days = loads.groupBy("ingest_day").agg(F.sum("expired"), F.bool_and("emptied")).collect()
+    emptied_days = [day for day, _, emptied in days if emptied]
+    kept_loads = landing.within(loads, [day for day, _, emptied in days if not emptied])
+
+    thinned = kept_loads.where("expired > 0 AND NOT emptied").select(*landing.partition_by)
+    if thinned_days := landing.partitions_of(thinned):
+        remaining = landing.within(flagged, thinned_days).where(~F.col("is_expired"))
+        landing.write(remaining.join(broadcast_if_small(thinned), thinned.columns, "left_semi"))
+    landing.clear_all(kept_loads.where("emptied"))
+    for day in emptied_days:
         landing.clear(day)
-    return sum(load.expired for load in loads)
+    return sum(expired for _, expired, _ in days)
 
 
 def touched_days(

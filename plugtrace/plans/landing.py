@@ -19,7 +19,7 @@ from plugtrace.operators.lines import (
     line_counts,
 )
 from plugtrace.operators.ordered import BLOCK, look_back, split_groups, total
-from plugtrace.runtime import broadcast_if_small, settle
+from plugtrace.runtime import broadcast_if_small, no_rows, settle
 from plugtrace.sources.logs import file_names, read_logs
 from plugtrace.sources.warehouse import Warehouse
 
@@ -27,7 +27,15 @@ _SPLIT = ["file_name", "split_start"]
 
 
 def land_events(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
-    """Store events that already have their ids, with ``source`` and ``source_seq`` if known."""
+    """Store events that already have their ids, with ``source`` and ``source_seq`` if known.
+
+    The ids are first reserved by a receipt without a source. So the receipts know every id that
+    was given out, even if a load stops half way or its rows are pruned.
+    """
+    reserved = events.agg(F.max("event_id").alias("last_event_id"), F.lit(load_id).alias("load_id"))
+    blank = no_rows(warehouse.spark, warehouse.receipts.schema)
+    warehouse.receipts.write(reserved.unionByName(blank, allowMissingColumns=True), regroup=False)
+
     rows = events.withColumns({"ingest_day": utc_day("ingest_ts"), "load_id": F.lit(load_id)})
     unknown = {"source": "string", "source_seq": "bigint"}
     rows = rows.withColumns(
@@ -37,27 +45,27 @@ def land_events(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
 
 
 def _last_event_id(warehouse: Warehouse, load_id: str) -> int:
-    """The highest id that other loads gave out. Receipts remember it when its row is pruned."""
-    ids = warehouse.landing.read().select("event_id", "load_id")
-    ids = ids.union(warehouse.receipts.read().select("last_event_id", "load_id"))
-    return ids.where(F.col("load_id") != load_id).agg(F.max("event_id")).first()[0] or 0
+    """The highest id that other loads gave out."""
+    others = warehouse.receipts.read().where(F.col("load_id") != load_id)
+    return others.agg(F.max("last_event_id")).first()[0] or 0
 
 
-def land_files(
+def land_lines(
     warehouse: Warehouse,
-    paths: Sequence[str],
+    lines: DataFrame,
     load_id: str,
     landed_at: Column,
     arrivals: DataFrame | None = None,
+    paths: Sequence[str] = (),
 ) -> None:
-    """Land the frames of log files, numbered by file name and then line, with a receipt per file.
+    """Land the frames of log lines, numbered by file name and then line, with a receipt per file.
 
     A file's frames share one ``ingest_ts``: its ``dropped_ts`` in ``arrivals``, or ``landed_at``.
+    The files at ``paths`` get a receipt even if they have no lines.
 
     The frames are never shuffled. Each task counts through its own pieces of files, and only
     one row per piece is needed to work out where that count starts in the file and in the table.
     """
-    lines = read_logs(warehouse.spark, paths)
     frames = settle(decode_frames(lines).withColumn("counter", F.monotonically_increasing_id()))
     splits = _number_splits(frames, _last_event_id(warehouse, load_id))
     if arrivals is not None:
@@ -74,6 +82,17 @@ def land_files(
     warehouse.receipts.write(receipts.withColumn("load_id", F.lit(load_id)), regroup=False)
 
 
+def land_files(
+    warehouse: Warehouse,
+    paths: Sequence[str],
+    load_id: str,
+    landed_at: Column,
+    arrivals: DataFrame | None = None,
+) -> None:
+    """Read log files and pass them to ``land_lines``."""
+    land_lines(warehouse, read_logs(warehouse.spark, paths), load_id, landed_at, arrivals, paths)
+
+
 def _number_splits(frames: DataFrame, last_id: int) -> DataFrame:
     """Per piece of a file: its frames, how many precede it in the file, and the id before it."""
     splits = frames.groupBy(*_SPLIT).agg(
@@ -140,4 +159,4 @@ def land_feed_lines(warehouse: Warehouse, lines: DataFrame, source: str, load_id
 def ingest_report(warehouse: Warehouse) -> DataFrame:
     """Ingested, skipped and total lines of every file and feed, over all loads."""
     counts = [F.sum(name).alias(name) for name in ("ingested", "skipped", "total")]
-    return warehouse.receipts.read().groupBy("source").agg(*counts)
+    return warehouse.receipts.read().dropna(subset="source").groupBy("source").agg(*counts)

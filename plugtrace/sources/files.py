@@ -1,14 +1,31 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The one character that no file name can hold.
+_NAME_END = "\0"
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path objects for ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_any_name(spark: SparkSession, path: str) -> tuple:
+    """Like ``locate``, without the local checksum files, which fail on a name with a colon."""
+    file_system, location = locate(spark, path)
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -29,6 +46,49 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not is_hidden(name))
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether there is a file that Spark would read anywhere below a folder."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if not is_hidden(name) and (entry.isFile() or holds_data(spark, f"{folder}/{name}")):
+            return True
+    return False
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str, listing: str) -> DataFrame:
+    """The ``file_name`` of all that matches a glob in a folder, hidden and empty files included.
+
+    The names go straight from the file system into the file ``listing``, which tasks then read.
+    """
+    file_system, location = locate_any_name(spark, folder)
+    matcher = _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    entries = file_system.listStatus(location, matcher)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    iterators = _java(spark, "org.apache.commons.collections4.IteratorUtils")
+    lines = iterators.toList(iterators.getIterator(paths))
+    target_system, target = locate(spark, listing)
+    with closing(target_system.create(target, True)) as stream:
+        _java(spark, "org.apache.commons.io.IOUtils").writeLines(lines, _NAME_END, stream, "UTF-8")
+    listed = spark.read.text(listing, lineSep=_NAME_END)
+    return listed.select(F.substring_index("value", "/", -1).alias("file_name"))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
+def copy(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a file of any name to a still unused path."""
+    ends = *locate_any_name(spark, path), *locate(spark, target)
+    settings = spark._jsc.hadoopConfiguration()
+    _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, settings)
+
+
 def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
     """Refuse to go on, before an overwrite, if a folder holds anything but a job's own output."""
     foreign = [name for name in visible_names(spark, folder) if not name.startswith(prefix)]
@@ -44,7 +104,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def publish(spark: SparkSession, staged: str, path: str) -> None:
     """Move freshly written output to its final, still unused path."""
-    file_system, source = locate(spark, staged)
+    file_system, source = locate_any_name(spark, staged)
     _, target = locate(spark, path)
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"cannot publish {staged} as {path}")

@@ -6,23 +6,39 @@ that one task reads begins. Within such a piece the lines are in file order.
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
+from functools import reduce
+from textwrap import wrap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugtrace.runtime import no_rows, scratch_folder
 from plugtrace.sources import files
 
 LOG_PATTERN = "ocpp-data-*.txt"
+FILES_PER_LOAD = 1_000
 
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_LINES = "file_name string, split_start bigint, line_text string"
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
+# Names that Spark would hide, misparse, expand as a pattern or try to decompress.
+_AWKWARD_NAME = re.compile(
+    rf"^[_.]|:|{_GLOB_CHARACTER}|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$"
+)
 
 
 def _scanned_name() -> Column:
     # Spark gives the name as part of a URI, in which a plus sign is not a space.
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _lines(scan: DataFrame, name: Column) -> DataFrame:
+    return scan.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def _base_name(path: str) -> str:
@@ -35,30 +51,35 @@ def file_names(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": names}))
 
 
+def _read_copies(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read files through copies in the shared folder, whose paths spell their names in hex."""
+    folder, copies = scratch_folder(spark, "logs"), []
+    for path in paths:
+        spelled = "/".join(wrap(_base_name(path).encode().hex(), 128))
+        copies.append(f"{folder}/named/{spelled}.log")
+        files.copy(spark, path, copies[-1])
+    spelled = F.regexp_extract("_metadata.file_path", r"/named/([0-9a-f/]+)\.log$", 1)
+    return _lines(spark.read.text(copies), F.unhex(F.translate(spelled, "/", "")).cast("string"))
+
+
 def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of UTF-8 log files, which must have distinct names that Spark does not hide."""
+    """The lines of uncompressed UTF-8 log files, which may have any distinct names."""
     names = [_base_name(path) for path in paths]
     if len(set(names)) < len(names):
         raise ValueError("log files that are read together need distinct names")
-    for name in filter(files.is_hidden, names):
-        raise ValueError(f"Spark would pass over the hidden file {name!r}; rename it first")
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return spark.read.text(literal_paths).select(
-        _scanned_name(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+    awkward, plain = [], []
+    for name, path in zip(names, paths):
+        (awkward if _AWKWARD_NAME.search(name) else plain).append(path)
 
-
-def discover_logs(spark: SparkSession, folder: str, pattern: str = LOG_PATTERN) -> DataFrame:
-    """A stream of the ``file_name`` of each matching, non-empty file that appears in a folder."""
-    # By default Spark would ignore a file that is a week older than the newest it has seen.
-    reader = spark.readStream.options(pathGlobFilter=pattern, maxFileAge="36500d")
-    return reader.load(folder, "binaryFile", _LISTING).select(_scanned_name())
+    parts = [_read_copies(spark, awkward)] if awkward else []
+    if plain:
+        literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in plain]
+        parts.append(_lines(spark.read.text(literal_paths), _scanned_name()))
+    return reduce(DataFrame.union, parts) if parts else no_rows(spark, _LINES)
 
 
-def empty_logs(spark: SparkSession, folder: str, pattern: str = LOG_PATTERN) -> DataFrame:
-    """The ``file_name`` of each matching file without content, of which a scan shows no trace."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    listed = file_names(spark, [unquote(uri) for uri in listing.inputFiles()])
-    return listed.subtract(listing.select(_scanned_name()))
+def stream_logs(spark: SparkSession, folder: str, max_files: int = FILES_PER_LOAD) -> DataFrame:
+    """A stream of the lines of a text feed, which arrives in a folder as segment files."""
+    # By default Spark would ignore a file that is a week older than the newest it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+    return _lines(reader.text(folder), _scanned_name())

@@ -1,9 +1,11 @@
 """Partitioned Parquet tables whose writes can be repeated without harm."""
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from plugtrace.operators.matching import not_matching
@@ -16,13 +18,15 @@ from plugtrace.sources import files
 class Table:
     """A folder of Parquet files with a declared schema, for one writer at a time.
 
-    Partition values must be non-null and few enough to list, as days and batch numbers are.
+    Partition values must be non-null and few enough to list, as days and batch numbers are. Files
+    are sorted by ``sort_by``, so that a filter on those columns skips most of each.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...]
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -42,7 +46,13 @@ class Table:
         stored = no_rows(self.spark, self.schema).drop(*self.partition_by).schema
         # A file can vanish only because its partition was replaced, by files that are yet to come.
         reader = self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        return reader.schema(stored).parquet(self.path)
+        # Spark finds partition columns only in a table that has rows when the stream starts.
+        in_path = {
+            name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1).cast(kind)
+            for name, kind in column_types(self.schema).items()
+            if name in self.partition_by
+        }
+        return reader.schema(stored).parquet(self.path).withColumns(in_path)
 
     def within(self, rows: DataFrame, partitions: Collection | None) -> DataFrame:
         """Keep the rows that belong in the given top-level partitions; ``None`` keeps all."""
@@ -58,8 +68,20 @@ class Table:
         return {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
 
     def stored_partitions(self) -> list:
-        """The top-level partitions that hold rows, in ascending order."""
-        return sorted(self.partitions_of(self.read()))
+        """The top-level partitions that hold rows, in ascending order, from their folders alone."""
+        column = self.partition_by[0]
+        values = [
+            unquote(name.removeprefix(f"{column}="))
+            for name in files.visible_names(self.spark, self.path)
+            if files.holds_data(self.spark, f"{self.path}/{name}")
+        ]
+        typed = F.lit(values).cast(f"array<{column_types(self.schema)[column]}>")
+        return sorted(self.spark.range(1).select(typed).first()[0])
+
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.write.mode(mode).partitionBy(*self.partition_by)
 
     def write(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions for which there are rows, and leave all others alone.
@@ -71,8 +93,32 @@ class Table:
         rows = rows.select(*self.columns)
         if regroup:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = self._writer(rows, "overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def add_missing(self, rows: DataFrame, key: str) -> None:
+        """Append the rows whose integer ``key`` their partition lacks, and rewrite no file.
+
+        Keys tend to rise, so the statistics of older files rule them out of the comparison.
+        ``rows`` are read twice.
+        """
+        bounds = F.min(key), F.max(key), F.collect_set(self.partition_by[0])
+        lowest, highest, partitions = rows.agg(*bounds).first()
+        if not partitions:
+            return
+        stored = self.read(partitions).where(F.col(key).between(lowest, highest)).select(key)
+        missing = rows.join(stored, key, "left_anti").select(*self.columns)
+        writer = self._writer(missing.hint("rebalance", *self.partition_by), "append")
+        # Under the usual attempt number, the commit would adopt what a killed write left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path)
+
+    def clear_all(self, partitions: DataFrame) -> None:
+        """Empty any number of partitions in one job, by swapping a hidden file into each."""
+        marks = partitions.select(*self.partition_by, F.lit(True).alias("cleared"))
+        writer = marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("mapreduce.output.basename", "_cleared")
+        writer.partitionBy(*self.partition_by).json(self.path)
 
     def clear(self, *partition: object) -> None:
         """Overwrite one partition, named by its leading partition values, with no rows."""
@@ -103,8 +149,8 @@ class Table:
         rows = rows.select(*self.columns).hint("rebalance", *self.partition_by)
         if files.exists(self.spark, self.path):
             rows = settle(rows)  # A failure in computing the rows must not cost the old version.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = self._writer(rows, "overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self.path)
 
     def rebuild(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Store the share of ``rows`` that falls in the given partitions, or else all of them."""

@@ -1,6 +1,6 @@
 """The stored tables of one fleet, under one root folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +52,9 @@ class Warehouse:
     @property
     def archive(self) -> Table:
         """The permanent copy of the landed frames, by ingestion day."""
-        return self.table(ARCHIVE_TABLE, schemas.ARCHIVE, "ingest_day")
+        table = self.table(ARCHIVE_TABLE, schemas.ARCHIVE, "ingest_day")
+        # Meter frames are most of the bytes. Kept together, they are skipped by scans for the rest.
+        return replace(table, sort_by=("action", "event_id"))
 
     @property
     def sessions(self) -> Table:

@@ -49,7 +49,7 @@ def alert_unanswered_calls(
         unanswered_calls_table(warehouse).write(alerts)
         job.carry_over(unanswered.where(~is_overdue), batch_id)
 
-    return job.start(events.select(*CALL_COLUMNS, "msg_type"), process, every)
+    return job.start_without_repeats(events, (*CALL_COLUMNS, "msg_type"), process, every)
 
 
 def alert_silences(
@@ -81,4 +81,4 @@ def alert_silences(
         latest = gaps.where(is_ongoing).withColumn("is_alerted", is_silence)
         job.carry_over(latest.select("charger_id", "last_seen", "is_alerted"), batch_id)
 
-    return job.start(events.select("charger_id", "ingest_ts"), process, every)
+    return job.start_without_repeats(events, ("charger_id", "ingest_ts"), process, every)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plugtrace.functions.json_values import allow_repeated_keys
 from plugtrace.operators.matching import matching
-from plugtrace.runtime import is_single_machine, no_rows, settle
+from plugtrace.runtime import broadcast_if_small, is_single_machine, no_rows, settle
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 
@@ -47,6 +47,10 @@ class Job:
         """The folder of everything that the job needs to resume."""
         return self.warehouse.state_folder(self.name)
 
+    def part(self, name: str) -> "Job":
+        """A part of this job, which carries rows of its own from batch to batch."""
+        return Job(self.warehouse, f"{self.name}/{name}")
+
     def start(
         self,
         stream: DataFrame,
@@ -61,6 +65,31 @@ class Job:
         with _state_partitions(stream.sparkSession):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
+    def start_without_repeats(
+        self,
+        events: DataFrame,
+        columns: Sequence[str],
+        process: Callable[[DataFrame, int], None],
+        every: str | None,
+    ) -> StreamingQuery:
+        """Like ``start`` on the given columns, for a job that must see each landed row only once.
+
+        The landing table's stream delivers a load again when that was repeated or thinned by
+        pruning. The job remembers the loads that it has had, and passes over them.
+        """
+        if "load_id" not in events.columns:
+            return self.start(events.select(*columns), process, every)
+        memory = self.part("loads")
+
+        def process_new(batch: DataFrame, batch_id: int) -> None:
+            known = memory.carried_into(batch_id, "load string")
+            memory.carry_over(batch.select("load").union(known).distinct(), batch_id)
+            new = batch.join(broadcast_if_small(known), "load", "left_anti")
+            process(new.drop("load"), batch_id)
+
+        load = F.concat_ws("/", "ingest_day", "load_id").alias("load")
+        return self.start(events.select(*columns, load), process_new, every)
+
     def received(self, batch: DataFrame) -> DataFrame:
         """Run a stateful batch exactly once, and give its rows to the warehouse's own session.
 
@@ -86,7 +115,7 @@ class Job:
         # Two folders in turn: a repeated batch finds its input intact, and nothing piles up.
         return f"{self.folder}/carried-{batch_id % 2}"
 
-    def ledger(self, batch_id: int, schema: str, partition: str) -> "Ledger":
+    def ledger(self, batch_id: int, schema: str, partition: str, *sort_by: str) -> "Ledger":
         """Open, for one batch, the job's table of what every batch has added.
 
         Each batch adds folders. Now and then all rows are merged into a second table, which
@@ -95,7 +124,7 @@ class Job:
 
         def table(turn: int) -> Table:
             path, columns = f"{self.folder}/ledger-{turn % 2}", f"{schema}, batch_id bigint"
-            return Table(self.warehouse.spark, path, columns, (partition, "batch_id"))
+            return Table(self.warehouse.spark, path, columns, (partition, "batch_id"), sort_by)
 
         turn, batches_since = divmod(batch_id, BATCHES_PER_COMPACTION)
         if turn > 0 and batches_since == 0:

@@ -64,7 +64,8 @@ def drop_recent_replays(
             fresh.withColumn("batch_id", F.lit(batch_id)), regroup=False
         )
 
-    return job.start(with_frame_digest(events.select(*EVENT_COLUMNS)), process, every)
+    columns = (*EVENT_COLUMNS, "digest")
+    return job.start_without_repeats(with_frame_digest(events), columns, process, every)
 
 
 def leading_copies(frames: DataFrame, precedence: Sequence[str]) -> DataFrame:

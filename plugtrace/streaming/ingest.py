@@ -1,14 +1,22 @@
-"""Keep the landing table fed, from the live feed and from a folder of dropped log files."""
+"""Keep the landing table fed from the live feed and from dropped files, and the archive from it."""
+
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plugtrace.plans.landing import land_feed_lines, land_files
-from plugtrace.sources.logs import LOG_PATTERN, discover_logs, empty_logs
+from plugtrace.plans.archive import archive_new
+from plugtrace.plans.landing import land_feed_lines, land_files, land_lines
+from plugtrace.runtime import settle
+from plugtrace.sources import files
+from plugtrace.sources.logs import FILES_PER_LOAD, LOG_PATTERN, stream_logs
+from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 from plugtrace.streaming.batches import Job
 
+_FOUND_FILES = "file_name string, scanned_at timestamp, scan_id string"
+
 
 def _load_id(batch: DataFrame, batch_id: int) -> str:
     """Equal for a repeated batch, but not for a query that lost its progress and counts anew."""
@@ -27,28 +35,76 @@ def consume_feed(
     return Job(warehouse, f"consume_{source}").start(feed, process, every)
 
 
+def consume_text_feed(
+    folder: str, warehouse: Warehouse, source: str = "feed", every: str | None = None
+) -> StreamingQuery:
+    """Land each accepted line of a plain text feed exactly once, and count the skipped.
+
+    The feed is a folder of segment files that appear whole and sort by name in their order. Frames
+    take the time of their batch as ``ingest_ts``, and ``source/segment`` as their source.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        received_at = batch.agg(F.min("received_ts")).scalar()
+        land_lines(warehouse, batch.drop("received_ts"), _load_id(batch, batch_id), received_at)
+
+    name = F.concat(F.lit(f"{source}/"), "file_name")
+    lines = stream_logs(warehouse.spark, folder).withColumns(
+        {"file_name": name, "received_ts": F.current_timestamp()}
+    )
+    return Job(warehouse, f"consume_text_{source}").start(lines, process, every)
+
+
 def watch_drop_folder(
     folder: str,
     warehouse: Warehouse,
     arrivals: DataFrame | None = None,
     pattern: str = LOG_PATTERN,
     every: str | None = None,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> StreamingQuery:
     """Land each matching file that appears in a folder exactly once; a file is new by its name.
 
     Files must appear whole, by a rename. Their frames take the file's ``dropped_ts`` in
     ``arrivals`` as ``ingest_ts``, or else the time of the scan that found it.
+
+    Spark's file source shows no trace of empty and hidden files, so the stream only keeps time.
+    A scan records what it found, which a repeated scan takes over, and lands that in loads of
+    ``files_per_load`` files.
     """
-    spark = warehouse.spark
+    spark, job = warehouse.spark, Job(warehouse, "scan_drop_folder")
+    found = Table(spark, f"{job.folder}/found", _FOUND_FILES, ("scan_id",))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        load_id = _load_id(batch, batch_id)
-        loaded = warehouse.receipts.read().where(F.col("load_id") != load_id).select("source")
-        found = batch.select("file_name").union(empty_logs(spark, folder, pattern))
-        paths = [f"{folder}/{file.file_name}" for file in found.subtract(loaded).collect()]
-        if paths:
-            scanned_at = batch.agg(F.min("scanned_at")).scalar()
-            land_files(warehouse, paths, load_id, scanned_at, arrivals)
-
-    names = discover_logs(spark, folder, pattern).withColumn("scanned_at", F.current_timestamp())
-    return Job(warehouse, "watch_drop_folder").start(names, process, every)
+    def without_receipt(names: DataFrame) -> DataFrame:
+        receipts = warehouse.receipts.read()
+        return names.join(receipts, F.col("file_name") == F.col("source"), "left_anti")
+
+    def process(tick: DataFrame, batch_id: int) -> None:
+        scan_id = _load_id(tick, batch_id)
+        if found.read([scan_id]).isEmpty():
+            listed = files.list_files(spark, folder, pattern, f"{job.folder}/listing")
+            scan = {"scanned_at": F.current_timestamp(), "scan_id": F.lit(scan_id)}
+            found.write(without_receipt(listed).withColumns(scan))
+
+        waiting = settle(without_receipt(found.read([scan_id])))
+        scanned_at, last_name = waiting.agg(F.min("scanned_at")).scalar(), ""
+        names = waiting.select("file_name").orderBy("file_name")
+        while load := names.where(F.col("file_name") > last_name).take(files_per_load):
+            last_name = load[-1].file_name
+            load_id = f"{scan_id}-{hashlib.sha256(last_name.encode()).hexdigest()[:16]}"
+            paths = [f"{folder}/{file.file_name}" for file in load]
+            paths = [path for path in paths if files.is_file(spark, path)]
+            if paths:
+                land_files(warehouse, paths, load_id, scanned_at, arrivals)
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return job.start(ticks, process, every)
+
+
+def archive_landed(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append what has landed since the last run to the archive, and read nothing else."""
+
+    def process(batch: DataFrame, _: int) -> None:
+        archive_new(batch, warehouse.archive)
+
+    return Job(warehouse, "archive_landed").start(warehouse.landing.stream(), process, every)

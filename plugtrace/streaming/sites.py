@@ -111,4 +111,5 @@ def track_site_load(
 
     meters = with_frame_digest(of_action(events, METER_VALUES), *fields)
     samples = meters.where(F.col("power_kw").isNotNull())
-    return job.start(samples.select("digest", *ARRIVAL, "charger_id", *fields), process, every)
+    columns = ("digest", *ARRIVAL, "charger_id", *fields)
+    return job.start_without_repeats(samples, columns, process, every)

@@ -5,14 +5,14 @@ from datetime import timedelta
 import pytest
 
 from plugtrace.operators.sessions import reconstruct_sessions, session_readings
-from plugtrace.operators.tracing import trace_events
+from plugtrace.operators.tracing import distinct_session_frames, trace_events
 from plugtrace.plans import gold
 from plugtrace.plans.archive import archive_days, archive_missing, prune_landing, touched_days
-from plugtrace.plans.landing import land_events, load_log_files
+from plugtrace.plans.landing import land_events, land_feed_lines, load_log_files
 from plugtrace.queries import sessions as session_reports
-from plugtrace.schemas import DROP_FILES
-from tests.compare import data_files, rows_of, tuples, values
-from tests.traffic import NOON, Log, at, frame_of
+from plugtrace.schemas import DROP_FILES, FEED_LINES
+from tests.compare import assert_rows, data_files, rows_of, tuples, values
+from tests.traffic import NOON, ODD_FILE_NAMES, Log, at, frame_of
 
 DAYS = [NOON.date() + timedelta(days=n) for n in range(6)]
 DAY_MINUTES = 1440
@@ -62,12 +62,69 @@ def test_ids_keep_rising_after_the_highest_was_pruned(spark, warehouse, tmp_path
     assert values(warehouse.landing.read(), "event_id") == [1, 2, 3, 4, 7]
 
 
-@pytest.mark.parametrize(
-    "names, reason", [(["_a.txt"], "hidden"), (["x/a.txt", "y/a.txt"], "distinct")]
-)
-def test_files_that_would_be_lost_or_confused_are_refused(warehouse, names, reason):
-    with pytest.raises(ValueError, match=reason):
-        load_log_files(warehouse, names)
+def test_files_that_would_be_confused_are_refused(warehouse):
+    with pytest.raises(ValueError, match="distinct"):
+        load_log_files(warehouse, ["x/a.txt", "y/a.txt"])
+
+
+def test_files_load_under_any_legal_name(warehouse, tmp_path):
+    load_log_files(warehouse, [write_log(tmp_path / name, 2) for name in ODD_FILE_NAMES])
+    assert values(warehouse.landing.read(), "source") == sorted(ODD_FILE_NAMES * 2)
+
+
+def test_a_load_finds_its_first_id_without_reading_landed_rows(spark, warehouse):
+    land_events(warehouse, frame_of(spark, daily_sessions(1).rows), "first")
+    for file in data_files(warehouse.landing):
+        file.write_text("made unreadable for this test")
+    line = frame_of(spark, [(7, at(DAY_MINUTES), 'c : [3,"u",{}]')], FEED_LINES)
+    land_feed_lines(warehouse, line, "feed", "second")
+    assert values(warehouse.landing.read([DAYS[1]]), "event_id") == [5]
+
+
+def test_archiving_again_after_a_prune_keeps_every_row(spark, warehouse):
+    log, landing, archive = Log(), warehouse.landing, warehouse.archive
+    land_events(warehouse, frame_of(spark, [log.tick(n) for n in (0, 9, 5 + DAY_MINUTES)]), "all")
+    archive_days(landing.read(), archive)
+    assert prune_landing(landing, archive) == 1
+    archive_days(landing.read(), archive)
+    assert values(archive.read(), "event_id") == [1, 2, 3]
+
+
+def test_pruning_many_loads_takes_fewer_jobs_than_loads(spark, warehouse):
+    log, landing, context = Log(), warehouse.landing, spark.sparkContext
+    rows = [log.tick(minutes) for minutes in (*range(61), 60 + DAY_MINUTES)]
+    for row in rows:
+        row.update(ingest_day=row["ingest_ts"].date(), load_id=row["unique_id"])
+    landing.write(frame_of(spark, rows, landing.schema))
+    archive_days(landing.read(), warehouse.archive)
+    context.setLocalProperty("spark.jobGroup.id", "pruning")
+    pruned = prune_landing(landing, warehouse.archive)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("pruning")) < pruned == 60
+    assert values(landing.read(), "event_id") == [61, 62]
+
+
+def test_one_day_is_built_exactly_from_some_of_the_meter_frames(spark, warehouse):
+    log = Log()
+    stray = log.meter(-DAY_MINUTES, power_kw=99)
+    log.start(0, transaction=1)
+    log.again(stray, 1)
+    log.meter(2, power_kw=7)
+    outranked = log.meter(3, power_kw=50)
+    log.start(4, charger="never stopped")
+    log.stop(DAY_MINUTES, 1)
+    for charger in ("c1", "other day"):
+        log.start(2 * DAY_MINUTES, charger=charger)
+        log.meter(2 * DAY_MINUTES + 1, charger=charger, power_kw=3)
+    log.meter(3 * DAY_MINUTES, charger="never stopped", power_kw=5)
+    log.again(outranked, 4 * DAY_MINUTES, event_id=0)
+
+    events = frame_of(spark, log.rows)
+    parsed = distinct_session_frames(events, days=DAYS[:1]).dropna(subset="power_kw")
+    assert values(parsed, "power_kw") == [5, 7, 50, 99]
+    gold.build_sessions(warehouse, events, days=DAYS[:1])
+    expected = [row for row in rows_of(reconstruct_sessions(events)) if row["day"] == DAYS[0]]
+    assert_rows(warehouse.sessions.read(), expected)
 
 
 def test_archiving_touches_only_requested_days_that_have_rows(spark, warehouse):

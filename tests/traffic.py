@@ -12,6 +12,8 @@ from plugtrace.protocol import MEASURANDS
 
 NOON = datetime(2026, 3, 30, 12, tzinfo=UTC)
 
+ODD_FILE_NAMES = ["a.txt", "10:00.txt", "_a.txt", ".a", "b.gz", "[c]*.txt", "d e+%20", "_ä" * 80]
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "smallint": pa.int16(),
@@ -215,7 +217,8 @@ def write_unruly_snapshot(folder, seed):
     events = source.events(1500)
     end = max(row[-1] for row in events)
     feed = [(5 * n, now, source.line(f)) for n, (now, f) in enumerate(source.frames(400, end))]
-    names = ["ocpp-data-b [1]+%20*.txt", "ocpp-data-ä.txt", "OCPP-DATA-c.txt", "_d.txt", "e.txt.gz"]
+    names = ["ocpp-data-b [1]+%20*.txt", "ocpp-data-ä 10:00.txt"]
+    names += ["OCPP-DATA-c.txt", "_d.txt", "e.txt.gz"]
     lines = [
         (name, 2 * number + 1, source.line(frame))
         for name in [*names, "unlisted.txt"]
