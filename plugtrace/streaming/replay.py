@@ -20,16 +20,18 @@ def replay(
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Stream ``rows`` through a job in order of an integer ``position``, in about equal shares.
+    """Stream ``rows`` through a job in order of an integer ``position``.
 
+    Each delivery takes an equal share of the distinct positions, so ties cannot leave one empty.
     ``start`` must begin a query that catches up and stops. It is called anew for each delivery,
     so the job resumes from its recorded progress every time.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     shares = [count / deliveries for count in range(1, deliveries + 1)]
-    count, limits = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
-    if count == 0:
+    positions = rows.groupBy(position.alias("position")).count()
+    count, limits = positions.agg(F.sum("count"), F.percentile_approx("position", shares)).first()
+    if not count:
         return
     delivery = sum(((position > limit).cast("int") for limit in limits[:-1]), F.lit(0))
     # Enough files for each delivery to keep all cores busy.

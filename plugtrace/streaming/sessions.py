@@ -1,21 +1,23 @@
 """Keep sessions, readings and daily statistics current as frames arrive, however late.
 
-Each payload is parsed once. Distinct frames go into a ledger, and every open session is carried
-from batch to batch as one running tally. A batch is traced together with those tallies and the
-few earlier Starts and replies that its frames name, so history is not traced again.
+Each payload is parsed once, and distinct frames go into a ledger. From batch to batch, the job
+carries every open session as one running tally, each charger's last arrival, and the last two
+days' Starts and replies. An ordinary batch is traced with those alone, whatever the history holds.
 
-A frame can also change the past: it arrives out of order, or outranks a copy that was counted
-before. Only its charger is then traced anew, from the ledger.
+The ledger is read only for the chargers with a Stop that those frames do not explain, and for
+those whose past has changed: a frame arrived out of order for its own charger, or outranks a copy
+that was counted before. Such a charger is traced anew.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plugtrace.functions.times import shifted, utc_day
+from plugtrace.functions.times import DAY, period_number, shifted, utc_day
 from plugtrace.operators.faults import is_fault
 from plugtrace.operators.fleet import daily_stats
 from plugtrace.operators.matching import matching
@@ -48,12 +50,19 @@ from plugtrace.streaming.dedup import leading_copies
 # Roles, which divide the ledger: Starts and their replies, Stops and meter frames, fault reports,
 # and the frames that have moved the fleet's clock on.
 _OPENING, _CHARGING, _FAULT, _CLOCK = "opening", "charging", "fault", "clock"
+# The role of a carried row that only says when its charger's last session frame arrived.
+_HORIZON = "horizon"
+
+_RECENT_SECONDS = 2 * DAY
+
+# The ledger's files are sorted by shelf: a fault's day, or one of so many groups of chargers.
+_CHARGER_SHELVES = 4_096
 
 _FRAMES = (
     "digest binary, displaces boolean, event_id bigint, ingest_ts timestamp, charger_id string, "
     "unique_id string, action string, connector_id bigint, transaction_id bigint, reason string, "
     "payload_time timestamp, meter_time timestamp, power_kw double, soc_pct double, "
-    "energy_register_kwh double, role string"
+    "energy_register_kwh double, role string, shelf int"
 )
 # An open session in the guise of its Start, already carrying the tally of all its frames so far.
 _OPEN_SESSIONS = (
@@ -106,24 +115,32 @@ class _Keeper:
         return self.job.start(frames.drop("lateness"), self.process, every, output_mode="update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        warehouse, ledger = self.job.warehouse, self.job.ledger(batch_id, _FRAMES, "role")
-        batch = self.job.received(batch)
+        warehouse, memory = self.job.warehouse, self.job.part("recent")
+        ledger = self.job.ledger(batch_id, _FRAMES, "role", "shelf")
+        batch = self.job.received(batch.withColumn("shelf", _shelf()))
         ledger.add(batch)
-        ticks = ledger.earlier(_CLOCK)
-        clock, changes_past = _take_stock(batch, ticks)
-
+        ticks, recent = ledger.earlier(_CLOCK), memory.carried_into(batch_id, _FRAMES)
         new = batch.where(F.col("role").isin(_OPENING, _CHARGING))
+        late = _late_frames(new, recent)
+        clock, last_arrival, late_shelves = _take_stock(batch.unionByName(ticks), late)
+
         earlier = ledger.earlier(_OPENING, _CHARGING)
         still_open = self.job.carried_into(batch_id, _OPEN_SESSIONS)
-        retraced = None
-        if changes_past:
-            chargers = new.where(_changes_past(ticks)).select("charger_id").distinct()
-            retraced = broadcast_if_small(settle(chargers))
-            new = self._leaders(new.unionByName(earlier.join(retraced, "charger_id", "left_semi")))
-            earlier = earlier.join(retraced, "charger_id", "left_anti")
-            still_open = still_open.join(retraced, "charger_id", "left_anti")
-
-        openings = self._leaders(_named_openings(new, earlier)) if batch_id else new.limit(0)
+        retraced, retraced_days = None, set()
+        if late_shelves:
+            retraced = broadcast_if_small(settle(late.select("charger_id").distinct()))
+            past = _on_shelves(earlier, late_shelves).join(retraced, "charger_id", "left_semi")
+            retraced_days = self._days_of(of_action(past, START), event_time())
+            new = settle(self._leaders(new.unionByName(past)))
+            earlier, recent, still_open = (
+                rows.join(retraced, "charger_id", "left_anti")
+                for rows in (earlier, recent, still_open)
+            )
+        memory.carry_over(_worth_carrying(new.unionByName(recent), last_arrival), batch_id)
+
+        openings = recent.where(F.col("role") == _OPENING)
+        if batch_id:
+            openings = self._with_older_openings(openings, new, earlier)
         traced = settle(_trace(new, openings, still_open))
         tallies = merge_tallies(
             traced, F.min("ingest_ts").alias("ingest_ts"), F.bool_or("is_new").alias("is_new")
@@ -133,13 +150,42 @@ class _Keeper:
         sessions = finish_sessions(tallies.where("is_new"), clock, self.sites)
         aged = restated_sessions(_possibly_active(warehouse.sessions.read(), ticks, clock), clock)
         aged = aged.join(sessions, "start_event_id", "left_anti")
-        if retraced is not None:
-            aged = aged.join(retraced, "charger_id", "left_anti")
-        _store(warehouse.sessions, sessions.unionByName(aged), "start_event_id", retraced)
+        if retraced is None:
+            warehouse.sessions.upsert(sessions.unionByName(aged), ["start_event_id"])
+        else:
+            changed = sessions.unionByName(aged.join(retraced, "charger_id", "left_anti"))
+            _restate(warehouse.sessions, changed, "start_event_id", retraced, retraced_days)
         if self.readings:
-            _store(warehouse.readings, session_readings(traced), "event_id", retraced)
+            self._store_readings(session_readings(traced), retraced, retraced_days)
         if self.daily:
-            self._refresh_daily(ledger, batch, traced, retraced)
+            self._refresh_daily(ledger, batch, traced, retraced_days)
+
+    def _days_of(self, rows: DataFrame, time: Column) -> set[date]:
+        return self.job.warehouse.daily.partitions_of(rows.select(utc_day(time).alias("day")))
+
+    def _with_older_openings(
+        self, recent: DataFrame, new: DataFrame, earlier: DataFrame
+    ) -> DataFrame:
+        """Add the earlier replies that unexplained Stops name, and the Starts that replies name."""
+        unexplained = _unexplained_transactions(new.unionByName(recent))
+        shelves = unexplained.agg(F.collect_set("shelf")).first()[0]
+        if not shelves:
+            return recent
+        openings = _on_shelves(earlier, shelves).where(F.col("role") == _OPENING)
+        is_reply = F.col("action").isNull()
+        replies = matching(openings.where(is_reply), of_action(new, STOP), TRANSACTION)
+        all_replies = replies.unionByName(new.where(is_reply))
+        starts = matching(of_action(openings, START), all_replies, MESSAGE)
+        return self._leaders(recent.unionByName(replies).unionByName(starts))
+
+    def _store_readings(
+        self, readings: DataFrame, retraced: DataFrame | None, retraced_days: set[date]
+    ) -> None:
+        table = self.job.warehouse.readings
+        if retraced is None:
+            table.add_missing(readings, "event_id")
+        else:
+            _restate(table, readings, "event_id", retraced, retraced_days)
 
     def _leaders(self, frames: DataFrame) -> DataFrame:
         """Drop the ledger rows that a better copy has displaced."""
@@ -147,18 +193,16 @@ class _Keeper:
         return frames.groupBy("digest").agg(leader).select("leader.*")
 
     def _refresh_daily(
-        self, ledger: Ledger, batch: DataFrame, traced: DataFrame, retraced: DataFrame | None
+        self, ledger: Ledger, batch: DataFrame, traced: DataFrame, retraced_days: set[date]
     ) -> None:
         """Recompute the days that the batch bears on, which a repeated batch finds alike."""
         warehouse = self.job.warehouse
         times = traced.where("is_new").select("start_time").dropna()
         times = times.union(batch.where(F.col("role") == _FAULT).select("payload_time"))
-        if retraced is not None:
-            starts = of_action(ledger.table.read([_OPENING]), START)
-            times = times.union(starts.join(retraced, "charger_id").select(event_time()))
-        days = warehouse.daily.partitions_of(times.select(utc_day("start_time").alias("day")))
+        days = retraced_days | self._days_of(times, F.col("start_time"))
 
-        faults = ledger.table.read([_FAULT]).where(~F.col("displaces"))
+        shelves = [(day - date(1970, 1, 1)).days for day in days]
+        faults = _on_shelves(ledger.table.read([_FAULT]), shelves).where(~F.col("displaces"))
         faults = faults.withColumn("day", utc_day("payload_time"))
         rebuilt = daily_stats(warehouse.sessions.read(days), faults, self.sites)
         warehouse.daily.rebuild(rebuilt, days)
@@ -191,19 +235,39 @@ def _ledger_candidates(events: DataFrame) -> DataFrame:
     return frames.select(*kept, F.inline(entries)).dropna(subset=["role", "lateness"])
 
 
-def _changes_past(ticks: DataFrame) -> Column:
-    """Whether a session frame fails to come strictly after everything in earlier batches."""
-    horizon = ticks.agg(F.max("ingest_ts")).scalar()
-    is_late = F.col("displaces") | (F.col("ingest_ts") <= horizon)
-    return F.col("role").isin(_OPENING, _CHARGING) & is_late
+def _shelf() -> Column:
+    group = F.pmod(F.xxhash64("charger_id"), F.lit(_CHARGER_SHELVES))
+    day = F.when(F.col("role") == _FAULT, period_number("payload_time", DAY))
+    return day.otherwise(group).cast("int")
+
+
+def _on_shelves(frames: DataFrame, shelves: Collection[int]) -> DataFrame:
+    return frames.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})")
 
 
-def _take_stock(batch: DataFrame, ticks: DataFrame) -> tuple[Column, bool]:
-    """The fleet's clock after the batch, and whether any of its frames changes the past."""
-    rows = batch.withColumn("changes_past", _changes_past(ticks))
-    rows = rows.unionByName(ticks, allowMissingColumns=True)
-    micros, late_frames = rows.agg(F.unix_micros(newest_time()), F.count_if("changes_past")).first()
-    return F.timestamp_micros(F.lit(micros).cast("bigint")), late_frames > 0
+def _late_frames(new: DataFrame, recent: DataFrame) -> DataFrame:
+    """The session frames that displace a copy, or do not follow all of their charger's others."""
+    arrival = F.struct(*ARRIVAL)
+    horizons = recent.where(F.col("role") == _HORIZON).select("charger_id", arrival.alias("last"))
+    is_late = F.col("displaces") | (arrival < F.col("last"))
+    return new.join(horizons, "charger_id").where(is_late)
+
+
+def _take_stock(frames: DataFrame, late: DataFrame) -> tuple[Column, Column, list[int]]:
+    """The fleet's clock, its last arrival, and the shelves of the late frames, from one job."""
+    times = [F.unix_micros(time) for time in (newest_time(), F.max("ingest_ts"))]
+    rows = frames.drop("shelf").unionByName(late.select("shelf"), allowMissingColumns=True)
+    *micros, shelves = rows.agg(*times, F.collect_set("shelf")).first()
+    return *(F.timestamp_micros(F.lit(value).cast("bigint")) for value in micros), shelves
+
+
+def _worth_carrying(frames: DataFrame, last_arrival: Column) -> DataFrame:
+    """The recent Starts and replies, and a horizon for every charger."""
+    is_recent = F.col("ingest_ts") >= shifted(last_arrival, -_RECENT_SECONDS)
+    openings = frames.where((F.col("role") == _OPENING) & is_recent)
+    lasts = frames.groupBy("charger_id").agg(F.max(F.struct(*ARRIVAL)).alias("last"))
+    horizons = lasts.select("charger_id", "last.*", F.lit(_HORIZON).alias("role"))
+    return openings.unionByName(horizons, allowMissingColumns=True)
 
 
 def _possibly_active(sessions: DataFrame, ticks: DataFrame, clock: Column) -> DataFrame:
@@ -212,12 +276,21 @@ def _possibly_active(sessions: DataFrame, ticks: DataFrame, clock: Column) -> Da
     return sessions.where(F.col("day") >= utc_day(shifted(earliest, -ACTIVE_SECONDS)))
 
 
-def _named_openings(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The earlier replies that new Stops name, and the earlier Starts that any reply names."""
-    openings, is_reply = earlier.where(F.col("role") == _OPENING), F.col("action").isNull()
-    replies = matching(openings.where(is_reply), of_action(new, STOP), TRANSACTION)
-    all_replies = replies.unionByName(new.where(is_reply))
-    return replies.unionByName(matching(of_action(openings, START), all_replies, MESSAGE))
+def _unexplained_transactions(frames: DataFrame) -> DataFrame:
+    """The transactions whose Stops, among each charger's latest frames, may depend on older ones.
+
+    A Stop cannot if its transaction begins with a reply, and each reply of that transaction
+    follows a Start with its message id and a connector.
+    """
+    arrival, is_reply = F.struct(*ARRIVAL), F.col("action").isNull()
+    opened = F.when(F.every(F.col("connector_id").isNotNull()), F.min(arrival)).alias("opened")
+    messages = of_action(frames, START).groupBy(*MESSAGE).agg(opened)
+    replies = frames.where(is_reply).join(messages, list(MESSAGE), "left")
+    stops = of_action(frames, STOP).dropna(subset="transaction_id")
+    is_unlinked = is_reply & ~(F.col("opened") < arrival).eqNullSafe(True)
+    is_open = F.some(~is_reply) & (F.some(is_unlinked) | ~F.min_by(is_reply, arrival))
+    both = replies.unionByName(stops, allowMissingColumns=True)
+    return both.groupBy(*TRANSACTION, "shelf").agg(is_open.alias("is_open")).where("is_open")
 
 
 def _trace(new: DataFrame, openings: DataFrame, still_open: DataFrame) -> DataFrame:
@@ -248,11 +321,8 @@ def _open_sessions(tallies: DataFrame) -> DataFrame:
     return latest.select("s.*").where("end_time IS NULL").select(*column_names(_OPEN_SESSIONS))
 
 
-def _store(table: Table, rows: DataFrame, key: str, retraced: DataFrame | None) -> None:
-    """Upsert rows. Those of ``retraced`` chargers are complete, so their other rows must go."""
-    if retraced is None:
-        table.upsert(rows, [key])
-        return
+def _restate(table: Table, rows: DataFrame, key: str, retraced: DataFrame, days: set[date]) -> None:
+    """Upsert rows. Those of ``retraced`` chargers are complete, so their others on ``days`` go."""
     rows = settle(rows.select(*table.columns))
-    stored = table.read().join(retraced, "charger_id", "left_semi").select(*table.columns)
+    stored = table.read(days).join(retraced, "charger_id", "left_semi").select(*table.columns)
     table.upsert(rows.exceptAll(stored), [key], remove=stored.exceptAll(rows))

@@ -2,22 +2,25 @@
 
 import os
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plugtrace.plans.archive import archive_days
-from plugtrace.plans.landing import ingest_report
+from plugtrace.plans.archive import archive_days, prune_landing
+from plugtrace.plans.landing import ingest_report, land_events
 from plugtrace.schemas import FEED_LINES, RAW_EVENTS
+from plugtrace.sources.warehouse import Warehouse
 from plugtrace.streaming import alerts, batches, dedup, live, sites
 from plugtrace.streaming.batches import Job
-from plugtrace.streaming.ingest import consume_feed, watch_drop_folder
+from plugtrace.streaming.ingest import archive_landed, consume_feed, watch_drop_folder
+from plugtrace.streaming.replay import replay
 from plugtrace.streaming.sessions import refresh_gold, track_sessions
 from tests.brute_force import basics, fleet
 from tests.compare import assert_rows, data_files, tuples, values
-from tests.traffic import Log, arrow_table, at, frame_of
+from tests.traffic import ODD_FILE_NAMES, Log, arrow_table, at, frame_of
 
 DAY_MINUTES = 1440
 
@@ -89,6 +92,58 @@ def test_dropped_files_land_once_by_name(warehouse, tmp_path):
     assert data_files(warehouse.landing) | data_files(warehouse.receipts) == written
 
 
+def test_files_of_any_name_are_found_and_landed_in_bounded_loads(warehouse, tmp_path):
+    folder = tmp_path / "drop"
+    (folder / "subfolder").mkdir(parents=True)
+    (folder / "empty").touch()
+    for name in ODD_FILE_NAMES:
+        (folder / name).write_text('c : [3,"u",{}]\n')
+    watch_drop_folder(str(folder), warehouse, pattern="*", files_per_load=6).awaitTermination()
+    landed = tuples(warehouse.landing.read(), "event_id", "source")
+    assert landed == list(enumerate(sorted(ODD_FILE_NAMES), start=1))
+    assert values(warehouse.receipts.read().groupBy("load_id").count(), "count") == [3, 6]
+
+
+def test_a_replay_has_three_deliveries_despite_ties(spark):
+    rows, sizes = spark.range(100).selectExpr("least(id, 30) AS position"), []
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        return writer.trigger(availableNow=True).start()
+
+    replay(rows, rows["position"], start)
+    assert len(set(sizes)) == 3 and sizes[-1] == 100
+
+
+@pytest.mark.parametrize(
+    "job, table, columns, expected",
+    [
+        (dedup.drop_recent_replays, dedup.fresh_events_table, ["event_id"], [*zip(range(1, 8))]),
+        (alerts.alert_unanswered_calls, alerts.unanswered_calls_table, ["event_id"], [(2,)]),
+        (sites.track_site_load, sites.site_load_table, ["samples", "load_kw"], [(1, 7)]),
+        (alerts.alert_silences, alerts.silences_table, ["charger_id"], []),
+    ],
+)
+def test_pruning_shows_a_stream_no_row_twice(spark, warehouse, job, table, columns, expected):
+    log = Log()
+    log.tick(0)
+    log.meter(200, power_kw=7)
+    for minutes in (600, 1000, 1400, 1500):
+        log.tick(minutes)
+    land_events(warehouse, frame_of(spark, log.rows), "first")
+    job(warehouse.landing.stream(), warehouse).awaitTermination()
+    archive_days(warehouse.landing.read(), warehouse.archive)
+    assert prune_landing(warehouse.landing, warehouse.archive) == 1
+    land_events(warehouse, frame_of(spark, [log.tick(1501)]), "second")
+    job(warehouse.landing.stream(), warehouse).awaitTermination()
+    assert tuples(table(warehouse).read(), *columns) == expected
+
+    if job is dedup.drop_recent_replays:
+        latecomer = Warehouse(spark, f"{warehouse.root}-latecomer")
+        job(warehouse.landing.stream(), latecomer).awaitTermination()
+        assert tuples(table(latecomer).read(), *columns) == expected[1:]
+
+
 def assert_equal_to_full_build(warehouse, rows):
     events = [basics.typed(row) for row in rows]
     sessions = basics.sessions(events)
@@ -130,6 +185,47 @@ def test_derived_tables_follow_the_archive(spark, warehouse):
     assert [data_files(table, at(-DAY_MINUTES).date()) for table in tables] == finished_day
 
 
+def test_an_ordinary_minute_reads_neither_old_rows_nor_the_ledger(spark, warehouse):
+    def land_archive_refresh(rows):
+        land_events(warehouse, frame_of(spark, rows), f"from-{rows[0]['event_id']}")
+        for start in (archive_landed, partial(refresh_gold, warehouse.archive.stream())):
+            query = start(warehouse)
+            query.awaitTermination()
+        return query.lastProgress.numInputRows
+
+    log = Log()
+    log.start(-9 * DAY_MINUTES, 1, 7)
+    log.stop(5 - 9 * DAY_MINUTES, 7)
+    log.start(0, 1, 1)
+    log.meter(1, power_kw=5)
+    log.meter(3, charger="ahead of the others")
+    history = len(log.rows)
+    assert land_archive_refresh(log.rows) == history
+    stored = data_files(warehouse.archive) | data_files(warehouse.readings)
+
+    ledger = Path(warehouse.state_folder("refresh_gold"), "ledger-0")
+    for role in ("opening", "charging"):
+        (file,) = ledger.glob(f"role={role}/*/*.parquet")
+        file.write_text("made unreadable for this test")
+    log.meter(1, power_kw=6)
+    log.stop(2, 1)
+    assert land_archive_refresh(log.rows[history:]) == 2
+    assert_equal_to_full_build(warehouse, log.rows)
+    assert stored < data_files(warehouse.archive) | data_files(warehouse.readings)
+
+
+def test_a_stop_finds_its_start_in_the_ledger_weeks_later(warehouse, deliver):
+    log = Log()
+    log.start(0, 1, transaction=1)
+    unanswered = log.start(1, 2)
+    log.tick(20 * DAY_MINUTES)
+    deliver(track_sessions, *log.rows)
+    later = 21 * DAY_MINUTES
+    reply = log.add(later, None, {"transactionId": 2}, unique_id=unanswered["unique_id"])
+    deliver(track_sessions, reply, log.stop(later, 2), log.stop(later, 1))
+    assert values(warehouse.sessions.read(), "status") == ["completed"] * 2
+
+
 def test_sessions_absorb_frames_that_arrive_out_of_order(warehouse, deliver):
     log = Log()
     log.start(0, 1, 1)
