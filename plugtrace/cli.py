@@ -9,13 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plugtrace import schemas
 from plugtrace.operators import explorer, fleet, live
+from plugtrace.operators.sessions import session_readings
+from plugtrace.operators.tracing import trace_events
 from plugtrace.plans import archive, catalog, gold, landing
 from plugtrace.queries import all_reports
 from plugtrace.runtime import build_session
 from plugtrace.sources.export import export_sessions
 from plugtrace.sources.logs import LOG_PATTERN
 from plugtrace.sources.warehouse import Warehouse
-from plugtrace.streaming.ingest import consume_feed, watch_drop_folder
+from plugtrace.streaming.ingest import (
+    archive_landed,
+    consume_feed,
+    consume_text_feed,
+    watch_drop_folder,
+)
 from plugtrace.streaming.sessions import refresh_gold
 
 Arguments = argparse.Namespace
@@ -28,6 +35,7 @@ _ARGUMENTS = {
     "--days": {"nargs": "+", "type": date.fromisoformat, "help": "by default all"},
     "--sites": {"help": "a Parquet table of charger_id and site_id"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'"},
+    "--format": {"choices": ("text", "parquet"), "default": "parquet"},
     "--pattern": {"default": LOG_PATTERN},
     "--hours": {"type": float, "default": archive.RETENTION_HOURS},
     "--minutes": {"type": float, "default": live.LIVE_MINUTES},
@@ -55,13 +63,20 @@ def _watch(warehouse: Warehouse, args: Arguments) -> Outcome:
 
 
 def _consume(warehouse: Warehouse, args: Arguments) -> Outcome:
-    """Land the feed lines that arrive in a folder as Parquet files."""
+    """Land the feed lines that arrive in a folder, as text or Parquet files."""
+    if args.format == "text":
+        return consume_text_feed(args.folder, warehouse, every=args.every)
     feed = warehouse.spark.readStream.schema(schemas.FEED_LINES).parquet(args.folder)
     return consume_feed(feed, warehouse, every=args.every)
 
 
 def _archive(warehouse: Warehouse, args: Arguments) -> Outcome:
-    """Archive the landed frames that the archive lacks."""
+    """Append the frames that have landed since the last run to the archive."""
+    return archive_landed(warehouse, args.every)
+
+
+def _repair(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Compare the archive with the landing table, and rewrite the days that have gaps."""
     return archive.archive_missing(warehouse.landing.read(args.days), warehouse.archive)
 
 
@@ -100,9 +115,35 @@ def _sessions(warehouse: Warehouse, args: Arguments) -> Outcome:
 
 
 def _curve(warehouse: Warehouse, args: Arguments) -> Outcome:
-    """Show charging curves."""
-    readings = explorer.fleet_slice(warehouse.readings.read(args.days), session_id=args.session)
-    return explorer.charging_curve(readings).orderBy("session_id", "point_no")
+    """Show charging curves, from the live window for the sessions that have readings in it."""
+    window = live.recent_window(warehouse.landing.read(), args.minutes)
+    sides = [
+        explorer.fleet_slice(warehouse.readings.within(side, args.days), session_id=args.session)
+        for side in (session_readings(trace_events(window)), warehouse.readings.read())
+    ]
+    curves = explorer.charging_curve(explorer.freshest_readings(*sides))
+    return curves.orderBy("session_id", "point_no")
+
+
+def _live_totals(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Show the data clock, and how many chargers are seen and in session."""
+    return live.live_totals(warehouse.landing.read(), args.minutes)
+
+
+def _newest(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Show the newest landed frames, and the size of the landing table."""
+    events = warehouse.landing.read().select(*schemas.EVENT_COLUMNS)
+    return explorer.preview(events, "event_id", args.rows, newest=True)
+
+
+def _totals(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Show the fleet's energy, sessions and faults by day and month."""
+    return fleet.period_totals(warehouse.daily.read(), args.period).orderBy("grain", "period")
+
+
+def _coverage(warehouse: Warehouse, _: Arguments) -> Outcome:
+    """Show the first and last day with statistics, and the number of chargers."""
+    return fleet.data_coverage(warehouse.daily.read())
 
 
 def _ranking(warehouse: Warehouse, args: Arguments) -> Outcome:
@@ -131,15 +172,20 @@ def _sql(warehouse: Warehouse, args: Arguments) -> Outcome:
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Arguments], Outcome], tuple[str, ...]]] = {
     "load": (_load, ("paths",)),
     "watch": (_watch, ("folder", "--pattern", "--every")),
-    "consume": (_consume, ("folder", "--every")),
-    "archive": (_archive, ("--days",)),
+    "consume": (_consume, ("folder", "--format", "--every")),
+    "archive": (_archive, ("--every",)),
+    "repair": (_repair, ("--days",)),
     "prune": (_prune, ("--hours",)),
     "build": (_build, ("--days", "--sites")),
     "refresh": (_refresh, ("--sites", "--every")),
     "export": (_export, ("folder",)),
     "overview": (_overview, ("--minutes", "--chargers")),
     "sessions": (_sessions, ("--minutes", "--chargers")),
-    "curve": (_curve, ("--days", "--session")),
+    "curve": (_curve, ("--days", "--session", "--minutes")),
+    "live-totals": (_live_totals, ("--minutes",)),
+    "newest": (_newest, ()),
+    "totals": (_totals, ("--period",)),
+    "coverage": (_coverage, ()),
     "ranking": (_ranking, ("--period", "--connectors")),
     "history": (_history, ("--chargers",)),
     "tables": (_tables, ()),

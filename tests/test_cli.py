@@ -1,22 +1,37 @@
 """From a log file to a ranking on the command line."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from plugtrace.cli import main
-from tests.traffic import Log
+from tests.traffic import NOON, Log
 
 
-def test_from_log_file_to_ranking(spark, tmp_path, capsys):
+def log_text(rows):
+    actions = [f'"{row["action"]}",' if row["action"] else "" for row in rows]
+    return "\n".join(
+        f'c1 : [{row["msg_type"]},"{row["unique_id"]}",{action}{row["payload"]}]'
+        for row, action in zip(rows, actions)
+    )
+
+
+@pytest.fixture
+def shown(tmp_path):
+    """Run a command on the test's warehouse, and return the given columns of its result."""
+
+    def run(command, *columns):
+        main([command, str(tmp_path / "warehouse"), "--output", str(tmp_path / command)])
+        return [*zip(*pq.read_table(tmp_path / command, columns=[*columns]).to_pydict().values())]
+
+    return run
+
+
+def test_from_log_file_to_ranking(spark, tmp_path, capsys, shown):
     log = Log()
     log.start(0, transaction=1)
     log.meter(1, power_kw=7.25)
     log.stop(60, 1)
-    actions = [f'"{row["action"]}",' if row["action"] else "" for row in log.rows]
-    lines = [
-        f'c1 : [{r["msg_type"]},"{r["unique_id"]}",{a}{r["payload"]}]'
-        for r, a in zip(log.rows, actions)
-    ]
-    (tmp_path / "log.txt").write_text("\n".join(lines))
+    (tmp_path / "log.txt").write_text(log_text(log.rows))
 
     warehouse = str(tmp_path / "warehouse")
     main(["load", warehouse, str(tmp_path / "log.txt")])
@@ -25,12 +40,29 @@ def test_from_log_file_to_ranking(spark, tmp_path, capsys):
     main(["ranking", warehouse, "--period", "2026-03", "--output", str(tmp_path / "ranking")])
     (ranked,) = pq.read_table(tmp_path / "ranking").to_pylist()
     assert (ranked["charger_id"], ranked["energy_kwh"], ranked["energy_rank"]) == ("c1", 7.25, 1)
+    assert shown("totals", "period", "energy_kwh") == [("2026-03-30", 7.25), ("2026-03", 7.25)]
+    assert shown("coverage", "last_day", "chargers") == [(NOON.date(), 1)]
+    assert shown("repair", "landing_rows", "missing_before") == [(4, 0)]
 
     capsys.readouterr()
     main(["sql", warehouse, "SELECT session_id FROM gold_sessions"])
     assert "c1|1|2026-03-30T12:00:00+00:00" in capsys.readouterr().out
 
 
+def test_a_text_feed_lands_once_and_shows_a_session_that_is_still_charging(spark, tmp_path, shown):
+    log, feed = Log(), tmp_path / "feed"
+    log.start(0, transaction=1)
+    log.meter(1, energy_register_kwh=10)
+    log.meter(2, energy_register_kwh=10.5)
+    feed.mkdir()
+    for number, rows in enumerate([log.rows[:3], log.rows[3:]]):
+        (feed / f"{number}.txt").write_text(log_text(rows) + "\na broken line, made up")
+        main(["consume", str(tmp_path / "warehouse"), str(feed), "--format", "text"])
+    assert shown("newest", "event_id", "unique_id") == [(4, "m4"), (3, "m3"), (2, "m1"), (1, "m1")]
+    assert shown("curve", "point_no", "cumulative_energy_kwh") == [(1, 0), (2, 0.5)]
+    assert shown("live-totals", "frames", "chargers_in_session") == [(4, 1)]
+
+
 def test_report_on_a_snapshot(spark, unruly_snapshot, capsys):
     main(["report", "stop_reasons", unruly_snapshot.folder])
     assert "Local" in capsys.readouterr().out
