@@ -6,6 +6,8 @@ that a worker has met before, the tokenizer sees only a small part of the corpus
 """
 
 import os
+import re
+import unicodedata
 from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -21,12 +23,17 @@ from plugtrace.llm.words import Runs
 
 ENCODING_BATCH_BYTES = 2 << 20
 
-# A worker forgets the pieces it has encoded when they take this much memory.
+# The memory that a worker spends on the pieces that it has encoded.
 _MEMO_BYTES = 160 << 20
 _MEMO_ENTRY_BYTES = 130
 
-# The tokenizer's own records take a hundred times the bytes of the text that it is given.
-_LIBRARY_CALL_BYTES = 32 << 10
+# The Latin, Greek and Cyrillic letters that stay one letter each when composed or lowered.
+_PLAIN_LETTERS = "".join(
+    letter
+    for letter in map(chr, range(0x530))
+    if unicodedata.category(letter) in ("Ll", "Lu") and len(letter.lower()) == 1
+)
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
 
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -38,8 +45,9 @@ _TRIAL_TEXT = "It's  a b.c, e.g.'s 12 345,6 (x).\n\n Y?\nz \t é Σ   w,,\n1\n\
 def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Return the bounds of the texts in ``data``, and all places where they may be cut.
 
-    Those lie before the space that leads a word, before a line break that follows a visible
-    ASCII character, and between an ASCII letter and a comma or full stop.
+    Those lie before the space that leads a word, between an ASCII letter and a comma or full
+    stop, before a line break that follows a visible ASCII character, and behind such a break if
+    a word follows.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     left, right = data[:-1], data[1:]
@@ -50,12 +58,18 @@ def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_cut[bounds - 1] = False
 
     is_letter = (left | 0x20) - ord("a") < 26
-    is_cut[1:-1] |= is_letter & ((right == ord(",")) | (right == ord(".")))
-    is_cut[1:-1] |= (left > ord(" ")) & (left < 0x7F) & (right == ord("\n"))
+    ends_line = (left > ord(" ")) & (left < 0x7F) & (right == ord("\n"))
+    is_cut[1:-1] |= ends_line | is_letter & ((right == ord(",")) | (right == ord(".")))
+    is_cut[2:-1] |= ends_line[:-1] & starts_word[1:]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
 
+def _pieces(text: str) -> list[str]:
+    data, bounds = bytes_of(pa.array([text]))
+    return binary_array(data, safe_cuts(data, bounds)).cast(pa.string()).to_pylist()
+
+
 class _Encoder:
     """One worker's tokenizer, with the ids of the pieces that it has seen."""
 
@@ -65,42 +79,62 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.can_cut = self._honours_cuts()
+        self.spelling = self._spelling() if self.can_cut else None
         self.memo: dict[bytes, bytes] = {}
         self.memo_bytes = 0
 
-    def _honours_cuts(self) -> bool:
-        """Whether the tokenizer itself splits at the safe cuts. If not, texts stay whole."""
+    def _split(self, text: str) -> list[str]:
+        """Return the words that the tokenizer would hand to its model."""
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
-        def pieces(text: str) -> list[str]:
-            data, bounds = bytes_of(pa.array([text]))
-            return binary_array(data, safe_cuts(data, bounds)).cast(pa.string()).to_pylist()
-
-        def split(text: str) -> list[str]:
-            text = normalizer.normalize_str(text) if normalizer is not None else text
-            return [word for word, _ in splitter.pre_tokenize_str(text)]
-
-        if splitter is None or any(
-            token.lstrip or token.rstrip or token.single_word or len(pieces(f"{token.content}x")) > 1
-            for token in self.tokenizer.get_added_tokens_decoder().values()
-        ):
-            return False
-        return split(_TRIAL_TEXT) == [word for part in pieces(_TRIAL_TEXT) for word in split(part)]
+    def _honours_cuts(self) -> bool:
+        """Whether the tokenizer itself splits at the safe cuts. If not, texts stay whole."""
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            needs_context = token.lstrip or token.rstrip or token.single_word
+            is_cut_up = len(_pieces(f"{token.content}x")) > 1 or "\n" in token.content
+            if needs_context or is_cut_up or _PLAIN_WORD.fullmatch(f"{token.content}x"):
+                return False
+        apart = [word for piece in _pieces(_TRIAL_TEXT) for word in self._split(piece)]
+        return apart == self._split(_TRIAL_TEXT)
+
+    def _spelling(self) -> dict[int, str] | None:
+        """Learn how the model gets to see a plain word, if that goes letter by letter.
+
+        Normalizing and splitting a word takes the library four times as long as encoding it.
+        """
+        table = {ord(letter): "".join(self._split(letter)) for letter in _PLAIN_LETTERS}
+        table[ord(" ")] = "".join(self._split(" a")).removesuffix("a")
+        trials = [f" {_PLAIN_LETTERS}", _PLAIN_LETTERS[::-1]]
+        is_faithful = all(self._split(word) == [word.translate(table)] for word in trials)
+        return table if is_faithful else None
+
+    def _learn(self, piece: bytes) -> bytes:
+        """Encode a new piece, and remember its packed ids."""
+        text = piece.decode()
+        if self.spelling and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self.memo[piece] = array("I", ids).tobytes()
+        self.memo_bytes += len(piece) + len(packed) + _MEMO_ENTRY_BYTES
+        return packed
+
+    def _forget(self) -> None:
+        """Drop the newer half of the memo. Frequent pieces tend to be met first."""
+        while self.memo_bytes > _MEMO_BYTES // 2:
+            piece, packed = self.memo.popitem()
+            self.memo_bytes -= len(piece) + len(packed) + _MEMO_ENTRY_BYTES
 
     def _ids_of(self, pieces: list[bytes]) -> Runs:
-        """Return the ids of distinct pieces, and encode only those not seen before."""
+        """Return the ids of a batch's distinct pieces."""
         if self.memo_bytes > _MEMO_BYTES:
-            self.memo, self.memo_bytes = {}, 0
-        packed = list(map(self.memo.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        sizes = bounds_of([len(pieces[place]) for place in new])
-        for first, last in spans(sizes, _LIBRARY_CALL_BYTES):
-            texts = [pieces[place].decode() for place in new[first:last]]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(new[first:last], encodings):
-                packed[place] = self.memo[pieces[place]] = array("I", encoding.ids).tobytes()
-                self.memo_bytes += len(pieces[place]) + len(packed[place]) + _MEMO_ENTRY_BYTES
+            self._forget()
+        known = zip(pieces, map(self.memo.get, pieces))
+        packed = [self._learn(piece) if ids is None else ids for piece, ids in known]
         data, bounds = bytes_of(pa.array(packed, pa.large_binary()))
         return Runs(data.view(np.uint32), bounds // 4)
 
