@@ -76,7 +76,9 @@ def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     # A range sort spreads a group over many tasks, and these ids rise in the sorted order.
     block = F.expr(f"monotonically_increasing_id() DIV {max(1, limit // _BLOCKS_PER_LARGE_GROUP)}")
     members, others = (rows.join(large, is_member, how) for how in ("left_semi", "left_anti"))
-    blocks = settle(members.orderBy(group, *order).withColumn(BLOCK, block))
+    # The number comes first so that a projection stays between the checkpoint and the union.
+    # Without one, Spark's constraint propagation can fail when the union is read twice.
+    blocks = settle(members.orderBy(group, *order).select(block.alias(BLOCK), "*"))
     return others.unionByName(blocks, allowMissingColumns=True)
 
 

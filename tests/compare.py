@@ -45,6 +45,13 @@ def assert_rows(frame, expected, json_columns=()):
             assert _same(left, right), f"{name}: {left!r} is not {right!r} in {got}"
 
 
+def assert_published_schema(frame, name):
+    """Check the names, order and types of a report's columns, on which its users rely."""
+    lines = Path(__file__).with_name("report_schemas.txt").read_text().splitlines()
+    published = dict(line.split(": ") for line in lines)
+    assert ", ".join(map(" ".join, frame.dtypes)) == published[name]
+
+
 def tuples(frame, *columns):
     """The given columns of all rows, sorted by them."""
     return [tuple(row.values()) for row in rows_of(frame.select(*columns).orderBy(*columns))]

@@ -10,20 +10,24 @@ from plugtrace.queries import all_reports
 from plugtrace.queries.statements import has_statement, statement
 from plugtrace.runtime import settle
 from tests.brute_force import Expected
-from tests.compare import assert_rows
+from tests.compare import assert_published_schema, assert_rows
 from tests.traffic import write_snapshot
 
 REPORTS = all_reports()
 # In reverse, so that the slow streams start first.
 EXACT = [name for name in reversed(REPORTS) if hasattr(Expected, name)]
 FREE_IN_SPELLING = {"decode_frames", "stream_ingest"}
-USING_BLOCKS = [
-    "charging_curve",
-    "call_replies",
-    "fault_episodes",
-    "ingest_lag",
-    "connector_ranking",
-]
+USING_BLOCKS = """
+    stream_sessions refresh_sessions refresh_daily_stats stream_unanswered_calls
+    feed_to_live_overview call_replies transaction_links session_frames transaction_balance
+    build_sessions build_session_readings fleet_slice charging_curve site_hourly_energy
+    site_peak_concurrency energy_cross_check register_resets gap_sessions inferred_session_ends
+    build_daily_stats charger_daily charger_ranking monthly_charger_ranking connector_ranking
+    period_totals unit_history fleet_rollup data_coverage dimension_values charger_overview
+    live_sessions live_totals session_explorer freshest_readings fault_episodes session_faults
+    status_intervals status_transitions connector_availability measurand_summary ingest_lag
+    table_preview export_sessions_json
+""".split()
 NEVER_EMPTY = ["live_totals", "data_coverage", "measurand_summary", "fleet_shape"]
 
 
@@ -66,7 +70,9 @@ def test_report_equals_brute_force(results, snapshots, traffic, name):
     expected = getattr(snapshots[traffic], name)()
     assert expected, "the traffic gives this report nothing to find"
     json_columns = ["payload"] if name in FREE_IN_SPELLING else []
-    assert_rows(results[traffic, name].result(), expected, json_columns)
+    report = results[traffic, name].result()
+    assert_published_schema(report, name)
+    assert_rows(report, expected, json_columns)
 
 
 @pytest.mark.parametrize("traffic, name", [("fleet", n) for n in filter(has_statement, REPORTS)])
