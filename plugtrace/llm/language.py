@@ -180,10 +180,12 @@ def fit_languages(
     texts = documents.select(
         F.col(language_column).cast("string").alias("lang"), text_of(text_column).alias("text")
     ).where(F.col("lang").isNotNull())
-    sizes = dict(texts.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect())
+    counted = texts.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
+    languages = counted.limit(MAX_CENTROIDS + 1).collect()
+    sizes = {language: distinct for language, _, distinct in languages}
     if len(sizes) * clusters > MAX_CENTROIDS:
         raise ValueError(f"languages times clusters must not exceed {MAX_CENTROIDS}")
-    idf = _inverse_frequencies(texts, sum(sizes.values()))
+    idf = _inverse_frequencies(texts, sum(rows for _, rows, _ in languages))
 
     rates = F.map_from_arrays(
         F.lit(list(sizes)).cast("array<string>"),

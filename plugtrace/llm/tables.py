@@ -92,7 +92,7 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     The scan already drops all but about twice that many, so the final sort is small.
     """
     draw = uniform(*rows.columns)
-    rate = 2 * limit / max(1, rows.count())
+    rate = 2 * limit / max(1, rows.agg(F.approx_count_distinct(draw)).first()[0])
     return rows.where(draw < rate).distinct().orderBy(draw).limit(limit)
 
 

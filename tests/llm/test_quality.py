@@ -96,6 +96,11 @@ def test_a_sample_is_bounded_and_the_same_for_any_partitioning(spark):
     assert bounded_sample(rows.repartition(7), 100).collect() == sample
 
 
+def test_repeated_rows_do_not_starve_a_sample(spark):
+    rows = spark.range(100_000).selectExpr("id % 30 AS value")
+    assert bounded_sample(rows, 100).count() == 30
+
+
 def test_empty_tables(spark, forest):
     untrained = fit_quality(table(spark, []), spark.createDataFrame([], LABELS))
     assert with_quality(table(spark, ["text"]), untrained).first().score == 0.5
