@@ -16,15 +16,25 @@ BATCH_BYTES = 256 << 10
 # What a row costs beyond its bytes, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 512
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 3 << 20
+
 
 def text_of(column: Column | str) -> Column:
     """Read a text column with null as empty and broken UTF-8 as the replacement character."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def reach_workers() -> None:
-    """Let Python workers import this package from a checkout that is not installed."""
-    environment = SparkSession.active().sparkContext.environment
+def prepare_workers() -> None:
+    """Let Python workers import this package from a checkout, and feed them small batches.
+
+    By default a batch may take 64 MB, several times over, outside the executor's heap. A session
+    that has chosen its own limit keeps it.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    environment = spark.sparkContext.environment
     root = str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
@@ -102,7 +112,7 @@ def text_function(
         parts = by_bytes(*columns, limit=limit)
         return pa.concat_arrays([function(*(texts[part] for texts in columns)) for part in parts])
 
-    reach_workers()
+    prepare_workers()
     udf = F.arrow_udf(run, kind)
     return lambda *columns: udf(*map(text_of, columns))
 
@@ -121,5 +131,5 @@ def map_batches(
             batch[part] for batch in batches for part in by_bytes(batch[column], limit=limit)
         )
 
-    reach_workers()
+    prepare_workers()
     return rows.mapInArrow(run, schema)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.llm.batches import reach_workers
+from plugtrace.llm.batches import prepare_workers
 from plugtrace.llm.tables import Workspace
 from plugtrace.runtime import broadcast_if_small, settle
 
@@ -66,7 +66,7 @@ def _contract(edges: DataFrame, limit: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    reach_workers()
+    prepare_workers()
     return edges.mapInArrow(contract, "node long, root long")
 
 

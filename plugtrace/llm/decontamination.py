@@ -22,7 +22,7 @@ from plugtrace.llm.batches import (
     expand,
     list_array,
     map_batches,
-    reach_workers,
+    prepare_workers,
     text_of,
 )
 from plugtrace.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts, store
@@ -217,7 +217,7 @@ def _align(pairs: DataFrame, search: LeakSearch) -> DataFrame:
                 span = {"start_word": first + starts, "end_word": first + ends}
                 yield pa.record_batch({**names, "score": scores, **span})
 
-    reach_workers()
+    prepare_workers()
     return pairs.select("key", "item", "item_id", "first_word", "words", "content").mapInArrow(
         align,
         f"key {DOCUMENT_KEY}, item long, item_id long, "

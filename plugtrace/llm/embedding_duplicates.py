@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.llm.batches import matrix_of, reach_workers, rows_array
+from plugtrace.llm.batches import matrix_of, prepare_workers, rows_array
 from plugtrace.llm.components import connected_components, local_roots, with_root
 from plugtrace.llm.lattice import LatticeHash
 from plugtrace.llm.tables import Workspace, fingerprint, store
@@ -135,7 +135,7 @@ def embedding_components(
     def cells_of(vectors: pa.Array) -> pa.Array:
         return search.cells_of(vectors)
 
-    reach_workers()
+    prepare_workers()
     hashed = {
         "node": F.monotonically_increasing_id(),
         "length": F.size("vector"),

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plugtrace.llm.batches import bounds_of, map_batches, reach_workers, spans, text_of
+from plugtrace.llm.batches import bounds_of, map_batches, prepare_workers, spans, text_of
 from plugtrace.llm.tokens import ENCODING_BATCH_BYTES, Vocabulary
 
 INDEX_SCHEMA = "doc_id long, file string, offset long, size long, n_tokens long"
@@ -172,7 +172,7 @@ def scan_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     start = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     listing = totals.select("file", "records", start.alias("start"))
-    reach_workers()
+    prepare_workers()
     return listing.repartition(max(1, totals.count())).mapInArrow(
         scan, "doc_id long, ids binary, start long"
     )
@@ -199,7 +199,7 @@ def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
             for first, last in spans(bounds_of(batch["size"].to_numpy()), _BUFFER_BYTES):
                 yield fetch_all(batch[first:last].to_pylist())
 
-    reach_workers()
+    prepare_workers()
     return entries.select("file", "offset", "size").mapInArrow(fetch, "doc_id long, ids binary")
 
 

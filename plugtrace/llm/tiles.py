@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.llm.batches import reach_workers
+from plugtrace.llm.batches import prepare_workers
 from plugtrace.llm.tables import Workspace
 
 
@@ -54,5 +54,5 @@ def compare_in_tiles(
     def run(table: pa.Table) -> pa.Table:
         return compare(table)
 
-    reach_workers()
+    prepare_workers()
     return tiled.drop("height", "width", "size").groupBy("bucket", "tile").applyInArrow(run, schema)

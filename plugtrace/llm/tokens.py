@@ -8,24 +8,25 @@ that a worker has met before, the tokenizer sees only a small part of the corpus
 import os
 import re
 import unicodedata
-from array import array
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from plugtrace.llm.batches import binary_array, bounds_of, bytes_of, spans, text_function
-from plugtrace.llm.words import Runs
+from plugtrace.llm.words import Runs, mix
 
 ENCODING_BATCH_BYTES = 2 << 20
 
-# The memory that a worker spends on the pieces that it has encoded.
-_MEMO_BYTES = 160 << 20
-_MEMO_ENTRY_BYTES = 130
+# A worker remembers so many pieces, of at most so many bytes and ids: some 50 MB.
+_MEMO_SLOTS, _MEMO_PIECE_BYTES, _MEMO_PIECE_IDS = 1 << 20, 23, 12
 
 # The Latin, Greek and Cyrillic letters that stay one letter each when composed or lowered.
 _PLAIN_LETTERS = "".join(
@@ -70,10 +71,58 @@ def _pieces(text: str) -> list[str]:
     return binary_array(data, safe_cuts(data, bounds)).cast(pa.string()).to_pylist()
 
 
+def _padded(runs: Runs, width: int) -> np.ndarray:
+    """Return a row for each run, cut or filled with zeros to ``width`` values."""
+    rows = sliding_window_view(np.pad(runs.values, (0, width)), width)[runs.bounds[:-1]]
+    return rows * (np.arange(width) < runs.sizes[:, None])
+
+
+class _Memo:
+    """The ids of short pieces, in a table of fixed size where a newcomer takes over its slot."""
+
+    def __init__(self, id_type: np.dtype, slots: int = _MEMO_SLOTS):
+        self.keys = np.zeros((slots, (_MEMO_PIECE_BYTES + 1) // 8), np.uint64)
+        self.ids = np.zeros((slots, _MEMO_PIECE_IDS), id_type)
+        self.counts = np.zeros(slots, np.uint8)
+
+    def recall(
+        self, pieces: pa.Array, encode: Callable[[bytes], list[int]]
+    ) -> tuple[Runs, np.ndarray]:
+        """Return the ids of distinct pieces, and the place of each piece among them.
+
+        Only the pieces that are not in the table are passed to ``encode``.
+        """
+        data = Runs(*bytes_of(pieces))
+        # A key is the whole piece and its length, so a match is certain.
+        keys = _padded(data, _MEMO_PIECE_BYTES + 1)
+        keys[:, -1] = np.minimum(data.sizes, _MEMO_PIECE_BYTES + 1)
+        keys = keys.view(np.uint64)
+        hashes = reduce(lambda so_far, part: mix(so_far + part), keys.T, np.uint64(0))
+        slots = (hashes % len(self.keys)).view(np.int64)
+        is_known = (self.keys.take(slots, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        counts = self.counts.take(slots[known])
+        ids = self.ids.take(slots[known], axis=0)[np.arange(_MEMO_PIECE_IDS) < counts[:, None]]
+        encoded = list(map(encode, pieces.take(new).to_numpy(zero_copy_only=False)))
+        fresh = Runs(np.fromiter(chain(*encoded), ids.dtype), bounds_of(list(map(len, encoded))))
+
+        is_short = (data.sizes[new] <= _MEMO_PIECE_BYTES) & (fresh.sizes <= _MEMO_PIECE_IDS)
+        fit = np.flatnonzero(is_short)
+        taken, firsts = np.unique(slots[new[fit]], return_index=True)
+        self.keys[taken] = keys[new[fit[firsts]]]
+        self.ids[taken] = _padded(fresh, _MEMO_PIECE_IDS)[fit[firsts]]
+        self.counts[taken] = fresh.sizes[fit[firsts]]
+
+        places = np.empty(len(pieces), np.int64)
+        places[np.concatenate([known, new])] = np.arange(len(pieces))
+        return Runs(np.append(ids, fresh.values), bounds_of(np.append(counts, fresh.sizes))), places
+
+
 class _Encoder:
     """One worker's tokenizer, with the ids of the pieces that it has seen."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, id_type: np.dtype):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
@@ -82,8 +131,7 @@ class _Encoder:
         self.model = self.tokenizer.model
         self.can_cut = self._honours_cuts()
         self.spelling = self._spelling() if self.can_cut else None
-        self.memo: dict[bytes, bytes] = {}
-        self.memo_bytes = 0
+        self.memo = _Memo(id_type)
 
     def _split(self, text: str) -> list[str]:
         """Return the words that the tokenizer would hand to its model."""
@@ -112,44 +160,24 @@ class _Encoder:
         is_faithful = all(self._split(word) == [word.translate(table)] for word in trials)
         return table if is_faithful else None
 
-    def _learn(self, piece: bytes) -> bytes:
-        """Encode a new piece, and remember its packed ids."""
+    def _encode_piece(self, piece: bytes) -> list[int]:
         text = piece.decode()
         if self.spelling and _PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in self.model.tokenize(text.translate(self.spelling))]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = self.memo[piece] = array("I", ids).tobytes()
-        self.memo_bytes += len(piece) + len(packed) + _MEMO_ENTRY_BYTES
-        return packed
-
-    def _forget(self) -> None:
-        """Drop the newer half of the memo. Frequent pieces tend to be met first."""
-        while self.memo_bytes > _MEMO_BYTES // 2:
-            piece, packed = self.memo.popitem()
-            self.memo_bytes -= len(piece) + len(packed) + _MEMO_ENTRY_BYTES
-
-    def _ids_of(self, pieces: list[bytes]) -> Runs:
-        """Return the ids of a batch's distinct pieces."""
-        if self.memo_bytes > _MEMO_BYTES:
-            self._forget()
-        known = zip(pieces, map(self.memo.get, pieces))
-        packed = [self._learn(piece) if ids is None else ids for piece, ids in known]
-        data, bounds = bytes_of(pa.array(packed, pa.large_binary()))
-        return Runs(data.view(np.uint32), bounds // 4)
+            return [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array, batch_bytes: int, keep_ids: bool) -> Runs:
         """Return the ids of the texts or, without ``keep_ids``, only the bounds of those."""
         data, bounds = bytes_of(texts)
         cuts = safe_cuts(data, bounds) if self.can_cut else np.unique(bounds)
-        counts, ids = np.zeros(len(cuts) - 1, np.int64), [np.empty(0, np.uint32)]
+        counts, ids = np.zeros(len(cuts) - 1, np.int64), [np.empty(0, self.memo.ids.dtype)]
         for first, last in spans(cuts, batch_bytes):
             pieces = binary_array(data, cuts[first : last + 1]).dictionary_encode()
-            distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-            counts[first:last] = distinct.sizes.take(pieces.indices.to_numpy())
+            distinct, places = self.memo.recall(pieces.dictionary, self._encode_piece)
+            places = places.take(pieces.indices.to_numpy())
+            counts[first:last] = distinct.sizes.take(places)
             if keep_ids:
-                in_order = binary_array(*distinct).take(pieces.indices)
-                ids.append(bytes_of(in_order)[0].view(np.uint32))
+                ids.append(bytes_of(binary_array(*distinct).take(places))[0].view(ids[0].dtype))
         return Runs(np.concatenate(ids), bounds_of(counts)[np.searchsorted(cuts, bounds)])
 
 
@@ -175,13 +203,14 @@ class Vocabulary:
 
     def count(self, texts: pa.Array, batch_bytes: int = ENCODING_BATCH_BYTES) -> np.ndarray:
         """Count the tokens of each text without laying out its ids."""
-        return _encoder(self.definition).encode(texts, batch_bytes, keep_ids=False).sizes
+        encoder = _encoder(self.definition, self.id_type(0))
+        return encoder.encode(texts, batch_bytes, keep_ids=False).sizes
 
     def encode(self, texts: pa.Array, end_id: int) -> Runs:
         """Return the ids of each text, followed by ``end_id``."""
-        ids, bounds = _encoder(self.definition).encode(texts, ENCODING_BATCH_BYTES, keep_ids=True)
-        ended = np.insert(ids.astype(self.id_type(end_id)), bounds[1:], end_id)
-        return Runs(ended, bounds + np.arange(len(bounds)))
+        encoder = _encoder(self.definition, self.id_type(end_id))
+        ids, bounds = encoder.encode(texts, ENCODING_BATCH_BYTES, keep_ids=True)
+        return Runs(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
 
 def with_token_counts(

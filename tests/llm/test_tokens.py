@@ -56,10 +56,13 @@ def test_counts_of_odd_long_and_repeated_texts(spark, named_vocabulary, batch_by
     assert found == [len(plain_ids(name, text)) for text in texts]
 
 
-def test_a_full_memo_is_dropped_without_harm(monkeypatch, vocabulary):
-    monkeypatch.setattr(tokens, "_MEMO_BYTES", 1000)
-    text = prose(3, words=2000)
-    assert vocabulary.count(pa.array([text]), 300) == [len(plain_ids(TRAINING_TOKENIZER, text))]
+def test_a_crowded_memo_never_confuses_pieces():
+    memo = tokens._Memo(np.dtype("<u2"), slots=4)
+    pieces = [b"a", b"a\0", b"b" * 12, b"b" * 13, b"c" * 30 + b"x", b"c" * 30 + b"y", b"d", b"e"]
+    for batch in (pieces, pieces[::-1], pieces[1::2], pieces):
+        ids, places = memo.recall(pa.array(batch), lambda piece: list(piece[-13:]))
+        found = np.split(ids.values, ids.bounds[1:-1])
+        assert [found[place].tolist() for place in places] == [list(piece[-13:]) for piece in batch]
 
 
 def test_texts_stay_whole_for_a_tokenizer_that_splits_elsewhere(tmp_path):
