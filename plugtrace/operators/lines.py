@@ -7,7 +7,7 @@ and in the feed. All functions take a DataFrame with a ``line_text`` column, bat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.functions.evaluation import bind, once
+from plugtrace.functions.evaluation import bind, once, reusable
 from plugtrace.functions.json_values import (
     EMPTY_OBJECT,
     STRING_PATTERN,
@@ -42,6 +42,11 @@ def _trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+@reusable
+def _parsed(name: str) -> Column:
+    return once(parse_strict(F.col(name)))
+
+
 def is_blank() -> Column:
     """Whether a line holds only white space; it then counts neither as accepted nor as skipped."""
     return ~F.col("line_text").rlike(f"[^{WHITE_SPACE}]")
@@ -60,7 +65,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             _trim(sender).alias("_sender"),
             F.when(F.col("_line").contains(SEPARATOR), body).alias("_body"),
         )
-        .select("*", once(parse_strict(F.col("_body"))).alias("_json"))
+        .select("*", _parsed("_body").alias("_json"))
         .select("*", F.col("_json").try_cast("array<variant>").alias("_items"))
         .select("*", once(as_integer(F.get("_items", 0))).alias("_type"))
     )

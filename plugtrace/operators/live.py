@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 
 from plugtrace.functions.aggregates import last_filled
 from plugtrace.functions.numbers import round_half_even
+from plugtrace.functions.payload import may_have_member
 from plugtrace.functions.times import seconds_between, shifted, utc_day
 from plugtrace.operators.payloads import of_action, with_fields
+from plugtrace.operators.replays import with_frame_digest
 from plugtrace.operators.sessions import (
     ACTIVE,
     ACTIVE_SECONDS,
-    data_clock,
+    newest_time,
     reconstruct_sessions,
     summarize_sessions,
 )
-from plugtrace.operators.tracing import trace_events
+from plugtrace.operators.tracing import SESSION_ACTIONS, SESSION_FIELDS, trace_digested
 from plugtrace.protocol import METER_VALUES
+from plugtrace.runtime import settle
 from plugtrace.schemas import ARRIVAL, EVENT_COLUMNS
 
 LIVE_MINUTES = 60
 
+_LIVE_MEASURES = ("power_kw", "soc_pct")
+
 
 def newest_day(events: DataFrame) -> DataFrame:
     """The last day of a table stored by day, found without reading a column; else all events."""
@@ -63,25 +68,37 @@ def live_sessions(
     return reconstruct_sessions(window, sites, active_seconds=active_seconds)
 
 
-def latest_readings(events: DataFrame) -> DataFrame:
-    """Each charger's last known power and state of charge, and when it was last heard.
-
-    This is one aggregation, so ``events`` may be a stream.
-    """
-    meter_payload = F.when(F.col("action") == METER_VALUES, F.col("payload"))
+def _last_known(frames: DataFrame) -> DataFrame:
+    is_meter = F.col("action") == METER_VALUES
     return (
-        with_fields(events.withColumn("payload", meter_payload), "power_kw", "soc_pct")
+        frames.withColumns({name: F.when(is_meter, F.col(name)) for name in _LIVE_MEASURES})
         .groupBy("charger_id")
         .agg(
-            last_filled("power_kw", ARRIVAL).alias("power_kw"),
-            last_filled("soc_pct", ARRIVAL).alias("soc_pct"),
+            *[last_filled(name, ARRIVAL).alias(name) for name in _LIVE_MEASURES],
             F.max("ingest_ts").alias("last_seen"),
         )
     )
 
 
-def _active_sessions(window: DataFrame, clock: Column, active_seconds: float) -> DataFrame:
-    sessions = summarize_sessions(trace_events(window), clock, active_seconds=active_seconds)
+def latest_readings(events: DataFrame) -> DataFrame:
+    """Each charger's last known power and state of charge, and when it was last heard.
+
+    This is one aggregation, so ``events`` may be a stream.
+    """
+    meter_payload = F.when(F.col("action") == METER_VALUES, F.col("payload"))
+    return _last_known(with_fields(events.withColumn("payload", meter_payload), *_LIVE_MEASURES))
+
+
+def _typed(window: DataFrame) -> DataFrame:
+    """Parse a window once, for its clock, its sessions and its readings."""
+    may_matter = may_have_member("transactionId", "timestamp", "currentTime")
+    payload = F.when(F.col("action").isin(*SESSION_ACTIONS) | may_matter, F.col("payload"))
+    typed = with_frame_digest(window.withColumn("payload", payload), *SESSION_FIELDS)
+    return settle(typed.drop("msg_type", "payload"))
+
+
+def _active_sessions(typed: DataFrame, clock: Column, active_seconds: float) -> DataFrame:
+    sessions = summarize_sessions(trace_digested(typed), clock, active_seconds=active_seconds)
     return sessions.where(F.col("status") == ACTIVE)
 
 
@@ -94,14 +111,15 @@ def window_overview(
 
     Choosing ``chargers`` changes no values: the clock is still the whole fleet's.
     """
-    clock = data_clock(window)
+    typed = _typed(window)
+    clock = typed.agg(newest_time()).scalar()
     if chargers is not None:
-        window = window.where(F.col("charger_id").isin(list(chargers)))
-    active = _active_sessions(window, clock, active_seconds)
+        typed = typed.where(F.col("charger_id").isin(list(chargers)))
+    active = _active_sessions(typed, clock, active_seconds)
     in_session = F.col("start_event_id").isNotNull()
     whole_seconds = seconds_between("start_time", clock).cast("bigint")
     return (
-        latest_readings(window)
+        _last_known(typed)
         .join(active, "charger_id", "left")
         .select(
             "charger_id",
@@ -133,10 +151,10 @@ def live_totals(
 ) -> DataFrame:
     """The headline figures of the live window, as one row."""
     window_start = before_newest(events, window_minutes)
-    window = landed_since(events, window_start)
-    clock = data_clock(window)
-    charging = _active_sessions(window, clock, active_seconds).agg(F.count_distinct("charger_id"))
-    traffic = window.agg(
+    typed = _typed(landed_since(events, window_start))
+    clock = typed.agg(newest_time()).scalar()
+    charging = _active_sessions(typed, clock, active_seconds).agg(F.count_distinct("charger_id"))
+    traffic = typed.agg(
         F.count("*").alias("frames"), F.count_distinct("charger_id").alias("chargers_seen")
     )
     return traffic.select(

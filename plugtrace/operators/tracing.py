@@ -20,7 +20,7 @@ from plugtrace.functions.payload import may_have_member
 from plugtrace.functions.times import day_text, utc_day
 from plugtrace.operators.ordered import BLOCK, look_ahead, look_back, nearest, split_groups
 from plugtrace.operators.payloads import CURVE_MEASURES, event_time, of_action
-from plugtrace.operators.replays import dedup_frames
+from plugtrace.operators.replays import dedup_frames, first_copies
 from plugtrace.protocol import METER_VALUES, START, STOP
 from plugtrace.runtime import broadcast_if_small, settle
 from plugtrace.schemas import ARRIVAL, CONNECTOR, MESSAGE, TRANSACTION
@@ -137,6 +137,13 @@ def trace_events(events: DataFrame, *extra_fields: str) -> DataFrame:
     return trace_frames(distinct_session_frames(events, *extra_fields))
 
 
+def trace_digested(digested: DataFrame) -> DataFrame:
+    """Like ``trace_events``, for frames that already have their digest and ``SESSION_FIELDS``."""
+    frames = split_chargers(first_copies(digested.where(is_session_frame())))
+    own_connector = of_action(frames, START, METER_VALUES)
+    return assign_sessions(own_connector.unionByName(resolve_stops(frames)))
+
+
 def transaction_balance(traced: DataFrame) -> DataFrame:
     """Explain each charger's surplus of Starts or Stops by unclosed sessions and orphans."""
     is_start, is_stop = F.col("action") == START, F.col("action") == STOP
