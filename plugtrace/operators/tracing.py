@@ -26,14 +26,9 @@ from plugtrace.runtime import broadcast_if_small, settle
 from plugtrace.schemas import ARRIVAL, CONNECTOR, MESSAGE, TRANSACTION
 
 SESSION_ACTIONS = (START, STOP, METER_VALUES)
-SESSION_FIELDS = (
-    "connector_id",
-    "transaction_id",
-    "reason",
-    "payload_time",
-    "meter_time",
-    *CURVE_MEASURES,
-)
+_BOUNDARY_FIELDS = ("connector_id", "transaction_id", "reason", "payload_time")
+_METER_FIELDS = ("connector_id", "payload_time", "meter_time", *CURVE_MEASURES)
+SESSION_FIELDS = tuple(dict.fromkeys(_BOUNDARY_FIELDS + _METER_FIELDS))
 
 
 def is_session_frame() -> Column:
@@ -46,12 +41,12 @@ def boundary_frames(events: DataFrame) -> DataFrame:
     """Parse and settle the Starts, their replies and the Stops, without replays or payload text."""
     may_link = F.col("action").isNull() & may_have_member("transactionId")
     candidates = events.where(F.col("action").isin(START, STOP) | may_link)
-    frames = dedup_frames(candidates, *SESSION_FIELDS).where(is_session_frame())
+    frames = dedup_frames(candidates, *_BOUNDARY_FIELDS).where(is_session_frame())
     return split_chargers(frames.drop("msg_type", "payload"))
 
 
 def distinct_session_frames(
-    events: DataFrame, *extra_fields: str, days: Collection[date] | None = None
+    events: DataFrame, *meter_fields: str, days: Collection[date] | None = None
 ) -> DataFrame:
     """Settle the Starts, resolved Stops and meter frames, without replays or payload text.
 
@@ -64,7 +59,7 @@ def distinct_session_frames(
     if days is not None:
         located = settle(located)
         meters = meters_for_days(meters, located, days)
-    meters = dedup_frames(meters, *SESSION_FIELDS, *extra_fields).drop("msg_type", "payload")
+    meters = dedup_frames(meters, *_METER_FIELDS, *meter_fields).drop("msg_type", "payload")
     return settle(meters.unionByName(located.drop(BLOCK), allowMissingColumns=True))
 
 
@@ -132,9 +127,9 @@ def trace_frames(frames: DataFrame) -> DataFrame:
     return assign_sessions(split_groups(frames, CONNECTOR, ARRIVAL))
 
 
-def trace_events(events: DataFrame, *extra_fields: str) -> DataFrame:
+def trace_events(events: DataFrame, *meter_fields: str) -> DataFrame:
     """Every distinct Start, Stop and meter frame among raw events, with its session."""
-    return trace_frames(distinct_session_frames(events, *extra_fields))
+    return trace_frames(distinct_session_frames(events, *meter_fields))
 
 
 def trace_digested(digested: DataFrame) -> DataFrame:
