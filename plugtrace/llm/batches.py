@@ -127,9 +127,12 @@ def map_batches(
     """Like ``mapInArrow``, with batches that hold about ``limit`` bytes of a non-null column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(
+        yield from function(
             batch[part] for batch in batches for part in by_bytes(batch[column], limit=limit)
         )
+        # The worker lives on, and would otherwise hold on to all that it has ever used.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     prepare_workers()
     return rows.mapInArrow(run, schema)

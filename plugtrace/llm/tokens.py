@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from plugtrace.llm.batches import binary_array, bounds_of, bytes_of, spans, text_function
 from plugtrace.llm.words import Runs, mix
 
-ENCODING_BATCH_BYTES = 2 << 20
+ENCODING_BATCH_BYTES = 1 << 20
 
 # A worker remembers so many pieces, of at most so many bytes and ids: some 50 MB.
 _MEMO_SLOTS, _MEMO_PIECE_BYTES, _MEMO_PIECE_IDS = 1 << 20, 23, 12
