@@ -75,6 +75,11 @@ def test_report_equals_brute_force(results, snapshots, traffic, name):
     assert_rows(report, expected, json_columns)
 
 
+@pytest.mark.parametrize("traffic, name", [("fleet", n) for n in REPORTS if n not in EXACT])
+def test_estimate_has_its_published_columns(results, traffic, name):
+    assert_published_schema(results[traffic, name].result(), name)
+
+
 @pytest.mark.parametrize("traffic, name", [("fleet", n) for n in filter(has_statement, REPORTS)])
 def test_report_equals_its_sql(results, snapshots, traffic, name):
     with duckdb.connect() as database:
