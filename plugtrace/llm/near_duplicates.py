@@ -108,7 +108,7 @@ def _link_nodes(
     pairs = followers.select("node", "leader").distinct().join(contents, "node")
     pairs = pairs.join(contents.toDF("leader", "leader_text"), "leader")
     is_copy = text_function(search.are_copies, "boolean")("text", "leader_text")
-    families = connected_components(workspace.keep(pairs.where(is_copy).select("node", "leader")))
+    families = connected_components(settle(pairs.where(is_copy).select("node", "leader")))
 
     placed = with_root(followers, families, "node", "family")
     placed = with_root(placed, families, "leader", "leading_family")
@@ -116,7 +116,7 @@ def _link_nodes(
     placed = workspace.keep(placed.withColumns(roles).drop("members", "leader", "leading_family"))
     merge, schema = search.merge_families, "node long, root long"
     merges = compare_in_tiles(placed, contents, merge, schema, search.tile_bytes, workspace)
-    return connected_components(families.unionByName(workspace.keep(merges)))
+    return connected_components(families.unionByName(settle(merges)))
 
 
 def _survivors(texts: DataFrame, search: CopySearch) -> DataFrame:

@@ -25,8 +25,8 @@ from plugtrace.llm.words import Runs, mix
 
 ENCODING_BATCH_BYTES = 1 << 20
 
-# A worker remembers so many pieces, of at most so many bytes and ids: some 50 MB.
-_MEMO_SLOTS, _MEMO_PIECE_BYTES, _MEMO_PIECE_IDS = 1 << 20, 23, 12
+# A worker remembers so many pieces, of at most so many bytes and ids: some 25 MB.
+_MEMO_SLOTS, _MEMO_PIECE_BYTES, _MEMO_PIECE_IDS = 1 << 19, 23, 12
 
 # The Latin, Greek and Cyrillic letters that stay one letter each when composed or lowered.
 _PLAIN_LETTERS = "".join(
