@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from plugtrace.llm import decontamination
 from plugtrace.llm.decontamination import (
     GAP,
     MATCH,
@@ -80,6 +81,25 @@ def test_an_item_that_leaked_everywhere_is_still_found(spark):
     assert [row.item_id for row in found] == [None, 0] * 100 + [1]
 
 
+def test_repeating_a_partial_or_edited_leak_does_not_hide_it(spark):
+    excerpt, half = " ".join(ITEMS[3].split()[10:23]), " ".join(ITEMS[4].split()[3:11])
+    reworded = around(edited(ITEMS[0], every=4))
+    texts = [around(passage, n) for passage in (excerpt, half) for n in range(40)]
+    texts += [reworded] * 40 + [edited(reworded, every=90, seed=n) for n in range(40)]
+    texts += [ITEMS[0], ITEMS[3], prose(7)]
+    found = sorted(contamination(table(spark, texts), benchmark(spark)).collect())
+    assert [row.contaminated for row in found] == [True] * (len(texts) - 1) + [False]
+    assert [row.score for row in found] == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_stock_phrases_and_shared_templates_seed_nothing(spark):
+    template, phrase = "which of these answers is the best one", " ".join(ITEMS[0].split()[5:8])
+    items = table(spark, [ITEMS[0], *(f"{template} {prose(n, 30, 'oo')}" for n in range(12))])
+    items = decontamination._read_items(items.toDF("item_id", "text"), LeakSearch())
+    texts = table(spark, [f"a{n} b{n} {phrase} c{n} d{n} {template}" for n in range(60)])
+    assert decontamination._rare_seeds(texts, items, LeakSearch()).isEmpty()
+
+
 def test_places_ties_and_odd_rows(spark):
     long = f"{prose(1, words=50_000)} {ITEMS[2]} {prose(2, words=900)} {ITEMS[0]} {ITEMS[2]}"
     items = [(9, ITEMS[0]), (7, ITEMS[2]), (8, ITEMS[2]), (1, None), (2, "x"), (None, ITEMS[4])]
