@@ -28,7 +28,7 @@ from plugtrace.llm.batches import (
     text_of,
 )
 from plugtrace.llm.tables import uniform
-from plugtrace.llm.words import Runs, all_characters, code_points, word_characters
+from plugtrace.llm.words import BLOCK_CHARACTERS, Runs, all_characters, code_points, word_characters
 
 UNDETERMINED = "und"
 
@@ -56,17 +56,25 @@ def _count_ngrams(texts: pa.Array) -> tuple[Runs, np.ndarray, np.ndarray]:
     """
     characters = code_points(texts)
     folded = _letters().take(characters.values)
-    places = np.flatnonzero(folded > 0)
-    letters = np.diff(np.searchsorted(places, characters.bounds))
     firsts = np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS
 
-    keys = np.empty((3, len(places)), np.uint32)
-    keys[0] = folded.take(places) * _MULTIPLIERS[0]
-    keys[1] = (keys[0] + folded.take(places - 1)) * _MULTIPLIERS[1]
-    keys[2] = (keys[1] + folded[1:].take(places)) * _MULTIPLIERS[2]
-    keys >>= 32 - _FEATURE_BITS
-    keys |= np.repeat(firsts[:-1], letters)
-    keys, counts = np.unique(keys, return_counts=True)
+    def count_block(start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        places = start + np.flatnonzero(folded[start : start + BLOCK_CHARACTERS] > 0)
+        letters = np.diff(np.searchsorted(places, characters.bounds))
+        keys = np.empty((3, len(places)), np.uint32)
+        keys[0] = folded.take(places) * _MULTIPLIERS[0]
+        keys[1] = (keys[0] + folded.take(places - 1)) * _MULTIPLIERS[1]
+        keys[2] = (keys[1] + folded[1:].take(places)) * _MULTIPLIERS[2]
+        keys >>= 32 - _FEATURE_BITS
+        keys |= np.repeat(firsts[:-1], letters)
+        return *np.unique(keys, return_counts=True), letters
+
+    keys, counts, letters = count_block(0)
+    for start in range(BLOCK_CHARACTERS, len(folded), BLOCK_CHARACTERS):
+        more_keys, more_counts, more_letters = count_block(start)
+        keys, numbers = np.unique(np.append(keys, more_keys), return_inverse=True)
+        counts = np.bincount(numbers, np.append(counts, more_counts)).astype(np.int64)
+        letters += more_letters
     features = (keys & (_FEATURES - 1)).view(np.int32)
     return Runs(features, np.searchsorted(keys, firsts)), counts, letters
 

@@ -19,6 +19,9 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
+# Steps that need many bytes for each character take a long text so many characters at a time.
+BLOCK_CHARACTERS = 1 << 18
+
 
 class Runs(NamedTuple):
     """The values of several texts, laid end to end, and the bounds between the texts."""
@@ -70,14 +73,27 @@ def code_points(texts: pa.Array) -> Runs:
     return Runs(codes, bounds_of([len(line) for line in lines]))
 
 
+@cache
+def _powers(base: np.uint64) -> np.ndarray:
+    return np.cumprod(np.broadcast_to(base, BLOCK_CHARACTERS + 2))
+
+
 def hash_stretches(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hash the codes from each start to the next. Zeros at the end of a stretch do not count."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    powers = np.cumprod(np.broadcast_to(GOLDEN, len(codes)))
-    powers *= codes
-    inverse_powers = np.cumprod(np.broadcast_to(_GOLDEN_INVERSE, len(codes)))
-    return mix(np.add.reduceat(powers, starts) * inverse_powers[starts])
+    """Hash the codes from each start to the next. Zeros at the end of a stretch do not count.
+
+    The hash is a polynomial, so the part of a stretch that lies in later blocks can stand at the
+    end of an earlier block as one more code.
+    """
+    hashes, inverses = np.empty(len(starts), np.uint64), _powers(_GOLDEN_INVERSE)
+    zero = overhang = np.zeros(1, np.uint64)
+    for first in reversed(range(0, len(codes), BLOCK_CHARACTERS)):
+        own = slice(*np.searchsorted(starts, [first, first + BLOCK_CHARACTERS]))
+        terms = np.concatenate([zero, codes[first : first + BLOCK_CHARACTERS], overhang])
+        terms *= _powers(GOLDEN)[: len(terms)]
+        places = starts[own] - first + 1
+        sums = np.add.reduceat(terms, np.append(0, places))
+        overhang, hashes[own] = sums[:1] * inverses[1], sums[1:] * inverses[places]
+    return mix(hashes)
 
 
 def split_words(characters: Runs) -> tuple[Runs, np.ndarray]:
