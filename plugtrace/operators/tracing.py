@@ -30,6 +30,9 @@ _BOUNDARY_FIELDS = ("connector_id", "transaction_id", "reason", "payload_time")
 _METER_FIELDS = ("connector_id", "payload_time", "meter_time", *CURVE_MEASURES)
 SESSION_FIELDS = tuple(dict.fromkeys(_BOUNDARY_FIELDS + _METER_FIELDS))
 
+# A charger's wanted message ids are marked in a bitmap of so many 64-bit words.
+_MARK_WORDS = 32
+
 
 def is_session_frame() -> Column:
     """Whether a typed frame can affect a session."""
@@ -66,19 +69,31 @@ def distinct_session_frames(
 def meters_for_days(meters: DataFrame, located: DataFrame, days: Collection[date]) -> DataFrame:
     """Narrow raw meter frames, without parsing any, to those that sessions of ``days`` may need.
 
-    Those are a charger's frames up to the highest id that arrived before the last such session
-    ended. So every earlier copy stays in view, and replays are still told exactly.
+    Those arrived between their charger's first such Start and the end of its last such session.
+    A frame from another time stays if its message id and event id allow it to be an earlier copy
+    of one, so replays are still told exactly. A bitmap of fixed size stands for the message ids,
+    and its false hits only cost their parsing.
     """
-    ends = look_ahead(located, CONNECTOR, ARRIVAL, ended_at=nearest(F.col("ingest_ts")))
+    arrived, ended = F.col("ingest_ts"), F.col("ended_at")
+    ends = look_ahead(located, CONNECTOR, ARRIVAL, ended_at=nearest(arrived))
     is_chosen = day_text(utc_day(event_time())).isin([day.isoformat() for day in days])
-    last_end = F.when(F.every(F.col("ended_at").isNotNull()), F.max("ended_at")).alias("ended_at")
-    chargers = settle(of_action(ends, START).where(is_chosen).groupBy("charger_id").agg(last_end))
-
-    in_time = meters.join(broadcast_if_small(chargers), "charger_id").where(
-        F.col("ended_at").isNull() | (F.col("ingest_ts") <= F.col("ended_at"))
+    chosen = of_action(ends, START).where(is_chosen)
+    spans = chosen.groupBy("charger_id").agg(
+        F.min(arrived).alias("began_at"),
+        F.when(F.every(ended.isNotNull()), F.max(ended)).alias("ended_at"),
     )
-    limits = settle(in_time.groupBy("charger_id").agg(F.max("event_id").alias("last_id")))
-    return meters.join(broadcast_if_small(limits), "charger_id").where("event_id <= last_id")
+    in_time = meters.join(broadcast_if_small(settle(spans)), "charger_id").where(
+        arrived.between(F.col("began_at"), F.coalesce(ended, arrived))
+    )
+
+    mark = F.pmod(F.hash("unique_id"), F.lit(64 * _MARK_WORDS))
+    word = F.shiftright(mark, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), mark % 64)
+    marks = F.array(*[F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(_MARK_WORDS)])
+    last_id = F.max("event_id").alias("last_id")
+    wanted = settle(in_time.groupBy("charger_id").agg(last_id, marks.alias("marks")))
+    earlier = meters.join(broadcast_if_small(wanted), "charger_id").where("event_id <= last_id")
+    return earlier.where(F.col("marks")[word].bitwiseAND(bit) != 0).select(*meters.columns)
 
 
 def split_chargers(frames: DataFrame) -> DataFrame:

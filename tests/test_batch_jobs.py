@@ -106,6 +106,7 @@ def test_pruning_many_loads_takes_fewer_jobs_than_loads(spark, warehouse):
 
 def test_one_day_is_built_exactly_from_some_of_the_meter_frames(spark, warehouse):
     log = Log()
+    log.meter(-2 * DAY_MINUTES, power_kw=11)
     stray = log.meter(-DAY_MINUTES, power_kw=99)
     log.start(0, transaction=1)
     log.again(stray, 1)
