@@ -136,10 +136,11 @@ def ingest_lag(events: DataFrame) -> DataFrame:
     )
 
 
-def fleet_shape(frames: DataFrame, *keys: str, **counted: Column) -> DataFrame:
+def _shape(frames: DataFrame, summary: Column, *keys: str, **counted: Column) -> DataFrame:
     """Describe the Calls among frames, overall or by ``keys``: who sent them, when, and balance.
 
-    Each of ``counted`` adds a column with the number of rows that meet its condition.
+    ``summary`` aggregates one row for each connector of each charger. Each of ``counted`` adds a
+    column with the number of rows that meet its condition.
     """
     action = F.col("action")
     is_call = action.isNotNull()
@@ -155,12 +156,11 @@ def fleet_shape(frames: DataFrame, *keys: str, **counted: Column) -> DataFrame:
         )
     )
     totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in conditions}
-    numbers = F.sort_array(F.collect_set("connector_id")).cast("array<string>")
     first_time, last_time = F.min("first_time"), F.max("last_time")
     return connectors.groupBy(*keys).agg(
         *[totals[name].alias(name) for name in (*counted, "calls")],
         F.count_distinct("charger_id").alias("chargers"),
-        F.array_join(numbers, ",").alias("connectors"),
+        summary.alias("connectors"),
         first_time.alias("first_time"),
         last_time.alias("last_time"),
         round_half_even(seconds_between(first_time, last_time) / DAY, 2).alias("span_days"),
@@ -170,12 +170,19 @@ def fleet_shape(frames: DataFrame, *keys: str, **counted: Column) -> DataFrame:
     )
 
 
+def fleet_shape(frames: DataFrame) -> DataFrame:
+    """Describe all Calls in one row: how many chargers and connectors sent them, and when."""
+    return _shape(frames, F.count("connector_id"))
+
+
 def log_profile(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Parse counts and fleet shape of each log file. ``files`` names them, empty ones included."""
     classified = classify_lines(lines.select("file_name", "line_text"))
     rows = classified.unionByName(files.select("file_name"), allowMissingColumns=True)
-    return fleet_shape(
+    numbers = F.sort_array(F.collect_set("connector_id")).cast("array<string>")
+    return _shape(
         rows,
+        F.array_join(numbers, ","),
         "file_name",
         parsed=F.col("msg_type").isNotNull(),
         skipped=F.col("rejection").isNotNull(),

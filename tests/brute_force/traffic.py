@@ -121,7 +121,10 @@ class TrafficResults(basics.Basics):
         ]
 
     def fleet_shape(self):
-        return [shape(self.events)]
+        calls = [event for event in self.events if event["action"] is not None]
+        located = [call for call in calls if call["connector_id"] is not None]
+        connectors = grouped(located, "charger_id", "connector_id")
+        return [shape(self.events) | {"connectors": len(connectors)}]
 
     def action_mix(self):
         counts = _counted(self.flatten_calls(), "action", "calls")
