@@ -61,8 +61,7 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each charger's latest power, state of charge and sign of life."""
-    warehouse = _backfill(spark, folder, live.track_latest_readings)
-    return live.latest_readings_table(warehouse).read().drop("shard")
+    return live.stored_latest_readings(_backfill(spark, folder, live.track_latest_readings))
 
 
 def stream_daily_faults(spark: SparkSession, folder: str) -> DataFrame:

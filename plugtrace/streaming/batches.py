@@ -118,38 +118,46 @@ class Job:
     def ledger(self, batch_id: int, schema: str, partition: str, *sort_by: str) -> "Ledger":
         """Open, for one batch, the job's table of what every batch has added.
 
-        Each batch adds folders. Now and then all rows are merged into a second table, which
-        takes over until the first one's turn comes again.
+        Each batch adds folders. Now and then those are merged into one folder per partition, which
+        is never written again, so merging costs the same however long the history is.
         """
+        spark, columns = self.warehouse.spark, f"{schema}, batch_id bigint"
 
-        def table(turn: int) -> Table:
-            path, columns = f"{self.folder}/ledger-{turn % 2}", f"{schema}, batch_id bigint"
-            return Table(self.warehouse.spark, path, columns, (partition, "batch_id"), sort_by)
+        def table(name: object) -> Table:
+            path = f"{self.folder}/ledger-{name}"
+            return Table(spark, path, columns, (partition, "batch_id"), sort_by)
 
+        # Two tables take the batches in turn, so that a repeated merge finds its input intact.
         turn, batches_since = divmod(batch_id, BATCHES_PER_COMPACTION)
+        merged, recent = table("merged"), table(turn % 2)
         if turn > 0 and batches_since == 0:
-            merged = table(turn - 1).read().withColumn("batch_id", F.lit(batch_id - 1))
-            table(turn).replace_all(merged)
-        return Ledger(table(turn), batch_id)
+            merged.write(table(1 - turn % 2).read().withColumn("batch_id", F.lit(batch_id - 1)))
+            recent.replace_all(no_rows(spark, columns))
+        return Ledger(merged, recent, batch_id)
 
 
 @dataclass(frozen=True)
 class Ledger:
     """State that must never expire, partitioned so that a batch reads only the part it needs."""
 
-    table: Table
+    merged: Table
+    recent: Table
     batch_id: int
 
     def add(self, rows: DataFrame) -> None:
         """Record this batch's rows."""
-        self.table.write(rows.withColumn("batch_id", F.lit(self.batch_id)))
+        self.recent.write(rows.withColumn("batch_id", F.lit(self.batch_id)))
+
+    def read(self, *partitions: object) -> DataFrame:
+        """What all batches so far have recorded in the given partitions."""
+        return self.merged.read(partitions).union(self.recent.read(partitions))
 
     def earlier(self, *partitions: object) -> DataFrame:
         """What the batches before this one recorded in the given partitions."""
-        return self.table.read(partitions).where(F.col("batch_id") < self.batch_id).drop("batch_id")
+        return self.read(*partitions).where(F.col("batch_id") < self.batch_id).drop("batch_id")
 
     def extend_groups(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Record this batch's rows, and return all recorded rows of the groups that they add to."""
         rows = settle(rows)
         self.add(rows)
-        return matching(self.table.read(self.table.partitions_of(rows)), rows, keys)
+        return matching(self.read(*self.recent.partitions_of(rows)), rows, keys)

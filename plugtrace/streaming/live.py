@@ -12,15 +12,25 @@ from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 from plugtrace.streaming.batches import Job
 
-# An upsert rewrites only the shards that hold a changed charger.
-READING_SHARDS = 8
+# Batches write to so many slots in turn. The number cannot change once a job has started.
+READING_SLOTS = 16
 _CURRENT = "current"
 
 
-def latest_readings_table(warehouse: Warehouse) -> Table:
-    """The output of ``track_latest_readings``."""
-    schema = "charger_id string, power_kw double, soc_pct double, last_seen timestamp, shard int"
-    return warehouse.table("latest_readings", schema, "shard")
+def reading_versions_table(warehouse: Warehouse) -> Table:
+    """The output of ``track_latest_readings``. Of a charger's rows, the latest batch's counts."""
+    readings = "charger_id string, power_kw double, soc_pct double, last_seen timestamp"
+    return warehouse.table("reading_versions", f"{readings}, batch_id bigint, slot int", "slot")
+
+
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("*"), "batch_id").alias("newest")
+    return versions.groupBy("charger_id").agg(newest).select("newest.*")
+
+
+def stored_latest_readings(warehouse: Warehouse) -> DataFrame:
+    """One row per charger, as ``track_latest_readings`` last upserted it."""
+    return _newest_versions(reading_versions_table(warehouse).read()).drop("batch_id", "slot")
 
 
 def overview_table(warehouse: Warehouse) -> Table:
@@ -37,11 +47,19 @@ def overview_line_counts_table(warehouse: Warehouse) -> Table:
 def track_latest_readings(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each charger's latest power, charge and sign of life. Events may come in any order."""
-    shard = F.pmod(F.xxhash64("charger_id"), F.lit(READING_SHARDS)).cast("int")
+    """Upsert each charger's latest power, charge and sign of life. Events may come in any order.
 
-    def process(changed: DataFrame, _: int) -> None:
-        latest_readings_table(warehouse).upsert(changed.withColumn("shard", shard), ["charger_id"])
+    A batch writes only the chargers that it changed. The one that gets the first slot also folds
+    all other slots into it, which frees those for the batches that follow.
+    """
+    table = reading_versions_table(warehouse)
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        versions = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        slot = batch_id % READING_SLOTS
+        if slot == 0:
+            versions = _newest_versions(versions.unionByName(table.read().drop("slot")))
+        table.write(versions.withColumn("slot", F.lit(slot)), regroup=False)
 
     job = Job(warehouse, "track_latest_readings")
     return job.start(latest_readings(events), process, every, output_mode="update")

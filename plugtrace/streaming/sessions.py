@@ -202,7 +202,7 @@ class _Keeper:
         days = retraced_days | self._days_of(times, F.col("start_time"))
 
         shelves = [(day - date(1970, 1, 1)).days for day in days]
-        faults = _on_shelves(ledger.table.read([_FAULT]), shelves).where(~F.col("displaces"))
+        faults = _on_shelves(ledger.read(_FAULT), shelves).where(~F.col("displaces"))
         faults = faults.withColumn("day", utc_day("payload_time"))
         rebuilt = daily_stats(warehouse.sessions.read(days), faults, self.sites)
         warehouse.daily.rebuild(rebuilt, days)

@@ -270,28 +270,47 @@ def test_site_totals_do_not_double_after_a_crash(warehouse, deliver):
     assert tuples(sites.site_load_table(warehouse).read(), "samples", "load_kw") == [(2, 15)]
 
 
-def test_compacting_a_ledger_bounds_its_folders_and_loses_nothing(warehouse, deliver, monkeypatch):
+def test_compacting_a_ledger_merges_each_row_once(warehouse, deliver, monkeypatch):
     monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 1)
     log, job = Log(), sites.count_daily_faults
+    state = Path(warehouse.state_folder(job.__name__))
     faults = [log.status(minutes, "Faulted", "OtherError") for minutes in range(3)]
     deliver(job, faults[0])
     deliver(job, faults[1])
+    (merged_first,) = state.glob("ledger-merged/*/*/*.parquet")
     with crash_before_commit():
         deliver(job, faults[2])
     deliver(job)
     assert values(sites.daily_faults_table(warehouse).read(), "faults") == [3]
-    folders = Path(warehouse.state_folder(job.__name__)).glob("ledger-0/*/*")
-    assert sorted(folder.name for folder in folders) == ["batch_id=1", "batch_id=2"]
+    assert [folder.name for folder in state.glob("ledger-0/*/*")] == ["batch_id=2"]
+    merged = list(state.glob("ledger-merged/*/*/*.parquet"))
+    assert merged_first in merged
+    assert [pq.read_metadata(file).num_rows for file in merged] == [1, 1]
 
 
 def test_an_older_batch_does_not_overwrite_latest_readings(warehouse, deliver):
     log = Log()
     deliver(live.track_latest_readings, log.meter(9, power_kw=20))
     deliver(live.track_latest_readings, log.meter(1, power_kw=10, soc_pct=55))
-    latest = live.latest_readings_table(warehouse).read()
+    latest = live.stored_latest_readings(warehouse)
     assert tuples(latest, "power_kw", "soc_pct", "last_seen") == [(20, 55, at(9))]
 
 
+def test_a_batch_writes_only_the_readings_that_it_changed(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(live, "READING_SLOTS", 2)
+    log, job, table = Log(), live.track_latest_readings, live.reading_versions_table(warehouse)
+    deliver(job, *[log.meter(0, charger=f"c{n}", power_kw=n) for n in range(20)])
+    whole_fleet = data_files(table)
+    deliver(job, log.meter(1, charger="c0", power_kw=20))
+    assert whole_fleet < data_files(table) and table.read().count() == 21
+    with crash_before_commit():
+        deliver(job, log.meter(2, charger="c1", power_kw=21))
+    deliver(job)
+    deliver(job, log.meter(3, charger="c2", power_kw=22))
+    assert values(live.stored_latest_readings(warehouse), "power_kw") == list(range(3, 23))
+    assert table.read().count() == 21
+
+
 def test_a_call_waits_across_batches_for_its_reply(warehouse, deliver):
     log, table = Log(), alerts.unanswered_calls_table(warehouse)
     calls = [log.add(0, "Heartbeat", {}, unique_id=key) for key in ("in time", "too late")]
