@@ -49,7 +49,8 @@ class LeakSearch:
     as its item's median n-gram, which keeps the seeds of an item that has leaked everywhere.
 
     Copies of one passage do not make its n-grams common either. So a seed of at most ``rare_uses``
-    items is rare, however frequent, if in effect it has at most that many different surroundings.
+    items serves, however frequent, if in effect it has at most that many different surroundings.
+    Boilerplate holds such seeds by chance, so they count only within ``min_words`` of another.
 
     A leak earns ``min_score`` of the points of a verbatim copy. The points of ``enough_words``
     verbatim words always suffice. Those of fewer than ``min_words`` do only for a whole item.
@@ -86,22 +87,24 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 def _seed_filter(seeds: DataFrame) -> Broadcast:
     """Broadcast a Bloom filter with two slots for each ``seed``, of at most 128 MB.
 
-    A slot holds how far a copy can reach from the seed: twice its item, as a power of two.
+    A slot holds how far a copy can reach from the seed: twice its item, as a power of two. Its
+    lowest bit says whether the seed ``is_rare``.
     """
     wanted = (_FILTER_SLOTS_PER_SEED * seeds.count()).bit_length()
     size = min(_MAX_FILTER_BYTES, max(_FILTER_PAGE_BYTES, 1 << wanted))
     slots = seeds.select(
         F.explode(F.array("seed", F.shiftrightunsigned("seed", 32))).alias("hash"),
         F.ceil(F.log2(2 * F.col("item_words"))).alias("reach"),
-    ).select(F.col("hash").bitwiseAND(size - 1).alias("slot"), "reach")
+        F.col("is_rare").cast("int"),
+    ).withColumn("slot", F.col("hash").bitwiseAND(size - 1))
 
     def fill(rows: pa.Table) -> pa.Table:
         numbers, places = np.divmod(rows["slot"].to_numpy(), _FILTER_PAGE_BYTES)
         page = np.zeros(_FILTER_PAGE_BYTES, np.uint8)
-        page[places] = rows["reach"].to_numpy()
+        page[places] = rows["entry"].to_numpy()
         return pa.table({"number": numbers[:1], "page": [page.tobytes()]})
 
-    widest = slots.groupBy("slot").agg(F.max("reach").alias("reach"))
+    widest = slots.groupBy("slot").agg((2 * F.max("reach") + F.max("is_rare")).alias("entry"))
     paged = widest.withColumn("number", F.floor(F.col("slot") / _FILTER_PAGE_BYTES))
     pages = paged.groupBy("number").applyInArrow(fill, "number long, page binary")
     table = np.zeros((size // _FILTER_PAGE_BYTES, _FILTER_PAGE_BYTES), np.uint8)
@@ -110,13 +113,14 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
     return seeds.sparkSession.sparkContext.broadcast(table.ravel())
 
 
-def _probe(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return which hashes may be seeds, and how many words around each a copy could cover."""
+def _probe(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return which hashes may be seeds, how far a copy could reach from each, and if it is rare."""
     mask = len(table) - 1
     first = table.take(hashes.view(np.int64) & mask)
     hits = np.flatnonzero(first)
-    reach = np.minimum(first[hits], table[hashes[hits] >> 32 & mask]).astype(np.int64)
-    return hits[reach > 0], 1 << reach[reach > 0]
+    second = table[hashes[hits] >> 32 & mask]
+    hits, second = hits[second > 0], second[second > 0].astype(np.int64)
+    return hits, 1 << (np.minimum(first[hits], second) >> 1), first[hits] & second & 1 > 0
 
 
 def _read_items(items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -153,10 +157,10 @@ def _count_uses(grams: Runs, hits: np.ndarray, search: LeakSearch) -> pa.RecordB
 
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Count the benchmark's n-grams over all texts, and keep each item's rare ones."""
+    """Count the benchmark's n-grams over all texts, and keep the rare and the copied ones."""
     seed = F.explode(F.array_distinct("seeds")).alias("seed")
     seeds = items.select("item", F.size("words").alias("item_words"), seed)
-    known = _seed_filter(seeds)
+    known = _seed_filter(seeds.withColumn("is_rare", F.lit(True)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
@@ -179,8 +183,9 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataF
     usual = used.groupBy("item").agg(F.median("uses").alias("usual"))
     limit = F.greatest(2 * F.col("usual"), F.lit(max(search.rare_uses, search.rare_share * total)))
     is_copied = F.greatest("variety", "owners") <= search.rare_uses
-    rare = used.where("uses > 0").join(usual, "item").where((F.col("uses") <= limit) | is_copied)
-    return settle(rare.select("seed", "item", "item_words"))
+    rated = used.where("uses > 0").join(usual, "item").withColumn("is_rare", F.col("uses") <= limit)
+    chosen = rated.where(F.col("is_rare") | is_copied)
+    return settle(chosen.select("seed", "item", "item_words", "is_rare"))
 
 
 def _passages(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFrame:
@@ -191,10 +196,14 @@ def _passages(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFra
         for batch in batches:
             words = words_of(batch["text"])
             grams = ngrams(words, search.seed_words)
-            hits, reach = _probe(known.value, grams.values)
-            if not len(hits):
-                continue
+            hits, reach, is_good = _probe(known.value, grams.values)
             rows = np.searchsorted(grams.bounds, hits, "right") - 1
+            are_close = (np.diff(hits) <= search.min_words) & (np.diff(rows) == 0)
+            is_good[1:] |= are_close
+            is_good[:-1] |= are_close
+            if not is_good.any():
+                continue
+            hits, reach, rows = hits[is_good], reach[is_good], rows[is_good]
             places = hits - grams.bounds[rows] + words.bounds[rows]
             lows = np.maximum(places - reach, words.bounds[rows])
             lows = np.minimum.accumulate(lows[::-1])[::-1]
