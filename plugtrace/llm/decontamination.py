@@ -1,6 +1,6 @@
 """Finding benchmark items in training text, even when they were edited or reworded in places.
 
-1. One pass counts how often, and how variously, the corpus uses each n-gram of the benchmark.
+1. One pass counts how often the corpus uses each n-gram of the benchmark.
 2. An item's rare n-grams are its seeds. A second pass cuts out the passages around seeds.
 3. Passages are joined to items on the seeds, and each pair is aligned word by word.
 
@@ -26,15 +26,12 @@ from plugtrace.llm.batches import (
     text_of,
 )
 from plugtrace.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts, store
-from plugtrace.llm.words import Runs, mix, ngrams, words_of
+from plugtrace.llm.words import ngrams, words_of
 from plugtrace.runtime import broadcast_if_small, settle
 
 # Points for an aligned word, a replaced one, and an inserted or deleted one.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# The surroundings of a seed are hashed into so many classes, which bounds what a task reports.
-_CONTEXT_CLASSES = 64
-
 _FILTER_SLOTS_PER_SEED = 128
 _MAX_FILTER_BYTES = 1 << 27
 _FILTER_PAGE_BYTES = 1 << 16
@@ -49,7 +46,7 @@ class LeakSearch:
     as its item's median n-gram, which keeps the seeds of an item that has leaked everywhere.
 
     Copies of one passage do not make its n-grams common either. So a seed of at most ``rare_uses``
-    items serves, however frequent, if in effect it has at most that many different surroundings.
+    items serves, however frequent it is and whatever surrounds it.
     Boilerplate holds such seeds by chance, so they count only within ``min_words`` of another.
 
     A leak earns ``min_score`` of the points of a verbatim copy. The points of ``enough_words``
@@ -143,19 +140,6 @@ def _read_items(items: DataFrame, search: LeakSearch) -> DataFrame:
     return store(hashed.withColumn("item", F.monotonically_increasing_id()), "benchmark")
 
 
-def _count_uses(grams: Runs, hits: np.ndarray, search: LeakSearch) -> pa.RecordBatch:
-    """Count the n-grams at ``hits`` by their surroundings, which fit in the shortest leak."""
-    margin = max(0, search.min_words - search.seed_words) // 2
-    rows = np.searchsorted(grams.bounds, hits, "right") - 1
-    before = grams.values[np.maximum(hits - margin, grams.bounds[rows])]
-    after = grams.values[np.minimum(hits + margin, grams.bounds[rows + 1] - 1)]
-    contexts = ((mix(before) ^ after) % _CONTEXT_CLASSES).view(np.int64)
-    seeds, numbers = np.unique(grams.values[hits].view(np.int64), return_inverse=True)
-    cells, uses = np.unique(numbers * _CONTEXT_CLASSES + contexts, return_counts=True)
-    numbers, contexts = np.divmod(cells, _CONTEXT_CLASSES)
-    return pa.record_batch({"seed": seeds[numbers], "context": contexts, "uses": uses})
-
-
 def _rare_seeds(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """Count the benchmark's n-grams over all texts, and keep the rare and the copied ones."""
     seed = F.explode(F.array_distinct("seeds")).alias("seed")
@@ -167,22 +151,20 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataF
         for batch in batches:
             grams = ngrams(words_of(batch["text"]), search.seed_words)
             total += len(grams.values)
-            yield _count_uses(grams, _probe(known.value, grams.values)[0], search)
-        yield pa.record_batch({"seed": pa.nulls(1, pa.int64()), "context": [0], "uses": [total]})
+            hits = grams.values[_probe(known.value, grams.values)[0]].view(np.int64)
+            yield pa.record_batch(list(np.unique(hits, return_counts=True)), ["seed", "uses"])
+        yield pa.record_batch({"seed": pa.nulls(1, pa.int64()), "uses": [total]})
 
-    counted = map_batches(texts.select("text"), count, "seed long, context long, uses long")
+    counted = map_batches(texts.select("text"), count, "seed long, uses long")
     uses = F.sum("uses")
-    by_context = counted.groupBy("seed", "context").agg(uses.alias("uses"))
-    # The inverse Simpson index: n for n equally frequent surroundings, near 1 if one dominates.
-    variety = F.try_divide(uses**2, F.sum(F.col("uses") ** 2))
-    counts = settle(by_context.groupBy("seed").agg(uses.alias("uses"), variety.alias("variety")))
+    counts = settle(counted.groupBy("seed").agg(uses.alias("uses")))
     total = counts.where(F.isnull("seed")).agg(uses).first()[0] or 0
 
     owners = seeds.groupBy("seed").agg(F.count("*").alias("owners"))
     used = seeds.join(owners.join(counts, "seed", "left"), "seed").fillna(0, ["uses"])
     usual = used.groupBy("item").agg(F.median("uses").alias("usual"))
     limit = F.greatest(2 * F.col("usual"), F.lit(max(search.rare_uses, search.rare_share * total)))
-    is_copied = F.greatest("variety", "owners") <= search.rare_uses
+    is_copied = F.col("owners") <= search.rare_uses
     rated = used.where("uses > 0").join(usual, "item").withColumn("is_rare", F.col("uses") <= limit)
     chosen = rated.where(F.col("is_rare") | is_copied)
     return settle(chosen.select("seed", "item", "item_words", "is_rare"))

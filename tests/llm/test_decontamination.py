@@ -92,6 +92,15 @@ def test_repeating_a_partial_or_edited_leak_does_not_hide_it(spark):
     assert [row.score for row in found] == pytest.approx(list(map(plain_score, texts)))
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_differently_edited_variants_do_not_hide_each_other(spark, every):
+    # Made-up variants of one item, each with words of its own at the same places.
+    texts = [around(edited(ITEMS[0], every, seed=every * n), n) for n in range(40)]
+    found = sorted(contamination(table(spark, texts), benchmark(spark)).collect())
+    assert [row.item_id for row in found] == [0] * 40
+    assert [row.score for row in found] == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_stock_phrases_and_shared_templates_seed_nothing(spark):
     template, phrase = "which of these answers is the best one", " ".join(ITEMS[0].split()[5:8])
     items = table(spark, [ITEMS[0], *(f"{template} {prose(n, 30, 'oo')}" for n in range(12))])
