@@ -1,7 +1,7 @@
 """Finding benchmark items in training text, even when they were edited or reworded in places.
 
 1. One pass counts how often the corpus uses each n-gram of the benchmark.
-2. An item's rare n-grams are its seeds. A second pass cuts out the passages around seeds.
+2. An item's n-grams are its seeds. A second pass cuts out the passages around seeds.
 3. Passages are joined to items on the seeds, and each pair is aligned word by word.
 
 Only counts and the passages are shuffled, never the corpus. The benchmark may have any size: tasks
@@ -45,8 +45,7 @@ class LeakSearch:
     or as at most ``rare_share`` of its n-grams. It is also rare if it is at most twice as frequent
     as its item's median n-gram, which keeps the seeds of an item that has leaked everywhere.
 
-    Copies of one passage do not make its n-grams common either. So a seed of at most ``rare_uses``
-    items serves, however frequent it is and whatever surrounds it.
+    A frequent seed serves too, whatever surrounds it and however many items share it.
     Boilerplate holds such seeds by chance, so they count only within ``min_words`` of another.
 
     A leak earns ``min_score`` of the points of a verbatim copy. The points of ``enough_words``
@@ -140,8 +139,8 @@ def _read_items(items: DataFrame, search: LeakSearch) -> DataFrame:
     return store(hashed.withColumn("item", F.monotonically_increasing_id()), "benchmark")
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Count the benchmark's n-grams over all texts, and keep the rare and the copied ones."""
+def _rated_seeds(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Count the benchmark's n-grams over all texts, and say which of those in use are rare."""
     seed = F.explode(F.array_distinct("seeds")).alias("seed")
     seeds = items.select("item", F.size("words").alias("item_words"), seed)
     known = _seed_filter(seeds.withColumn("is_rare", F.lit(True)))
@@ -160,14 +159,11 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataF
     counts = settle(counted.groupBy("seed").agg(uses.alias("uses")))
     total = counts.where(F.isnull("seed")).agg(uses).first()[0] or 0
 
-    owners = seeds.groupBy("seed").agg(F.count("*").alias("owners"))
-    used = seeds.join(owners.join(counts, "seed", "left"), "seed").fillna(0, ["uses"])
+    used = seeds.join(counts, "seed", "left").fillna(0, ["uses"])
     usual = used.groupBy("item").agg(F.median("uses").alias("usual"))
     limit = F.greatest(2 * F.col("usual"), F.lit(max(search.rare_uses, search.rare_share * total)))
-    is_copied = F.col("owners") <= search.rare_uses
     rated = used.where("uses > 0").join(usual, "item").withColumn("is_rare", F.col("uses") <= limit)
-    chosen = rated.where(F.col("is_rare") | is_copied)
-    return settle(chosen.select("seed", "item", "item_words", "is_rare"))
+    return settle(rated.select("seed", "item", "item_words", "is_rare"))
 
 
 def _passages(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFrame:
@@ -244,7 +240,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFr
     """Return for each contaminated ``key`` the number of its items and the best alignment."""
     named = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
     items = _read_items(named, search)
-    seeds = _rare_seeds(texts, items, search)
+    seeds = _rated_seeds(texts, items, search)
     passages = _passages(texts, seeds, search)
 
     hits = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plugtrace.llm import decontamination
 from plugtrace.llm.decontamination import (
     GAP,
     MATCH,
@@ -32,10 +31,10 @@ def plain_alignment(item, passage):
     return max(points.values(), default=0)
 
 
-def plain_score(text):
+def plain_score(text, items=ITEMS):
     """The best score among the items that leak into a text, by aligning it with all of them."""
     scores = [0.0]
-    for item in map(plain_words, ITEMS):
+    for item in map(plain_words, items):
         points = plain_alignment(item, plain_words(text))
         if points >= LeakSearch().points_needed(len(item)):
             scores.append(points / MATCH / len(item))
@@ -101,12 +100,22 @@ def test_differently_edited_variants_do_not_hide_each_other(spark, every):
     assert [row.score for row in found] == pytest.approx(list(map(plain_score, texts)))
 
 
-def test_stock_phrases_and_shared_templates_seed_nothing(spark):
+def test_an_excerpt_that_many_items_share_leaks_them_all(spark):
+    shared = prose(2000, words=60)
+    items = [f"{shared} {prose(n, 140, 'oo')}" for n in range(12)]
+    texts = [around(shared, n) for n in range(11)]
+    found = sorted(contamination(table(spark, texts), benchmark(spark, enumerate(items))).collect())
+    assert found == [(n, True, 12, 0, 0.3, 30, 90) for n in range(11)]
+
+
+def test_stock_phrases_and_shared_templates_are_no_leaks(spark):
     template, phrase = "which of these answers is the best one", " ".join(ITEMS[0].split()[5:8])
-    items = table(spark, [ITEMS[0], *(f"{template} {prose(n, 30, 'oo')}" for n in range(12))])
-    items = decontamination._read_items(items.toDF("item_id", "text"), LeakSearch())
-    texts = table(spark, [f"a{n} b{n} {phrase} c{n} d{n} {template}" for n in range(60)])
-    assert decontamination._rare_seeds(texts, items, LeakSearch()).isEmpty()
+    items = [ITEMS[0], *(f"{template} {prose(n, 30, 'oo')}" for n in range(12))]
+    texts = [f"a{n} b{n} {phrase} c{n} d{n} {template}" for n in range(60)]
+    texts += [" ".join(items[5].split()[:size]) for size in (12, 13)]
+    found = sorted(contamination(table(spark, texts), benchmark(spark, enumerate(items))).collect())
+    assert [row.item_id for row in found] == [None] * 61 + [5]
+    assert [row.score for row in found] == pytest.approx([plain_score(t, items) for t in texts])
 
 
 def test_places_ties_and_odd_rows(spark):
