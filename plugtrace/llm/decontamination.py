@@ -1,11 +1,11 @@
 """Finding benchmark items in training text, even when they were edited or reworded in places.
 
-1. One pass counts how often the corpus uses each n-gram of the benchmark.
-2. An item's n-grams are its seeds. A second pass cuts out the passages around seeds.
-3. Passages are joined to items on the seeds, and each pair is aligned word by word.
+1. Every n-gram of an item is a seed. One pass over the corpus cuts out the passages around seeds.
+2. Each distinct passage is joined to items on the seeds, and each pair is aligned word by word.
+3. The leaks are joined back to all documents that hold the passage.
 
-Only counts and the passages are shuffled, never the corpus. The benchmark may have any size: tasks
-know it only through a filter of bounded size, whose false hits fall away in the joins.
+Only the passages are shuffled. The benchmark may have any size: tasks know it only through a
+filter of bounded size, whose false hits fall away in the joins.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.llm.batches import (
+    binary_array,
     bounds_of,
     expand,
     list_array,
@@ -25,7 +26,14 @@ from plugtrace.llm.batches import (
     prepare_workers,
     text_of,
 )
-from plugtrace.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts, store
+from plugtrace.llm.tables import (
+    DOCUMENT_KEY,
+    FINGERPRINT,
+    fingerprint,
+    keyed_rows,
+    keyed_texts,
+    store,
+)
 from plugtrace.llm.words import ngrams, words_of
 from plugtrace.runtime import broadcast_if_small, settle
 
@@ -36,25 +44,22 @@ _FILTER_SLOTS_PER_SEED = 128
 _MAX_FILTER_BYTES = 1 << 27
 _FILTER_PAGE_BYTES = 1 << 16
 
+# A reach is rounded up to a power of this base, so that its exponent fits in one byte.
+_REACH_BASE = 1.1
+
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What seeds an alignment, and how good that must be to count as a leak.
 
-    A seed has ``seed_words`` words. It is rare if the corpus has it at most ``rare_uses`` times
-    or as at most ``rare_share`` of its n-grams. It is also rare if it is at most twice as frequent
-    as its item's median n-gram, which keeps the seeds of an item that has leaked everywhere.
-
-    A frequent seed serves too, whatever surrounds it and however many items share it.
-    Boilerplate holds such seeds by chance, so they count only within ``min_words`` of another.
+    A seed has ``seed_words`` words. It serves however often the corpus or the benchmark has it,
+    so no text's verdict depends on the other texts.
 
     A leak earns ``min_score`` of the points of a verbatim copy. The points of ``enough_words``
     verbatim words always suffice. Those of fewer than ``min_words`` do only for a whole item.
     """
 
     seed_words: int = 3
-    rare_uses: int = 10
-    rare_share: float = 1e-6
     min_score: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -64,6 +69,10 @@ class LeakSearch:
         words = max(self.min_words, min(self.enough_words, self.min_score * item_words))
         return MATCH * min(words, item_words)
 
+    def longest_leak(self, item_words: int) -> int:
+        """Return how many words a leak can span: its item, and the insertions it can afford."""
+        return item_words + int((MATCH * item_words - self.points_needed(item_words)) // -GAP)
+
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """Return the points of the best local alignment, and where it ends in item and passage."""
@@ -80,18 +89,24 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
+def most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """Return a cheap upper bound on the points of any alignment, by ignoring the item's order."""
+    ordered = np.sort(item)
+    is_shared = ordered.take(ordered.searchsorted(passage), mode="clip") == passage
+    running = bounds_of(np.where(is_shared, MATCH, max(MISMATCH, GAP)))
+    return int((running - np.minimum.accumulate(running)).max())
+
+
 def _seed_filter(seeds: DataFrame) -> Broadcast:
     """Broadcast a Bloom filter with two slots for each ``seed``, of at most 128 MB.
 
-    A slot holds how far a copy can reach from the seed: twice its item, as a power of two. Its
-    lowest bit says whether the seed ``is_rare``.
+    A slot holds the longest ``reach`` of its seeds, as an exponent of ``_REACH_BASE``.
     """
     wanted = (_FILTER_SLOTS_PER_SEED * seeds.count()).bit_length()
     size = min(_MAX_FILTER_BYTES, max(_FILTER_PAGE_BYTES, 1 << wanted))
     slots = seeds.select(
         F.explode(F.array("seed", F.shiftrightunsigned("seed", 32))).alias("hash"),
-        F.ceil(F.log2(2 * F.col("item_words"))).alias("reach"),
-        F.col("is_rare").cast("int"),
+        (F.floor(F.log(_REACH_BASE, "reach")) + 1).alias("entry"),
     ).withColumn("slot", F.col("hash").bitwiseAND(size - 1))
 
     def fill(rows: pa.Table) -> pa.Table:
@@ -100,7 +115,7 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
         page[places] = rows["entry"].to_numpy()
         return pa.table({"number": numbers[:1], "page": [page.tobytes()]})
 
-    widest = slots.groupBy("slot").agg((2 * F.max("reach") + F.max("is_rare")).alias("entry"))
+    widest = slots.groupBy("slot").agg(F.max("entry").alias("entry"))
     paged = widest.withColumn("number", F.floor(F.col("slot") / _FILTER_PAGE_BYTES))
     pages = paged.groupBy("number").applyInArrow(fill, "number long, page binary")
     table = np.zeros((size // _FILTER_PAGE_BYTES, _FILTER_PAGE_BYTES), np.uint8)
@@ -109,14 +124,14 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
     return seeds.sparkSession.sparkContext.broadcast(table.ravel())
 
 
-def _probe(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return which hashes may be seeds, how far a copy could reach from each, and if it is rare."""
+def _probe(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return which hashes may be seeds, and how far a leak could reach from each."""
     mask = len(table) - 1
     first = table.take(hashes.view(np.int64) & mask)
     hits = np.flatnonzero(first)
     second = table[hashes[hits] >> 32 & mask]
     hits, second = hits[second > 0], second[second > 0].astype(np.int64)
-    return hits, 1 << (np.minimum(first[hits], second) >> 1), first[hits] & second & 1 > 0
+    return hits, np.ceil(_REACH_BASE ** np.minimum(first[hits], second)).astype(np.int64)
 
 
 def _read_items(items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -131,57 +146,31 @@ def _read_items(items: DataFrame, search: LeakSearch) -> DataFrame:
                     "item_id": batch["item_id"],
                     "words": list_array(words.values.view(np.int64), words.bounds),
                     "seeds": list_array(grams.values.view(np.int64), grams.bounds),
+                    "reach": [search.longest_leak(size) for size in words.sizes.tolist()],
                 }
             )
 
     distinct = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    hashed = map_batches(distinct, split, "item_id long, words array<long>, seeds array<long>")
+    schema = "item_id long, words array<long>, seeds array<long>, reach long"
+    hashed = map_batches(distinct, split, schema)
     return store(hashed.withColumn("item", F.monotonically_increasing_id()), "benchmark")
 
 
-def _rated_seeds(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Count the benchmark's n-grams over all texts, and say which of those in use are rare."""
-    seed = F.explode(F.array_distinct("seeds")).alias("seed")
-    seeds = items.select("item", F.size("words").alias("item_words"), seed)
-    known = _seed_filter(seeds.withColumn("is_rare", F.lit(True)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            grams = ngrams(words_of(batch["text"]), search.seed_words)
-            total += len(grams.values)
-            hits = grams.values[_probe(known.value, grams.values)[0]].view(np.int64)
-            yield pa.record_batch(list(np.unique(hits, return_counts=True)), ["seed", "uses"])
-        yield pa.record_batch({"seed": pa.nulls(1, pa.int64()), "uses": [total]})
-
-    counted = map_batches(texts.select("text"), count, "seed long, uses long")
-    uses = F.sum("uses")
-    counts = settle(counted.groupBy("seed").agg(uses.alias("uses")))
-    total = counts.where(F.isnull("seed")).agg(uses).first()[0] or 0
-
-    used = seeds.join(counts, "seed", "left").fillna(0, ["uses"])
-    usual = used.groupBy("item").agg(F.median("uses").alias("usual"))
-    limit = F.greatest(2 * F.col("usual"), F.lit(max(search.rare_uses, search.rare_share * total)))
-    rated = used.where("uses > 0").join(usual, "item").withColumn("is_rare", F.col("uses") <= limit)
-    return settle(rated.select("seed", "item", "item_words", "is_rare"))
-
-
 def _passages(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFrame:
-    """Cut out the words within reach of seeds. Stretches that overlap make one passage."""
+    """Cut out the words within reach of seeds. Stretches that overlap make one passage.
+
+    Passages with the same words have the same ``digest``.
+    """
     known = _seed_filter(seeds)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = words_of(batch["text"])
             grams = ngrams(words, search.seed_words)
-            hits, reach, is_good = _probe(known.value, grams.values)
-            rows = np.searchsorted(grams.bounds, hits, "right") - 1
-            are_close = (np.diff(hits) <= search.min_words) & (np.diff(rows) == 0)
-            is_good[1:] |= are_close
-            is_good[:-1] |= are_close
-            if not is_good.any():
+            hits, reach = _probe(known.value, grams.values)
+            if not len(hits):
                 continue
-            hits, reach, rows = hits[is_good], reach[is_good], rows[is_good]
+            rows = np.searchsorted(grams.bounds, hits, "right") - 1
             places = hits - grams.bounds[rows] + words.bounds[rows]
             lows = np.maximum(places - reach, words.bounds[rows])
             lows = np.minimum.accumulate(lows[::-1])[::-1]
@@ -195,24 +184,24 @@ def _passages(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFra
                 {
                     "key": batch["key"].take(rows),
                     "first_word": lows - words.bounds[rows],
-                    "content": list_array(content, bounds_of(sizes)),
+                    "content": binary_array(content, bounds_of(sizes)),
                     "seeds": list_array(grams.values[hits].view(np.int64), edges),
                 }
             )
 
-    schema = f"key {DOCUMENT_KEY}, first_word long, content array<long>, seeds array<long>"
-    passages = map_batches(texts, cut, schema)
+    schema = f"key {DOCUMENT_KEY}, first_word long, content binary, seeds array<long>"
+    passages = map_batches(texts, cut, schema).withColumn("digest", fingerprint("content"))
     return store(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
 
 
 def _align(pairs: DataFrame, search: LeakSearch) -> DataFrame:
-    """Align each passage with its item, and keep the leaks."""
+    """Align each passage with its item, and keep the leaks with their places in the passage."""
 
     def leaks_in(batch: pa.RecordBatch) -> Iterator[tuple[int, float, int, int]]:
         for row, (words, content) in enumerate(zip(batch["words"], batch["content"])):
-            item, passage = words.values.to_numpy(), content.values.to_numpy()
-            needed, present = search.points_needed(len(item)), set(passage.tolist())
-            if MATCH * sum(word in present for word in item.tolist()) < needed:
+            item, passage = words.values.to_numpy(), np.frombuffer(content.as_py(), np.int64)
+            needed = search.points_needed(len(item))
+            if most_points(item, passage) < needed:
                 continue
             points, item_end, end = smith_waterman(item, passage)
             if points >= needed:
@@ -223,16 +212,12 @@ def _align(pairs: DataFrame, search: LeakSearch) -> DataFrame:
         for batch in batches:
             if found := list(leaks_in(batch)):
                 rows, scores, starts, ends = map(np.array, zip(*found))
-                first = batch["first_word"].to_numpy()[rows]
-                names = {name: batch[name].take(rows) for name in ("key", "item", "item_id")}
-                span = {"start_word": first + starts, "end_word": first + ends}
-                yield pa.record_batch({**names, "score": scores, **span})
+                names = {name: batch[name].take(rows) for name in ("digest", "item", "item_id")}
+                yield pa.record_batch({**names, "score": scores, "start": starts, "end": ends})
 
     prepare_workers()
-    return pairs.select("key", "item", "item_id", "first_word", "words", "content").mapInArrow(
-        align,
-        f"key {DOCUMENT_KEY}, item long, item_id long, "
-        "score double, start_word long, end_word long",
+    return pairs.select("digest", "item", "item_id", "words", "content").mapInArrow(
+        align, f"digest {FINGERPRINT}, item long, item_id long, score double, start long, end long"
     )
 
 
@@ -240,15 +225,20 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFr
     """Return for each contaminated ``key`` the number of its items and the best alignment."""
     named = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
     items = _read_items(named, search)
-    seeds = _rated_seeds(texts, items, search)
+    seed = F.explode(F.array_distinct("seeds")).alias("seed")
+    seeds = items.select("item", "reach", seed)
     passages = _passages(texts, seeds, search)
 
-    hits = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = hits.join(broadcast_if_small(seeds), "seed").select("passage", "item").distinct()
-    pairs = pairs.join(items.drop("seeds"), "item").join(passages.drop("seeds"), "passage")
+    hits = passages.select("digest", "passage", seed).join(broadcast_if_small(seeds), "seed")
+    pairs = hits.groupBy("digest", "item").agg(F.min("passage").alias("passage"))
+    pairs = pairs.join(items, "item").join(passages.select("passage", "content"), "passage")
+    aligned = broadcast_if_small(settle(_align(pairs, search)))
+    span = {f"{edge}_word": F.col("first_word") + F.col(edge) for edge in ("start", "end")}
+    found = passages.select("key", "first_word", "digest").join(aligned, "digest").withColumns(span)
+
     details = ["item_id", "score", "start_word", "end_word"]
     best = F.min(F.struct(-F.col("score"), *details)).alias("best")
-    by_item = _align(pairs, search).groupBy("key", "item").agg(best)
+    by_item = found.groupBy("key", "item").agg(best)
     leaks = by_item.groupBy("key").agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
     return settle(leaks.select("key", "n_items", *(f"best.{name}" for name in details)))
 

@@ -14,6 +14,7 @@ from plugtrace.llm.decontamination import (
     LeakSearch,
     contamination,
     drop_contaminated,
+    most_points,
     smith_waterman,
 )
 from tests.llm.corpus import ODD_TEXTS, edited, plain_words, prose, table, with_clashing_columns
@@ -55,6 +56,12 @@ def test_alignment_equals_the_full_table(item, passage):
     assert smith_waterman(np.array(item), np.array(passage))[0] == plain_alignment(item, passage)
 
 
+@settings(max_examples=200, deadline=None)
+@given(item=SEQUENCES, passage=st.lists(st.integers(0, 7), min_size=1, max_size=30))
+def test_no_alignment_beats_the_bound(item, passage):
+    assert most_points(np.array(item), np.array(passage)) >= plain_alignment(item, passage)
+
+
 def test_scores_equal_those_of_aligning_everything(spark):
     words = ITEMS[1].split()
     leaks = [
@@ -108,6 +115,28 @@ def test_an_excerpt_that_many_items_share_leaks_them_all(spark):
     assert found == [(n, True, 12, 0, 0.3, 30, 90) for n in range(11)]
 
 
+def test_repeated_leaks_with_lone_seeds_are_found_at_their_own_places(spark):
+    # Made-up edits that leave three words in a row only once, or twice but far apart.
+    words = ITEMS[0].split()[:39]
+    replaced = [range(3, 39, 3), [*range(3, 31, 3), 34, 36]]
+    leaks = [" ".join("x" if n in at else word for n, word in enumerate(words)) for at in replaced]
+    texts = [f"{prose(n, n)} {prose(99, 150, 'oo')} {leak}" for leak in leaks for n in range(12)]
+    found = sorted(contamination(table(spark, texts), benchmark(spark)).collect())
+    assert [row[-2:] for row in found] == [(150 + n, 189 + n) for n in range(12)] * 2
+    assert [row.score for row in found] == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_a_leak_is_aligned_whole_however_far_it_reaches_from_its_only_seed(spark):
+    # Made-up insertions stretch the item to well over twice its length.
+    words = ITEMS[3].split()
+    tail = [f"{'x ' * (1 + n % 2)}{word}" for n, word in enumerate(words[3:])]
+    head = [f"{word}{' x' * (1 + n % 2)}" for n, word in enumerate(words[:-3])]
+    texts = [around(" ".join(leak)) for leak in (words[:3] + tail, head + words[-3:])]
+    found = sorted(contamination(table(spark, texts), benchmark(spark)).collect())
+    assert [row.item_id for row in found] == [3, 3]
+    assert [row.score for row in found] == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_stock_phrases_and_shared_templates_are_no_leaks(spark):
     template, phrase = "which of these answers is the best one", " ".join(ITEMS[0].split()[5:8])
     items = [ITEMS[0], *(f"{template} {prose(n, 30, 'oo')}" for n in range(12))]
