@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from plugtrace.llm.decontamination import contamination
 from plugtrace.llm.embedding_duplicates import embedding_components
 from plugtrace.llm.language import fit_languages, with_language
+from plugtrace.llm.lexical_search import build_index, search
 from plugtrace.llm.near_duplicates import copy_classes
 from plugtrace.llm.packing import pack_mixture
 from plugtrace.llm.quality import fit_quality, with_quality
 from plugtrace.llm.records import scan_records, write_records
+from plugtrace.llm.repeated_passages import remove_repeats
 from plugtrace.llm.sharding import shard_of, with_shards
 from plugtrace.llm.tokens import Vocabulary, with_token_counts
 from plugtrace.llm.urls import ALLOW, BLOCK, fit_url_model, with_rules, with_url_verdicts
@@ -38,6 +40,57 @@ URL_RULES = {
     "net/fr/": BLOCK,
 }
 
+# Two of the jobs restated in DuckDB SQL, as an independent cross-check on a small snapshot.
+BENCHMARK_NEIGHBOURS_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf,
+        sum(count(*)) OVER (PARTITION BY id) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS holding, sum(tf) AS total FROM postings
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * holding + 2)::DOUBLE / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * holding // total))))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item)
+    JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+REPEAT_FREE_TEXTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+        unnest(list_transform(range(1, len(words) - 18),
+            lambda n: array_to_string(words[n : n + 19], ' '))) AS passage
+    FROM texts
+), judged AS (
+    SELECT doc_id, place, word, passage IS NOT NULL
+        AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM places
+), kept AS (
+    SELECT * FROM judged
+    QUALIFY NOT bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING)
+), remains AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM kept GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN remains USING (doc_id)
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a snapshot."""
@@ -160,3 +213,19 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     judged = with_url_verdicts(pages, URL_RULES, fit_url_model(with_rules(pages, URL_RULES)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, by BM25."""
+    index = build_index(read_documents(spark, folder))
+    found = search(index, read_table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def repeat_free_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all passages of 20 words that occurred before, and digest the words that stay."""
+    # Only white space other than a single space is matched, which is far less work.
+    spaced = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*+| [ \t-\r]++", " "))
+    digest = F.sha2(F.coalesce(spaced, F.lit("")), 256).alias("kept_sha256")
+    trimmed = remove_repeats(read_documents(spark, folder).select("doc_id", "text"))
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)

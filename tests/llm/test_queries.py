@@ -3,6 +3,7 @@
 import zlib
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -91,3 +92,22 @@ def test_quality_scores(spark, folder):
     labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
     pairs = [(found[label["doc_id"]], label["quality"]) for label in labels]
     assert np.mean([row.predicted == quality for row, quality in pairs if row.held_out]) >= 0.95
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.benchmark_neighbours, queries.BENCHMARK_NEIGHBOURS_SQL),
+        (queries.repeat_free_texts, queries.REPEAT_FREE_TEXTS_SQL),
+    ],
+    ids=["benchmark_neighbours", "repeat_free_texts"],
+)
+def test_job_equals_its_sql(spark, folder, query, statement):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        expected = database.sql(statement).to_arrow_table()
+    found = query(spark, folder).toArrow()
+    assert found.schema.types == expected.schema.types
+    order = [(name, "ascending") for name in found.column_names]
+    assert found.sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
