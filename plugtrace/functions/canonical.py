@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from plugtrace.functions.evaluation import bind
 from plugtrace.functions.json_values import (
     EMPTY_OBJECT,
+    HIGH_SURROGATE,
+    LOW_SURROGATE,
     STRING_PATTERN,
     Members,
     document_type,
-    is_object,
-    parse_strict,
+    may_be_oversized,
+    parse_within_limits,
 )
 
 _TOKEN = rf'(?s){STRING_PATTERN}|[-\d][-+.\deE]*+(?:\s*+:)?|[^-\d"]++|.'
@@ -22,23 +24,88 @@ _HAS_INEXACT_NUMBER = rf'^(?:{STRING_PATTERN}|[^"\d]++|[\d.]{{1,{_EXACT_DIGITS}}
 
 # A Unicode noncharacter, which marks what is carried through the parser in disguise.
 _MARK = "\uffff"
-_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_HIGH, _LOW = HIGH_SURROGATE, LOW_SURROGATE
 _BEFORE_FRAGILE_ESCAPE = rf"(?={_HIGH}(?!{_LOW})|\\u[fF]{{4}})|(?<!{_HIGH})(?={_LOW})"
+_ESCAPE_OR_PLAIN_RUN = rf"[^\\]++|{_HIGH}{_LOW}|\\u....|\\."
+_VALUE_OR_BRACKET = rf'{STRING_PATTERN}|[\[\]{{}}]|[^\[\]{{}},:"\s]++'
 
 
 def sorted_spelling(text: Column) -> Column:
     """Respell any JSON object with sorted keys; text that is no object gives ``{}``.
 
     The parser would round some numbers and lose lone surrogates, so those pass it as marked text.
+    What is too deep or too large for it is sorted without it.
     """
 
-    def respell(value: Column) -> Column:
-        with_numbers = F.regexp_replace(F.to_json(value), f'"?{_MARK}#"?', "")
+    def respell(marked: Column) -> Column:
+        # Dropping an overridden member can bring a value within the parser's limits after all.
+        oversized = bind(_sort_tokens(marked), lambda own: F.coalesce(_reprinted(own), own))
+        printed = F.to_json(parse_within_limits(marked))
+        return F.coalesce(printed, F.when(may_be_oversized(marked), oversized))
+
+    def unmark(spelled: Column) -> Column:
+        with_numbers = F.regexp_replace(spelled, f'"?{_MARK}#"?', "")
         unmarked = F.replace(with_numbers, F.lit(_MARK), F.lit("\\u"))
-        return F.when(is_object(value), unmarked).otherwise(EMPTY_OBJECT)
+        return F.when(spelled.startswith("{"), unmarked).otherwise(EMPTY_OBJECT)
+
+    return bind(bind(bind(_mark_surrogates(text), _mark_numbers), respell), unmark)
+
+
+def _reprinted(text: Column) -> Column:
+    return F.to_json(F.try_parse_json(text))
+
+
+def _spell_scalar(token: Column) -> Column:
+    """Spell a token as the parser does. Of a string, which may be huge, that sees only escapes."""
+
+    def spell_piece(piece: Column) -> Column:
+        quoted = _reprinted(F.concat(F.lit('"'), piece, F.lit('"')))
+        unquoted = F.regexp_replace(quoted, r'^"|"\z', "")
+        return F.when(piece.startswith("\\"), unquoted).otherwise(piece)
+
+    pieces = F.transform(F.regexp_extract_all(token, F.lit(_ESCAPE_OR_PLAIN_RUN), 0), spell_piece)
+    return F.when(token.startswith('"'), F.array_join(pieces, "")).otherwise(_reprinted(token))
+
+
+def _sorted_members(parts: Column) -> Column:
+    """Turn names and values, in turn, into members in order. Of equal names the last one stays."""
+
+    def pair(name: Column, number: Column) -> Column:
+        member = F.concat_ws(":", name, parts[2 * number + 1])
+        return F.struct(name.alias("name"), number.alias("number"), member.alias("member"))
+
+    def keep_last(pairs: Column) -> Column:
+        last = F.filter(pairs, lambda own, n: ~own["name"].eqNullSafe(F.get(pairs, n + 1)["name"]))
+        return last["member"]
+
+    names = F.filter(parts, lambda _, place: place % 2 == 0)
+    return bind(F.sort_array(F.transform(names, pair)), keep_last)
+
+
+def _sort_tokens(text: Column) -> Column:
+    """Respell one well-formed JSON value of any depth, with a stack of its finished parts."""
+
+    def state(parts: Column, opened: Column) -> Column:
+        return F.struct(parts.alias("parts"), opened.alias("opened"))
+
+    def step(so_far: Column, token: Column) -> Column:
+        parts, opened = so_far["parts"], so_far["opened"]
+        outer, inner = F.slice(parts, 1, opened[0]), F.slice(parts, opened[0] + 1, F.size(parts))
+        items = F.when(token == "}", bind(inner, _sorted_members)).otherwise(inner)
+        whole = F.concat(F.translate(token, "]}", "[{"), F.array_join(items, ","), token)
+        closed = F.concat(outer, F.array(whole))
+        return (
+            F.when(token.isin("[", "{"), state(parts, F.concat(F.array(F.size(parts)), opened)))
+            .when(token.isin("]", "}"), state(closed, F.slice(opened, 2, F.size(opened))))
+            .otherwise(state(F.concat(parts, F.array(_spell_scalar(token))), opened))
+        )
+
+    def only_part(last: Column) -> Column:
+        return F.when(F.size(last["parts"]) == 1, last["parts"][0])
 
-    marked = bind(_mark_surrogates(text), _mark_numbers)
-    return bind(bind(marked, parse_strict), respell)
+    empty = state(F.array(), F.array()).cast("struct<parts: array<string>, opened: array<int>>")
+    tokens = F.regexp_extract_all(text, F.lit(_VALUE_OR_BRACKET), 0)
+    return F.aggregate(tokens, empty, step, only_part)
 
 
 def _mark_surrogates(text: Column) -> Column:

@@ -9,6 +9,7 @@ from plugtrace.functions.evaluation import bind
 
 EMPTY_OBJECT = "{}"
 STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
+HIGH_SURROGATE, LOW_SURROGATE = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 
 # The members of a JSON object that are to be parsed, with their Spark types.
 Members = Mapping[str, str]
@@ -25,6 +26,10 @@ _MAX_NUMBER, _MAX_KEY, _MAX_STRING, _KEPT_DEPTH = 990, 50_000, 20_000_000, 100
 _NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen"), str(2**31 - 1))
 _VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _BARE_TOKEN = rf'{STRING_PATTERN}(?:\s*+:)?|[\[\]{{}},]|[^\[\]{{}},"\s]++'
+_UP_TO_MARK = rf'(?:{STRING_PATTERN}|[^\[\]{{}},"]++)*+[\[\]{{}},]'
+_SURROGATE = r"\\u[dD][89a-fA-F]"
+_PLAIN_STRING = rf'"(?:[^"\\]++|{HIGH_SURROGATE}{LOW_SURROGATE}|(?!{_SURROGATE})\\.)*+"'
+_SURROGATE_NAME = rf'\G((?:[^"]++|{_PLAIN_STRING}|{STRING_PATTERN}(?!\s*+:))*+){_VALID_STRING}'
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -41,10 +46,13 @@ def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _parse_sealed(text: Column) -> Column:
-    seal = _seal(text)
+def parse_within_limits(text: Column) -> Column:
+    """Parse exactly one JSON value that is within the parser's limits; anything else gives null."""
+    # Names that differ only in lone surrogates would make Spark fail. No job reads such a member.
+    blanked = F.regexp_replace(text, _SURROGATE_NAME, '$1""')
+    seal, safe = _seal(text), F.when(text.contains("\\u"), blanked).otherwise(text)
     return bind(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))),
+        F.try_parse_json(F.concat(F.lit("["), safe, F.lit(","), seal, F.lit("]"))),
         lambda items: F.when(
             F.try_variant_get(items, "$[1]", "string") == seal,
             F.try_variant_get(items, "$[0]", "variant"),
@@ -68,7 +76,7 @@ def _within_limits(text: Column) -> Column:
         nearest = token.try_cast("double").cast("string")
         return (
             F.when(is_text & (length > F.when(is_key, _MAX_KEY).otherwise(_MAX_STRING)), digest)
-            .when(~is_text & (length > _MAX_NUMBER), F.regexp_replace(nearest, "Infinity", "1e308"))
+            .when(~is_text & (length > _MAX_NUMBER), F.regexp_replace(nearest, "Infinity", "1e999"))
             .otherwise(token)
         )
 
@@ -105,14 +113,62 @@ def _without_deep_parts(tokens: Column) -> Column:
     return F.aggregate(tokens, state(F.lit(0), F.lit(1), F.lit([1])).cast(kind), step, join)
 
 
+def may_be_oversized(text: Column) -> Column:
+    """Whether a text that the parser refused is well formed, and long enough to pass a limit."""
+    return (F.octet_length(text) > _MAX_NUMBER) & _is_well_formed(text)
+
+
 def parse_strict(text: Column) -> Column:
     """Parse exactly one JSON value into a variant; anything else gives null.
 
-    A part that is too large for the parser gets a stand-in, and costs the value nothing else.
+    A part that is too large for the parser gets a stand-in, and costs the value nothing else. So
+    the result serves to read shapes and fields, and must never be printed in place of the text.
     """
-    is_oversized = (F.octet_length(text) > _MAX_NUMBER) & _is_well_formed(text)
-    second_try = F.when(is_oversized, bind(_within_limits(text), _parse_sealed))
-    return F.coalesce(_parse_sealed(text), second_try)
+    second_try = F.when(may_be_oversized(text), bind(_within_limits(text), parse_within_limits))
+    return F.coalesce(parse_within_limits(text), second_try)
+
+
+def split_items(text: Column) -> Column:
+    """Cut a valid JSON list or object into the very texts of its items, by counting brackets."""
+
+    def state(depth: Column, place: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def step(so_far: Column, token: Column) -> Column:
+        depth, place, cuts = so_far["depth"], so_far["place"] + F.length(token), so_far["cuts"]
+        mark = F.right(token, F.lit(1))
+        opens, closes = mark.isin("[", "{").cast("int"), mark.isin("]", "}").cast("int")
+        cuts = F.when(depth + opens == 1, F.concat(cuts, F.array(place))).otherwise(cuts)
+        return state(depth + opens - closes, place, cuts)
+
+    def items(last: Column) -> Column:
+        def item(end: Column, number: Column) -> Column:
+            start = last["cuts"][number] + 1
+            return F.btrim(F.substr(text, start, end - start), F.lit(" \t\n\r"))
+
+        return F.transform(F.slice(last["cuts"], 2, F.size(last["cuts"])), item)
+
+    kind = "struct<depth: int, place: int, cuts: array<int>>"
+    tokens = F.regexp_extract_all(text, F.lit(_UP_TO_MARK), 0)
+    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array()).cast(kind), step, items)
+
+
+def without_repeated_members(text: Column) -> Column:
+    """Cut from a valid JSON object each member that a later one of the same name overrides.
+
+    All else keeps its spelling. If the parser cannot be trusted with the names, the whole object
+    does, which has the same value.
+    """
+
+    def keep_last(names: Column) -> Column:
+        def is_last(_: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(names, place + 2, F.size(names)), names[place])
+
+        members = F.array_join(F.filter(split_items(text), is_last), ",")
+        repeats = (names != F.array_distinct(names)) & ~text.rlike(_SURROGATE)
+        return F.when(repeats, F.concat(F.lit("{"), members, F.lit("}"))).otherwise(text)
+
+    return bind(F.json_object_keys(text), keep_last)
 
 
 def struct_type(members: Members) -> str:

@@ -47,6 +47,12 @@ def exact_sum(value: Column | str) -> Column:
     return from_exact_parts(*map(F.sum, exact_parts(value)))
 
 
+def exact_weighted_sum(value: Column, weight: Column) -> Column:
+    """Aggregate: ``exact_sum`` as if each value came ``weight`` times, however large that is."""
+    units, outsized = exact_parts(value)
+    return from_exact_parts(F.sum(units * weight), F.sum(outsized * weight))
+
+
 @reusable
 def exact_mean(value: Column | str) -> Column:
     """Aggregate: the mean of the non-null values by ``exact_sum``; null if there are none."""

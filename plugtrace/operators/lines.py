@@ -15,6 +15,8 @@ from plugtrace.functions.json_values import (
     as_integer,
     is_object,
     parse_strict,
+    split_items,
+    without_repeated_members,
 )
 from plugtrace.protocol import CALL, CALL_ERROR, CALL_RESULT
 from plugtrace.schemas import FRAME_COLUMNS
@@ -31,7 +33,9 @@ WHITE_SPACE = (
 # How many items a frame of each type needs. The last of them is the payload.
 FRAME_LENGTHS = {CALL: 4, CALL_RESULT: 3, CALL_ERROR: 5}
 
-_SCALAR_ITEM = rf"\s*(?:{STRING_PATTERN}|[-+.\w]++)\s*,"
+# The parser rounds a number of more than 38 digits.
+_LONG_NUMBER = r"^[-+.\deE]{39}"
+_SCALAR_ITEM = rf"\s*(?:{STRING_PATTERN}|[-+.\w]{{1,38}}+)\s*,"
 _HEADERS = "|".join(
     rf"{kind}\s*,(?:{_SCALAR_ITEM}){{{length - 2}}}" for kind, length in FRAME_LENGTHS.items()
 )
@@ -70,8 +74,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .select("*", once(as_integer(F.get("_items", 0))).alias("_type"))
     )
 
-    items, kind = F.col("_items"), F.col("_type")
-    length = F.coalesce(*[F.when(kind == k, count) for k, count in FRAME_LENGTHS.items()])
+    items, length = F.col("_items"), _length_of(F.col("_type"))
     rejection = (
         F.when(F.col("_body").isNull(), "no_separator")
         .when(F.col("_json").isNull(), "bad_json")
@@ -79,42 +82,53 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(length.isNull(), "bad_type")
         .when(F.size(items) < length, "too_short")
     )
-    frame = {
-        "charger_id": F.col("_sender"),
-        "msg_type": kind.try_cast("smallint"),
-        "unique_id": F.coalesce(F.get(items, 1).try_cast("string"), F.lit(NULL_ID)),
-        "action": F.when(kind == CALL, F.get(items, 2).try_cast("string")),
-        "payload": _payload_text(F.col("_body"), items, length),
-    }
     accepted = F.col("rejection").isNull()
-    return parsed.withColumn("rejection", rejection).select(
+    judged = parsed.withColumn("rejection", rejection)
+    return judged.withColumn("_sent", F.when(accepted, _as_sent())).select(
         *lines.columns,
         "rejection",
-        *[F.when(accepted, value).alias(name) for name, value in frame.items()],
+        *[F.when(accepted, _frame_column(name)).alias(name) for name in FRAME_COLUMNS],
     )
 
 
-def _payload_text(body: Column, items: Column, length: Column) -> Column:
-    """Cut the payload out of the body, which is much cheaper than printing its parsed value.
+def _length_of(kind: Column) -> Column:
+    return F.coalesce(*[F.when(kind == k, count) for k, count in FRAME_LENGTHS.items()])
 
-    It is printed only in frames of unusual shape, and to resolve a repeated field.
+
+@reusable
+def _as_sent() -> Column:
+    """The payload's own text and, in a frame of unusual shape, those of its id and action too.
+
+    Nothing is printed from its parsed value, which may be rounded. The usual frame ends with its
+    payload after a plain header; any other is cut by the depth of its brackets.
     """
-    payload = F.get(items, length - 1)
-    as_sent = bind(
-        F.length(F.regexp_extract(body, _BEFORE_PAYLOAD, 0)),
-        lambda skip: F.when(
-            (skip > 0) & (F.size(items) == length),
-            F.substr(body, skip + 1, F.length(body) - skip - 1),
-        ),
-    )
+    body, items, length = F.col("_body"), F.col("_items"), _length_of(F.col("_type"))
+
+    def cut(skip: Column) -> Column:
+        usual = F.array(F.substr(body, skip + 1, F.length(body) - skip - 1))
+        other = bind(split_items(body), lambda sent: F.array(sent[length - 1], sent[1], sent[2]))
+        return F.when((skip > 0) & (F.size(items) == length), usual).otherwise(other)
 
-    def unless_repeating(text: Column) -> Column:
-        # The keys are null if the payload is beyond the parser's limits; it then stays as sent.
-        keys = F.json_object_keys(text)
-        return F.when(bind(keys, lambda found: found.eqNullSafe(F.array_distinct(found))), text)
+    return bind(F.length(F.regexp_extract(body, _BEFORE_PAYLOAD, 0)), cut)
 
-    text = F.coalesce(bind(as_sent, unless_repeating), F.to_json(payload))
-    return F.when(is_object(payload), text).otherwise(EMPTY_OBJECT)
+
+@reusable
+def _frame_column(name: str) -> Column:
+    items, kind, sent = F.col("_items"), F.col("_type"), F.col("_sent")
+
+    def as_text(place: int) -> Column:
+        own, read = F.get(sent, place), F.get(items, place).try_cast("string")
+        return F.when(own.rlike(_LONG_NUMBER), own).otherwise(read)
+
+    if name == "payload":
+        text = bind(F.get(sent, 0), without_repeated_members)
+        return F.when(is_object(F.get(items, _length_of(kind) - 1)), text).otherwise(EMPTY_OBJECT)
+    return {
+        "charger_id": F.col("_sender"),
+        "msg_type": kind.try_cast("smallint"),
+        "unique_id": F.coalesce(as_text(1), F.lit(NULL_ID)),
+        "action": F.when(kind == CALL, as_text(2)),
+    }[name]
 
 
 def accepted_frames(classified: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.functions.numbers import exact_sum, round_half_even
+from plugtrace.functions.numbers import exact_weighted_sum, round_half_even
 from plugtrace.functions.times import DAY, seconds_between, utc_day
 from plugtrace.operators.lines import classify_lines
 from plugtrace.operators.ordered import exact_percentile, rank_highest_first, value_distribution
@@ -71,9 +71,9 @@ def measurand_summary(
     value, weight = F.col("value"), F.col("weight")
     value_count = F.sum(F.when(value.isNotNull(), weight).otherwise(0))
     means = counts.groupBy("measure").agg(
-        F.try_divide(exact_sum(value * weight), value_count).alias("mean")
+        F.try_divide(exact_weighted_sum(value, weight), value_count).alias("mean")
     )
-    squares = exact_sum((value - F.col("mean")) ** 2 * weight)
+    squares = exact_weighted_sum((value - F.col("mean")) ** 2, weight)
     return (
         value_distribution(counts, ["measure"])
         .join(F.broadcast(means), "measure")  # One row per requested measure.

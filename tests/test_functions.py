@@ -9,7 +9,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from plugtrace.functions.numbers import exact_difference, exact_sum, parse_number, round_half_even
+from plugtrace.functions.numbers import (
+    exact_difference,
+    exact_sum,
+    exact_weighted_sum,
+    parse_number,
+    round_half_even,
+)
 from plugtrace.functions.payload import USUAL_MEMBERS
 from plugtrace.functions.times import format_time, parse_time, utc_day
 from plugtrace.operators.lines import decode_frames
@@ -87,6 +93,11 @@ def test_large_sums_stay_exact_and_huge_values_finite(spark):
     assert apply(spark, exact_sum, [1e303, 2.5, None], "double") == [1e303]
 
 
+def test_weighted_sums_stay_exact_however_large_the_weights(spark):
+    rows = frame_of(spark, [(0.1, 10**15 + 1), (-0.1, 10**15)], "value double, weight bigint")
+    assert rows.agg(exact_weighted_sum(F.col("value"), F.col("weight"))).first()[0] == 0.1
+
+
 def test_difference_of_meter_readings_has_no_noise(spark):
     subtract = [30863.218, 30850.873, 30850.8730004]
     rises = apply(spark, lambda last: exact_difference(last, F.lit(30850.873)), subtract, "double")
@@ -160,6 +171,45 @@ def test_a_line_with_an_oversized_member_lands_as_sent(spark):
     assert [row["payload"] for row in rows_of(decode_frames(lines))] == payloads
 
 
+FRAGILE = [*OVERSIZED, "1234567890" * 4, "1e400", '"\\ud800"', '"],\\"{"', "1.10"]
+
+
+def test_no_shape_of_line_changes_a_payload(spark):
+    lines, expected = [], []
+    for part in FRAGILE:
+        payload = f'{{"x": {part},"y":[{{}}]}}'
+        shapes = [f'[3,"u", {payload} ,{part}]', f'[4,"u",{part},[{part}],{payload}]']
+        lines += [(f"c : {shape}",) for shape in [*shapes, f'[3,"u",{{"y":0, {payload[1:]}]']]
+        expected += [payload] * 3
+    frames = rows_of(decode_frames(frame_of(spark, lines, "line_text string")))
+    assert [frame["payload"].replace('"y":0, ', "") for frame in frames] == expected
+
+
+def test_long_ids_and_names_that_only_look_alike_are_kept(spark):
+    number, payload = "1234567890" * 120, '{"\\ud800":1,"?":2}'
+    lines = frame_of(spark, [(f"c : [2,{number},-{number[:40]},{payload}]",)], "line_text string")
+    (frame,) = decode_frames(lines).collect()
+    assert frame[2:] == (number, f"-{number[:40]}", payload)
+
+
+def test_order_and_spelling_do_not_matter_at_any_depth(spark):
+    groups = [
+        [
+            '{"a":1,"b":["é/\\n",2.50,{}]}',
+            '{ "b":["\\u00e9\\/\\u000a",25e-1,{}],"a":0,"\\u0061":1}',
+        ],
+        ['{"a":1,"b":[2.5,"é/\\n",{}]}'],
+        ['{"s":"\\ud800\\"","t":[null,true]}', '{"t":[null, true],"s":"\\uD800\\u0022"}'],
+        ['{"s":"\\ud83d\\udd0c","":""}', '{"":"","s":"\U0001f50c"}'],
+    ]
+    for wrap in ('{"z":0,"x":[' * 600 + "%s" + "]}" * 600, '{"' + "k" * 60_000 + '":%s}'):
+        texts = iter(canonical(spark, [wrap % text for group in groups for text in group]))
+        spelled = [{next(texts) for _ in group} for group in groups]
+        assert [len(group) for group in spelled] == [1] * 4 and len(set.union(*spelled)) == 4
+    overridden = f'{{"\uff5a":{OVERSIZED[1]},"\U0001f50c":1,"\uff5a":2}}'
+    assert len(set(canonical(spark, [overridden, '{"\uff5a":2,"\U0001f50c":1}']))) == 1
+
+
 def _objects(keys, usual):
     odd = st.sampled_from(
         [None, True, 5, 1.0, 1e22, [], {}, [None], {"x": 1}, "a:\"b", "é", "null"]
