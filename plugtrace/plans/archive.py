@@ -3,12 +3,13 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.functions.times import utc_day
+from plugtrace.functions.times import HOUR, shifted, utc_day
 from plugtrace.operators.live import before_newest
 from plugtrace.operators.payloads import of_action, with_fields
+from plugtrace.plans.compaction import finish_compaction
 from plugtrace.protocol import START
 from plugtrace.runtime import broadcast_if_small, settle
 from plugtrace.sources import files
@@ -26,17 +27,20 @@ def with_ingest_day(events: DataFrame) -> DataFrame:
 
 def archive_new(landed: DataFrame, archive: Table) -> None:
     """Append the landed rows that the archive lacks. A stream over it then gets just those."""
-    archive.add_missing(with_ingest_day(landed), "event_id")
+    rows = with_ingest_day(landed)
+    finish_compaction(archive, before_adding=rows)
+    archive.add_missing(rows, "event_id")
 
 
 def archive_days(landed: DataFrame, archive: Table, days: Collection[date] | None = None) -> None:
     """Copy the given ingestion days, or all, into the archive in place of earlier copies.
 
     Archived rows that have been pruned from the landing table stay, and a day without landed rows
-    is not touched. Rewriting a day also merges the small files of ``archive_new``.
+    is not touched. A stream over the archive gets a rewritten day again in full.
     """
     rows = archive.within(with_ingest_day(landed), days).select(*archive.columns)
     if files.exists(archive.spark, archive.path):
+        finish_compaction(archive, before_adding=rows)
         stored = archive.read(archive.partitions_of(rows))
         rows = rows.unionByName(stored.join(rows, "event_id", "left_anti"))
     archive.write(rows, regroup=False)
@@ -88,13 +92,17 @@ def archive_missing(landed: DataFrame, archive: Table) -> DataFrame:
     )
 
 
-def prune_landing(landing: Table, archive: Table, hours: float = RETENTION_HOURS) -> int:
-    """Drop the archived rows that landed over ``hours`` before the newest; return their number.
+def prune_landing(
+    landing: Table, archive: Table, hours: float = RETENTION_HOURS, now: Column | None = None
+) -> int:
+    """Drop the archived rows that landed over ``hours`` before ``now``; return their number.
 
-    Only the days up to that time are read, and only loads that lose some rows but not all are
-    rewritten.
+    ``now`` defaults to the newest arrival. Only the days up to that time are read, and only loads
+    that lose some rows but not all are rewritten.
     """
-    expiry = before_newest(landing.read(landing.stored_partitions()[-1:]), hours * 60)
+    if now is None:
+        now = before_newest(landing.read(landing.stored_partitions()[-1:]))
+    expiry = shifted(now, -hours * HOUR)
     old = landing.read().where(F.col("ingest_day") <= utc_day(expiry))
     is_expired = F.col("is_archived") & (F.col("ingest_ts") < expiry)
     flagged = _with_archived_flag(old, archive).withColumn("is_expired", is_expired)

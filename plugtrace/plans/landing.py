@@ -1,12 +1,11 @@
-"""Append decoded lines to the landing table, and keep receipts for them.
-
-Every load writes partitions of its own, named by its load id. So it never touches stored rows, a
-file becomes visible in one step, and a load that is repeated under the same id replaces itself.
-"""
+"""Number decoded lines, append them to the landing table, and keep receipts for them."""
 
+import hashlib
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,10 @@ from plugtrace.operators.lines import (
     line_counts,
 )
 from plugtrace.operators.ordered import BLOCK, look_back, split_groups, total
-from plugtrace.runtime import broadcast_if_small, no_rows, settle
+from plugtrace.plans.loads import FEED, FILES, Load, publish_events, stored_receipts
+from plugtrace.runtime import broadcast_if_small, settle
 from plugtrace.sources.logs import file_names, read_logs
+from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 
 _SPLIT = ["file_name", "split_start"]
@@ -29,80 +30,80 @@ _SPLIT = ["file_name", "split_start"]
 def land_events(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Store events that already have their ids, with ``source`` and ``source_seq`` if known.
 
-    The ids are first reserved by a receipt without a source. So the receipts know every id that
-    was given out, even if a load stops half way or its rows are pruned.
+    The ids are first reserved, so no later load gives them out, even if these rows are pruned.
     """
-    reserved = events.agg(F.max("event_id").alias("last_event_id"), F.lit(load_id).alias("load_id"))
-    blank = no_rows(warehouse.spark, warehouse.receipts.schema)
-    warehouse.receipts.write(reserved.unionByName(blank, allowMissingColumns=True), regroup=False)
-
-    rows = events.withColumns({"ingest_day": utc_day("ingest_ts"), "load_id": F.lit(load_id)})
-    unknown = {"source": "string", "source_seq": "bigint"}
-    rows = rows.withColumns(
-        {name: F.lit(None).cast(kind) for name, kind in unknown.items() if name not in rows.columns}
-    )
-    warehouse.landing.write(rows, regroup=False)
+    highest = events.agg(F.max("event_id")).first()[0]
+    if highest is not None:
+        warehouse.event_ids.cover(highest)
+        publish_events(warehouse, events, load_id)
 
 
-def _last_event_id(warehouse: Warehouse, load_id: str) -> int:
-    """The highest id that other loads gave out."""
-    others = warehouse.receipts.read().where(F.col("load_id") != load_id)
-    return others.agg(F.max("last_event_id")).first()[0] or 0
+def land_new_events(warehouse: Warehouse, events: DataFrame) -> None:
+    """Land those of the events whose id is neither in the landing table nor in the archive."""
+    days = warehouse.landing.partitions_of(events.select(utc_day("ingest_ts").alias("ingest_day")))
+    landed, archived = (table.read(days) for table in (warehouse.landing, warehouse.archive))
+    known = landed.select("event_id").union(archived.select("event_id"))
+    new = broadcast_if_small(settle(events.select("event_id").join(known, "event_id", "left_anti")))
+    land_events(warehouse, events.join(new, "event_id", "left_semi"), f"events-{uuid.uuid4().hex}")
 
 
 def land_lines(
-    warehouse: Warehouse,
+    load: Load,
     lines: DataFrame,
-    load_id: str,
     landed_at: Column,
     arrivals: DataFrame | None = None,
     paths: Sequence[str] = (),
-) -> None:
-    """Land the frames of log lines, numbered by file name and then line, with a receipt per file.
+    frames_before: int = 0,
+) -> int:
+    """Land the frames of log lines, numbered by file name and then line, and return their number.
 
     A file's frames share one ``ingest_ts``: its ``dropped_ts`` in ``arrivals``, or ``landed_at``.
-    The files at ``paths`` get a receipt even if they have no lines.
+    Their ``source_seq`` goes on from ``frames_before``. Each file gets a receipt, and those at
+    ``paths`` do even if they have no lines.
 
     The frames are never shuffled. Each task counts through its own pieces of files, and only
     one row per piece is needed to work out where that count starts in the file and in the table.
     """
     frames = settle(decode_frames(lines).withColumn("counter", F.monotonically_increasing_id()))
-    splits = _number_splits(frames, _last_event_id(warehouse, load_id))
+    splits = _number_splits(frames)
     if arrivals is not None:
         splits = splits.join(arrivals.select("file_name", "dropped_ts"), "file_name", "left")
         landed_at = F.coalesce("dropped_ts", landed_at)
     splits = settle(splits.withColumn("ingest_ts", landed_at))
+    count = splits.agg(F.sum("frames")).first()[0] or 0
+
+    def number(last_id: int) -> tuple[DataFrame, DataFrame]:
+        placed = splits.withColumn("id_before", F.col("id_before") + last_id)
+        place = F.col("counter") - F.col("first_counter") + 1
+        events = frames.join(broadcast_if_small(placed), _SPLIT).withColumns(
+            {
+                "event_id": F.col("id_before") + place,
+                "source": F.col("file_name"),
+                "source_seq": F.col("frames_before") + frames_before + place,
+            }
+        )
+        return events, _file_receipts(file_names(load.warehouse.spark, paths), lines, placed)
 
-    place = F.col("counter") - F.col("first_counter") + 1
-    numbered = frames.join(broadcast_if_small(splits), _SPLIT).withColumns(
-        {"event_id": F.col("id_before") + place, "source_seq": F.col("frames_before") + place}
-    )
-    land_events(warehouse, numbered.withColumnRenamed("file_name", "source"), load_id)
-    receipts = _file_receipts(file_names(warehouse.spark, paths), lines, splits)
-    warehouse.receipts.write(receipts.withColumn("load_id", F.lit(load_id)), regroup=False)
+    load.run(count, number)
+    return count
 
 
 def land_files(
-    warehouse: Warehouse,
-    paths: Sequence[str],
-    load_id: str,
-    landed_at: Column,
-    arrivals: DataFrame | None = None,
+    load: Load, paths: Sequence[str], landed_at: Column, arrivals: DataFrame | None = None
 ) -> None:
     """Read log files and pass them to ``land_lines``."""
-    land_lines(warehouse, read_logs(warehouse.spark, paths), load_id, landed_at, arrivals, paths)
+    land_lines(load, read_logs(load.warehouse.spark, paths), landed_at, arrivals, paths)
 
 
-def _number_splits(frames: DataFrame, last_id: int) -> DataFrame:
-    """Per piece of a file: its frames, how many precede it in the file, and the id before it."""
+def _number_splits(frames: DataFrame) -> DataFrame:
+    """Per piece of a file: its frames, and how many precede it in the file and in the load."""
     splits = frames.groupBy(*_SPLIT).agg(
         F.count("*").alias("frames"), F.min("counter").alias("first_counter")
     )
     sizes = total(F.col("frames"))
     in_load = look_back(split_groups(settle(splits), [], _SPLIT), [], _SPLIT, id_before=sizes)
     in_file = look_back(in_load, ["file_name"], _SPLIT, frames_before=sizes).drop(BLOCK)
-    counted = in_file.fillna(0, ["id_before", "frames_before"])
-    return counted.withColumn("id_before", F.col("id_before") + last_id)
+    return in_file.fillna(0, ["id_before", "frames_before"])
 
 
 def _file_receipts(files: DataFrame, lines: DataFrame, splits: DataFrame) -> DataFrame:
@@ -123,40 +124,54 @@ def _file_receipts(files: DataFrame, lines: DataFrame, splits: DataFrame) -> Dat
 
 
 def load_log_files(
-    warehouse: Warehouse, paths: Sequence[str], arrivals: DataFrame | None = None
+    warehouse: Warehouse,
+    paths: Sequence[str],
+    arrivals: DataFrame | None = None,
+    writer: str = "loader",
 ) -> DataFrame:
-    """Land log files now, even if they were loaded before, and return their receipts."""
-    load_id = f"files-{uuid.uuid4().hex}"
-    land_files(warehouse, paths, load_id, F.current_timestamp(), arrivals)
-    return warehouse.receipts.read([load_id])
+    """Land log files now, even if they were loaded before, and return their receipts.
+
+    A writer that was stopped while loading the same files resumes that load instead.
+    """
+    request = hashlib.sha256("\0".join(sorted(paths)).encode()).hexdigest()[:16]
+    load = Load(warehouse, FILES, writer, f"{request}-{uuid.uuid4().hex}")
+    if (stopped := load.unfinished_before()).startswith(request):
+        load = replace(load, load_id=stopped)
+    land_files(load, paths, F.timestamp_micros(F.lit(load.began_micros)), arrivals)
+    receipts = stored_receipts(warehouse.receipts.below(FILES, writer))
+    return receipts.where(F.col("load_id") == load.load_id)
 
 
 def land_feed_lines(warehouse: Warehouse, lines: DataFrame, source: str, load_id: str) -> None:
     """Land a batch of feed lines. Ids follow ``feed_seq``, gaps included, so nothing is sorted."""
     classified = settle(classify_lines(lines).drop("line_text"))
-    first_seq = classified.agg(F.min("feed_seq")).first()[0]
-    if first_seq is None:
+    extent = F.min("feed_seq").alias("first"), F.max("feed_seq").alias("last")
+    counts = classified.agg(*extent, *line_counts()).first().asDict()
+    first, last = counts.pop("first"), counts.pop("last")
+    if first is None:
         return
-    event_id = F.col("feed_seq") - first_seq + (_last_event_id(warehouse, load_id) + 1)
-    frames = accepted_frames(classified).withColumns(
-        {
-            "event_id": event_id,
-            "ingest_ts": F.col("received_ts"),
-            "source": F.lit(source),
-            "source_seq": F.col("feed_seq"),
-        }
-    )
-    land_events(warehouse, frames, load_id)
-    receipt = classified.agg(
-        F.lit(source).alias("source"),
-        *line_counts(),
-        F.max(event_id).alias("last_event_id"),
-        F.lit(load_id).alias("load_id"),
-    )
-    warehouse.receipts.write(receipt, regroup=False)
+
+    def number(last_id: int) -> tuple[DataFrame, DataFrame]:
+        events = accepted_frames(classified).withColumns(
+            {
+                "event_id": F.col("feed_seq") - first + (last_id + 1),
+                "ingest_ts": F.col("received_ts"),
+                "source": F.lit(source),
+                "source_seq": F.col("feed_seq"),
+            }
+        )
+        receipt = counts | {"source": source, "last_event_id": last - first + last_id + 1}
+        return events, warehouse.spark.createDataFrame(pa.Table.from_pylist([receipt]))
+
+    Load(warehouse, FEED, source, load_id).run(last - first + 1, number)
 
 
-def ingest_report(warehouse: Warehouse) -> DataFrame:
-    """Ingested, skipped and total lines of every file and feed, over all loads."""
+def total_counts(receipts: Table, by: Column | str) -> DataFrame:
+    """Add up the ingested, skipped and total lines of receipts."""
     counts = [F.sum(name).alias(name) for name in ("ingested", "skipped", "total")]
-    return warehouse.receipts.read().dropna(subset="source").groupBy("source").agg(*counts)
+    return stored_receipts(receipts).groupBy(by).agg(*counts)
+
+
+def ingest_report(warehouse: Warehouse, by: str = "source") -> DataFrame:
+    """Ingested, skipped and total lines over all loads, per file and feed or per ``writer``."""
+    return total_counts(warehouse.receipts, by)

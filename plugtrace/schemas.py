@@ -20,10 +20,13 @@ DROP_FILES = "file_name string, dropped_ts timestamp"
 DROP_LINES = "file_name string, line_no bigint, line_text string"
 CHARGER_SITES = "charger_id string, site_id string"
 
-LANDING = f"{RAW_EVENTS}, source string, source_seq bigint, ingest_day date, load_id string"
+LANDING = (
+    f"{RAW_EVENTS}, writer string, source string, source_seq bigint, ingest_day date, "
+    "load_id string"
+)
 RECEIPTS = (
     "source string, ingested bigint, skipped bigint, total bigint, last_event_id bigint, "
-    "load_id string"
+    "load_id string, kind string, writer string, page string"
 )
 ARCHIVE = f"{RAW_EVENTS}, ingest_day date"
 SESSIONS = (
@@ -41,6 +44,10 @@ DAILY = (
     "total_energy_kwh double, avg_power double, peak_power double, seconds_in_session double, "
     "utilization_pct double, fault_count bigint"
 )
+DAILY_HISTORY = (
+    "charger_id string, day date, version_no bigint, valid_from date, valid_to date, "
+    "session_count bigint, total_energy_kwh double, utilization_pct double, fault_count bigint"
+)
 OVERVIEW = (
     "charger_id string, start_event_id bigint, in_session boolean, current_power_kw double, "
     "energy_kwh_so_far double, session_minutes double, soc_pct double, last_seen timestamp"

@@ -1,12 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# The one character that no file name can hold.
-_NAME_END = "\0"
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 
 def _java(spark: SparkSession, name: str):
@@ -49,6 +48,8 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether there is a file that Spark would read anywhere below a folder."""
     file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return False
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         entry = entries.next()
@@ -58,22 +59,19 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return False
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str, listing: str) -> DataFrame:
-    """The ``file_name`` of all that matches a glob in a folder, hidden and empty files included.
+def paths_below(spark: SparkSession, folder: str, depth: int) -> Iterator[str]:
+    """The relative paths, in order, of all that is visible exactly so many levels below."""
+    for name in visible_names(spark, folder):
+        if depth == 1:
+            yield name
+        else:
+            yield from (f"{name}/{p}" for p in paths_below(spark, f"{folder}/{name}", depth - 1))
 
-    The names go straight from the file system into the file ``listing``, which tasks then read.
-    """
-    file_system, location = locate_any_name(spark, folder)
-    matcher = _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    entries = file_system.listStatus(location, matcher)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    iterators = _java(spark, "org.apache.commons.collections4.IteratorUtils")
-    lines = iterators.toList(iterators.getIterator(paths))
-    target_system, target = locate(spark, listing)
-    with closing(target_system.create(target, True)) as stream:
-        _java(spark, "org.apache.commons.io.IOUtils").writeLines(lines, _NAME_END, stream, "UTF-8")
-    listed = spark.read.text(listing, lineSep=_NAME_END)
-    return listed.select(F.substring_index("value", "/", -1).alias("file_name"))
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on any machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -82,11 +80,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def copy(spark: SparkSession, path: str, target: str) -> None:
-    """Copy a file of any name to a still unused path."""
-    ends = *locate_any_name(spark, path), *locate(spark, target)
-    settings = spark._jsc.hadoopConfiguration()
-    _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, settings)
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a tiny file; empty if it is missing."""
+    file_system, location = locate_any_name(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a tiny file, and the folders above it."""
+    file_system, location = locate_any_name(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
@@ -102,9 +115,39 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def try_rename(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Rename a file or folder, and tell whether that worked. It does not if another was quicker."""
+    file_system, source = locate_any_name(spark, path)
+    try:
+        return file_system.rename(source, locate(spark, new_path)[1])
+    except Py4JJavaError:
+        if file_system.exists(source):
+            raise
+        return False
+
+
 def publish(spark: SparkSession, staged: str, path: str) -> None:
     """Move freshly written output to its final, still unused path."""
-    file_system, source = locate_any_name(spark, staged)
-    _, target = locate(spark, path)
-    if file_system.exists(target) or not file_system.rename(source, target):
+    file_system, target = locate(spark, path)
+    if not file_system.exists(target.getParent()):
+        file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not try_rename(spark, staged, path):
         raise OSError(f"cannot publish {staged} as {path}")
+
+
+class OwnFolder:
+    """A hidden folder with a new name, for work in progress. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/_work-{uuid.uuid4().hex}"
+        self._file_system, self._location = locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with what is left in it."""
+        self._file_system.delete(self._location, True)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()

@@ -1,24 +1,27 @@
 """Log files as DataFrames of lines.
 
-A line comes with its ``file_name`` and ``split_start``, the byte at which the piece of the file
-that one task reads begins. Within such a piece the lines are in file order.
+A line comes with its ``file_name`` and ``split_start``, which orders the pieces of the file that
+tasks read. Within such a piece the lines are in file order.
 """
 
 import re
 from collections.abc import Sequence
-from functools import reduce
-from textwrap import wrap
+from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugtrace.runtime import no_rows, scratch_folder
-from plugtrace.sources import files
+from plugtrace.runtime import no_rows
+from plugtrace.sources import byte_ranges, files
 
 LOG_PATTERN = "ocpp-data-*.txt"
 FILES_PER_LOAD = 1_000
 
+# The bytes that one task reads at a time, at least and at most.
+PIECE_BYTES = 1 << 18, 1 << 25
+
 _LINES = "file_name string, split_start bigint, line_text string"
 _GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
@@ -28,17 +31,13 @@ _AWKWARD_NAME = re.compile(
 )
 
 
-def _scanned_name() -> Column:
-    # Spark gives the name as part of a URI, in which a plus sign is not a space.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+class Stretch(NamedTuple):
+    """The bytes of a file from ``start`` up to ``stop``, and whether no more will follow them."""
 
-
-def _lines(scan: DataFrame, name: Column) -> DataFrame:
-    return scan.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+    path: str
+    start: int
+    stop: int
+    is_last: bool
 
 
 def _base_name(path: str) -> str:
@@ -51,19 +50,50 @@ def file_names(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": names}))
 
 
-def _read_copies(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read files through copies in the shared folder, whose paths spell their names in hex."""
-    folder, copies = scratch_folder(spark, "logs"), []
-    for path in paths:
-        spelled = "/".join(wrap(_base_name(path).encode().hex(), 128))
-        copies.append(f"{folder}/named/{spelled}.log")
-        files.copy(spark, path, copies[-1])
-    spelled = F.regexp_extract("_metadata.file_path", r"/named/([0-9a-f/]+)\.log$", 1)
-    return _lines(spark.read.text(copies), F.unhex(F.translate(spelled, "/", "")).cast("string"))
+def list_logs(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """The ``file_name`` and ``size`` of a file, or of a folder's files that match a pattern.
+
+    A task lists them whenever the result is used. Hidden and empty files are included.
+    """
+    listing = partial(byte_ranges.list_files, files.qualified(spark, path), pattern)
+    return spark.range(0, 1, 1, 1).mapInArrow(listing, "file_name string, size bigint")
+
+
+def read_stretches(
+    spark: SparkSession, stretches: Sequence[Stretch], name: str | None = None
+) -> DataFrame:
+    """The lines that end within some stretches. With a ``name``, all count as one such file."""
+    total = sum(stretch.stop - stretch.start for stretch in stretches)
+    size = min(max(total // spark.sparkContext.defaultParallelism, PIECE_BYTES[0]), PIECE_BYTES[1])
+    pieces = []
+    for path, start, stop, is_last in stretches:
+        file = {"file_name": name or _base_name(path), "path": files.qualified(spark, path)}
+        for first in range(start, max(stop, start + 1), size):
+            last = min(first + size, stop)
+            extent = {"start": first, "stop": last, "is_last": is_last and last == stop}
+            pieces.append(file | extent | {"split_start": len(pieces)})
+    lines = spark.createDataFrame(pa.Table.from_pylist(pieces)).mapInArrow(
+        byte_ranges.read_lines, "file_name string, split_start bigint, line_text binary"
+    )
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in paths]
+    # Spark gives the name as part of a URI, in which a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(literal_paths).select(
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of uncompressed UTF-8 log files, which may have any distinct names."""
+    """The lines of uncompressed UTF-8 log files, which may have any distinct names.
+
+    Tasks read the files that Spark's own reader cannot take where they are, by ranges of bytes.
+    """
     names = [_base_name(path) for path in paths]
     if len(set(names)) < len(names):
         raise ValueError("log files that are read together need distinct names")
@@ -71,15 +101,8 @@ def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for name, path in zip(names, paths):
         (awkward if _AWKWARD_NAME.search(name) else plain).append(path)
 
-    parts = [_read_copies(spark, awkward)] if awkward else []
-    if plain:
-        literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in plain]
-        parts.append(_lines(spark.read.text(literal_paths), _scanned_name()))
+    parts = [_scan(spark, plain)] if plain else []
+    if awkward:
+        whole = [Stretch(path, 0, files.size(spark, path), is_last=True) for path in awkward]
+        parts.append(read_stretches(spark, whole))
     return reduce(DataFrame.union, parts) if parts else no_rows(spark, _LINES)
-
-
-def stream_logs(spark: SparkSession, folder: str, max_files: int = FILES_PER_LOAD) -> DataFrame:
-    """A stream of the lines of a text feed, which arrives in a folder as segment files."""
-    # By default Spark would ignore a file that is a week older than the newest it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
-    return _lines(reader.text(folder), _scanned_name())

@@ -1,11 +1,12 @@
 """Partitioned Parquet tables whose writes can be repeated without harm."""
 
-import secrets
+import re
+import time
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from plugtrace.operators.matching import not_matching
@@ -13,13 +14,26 @@ from plugtrace.runtime import no_rows, settle
 from plugtrace.schemas import column_names, column_types
 from plugtrace.sources import files
 
+# A column of merged files alone: the name of the file in which the row was first stored.
+ORIGIN = "first_file"
+# Streams do not see a file whose name begins with this character.
+UNANNOUNCED = "~"
+
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def _origin() -> Column:
+    return F.coalesce(ORIGIN, "_metadata.file_name")
+
 
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema, for one writer at a time.
 
     Partition values must be non-null and few enough to list, as days and batch numbers are. Files
-    are sorted by ``sort_by``, so that a filter on those columns skips most of each.
+    are sorted by ``sort_by``, so that a filter on those columns skips most of each. Their names
+    begin with the time of writing, so the clock must not be set back between two writes.
     """
 
     spark: SparkSession
@@ -27,32 +41,78 @@ class Table:
     schema: str
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
+    is_compacted: bool = False
 
     @property
     def columns(self) -> list[str]:
         """The declared columns."""
         return column_names(self.schema)
 
+    def below(self, *partition: object) -> "Table":
+        """One partition, named by its leading partition values, as a table of the other columns."""
+        named, path = dict(zip(self.partition_by, partition)), self.path
+        for column, value in named.items():
+            path += f"/{column}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', str(value))}"
+        types = column_types(self.schema)
+        kept = [f"{column} {kind}" for column, kind in types.items() if column not in named]
+        inner = self.partition_by[len(named) :]
+        return replace(self, path=path, schema=", ".join(kept), partition_by=inner)
+
+    def _folders(self, partitions: Collection | None) -> list[str]:
+        paths = {self.path} if partitions is None else {self.below(p).path for p in partitions}
+        return [path for path in sorted(paths) if files.exists(self.spark, path)]
+
+    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _in_path(self) -> dict[str, Column]:
+        return {
+            name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1).cast(kind)
+            for name, kind in column_types(self.schema).items()
+            if name in self.partition_by
+        }
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows of the given top-level partitions, or of all. A missing table is empty."""
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
-        return self.within(rows, partitions)
+        """The rows of the given top-level partitions, or of all. No other folder is even listed.
+
+        A missing table is empty.
+        """
+        if folders := self._folders(partitions):
+            return self._scan(self.schema, folders).select(*self.columns)
+        return no_rows(self.spark, self.schema)
+
+    def read_with_origins(self, partitions: Collection) -> DataFrame:
+        """The rows of stored partitions, each with its ``file_name`` and its ``first_file``."""
+        rows = self._scan(f"{self.schema}, {ORIGIN} string", self._folders(partitions))
+        return rows.select(*self.columns, "_metadata.file_name", _origin().alias(ORIGIN))
+
+    def data_files(self, partitions: Collection | None = None) -> DataFrame:
+        """The partition, ``file_name`` and ``size`` of every data file, without opening any."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load(self._folders(partitions)).withColumns(self._in_path())
+        return listed.selectExpr(*self.partition_by, "_metadata.file_name", "length AS size")
 
     def stream(self) -> DataFrame:
-        """The rows as they are written. A partition that is replaced comes again in full."""
+        """The rows as they are written. A partition that is replaced comes again in full.
+
+        Rows name the ``folder`` of their top-level partition. In a table that ``is_compacted``,
+        they also name their ``first_file`` and tell whether that ``is_merged`` by now.
+        """
         files.make_folder(self.spark, self.path)
         stored = no_rows(self.spark, self.schema).drop(*self.partition_by).schema
-        # A file can vanish only because its partition was replaced, by files that are yet to come.
-        reader = self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         # Spark finds partition columns only in a table that has rows when the stream starts.
-        in_path = {
-            name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1).cast(kind)
-            for name, kind in column_types(self.schema).items()
-            if name in self.partition_by
-        }
-        return reader.schema(stored).parquet(self.path).withColumns(in_path)
+        added, top = self._in_path(), self.partition_by[0]
+        added["folder"] = F.concat(F.lit(f"{self.path}/{top}="), added[top].cast("string"))
+        if self.is_compacted:
+            stored = stored[:].add(ORIGIN, "string")
+            added |= {ORIGIN: _origin(), "is_merged": F.col(ORIGIN).isNotNull()}
+            # A merged file takes over an old name, which the stream must not have forgotten.
+            reader = reader.options(pathGlobFilter=f"[!{UNANNOUNCED}]*", maxFileAge="36500d")
+        else:
+            # A file can vanish only because its partition was replaced, by files yet to come.
+            reader = reader.option("ignoreMissingFiles", True)
+        return reader.schema(stored).parquet(self.path).withColumns(added)
 
     def within(self, rows: DataFrame, partitions: Collection | None) -> DataFrame:
         """Keep the rows that belong in the given top-level partitions; ``None`` keeps all."""
@@ -78,10 +138,31 @@ class Table:
         typed = F.lit(values).cast(f"array<{column_types(self.schema)[column]}>")
         return sorted(self.spark.range(1).select(typed).first()[0])
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, mode: str, prefix: str = "") -> DataFrameWriter:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.mode(mode).partitionBy(*self.partition_by)
+        writer = rows.write.option("mapreduce.output.basename", f"{prefix}part-{time.time_ns()}")
+        return writer.mode(mode).partitionBy(*self.partition_by)
+
+    def overwrite(self, rows: DataFrame, prefix: str = "") -> None:
+        """Like ``write``, with all columns of ``rows`` and one file per task and partition."""
+        writer = self._writer(rows, "overwrite", prefix).option("maxRecordsPerFile", 0)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def _publish(self, rows: DataFrame, depth: int) -> None:
+        """Write rows aside, and move in, in order, each new folder or file at the given depth."""
+        with files.OwnFolder(self.spark, self.path) as staging:
+            self._writer(rows, "errorifexists").parquet(staging)
+            for name in files.paths_below(self.spark, staging, depth):
+                if not files.exists(self.spark, f"{self.path}/{name}"):
+                    files.publish(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+
+    def add_partitions(self, rows: DataFrame) -> None:
+        """Add each partition of ``rows`` in one step, unless it exists already.
+
+        Nothing stored is touched, so writers of different partitions may do this at the same time.
+        """
+        self._publish(rows.select(*self.columns), len(self.partition_by))
 
     def write(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions for which there are rows, and leave all others alone.
@@ -91,10 +172,7 @@ class Table:
         a large partition among tasks; rows that already come in partition order can do without.
         """
         rows = rows.select(*self.columns)
-        if regroup:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = self._writer(rows, "overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self.overwrite(rows.hint("rebalance", *self.partition_by) if regroup else rows)
 
     def add_missing(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose integer ``key`` their partition lacks, and rewrite no file.
@@ -108,10 +186,7 @@ class Table:
             return
         stored = self.read(partitions).where(F.col(key).between(lowest, highest)).select(key)
         missing = rows.join(stored, key, "left_anti").select(*self.columns)
-        writer = self._writer(missing.hint("rebalance", *self.partition_by), "append")
-        # Under the usual attempt number, the commit would adopt what a killed write left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path)
+        self._publish(missing.hint("rebalance", *self.partition_by), len(self.partition_by) + 1)
 
     def clear_all(self, partitions: DataFrame) -> None:
         """Empty any number of partitions in one job, by swapping a hidden file into each."""
@@ -122,11 +197,9 @@ class Table:
 
     def clear(self, *partition: object) -> None:
         """Overwrite one partition, named by its leading partition values, with no rows."""
-        named = dict(zip(self.partition_by, partition))
-        folder = "/".join(f"{column}={value}" for column, value in named.items())
-        nothing = no_rows(self.spark, self.schema).drop(*named)
-        writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(list(self.partition_by[len(named) :])).parquet(f"{self.path}/{folder}")
+        part = self.below(*partition)
+        writer = no_rows(self.spark, part.schema).write.partitionBy(list(part.partition_by))
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(part.path)
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Make the given partitions hold exactly ``rows``; one without rows is cleared.

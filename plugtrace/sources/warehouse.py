@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from plugtrace import schemas
 from plugtrace.functions.times import utc_day
 from plugtrace.runtime import no_rows, scratch_folder
+from plugtrace.sources.marks import HighWaterMark
 from plugtrace.sources.tables import Table
 
 ARCHIVE_TABLE = "raw_events_archive"
@@ -37,7 +38,7 @@ class Warehouse:
     def declared_tables(self) -> list[Table]:
         """The tables that the batch jobs maintain."""
         raw = [self.landing, self.receipts, self.archive]
-        return [*raw, self.sessions, self.readings, self.daily, self.sketches]
+        return [*raw, self.sessions, self.readings, self.daily, self.daily_history, self.sketches]
 
     @property
     def landing(self) -> Table:
@@ -47,14 +48,24 @@ class Warehouse:
     @property
     def receipts(self) -> Table:
         """How many lines each load ingested and skipped, per file or feed."""
-        return self.table("load_receipts", schemas.RECEIPTS, "load_id")
+        return self.table("load_receipts", schemas.RECEIPTS, "kind", "writer", "page")
+
+    @property
+    def event_ids(self) -> HighWaterMark:
+        """The highest event id ever given out. Only its first use looks at the stored rows."""
+
+        def highest_stored() -> int:
+            landed, archived = (t.read().select("event_id") for t in (self.landing, self.archive))
+            return landed.union(archived).agg({"event_id": "max"}).first()[0] or 0
+
+        return HighWaterMark(self.spark, f"{self.root}/_writers/last_event_id", highest_stored)
 
     @property
     def archive(self) -> Table:
         """The permanent copy of the landed frames, by ingestion day."""
         table = self.table(ARCHIVE_TABLE, schemas.ARCHIVE, "ingest_day")
         # Meter frames are most of the bytes. Kept together, they are skipped by scans for the rest.
-        return replace(table, sort_by=("action", "event_id"))
+        return replace(table, sort_by=("action", "event_id"), is_compacted=True)
 
     @property
     def sessions(self) -> Table:
@@ -71,6 +82,11 @@ class Warehouse:
         """Statistics per connector and day."""
         return self.table("gold_analytics_daily", schemas.DAILY, "day")
 
+    @property
+    def daily_history(self) -> Table:
+        """Every published version of the statistics per charger and day."""
+        return self.table("charger_daily_history", schemas.DAILY_HISTORY, "day")
+
     @property
     def sketches(self) -> Table:
         """Mergeable summaries of each ingestion day's distinct chargers and frames."""

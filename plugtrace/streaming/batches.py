@@ -5,7 +5,7 @@ is therefore an overwrite keyed by that id, and every read of state leaves that
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from plugtrace.functions.json_values import allow_repeated_keys
 from plugtrace.operators.matching import matching
 from plugtrace.runtime import broadcast_if_small, is_single_machine, no_rows, settle
-from plugtrace.sources.tables import Table
+from plugtrace.sources import files
+from plugtrace.sources.tables import ORIGIN, Table
 from plugtrace.sources.warehouse import Warehouse
 
 # A running job finds its ledger by this number, so it cannot change once a job has started.
@@ -35,6 +36,12 @@ def _state_partitions(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, configured)
 
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """Equal for a repeated batch, but not for a query that lost its progress and counts anew."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}-{batch_id}"
+
+
 @dataclass(frozen=True)
 class Job:
     """A named streaming job with its progress and state in a warehouse."""
@@ -62,9 +69,16 @@ class Job:
         allow_repeated_keys(stream.sparkSession)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-        with _state_partitions(stream.sparkSession):
+        has_state_store = output_mode == "update"
+        with _state_partitions(stream.sparkSession) if has_state_store else nullcontext():
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
+    def start_ticking(self, process: Callable[[str], None], every: str | None) -> StreamingQuery:
+        """Like ``start``, for a job that finds its own input. It is given the ``batch_name``."""
+        reader = self.warehouse.spark.readStream.format("rate-micro-batch")
+        ticks = reader.option("rowsPerBatch", 1).load()
+        return self.start(ticks, lambda tick, batch_id: process(batch_name(tick, batch_id)), every)
+
     def start_without_repeats(
         self,
         events: DataFrame,
@@ -72,23 +86,39 @@ class Job:
         process: Callable[[DataFrame, int], None],
         every: str | None,
     ) -> StreamingQuery:
-        """Like ``start`` on the given columns, for a job that must see each landed row only once.
+        """Like ``start`` on the given columns, for a job that must see each stored row only once.
 
-        The landing table's stream delivers a load again when that was repeated or thinned by
-        pruning. The job remembers the loads that it has had, and passes over them.
+        The landing table's stream delivers a load again when pruning has thinned it. The archive's
+        delivers a merged file of which it had only some parts. The job passes over what it has had.
         """
-        if "load_id" not in events.columns:
+        if "load_id" in events.columns:
+            marks, unseen = ("folder", "load_id"), self.part("loads")._of_new_loads
+        elif ORIGIN in events.columns:
+            marks, unseen = ("folder", ORIGIN, "is_merged"), self.part("files")._of_new_files
+        else:
             return self.start(events.select(*columns), process, every)
-        memory = self.part("loads")
 
         def process_new(batch: DataFrame, batch_id: int) -> None:
-            known = memory.carried_into(batch_id, "load string")
-            memory.carry_over(batch.select("load").union(known).distinct(), batch_id)
-            new = batch.join(broadcast_if_small(known), "load", "left_anti")
-            process(new.drop("load"), batch_id)
-
-        load = F.concat_ws("/", "ingest_day", "load_id").alias("load")
-        return self.start(events.select(*columns, load), process_new, every)
+            process(unseen(batch, batch_id).select(*columns), batch_id)
+
+        return self.start(events.select(*columns, *marks), process_new, every)
+
+    def _of_new_loads(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Remember the loads of each day until pruning has emptied it, and nothing can recur."""
+        known = self.carried_into(batch_id, "folder string, load_id string")
+        folders = known.agg(F.collect_set("folder")).first()[0]
+        filled = [folder for folder in folders if files.holds_data(self.warehouse.spark, folder)]
+        kept = known.where(F.col("folder").isin(filled))
+        self.carry_over(batch.select(*known.columns).union(kept).distinct(), batch_id)
+        return batch.join(broadcast_if_small(known), known.columns, "left_anti")
+
+    def _of_new_files(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Remember only the last file of each day, since a day's files appear in order of name."""
+        known = self.carried_into(batch_id, "folder string, last_file string")
+        days = known.union(batch.select("folder", ORIGIN)).groupBy("folder")
+        self.carry_over(days.agg(F.max("last_file").alias("last_file")), batch_id)
+        is_repeat = F.col("is_merged") & (F.col(ORIGIN) <= F.col("last_file")).eqNullSafe(True)
+        return batch.join(broadcast_if_small(known), "folder", "left").where(~is_repeat)
 
     def received(self, batch: DataFrame) -> DataFrame:
         """Run a stateful batch exactly once, and give its rows to the warehouse's own session.

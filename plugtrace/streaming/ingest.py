@@ -1,27 +1,24 @@
-"""Keep the landing table fed from the live feed and from dropped files, and the archive from it."""
+"""Keep the landing table fed from live feeds and from dropped files, and the archive from it."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plugtrace.plans.archive import archive_new
-from plugtrace.plans.landing import land_feed_lines, land_files, land_lines
+from plugtrace.plans.landing import land_feed_lines, land_files, load_log_files, total_counts
+from plugtrace.plans.loads import FEED, FILES, Load
 from plugtrace.runtime import settle
 from plugtrace.sources import files
-from plugtrace.sources.logs import FILES_PER_LOAD, LOG_PATTERN, stream_logs
+from plugtrace.sources.logs import FILES_PER_LOAD, LOG_PATTERN, list_logs
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
-from plugtrace.streaming.batches import Job
+from plugtrace.streaming.batches import Job, batch_name
+from plugtrace.streaming.text_feed import TextFeed, consume_text_feed
 
-_FOUND_FILES = "file_name string, scanned_at timestamp, scan_id string"
-
-
-def _load_id(batch: DataFrame, batch_id: int) -> str:
-    """Equal for a repeated batch, but not for a query that lost its progress and counts anew."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id}-{batch_id}"
+_FOUND_FILES = "file_name string, scanned_at timestamp, scan_id string, scan string"
 
 
 def consume_feed(
@@ -30,31 +27,11 @@ def consume_feed(
     """Land each accepted line of a stream of feed lines exactly once, and count the skipped."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        land_feed_lines(warehouse, batch, source, _load_id(batch, batch_id))
+        land_feed_lines(warehouse, batch, source, batch_name(batch, batch_id))
 
     return Job(warehouse, f"consume_{source}").start(feed, process, every)
 
 
-def consume_text_feed(
-    folder: str, warehouse: Warehouse, source: str = "feed", every: str | None = None
-) -> StreamingQuery:
-    """Land each accepted line of a plain text feed exactly once, and count the skipped.
-
-    The feed is a folder of segment files that appear whole and sort by name in their order. Frames
-    take the time of their batch as ``ingest_ts``, and ``source/segment`` as their source.
-    """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        received_at = batch.agg(F.min("received_ts")).scalar()
-        land_lines(warehouse, batch.drop("received_ts"), _load_id(batch, batch_id), received_at)
-
-    name = F.concat(F.lit(f"{source}/"), "file_name")
-    lines = stream_logs(warehouse.spark, folder).withColumns(
-        {"file_name": name, "received_ts": F.current_timestamp()}
-    )
-    return Job(warehouse, f"consume_text_{source}").start(lines, process, every)
-
-
 def watch_drop_folder(
     folder: str,
     warehouse: Warehouse,
@@ -62,6 +39,7 @@ def watch_drop_folder(
     pattern: str = LOG_PATTERN,
     every: str | None = None,
     files_per_load: int = FILES_PER_LOAD,
+    writer: str = "drop_folder",
 ) -> StreamingQuery:
     """Land each matching file that appears in a folder exactly once; a file is new by its name.
 
@@ -72,33 +50,54 @@ def watch_drop_folder(
     A scan records what it found, which a repeated scan takes over, and lands that in loads of
     ``files_per_load`` files.
     """
-    spark, job = warehouse.spark, Job(warehouse, "scan_drop_folder")
-    found = Table(spark, f"{job.folder}/found", _FOUND_FILES, ("scan_id",))
+    spark, job = warehouse.spark, Job(warehouse, f"scan_{writer}")
+    last_found = Table(spark, f"{job.folder}/found", _FOUND_FILES, ("scan",))
 
     def without_receipt(names: DataFrame) -> DataFrame:
-        receipts = warehouse.receipts.read()
+        receipts = warehouse.receipts.read([FILES])
         return names.join(receipts, F.col("file_name") == F.col("source"), "left_anti")
 
-    def process(tick: DataFrame, batch_id: int) -> None:
-        scan_id = _load_id(tick, batch_id)
-        if found.read([scan_id]).isEmpty():
-            listed = files.list_files(spark, folder, pattern, f"{job.folder}/listing")
-            scan = {"scanned_at": F.current_timestamp(), "scan_id": F.lit(scan_id)}
-            found.write(without_receipt(listed).withColumns(scan))
+    def scan(scan_id: str) -> None:
+        is_own = F.col("scan_id") == scan_id
+        if last_found.read().where(is_own).isEmpty():
+            new = without_receipt(list_logs(spark, folder, pattern))
+            stamps = {"scanned_at": F.current_timestamp(), "scan_id": F.lit(scan_id)}
+            last_found.write(new.withColumns(stamps | {"scan": F.lit("last")}))
 
-        waiting = settle(without_receipt(found.read([scan_id])))
+        waiting = settle(without_receipt(last_found.read().where(is_own)))
         scanned_at, last_name = waiting.agg(F.min("scanned_at")).scalar(), ""
         names = waiting.select("file_name").orderBy("file_name")
-        while load := names.where(F.col("file_name") > last_name).take(files_per_load):
-            last_name = load[-1].file_name
+        while batch := names.where(F.col("file_name") > last_name).take(files_per_load):
+            last_name = batch[-1].file_name
             load_id = f"{scan_id}-{hashlib.sha256(last_name.encode()).hexdigest()[:16]}"
-            paths = [f"{folder}/{file.file_name}" for file in load]
-            paths = [path for path in paths if files.is_file(spark, path)]
-            if paths:
-                land_files(warehouse, paths, load_id, scanned_at, arrivals)
+            paths = [f"{folder}/{file.file_name}" for file in batch]
+            if paths := [path for path in paths if files.is_file(spark, path)]:
+                land_files(Load(warehouse, FILES, writer, load_id), paths, scanned_at, arrivals)
+
+    return job.start_ticking(scan, every)
+
 
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return job.start(ticks, process, every)
+def run_writer(
+    name: str,
+    source: DataFrame | TextFeed | Sequence[str],
+    warehouse: Warehouse,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
+    """Land what a stream of feed lines, a text feed or a list of log files holds, as one writer.
+
+    Any number of writers with different names may do so at once, from any processes. None waits
+    for another, and each may stop, fail and resume on its own. Returns the writer's ingested,
+    skipped and total lines so far.
+    """
+    kind = FEED
+    if isinstance(source, DataFrame):
+        consume_feed(source, warehouse, name).awaitTermination()
+    elif isinstance(source, TextFeed):
+        consume_text_feed(source, warehouse, name).awaitTermination()
+    else:
+        kind = FILES
+        load_log_files(warehouse, source, arrivals, name)
+    return total_counts(warehouse.receipts.below(kind, name), F.lit(name).alias("writer"))
 
 
 def archive_landed(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
