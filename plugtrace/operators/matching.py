@@ -4,13 +4,23 @@ The wanted keys are settled and counted first. If they are few, the rows are fil
 shuffle. If not, both sides are plain shuffles, which lets Spark split a key with very many rows.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.runtime import broadcast_if_small, settle
 
+# A Bloom filter is a table of pages with so many 64-bit words. A key sets a few bits in one page.
+_PAGE_WORDS, _BITS_PER_KEY = 32, 4
+# With so many keys in a page, about 0.3% of all other keys pass.
+_KEYS_PER_PAGE = 128
+# This bounds the broadcast at 128 MB. Beyond 67 million keys the filter lets more rows through.
+_MAX_PAGES = 1 << 19
+
 
 def _filter_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = settle(others.select(*keys).distinct()).toDF(*[f"_wanted_{key}" for key in keys])
@@ -26,3 +36,27 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``."""
     return _filter_join(rows, others, keys, "left_anti")
+
+
+def possibly_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in the settled ``others``, and a few more, without a shuffle.
+
+    The Bloom filter that decides is sized by the number of keys, however they are spread.
+    """
+    pages = min(_MAX_PAGES, max(1, math.ceil(others.count() / _KEYS_PER_PAGE)))
+    page = F.pmod(F.xxhash64(*keys), F.lit(pages))
+    places = [
+        F.pmod(F.xxhash64(*keys, F.lit(n)), F.lit(64 * _PAGE_WORDS)).cast("int")
+        for n in range(_BITS_PER_KEY)
+    ]
+
+    def word(place: Column) -> Column:
+        return F.shiftright(place, 6)
+
+    place = F.col("place")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    words = [F.bit_or(F.when(word(place) == n, bit).otherwise(0)) for n in range(_PAGE_WORDS)]
+    marked = others.select(page.alias("_page"), F.explode(F.array(*places)).alias("place"))
+    bloom = F.broadcast(marked.groupBy("_page").agg(F.array(*words).alias("_words")))
+    tests = [F.getbit(F.col("_words")[word(place)], place % 64) == 1 for place in places]
+    return rows.join(bloom, reduce(and_, tests, page == F.col("_page")), "left_semi")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plugtrace.functions.payload import may_have_member
 from plugtrace.functions.times import day_text, utc_day
+from plugtrace.operators.matching import possibly_matching
 from plugtrace.operators.ordered import BLOCK, look_ahead, look_back, nearest, split_groups
 from plugtrace.operators.payloads import CURVE_MEASURES, event_time, of_action
 from plugtrace.operators.replays import dedup_frames, first_copies
@@ -30,9 +31,6 @@ _BOUNDARY_FIELDS = ("connector_id", "transaction_id", "reason", "payload_time")
 _METER_FIELDS = ("connector_id", "payload_time", "meter_time", *CURVE_MEASURES)
 SESSION_FIELDS = tuple(dict.fromkeys(_BOUNDARY_FIELDS + _METER_FIELDS))
 
-# A charger's wanted message ids are marked in a bitmap of so many 64-bit words.
-_MARK_WORDS = 32
-
 
 def is_session_frame() -> Column:
     """Whether a typed frame can affect a session."""
@@ -40,6 +38,12 @@ def is_session_frame() -> Column:
     return F.coalesce(action.isin(*SESSION_ACTIONS), F.col("transaction_id").isNotNull())
 
 
+def may_be_session_frame() -> Column:
+    """The same for a raw event, as far as that can be told without parsing it."""
+    may_link = F.col("action").isNull() & may_have_member("transactionId")
+    return F.col("action").isin(*SESSION_ACTIONS) | may_link
+
+
 def boundary_frames(events: DataFrame) -> DataFrame:
     """Parse and settle the Starts, their replies and the Stops, without replays or payload text."""
     may_link = F.col("action").isNull() & may_have_member("transactionId")
@@ -71,8 +75,8 @@ def meters_for_days(meters: DataFrame, located: DataFrame, days: Collection[date
 
     Those arrived between their charger's first such Start and the end of its last such session.
     A frame from another time stays if its message id and event id allow it to be an earlier copy
-    of one, so replays are still told exactly. A bitmap of fixed size stands for the message ids,
-    and its false hits only cost their parsing.
+    of one, so replays are still told exactly. A Bloom filter stands for the message ids, and its
+    false hits only cost their parsing.
     """
     arrived, ended = F.col("ingest_ts"), F.col("ended_at")
     ends = look_ahead(located, CONNECTOR, ARRIVAL, ended_at=nearest(arrived))
@@ -85,15 +89,9 @@ def meters_for_days(meters: DataFrame, located: DataFrame, days: Collection[date
     in_time = meters.join(broadcast_if_small(settle(spans)), "charger_id").where(
         arrived.between(F.col("began_at"), F.coalesce(ended, arrived))
     )
-
-    mark = F.pmod(F.hash("unique_id"), F.lit(64 * _MARK_WORDS))
-    word = F.shiftright(mark, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), mark % 64)
-    marks = F.array(*[F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(_MARK_WORDS)])
-    last_id = F.max("event_id").alias("last_id")
-    wanted = settle(in_time.groupBy("charger_id").agg(last_id, marks.alias("marks")))
-    earlier = meters.join(broadcast_if_small(wanted), "charger_id").where("event_id <= last_id")
-    return earlier.where(F.col("marks")[word].bitwiseAND(bit) != 0).select(*meters.columns)
+    wanted = settle(in_time.select(*MESSAGE, "event_id"))
+    last_id = F.lit(wanted.agg(F.max("event_id")).first()[0])
+    return possibly_matching(meters.where(F.col("event_id") <= last_id), wanted, MESSAGE)
 
 
 def split_chargers(frames: DataFrame) -> DataFrame:
@@ -112,15 +110,19 @@ def link_replies(frames: DataFrame) -> DataFrame:
     return linked.where(F.col("connector_id").isNotNull())
 
 
-def resolve_stops(frames: DataFrame) -> DataFrame:
-    """The Stops, each with the connector of its transaction, which is null if that is unknown."""
+def follow_links(frames: DataFrame) -> DataFrame:
+    """Among linked replies and Stops, give each Stop the connector of its transaction, or null."""
     link = nearest(F.when(F.col("action").isNull(), F.col("connector_id")))
-    both = link_replies(frames).unionByName(of_action(frames, STOP))
-    stops = of_action(look_back(both, TRANSACTION, ARRIVAL, connector_id=link), STOP)
+    stops = of_action(look_back(frames, TRANSACTION, ARRIVAL, connector_id=link), STOP)
     # A lookup over blocks reads its input twice, which would multiply along the chain.
     return settle(stops) if BLOCK in stops.columns else stops
 
 
+def resolve_stops(frames: DataFrame) -> DataFrame:
+    """The Stops, each with the connector of its transaction, which is null if that is unknown."""
+    return follow_links(link_replies(frames).unionByName(of_action(frames, STOP)))
+
+
 def assign_sessions(frames: DataFrame) -> DataFrame:
     """Add ``start_event_id`` and ``start_time`` to Starts, resolved Stops and meter frames.
 
@@ -149,7 +151,12 @@ def trace_events(events: DataFrame, *meter_fields: str) -> DataFrame:
 
 def trace_digested(digested: DataFrame) -> DataFrame:
     """Like ``trace_events``, for frames that already have their digest and ``SESSION_FIELDS``."""
-    frames = split_chargers(first_copies(digested.where(is_session_frame())))
+    return trace_distinct(first_copies(digested.where(is_session_frame())))
+
+
+def trace_distinct(session_frames: DataFrame) -> DataFrame:
+    """Like ``trace_digested``, for session frames among which there is no replay."""
+    frames = split_chargers(session_frames)
     own_connector = of_action(frames, START, METER_VALUES)
     return assign_sessions(own_connector.unionByName(resolve_stops(frames)))
 

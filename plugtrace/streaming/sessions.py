@@ -1,12 +1,11 @@
 """Keep sessions, readings and daily statistics current as frames arrive, however late.
 
-Each payload is parsed once, and distinct frames go into a ledger. From batch to batch, the job
-carries every open session as one running tally, each charger's last arrival, and the last two
-days' Starts and replies. An ordinary batch is traced with those alone, whatever the history holds.
+Each payload is parsed once, and distinct frames go into a ledger. As keyed state, the job keeps
+each connector's latest session as one running tally, each charger's last arrival, and the links
+that resolve Stops. A batch is traced with those alone, and writes only the keys that it changes.
 
-The ledger is read only for the chargers with a Stop that those frames do not explain, and for
-those whose past has changed: a frame arrived out of order for its own charger, or outranks a copy
-that was counted before. Such a charger is traced anew.
+The ledger is read only for the chargers whose past has changed: a frame arrived out of order for
+its own charger, or outranks a copy that was counted before. Such a charger is traced anew.
 """
 
 from collections.abc import Collection, Sequence
@@ -20,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from plugtrace.functions.times import DAY, period_number, shifted, utc_day
 from plugtrace.operators.faults import is_fault
 from plugtrace.operators.fleet import daily_stats
-from plugtrace.operators.matching import matching
 from plugtrace.operators.payloads import event_time, of_action
 from plugtrace.operators.replays import with_frame_digest
 from plugtrace.operators.sessions import (
@@ -32,28 +30,20 @@ from plugtrace.operators.sessions import (
     restated_sessions,
     session_readings,
 )
-from plugtrace.operators.tracing import (
-    SESSION_FIELDS,
-    assign_sessions,
-    is_session_frame,
-    resolve_stops,
-    split_chargers,
-)
+from plugtrace.operators.tracing import SESSION_FIELDS, is_session_frame, trace_frames
 from plugtrace.protocol import METER_VALUES, START, STOP
 from plugtrace.runtime import broadcast_if_small, settle
-from plugtrace.schemas import ARRIVAL, CONNECTOR, MESSAGE, TRANSACTION, column_names
+from plugtrace.schemas import ARRIVAL, CONNECTOR
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 from plugtrace.streaming.batches import Job, Ledger
 from plugtrace.streaming.dedup import leading_copies
+from plugtrace.streaming.links import resolve_new_stops
+from plugtrace.streaming.state import KeyedState
 
 # Roles, which divide the ledger: Starts and their replies, Stops and meter frames, fault reports,
 # and the frames that have moved the fleet's clock on.
 _OPENING, _CHARGING, _FAULT, _CLOCK = "opening", "charging", "fault", "clock"
-# The role of a carried row that only says when its charger's last session frame arrived.
-_HORIZON = "horizon"
-
-_RECENT_SECONDS = 2 * DAY
 
 # The ledger's files are sorted by shelf: a fault's day, or one of so many groups of chargers.
 _CHARGER_SHELVES = 4_096
@@ -64,11 +54,12 @@ _FRAMES = (
     "payload_time timestamp, meter_time timestamp, power_kw double, soc_pct double, "
     "energy_register_kwh double, role string, shelf int"
 )
-# An open session in the guise of its Start, already carrying the tally of all its frames so far.
-_OPEN_SESSIONS = (
+# A connector's latest session in the guise of its Start, with the tally of all its frames so far.
+# A row without an action is a charger's horizon: the arrival of its last session frame.
+_STANDING = (
     "event_id bigint, ingest_ts timestamp, charger_id string, action string, connector_id bigint, "
     "payload_time timestamp, event_count bigint, power_count bigint, power_sum double, "
-    "peak_power double, first_register double, last_register double"
+    "peak_power double, first_register double, last_register double, end_time timestamp"
 )
 
 
@@ -115,37 +106,32 @@ class _Keeper:
         return self.job.start(frames.drop("lateness"), self.process, every, output_mode="update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        warehouse, memory = self.job.warehouse, self.job.part("recent")
+        warehouse = self.job.warehouse
         ledger = self.job.ledger(batch_id, _FRAMES, "role", "shelf")
+        state = KeyedState(self.job.part("standing"), _STANDING, (*CONNECTOR, "action"), batch_id)
         batch = self.job.received(batch.withColumn("shelf", _shelf()))
         ledger.add(batch)
-        ticks, recent = ledger.earlier(_CLOCK), memory.carried_into(batch_id, _FRAMES)
-        new = batch.where(F.col("role").isin(_OPENING, _CHARGING))
-        late = _late_frames(new, recent)
-        clock, last_arrival, late_shelves = _take_stock(batch.unionByName(ticks), late)
+        new, ticks = batch.where(F.col("role").isin(_OPENING, _CHARGING)), ledger.earlier(_CLOCK)
+        standing = settle(state.read())
+        late = _late_frames(new, standing)
+        clock, late_shelves = _take_stock(batch.unionByName(ticks), late)
 
-        earlier = ledger.earlier(_OPENING, _CHARGING)
-        still_open = self.job.carried_into(batch_id, _OPEN_SESSIONS)
+        still_open = of_action(standing, START).where(F.col("end_time").isNull())
         retraced, retraced_days = None, set()
         if late_shelves:
             retraced = broadcast_if_small(settle(late.select("charger_id").distinct()))
-            past = _on_shelves(earlier, late_shelves).join(retraced, "charger_id", "left_semi")
+            past = _on_shelves(ledger.earlier(_OPENING, _CHARGING), late_shelves)
+            past = past.join(retraced, "charger_id", "left_semi")
             retraced_days = self._days_of(of_action(past, START), event_time())
             new = settle(self._leaders(new.unionByName(past)))
-            earlier, recent, still_open = (
-                rows.join(retraced, "charger_id", "left_anti")
-                for rows in (earlier, recent, still_open)
-            )
-        memory.carry_over(_worth_carrying(new.unionByName(recent), last_arrival), batch_id)
-
-        openings = recent.where(F.col("role") == _OPENING)
-        if batch_id:
-            openings = self._with_older_openings(openings, new, earlier)
-        traced = settle(_trace(new, openings, still_open))
+            still_open = still_open.join(retraced, "charger_id", "left_anti")
+
+        stops = resolve_new_stops(self.job.part("links"), batch_id, new, retraced)
+        traced = settle(_trace(of_action(new, START, METER_VALUES).unionByName(stops), still_open))
         tallies = merge_tallies(
             traced, F.min("ingest_ts").alias("ingest_ts"), F.bool_or("is_new").alias("is_new")
         )
-        self.job.carry_over(_open_sessions(tallies), batch_id)
+        state.update(_changed_standing(new, tallies))
 
         sessions = finish_sessions(tallies.where("is_new"), clock, self.sites)
         aged = restated_sessions(_possibly_active(warehouse.sessions.read(), ticks, clock), clock)
@@ -163,21 +149,6 @@ class _Keeper:
     def _days_of(self, rows: DataFrame, time: Column) -> set[date]:
         return self.job.warehouse.daily.partitions_of(rows.select(utc_day(time).alias("day")))
 
-    def _with_older_openings(
-        self, recent: DataFrame, new: DataFrame, earlier: DataFrame
-    ) -> DataFrame:
-        """Add the earlier replies that unexplained Stops name, and the Starts that replies name."""
-        unexplained = _unexplained_transactions(new.unionByName(recent))
-        shelves = unexplained.agg(F.collect_set("shelf")).first()[0]
-        if not shelves:
-            return recent
-        openings = _on_shelves(earlier, shelves).where(F.col("role") == _OPENING)
-        is_reply = F.col("action").isNull()
-        replies = matching(openings.where(is_reply), of_action(new, STOP), TRANSACTION)
-        all_replies = replies.unionByName(new.where(is_reply))
-        starts = matching(of_action(openings, START), all_replies, MESSAGE)
-        return self._leaders(recent.unionByName(replies).unionByName(starts))
-
     def _store_readings(
         self, readings: DataFrame, retraced: DataFrame | None, retraced_days: set[date]
     ) -> None:
@@ -202,7 +173,7 @@ class _Keeper:
         days = retraced_days | self._days_of(times, F.col("start_time"))
 
         shelves = [(day - date(1970, 1, 1)).days for day in days]
-        faults = _on_shelves(ledger.read(_FAULT), shelves).where(~F.col("displaces"))
+        faults = _on_shelves(ledger.read(_FAULT), shelves).dropDuplicates(["digest"])
         faults = faults.withColumn("day", utc_day("payload_time"))
         rebuilt = daily_stats(warehouse.sessions.read(days), faults, self.sites)
         warehouse.daily.rebuild(rebuilt, days)
@@ -245,29 +216,19 @@ def _on_shelves(frames: DataFrame, shelves: Collection[int]) -> DataFrame:
     return frames.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})")
 
 
-def _late_frames(new: DataFrame, recent: DataFrame) -> DataFrame:
+def _late_frames(new: DataFrame, standing: DataFrame) -> DataFrame:
     """The session frames that displace a copy, or do not follow all of their charger's others."""
     arrival = F.struct(*ARRIVAL)
-    horizons = recent.where(F.col("role") == _HORIZON).select("charger_id", arrival.alias("last"))
+    horizons = standing.where(F.col("action").isNull()).select("charger_id", arrival.alias("last"))
     is_late = F.col("displaces") | (arrival < F.col("last"))
     return new.join(horizons, "charger_id").where(is_late)
 
 
-def _take_stock(frames: DataFrame, late: DataFrame) -> tuple[Column, Column, list[int]]:
-    """The fleet's clock, its last arrival, and the shelves of the late frames, from one job."""
-    times = [F.unix_micros(time) for time in (newest_time(), F.max("ingest_ts"))]
+def _take_stock(frames: DataFrame, late: DataFrame) -> tuple[Column, list[int]]:
+    """The fleet's clock and the shelves of the late frames, from one job."""
     rows = frames.drop("shelf").unionByName(late.select("shelf"), allowMissingColumns=True)
-    *micros, shelves = rows.agg(*times, F.collect_set("shelf")).first()
-    return *(F.timestamp_micros(F.lit(value).cast("bigint")) for value in micros), shelves
-
-
-def _worth_carrying(frames: DataFrame, last_arrival: Column) -> DataFrame:
-    """The recent Starts and replies, and a horizon for every charger."""
-    is_recent = F.col("ingest_ts") >= shifted(last_arrival, -_RECENT_SECONDS)
-    openings = frames.where((F.col("role") == _OPENING) & is_recent)
-    lasts = frames.groupBy("charger_id").agg(F.max(F.struct(*ARRIVAL)).alias("last"))
-    horizons = lasts.select("charger_id", "last.*", F.lit(_HORIZON).alias("role"))
-    return openings.unionByName(horizons, allowMissingColumns=True)
+    micros, shelves = rows.agg(F.unix_micros(newest_time()), F.collect_set("shelf")).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint")), shelves
 
 
 def _possibly_active(sessions: DataFrame, ticks: DataFrame, clock: Column) -> DataFrame:
@@ -276,49 +237,28 @@ def _possibly_active(sessions: DataFrame, ticks: DataFrame, clock: Column) -> Da
     return sessions.where(F.col("day") >= utc_day(shifted(earliest, -ACTIVE_SECONDS)))
 
 
-def _unexplained_transactions(frames: DataFrame) -> DataFrame:
-    """The transactions whose Stops, among each charger's latest frames, may depend on older ones.
+def _trace(located: DataFrame, still_open: DataFrame) -> DataFrame:
+    """Trace new frames that have their connectors as tallies, after the sessions ``still_open``."""
+    frames = as_tallies(located.drop("digest", "unique_id")).withColumn("is_new", F.lit(True))
+    before = still_open.withColumn("is_new", F.lit(False))
+    return trace_frames(settle(frames.unionByName(before, allowMissingColumns=True)))
 
-    A Stop cannot if its transaction begins with a reply, and each reply of that transaction
-    follows a Start with its message id and a connector.
-    """
-    arrival, is_reply = F.struct(*ARRIVAL), F.col("action").isNull()
-    opened = F.when(F.every(F.col("connector_id").isNotNull()), F.min(arrival)).alias("opened")
-    messages = of_action(frames, START).groupBy(*MESSAGE).agg(opened)
-    replies = frames.where(is_reply).join(messages, list(MESSAGE), "left")
-    stops = of_action(frames, STOP).dropna(subset="transaction_id")
-    is_unlinked = is_reply & ~(F.col("opened") < arrival).eqNullSafe(True)
-    is_open = F.some(~is_reply) & (F.some(is_unlinked) | ~F.min_by(is_reply, arrival))
-    both = replies.unionByName(stops, allowMissingColumns=True)
-    return both.groupBy(*TRANSACTION, "shelf").agg(is_open.alias("is_open")).where("is_open")
-
-
-def _trace(new: DataFrame, openings: DataFrame, still_open: DataFrame) -> DataFrame:
-    """Trace new frames as tallies, after those of the sessions that are ``still_open``.
-
-    Earlier ``openings``, which lack ``is_new``, serve only to resolve the new Stops. The open
-    sessions, which lack a ``role``, take no part in that.
-    """
-    frames = as_tallies(new.withColumn("is_new", F.lit(True)))
-    for others in (openings, still_open.withColumn("is_new", F.lit(False))):
-        frames = frames.unionByName(others, allowMissingColumns=True)
-    frames = split_chargers(frames.drop("digest", "displaces"))
-    stops = resolve_stops(frames.where(F.col("role").isNotNull()))
-    own_connector = of_action(frames, START, METER_VALUES).where(F.col("is_new").isNotNull())
-    return assign_sessions(own_connector.unionByName(stops))
-
-
-def _open_sessions(tallies: DataFrame) -> DataFrame:
-    """Each connector's latest session, unless it is closed, as ``_OPEN_SESSIONS``."""
-    starts = tallies.withColumns(
+
+def _changed_standing(new: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The rows of ``_STANDING`` that new frames, and the tallies they went into, have changed."""
+    arrival = F.struct(*ARRIVAL)
+    starts = tallies.where("is_new").withColumns(
         {
             "event_id": F.col("start_event_id"),
             "payload_time": F.col("start_time"),
             "action": F.lit(START),
         }
     )
-    latest = starts.groupBy(*CONNECTOR).agg(F.max_by(F.struct("*"), F.struct(*ARRIVAL)).alias("s"))
-    return latest.select("s.*").where("end_time IS NULL").select(*column_names(_OPEN_SESSIONS))
+    latest = starts.groupBy(*CONNECTOR).agg(F.max_by(F.struct("*"), arrival).alias("session"))
+    horizons = new.groupBy("charger_id").agg(F.max(arrival).alias("last"))
+    return latest.select("session.*").unionByName(
+        horizons.select("charger_id", "last.*"), allowMissingColumns=True
+    )
 
 
 def _restate(table: Table, rows: DataFrame, key: str, retraced: DataFrame, days: set[date]) -> None:

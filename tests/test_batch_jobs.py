@@ -128,6 +128,17 @@ def test_one_day_is_built_exactly_from_some_of_the_meter_frames(spark, warehouse
     assert_rows(warehouse.sessions.read(), expected)
 
 
+def test_one_day_of_a_busy_charger_parses_little_more_than_that_day(spark):
+    log = Log()
+    for day in range(3):
+        log.start(day * DAY_MINUTES, transaction=day)
+        for _ in range(5000):
+            log.meter(day * DAY_MINUTES + 1, power_kw=7)
+        log.stop(day * DAY_MINUTES + 60, day)
+    parsed = distinct_session_frames(frame_of(spark, log.rows), days=DAYS[2:3])
+    assert 5000 <= parsed.where("action = 'MeterValues'").count() < 5100
+
+
 def test_archiving_touches_only_requested_days_that_have_rows(spark, warehouse):
     events, archive = frame_of(spark, daily_sessions(3).rows), warehouse.archive
     archive_days(events, archive, DAYS[:2])
