@@ -9,21 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plugtrace import schemas
 from plugtrace.operators import explorer, fleet, live
-from plugtrace.operators.sessions import session_readings
-from plugtrace.operators.tracing import trace_events
-from plugtrace.plans import archive, catalog, gold, landing
+from plugtrace.operators.revisions import as_published_on
+from plugtrace.plans import archive, catalog, compaction, dashboard, gold, landing
+from plugtrace.plans.cycle import run_cycle
+from plugtrace.plans.publishing import publish_daily_stats
 from plugtrace.queries import all_reports
 from plugtrace.runtime import build_session
 from plugtrace.sources.export import export_sessions
 from plugtrace.sources.logs import LOG_PATTERN
 from plugtrace.sources.warehouse import Warehouse
-from plugtrace.streaming.ingest import (
-    archive_landed,
-    consume_feed,
-    consume_text_feed,
-    watch_drop_folder,
-)
+from plugtrace.streaming.ingest import archive_landed, consume_feed, watch_drop_folder
 from plugtrace.streaming.sessions import refresh_gold
+from plugtrace.streaming.text_feed import TextFeed, consume_text_feed
 
 Arguments = argparse.Namespace
 Outcome = DataFrame | StreamingQuery | str | None
@@ -36,6 +33,13 @@ _ARGUMENTS = {
     "--sites": {"help": "a Parquet table of charger_id and site_id"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'"},
     "--format": {"choices": ("text", "parquet"), "default": "parquet"},
+    "--finished": {"action": "store_true", "help": "the text feed has ended, even in mid-line"},
+    "--writer": {"help": "a name of its own for each writer that runs at the same time"},
+    "--by": {"choices": ("source", "writer"), "default": "source"},
+    "--events": {"help": "a Parquet table of raw events, of which the new ones are landed first"},
+    "--target-bytes": {"type": int, "default": compaction.TARGET_BYTES},
+    "--date": {"type": date.fromisoformat, "default": date.max, "help": "by default the newest"},
+    "--sections": {"nargs": "+", "choices": dashboard.SECTIONS, "default": dashboard.SECTIONS},
     "--pattern": {"default": LOG_PATTERN},
     "--hours": {"type": float, "default": archive.RETENTION_HOURS},
     "--minutes": {"type": float, "default": live.LIVE_MINUTES},
@@ -54,20 +58,61 @@ def _sites(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
 
 def _load(warehouse: Warehouse, args: Arguments) -> Outcome:
     """Land log files."""
-    return landing.load_log_files(warehouse, args.paths)
+    return landing.load_log_files(warehouse, args.paths, writer=args.writer or "loader")
 
 
 def _watch(warehouse: Warehouse, args: Arguments) -> Outcome:
     """Land the new log files of a folder."""
-    return watch_drop_folder(args.folder, warehouse, pattern=args.pattern, every=args.every)
+    options = {"pattern": args.pattern, "every": args.every, "writer": args.writer or "drop_folder"}
+    return watch_drop_folder(args.folder, warehouse, **options)
 
 
 def _consume(warehouse: Warehouse, args: Arguments) -> Outcome:
-    """Land the feed lines that arrive in a folder, as text or Parquet files."""
+    """Land the feed lines that arrive as text or Parquet files in a folder, or in one text file."""
+    source = args.writer or "feed"
     if args.format == "text":
-        return consume_text_feed(args.folder, warehouse, every=args.every)
+        text = TextFeed(args.folder, args.finished)
+        return consume_text_feed(text, warehouse, source, args.every)
     feed = warehouse.spark.readStream.schema(schemas.FEED_LINES).parquet(args.folder)
-    return consume_feed(feed, warehouse, every=args.every)
+    return consume_feed(feed, warehouse, source, args.every)
+
+
+def _receipts(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Show the ingested, skipped and total lines of every file and feed, or of every writer."""
+    return landing.ingest_report(warehouse, args.by).orderBy(args.by)
+
+
+def _cycle(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Archive what has landed, update the derived tables, and prune the landing table."""
+    events = args.events and warehouse.spark.read.schema(schemas.RAW_EVENTS).parquet(args.events)
+    pruned = run_cycle(warehouse, events, _sites(warehouse, args), retention_hours=args.hours)
+    return f"pruned {pruned} rows"
+
+
+def _compact(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Merge the small files of the archive's closed days."""
+    report = compaction.compact_archive(warehouse.archive, args.target_bytes, args.days)
+    return report.orderBy("ingest_day")
+
+
+def _audit(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """List the stored sessions that differ from a rebuild of the whole archive."""
+    return gold.audit_sessions(warehouse.archive, warehouse.sessions, _sites(warehouse, args))
+
+
+def _publish(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Extend the history of the chargers' daily statistics up to an ingestion day."""
+    return publish_daily_stats(warehouse.archive, warehouse.daily_history, args.date)
+
+
+def _as_of(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Show the chargers' daily statistics as they were published on a date."""
+    return as_published_on(warehouse.daily_history.read(args.days), args.date)
+
+
+def _headlines(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Show totals, coverage, live figures and the newest frames in one table."""
+    return dashboard.headlines(warehouse, args.sections)
 
 
 def _archive(warehouse: Warehouse, args: Arguments) -> Outcome:
@@ -116,12 +161,9 @@ def _sessions(warehouse: Warehouse, args: Arguments) -> Outcome:
 
 def _curve(warehouse: Warehouse, args: Arguments) -> Outcome:
     """Show charging curves, from the live window for the sessions that have readings in it."""
-    window = live.recent_window(warehouse.landing.read(), args.minutes)
-    sides = [
-        explorer.fleet_slice(warehouse.readings.within(side, args.days), session_id=args.session)
-        for side in (session_readings(trace_events(window)), warehouse.readings.read())
-    ]
-    curves = explorer.charging_curve(explorer.freshest_readings(*sides))
+    curves = dashboard.live_charging_curve(
+        warehouse, args.chargers, args.session, args.days, args.minutes
+    )
     return curves.orderBy("session_id", "point_no")
 
 
@@ -170,9 +212,16 @@ def _sql(warehouse: Warehouse, args: Arguments) -> Outcome:
 
 
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Arguments], Outcome], tuple[str, ...]]] = {
-    "load": (_load, ("paths",)),
-    "watch": (_watch, ("folder", "--pattern", "--every")),
-    "consume": (_consume, ("folder", "--format", "--every")),
+    "load": (_load, ("paths", "--writer")),
+    "watch": (_watch, ("folder", "--pattern", "--every", "--writer")),
+    "consume": (_consume, ("folder", "--format", "--finished", "--every", "--writer")),
+    "receipts": (_receipts, ("--by",)),
+    "cycle": (_cycle, ("--events", "--sites", "--hours")),
+    "compact": (_compact, ("--days", "--target-bytes")),
+    "audit": (_audit, ("--sites",)),
+    "publish": (_publish, ("--date",)),
+    "as-of": (_as_of, ("--date", "--days")),
+    "headlines": (_headlines, ("--sections",)),
     "archive": (_archive, ("--every",)),
     "repair": (_repair, ("--days",)),
     "prune": (_prune, ("--hours",)),
@@ -181,7 +230,7 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Arguments], Outcome], tuple[str,
     "export": (_export, ("folder",)),
     "overview": (_overview, ("--minutes", "--chargers")),
     "sessions": (_sessions, ("--minutes", "--chargers")),
-    "curve": (_curve, ("--days", "--session", "--minutes")),
+    "curve": (_curve, ("--days", "--chargers", "--session", "--minutes")),
     "live-totals": (_live_totals, ("--minutes",)),
     "newest": (_newest, ()),
     "totals": (_totals, ("--period",)),

@@ -56,18 +56,27 @@ USUAL_MEMBERS = {
 class Field:
     """A typed column: how to read it, and which members of a payload or a sample it needs.
 
-    ``read`` takes the parsed payload and the list of all its samples.
+    ``read`` takes the parsed payload and the list of all its samples. ``special_members`` are
+    parsed as they say and not as usual, so they cannot be read along with ``canonical_payload``.
     """
 
     read: Callable[[Column, Column], Column]
     members: tuple[str, ...] = ()
     sample_members: Members = field(default_factory=dict)
+    special_members: Members = field(default_factory=dict)
 
 
 def _member(name: str, convert: Callable[[Column], Column]) -> Field:
     return Field(lambda body, _: convert(body[name]), (name,))
 
 
+def _special_text(name: str, path: str = "$") -> Field:
+    def read(body: Column, _: Column) -> Column:
+        return as_string(F.try_variant_get(body[name], path, "variant"))
+
+    return Field(read, special_members={name: "variant"})
+
+
 def _payload_time(body: Column, _: Column) -> Column:
     stated = body["timestamp"]
     return parse_time(F.when(stated != "", stated).otherwise(body["currentTime"]))
@@ -101,6 +110,11 @@ FIELDS = {
     "status": _member("status", as_string),
     "error_code": _member("errorCode", as_string),
     "reason": _member("reason", as_string),
+    "id_tag": _special_text("idTag"),
+    "decision": _special_text("idTagInfo", "$.status"),
+    "vendor": _special_text("chargePointVendor"),
+    "model": _special_text("chargePointModel"),
+    "firmware": _special_text("firmwareVersion"),
     # The member timestamp alone.
     "stated_time": _member("timestamp", parse_time),
     # The member timestamp or, only if that is missing or empty, currentTime.
@@ -128,6 +142,7 @@ def read_fields(*names: str) -> Column:
     """
     needed = {member for name in names for member in FIELDS[name].members}
     members = {name: kind for name, kind in USUAL_MEMBERS.items() if name in needed}
+    members |= dict(item for name in names for item in FIELDS[name].special_members.items())
     sample = dict(item for name in names for item in FIELDS[name].sample_members.items())
     if sample:
         members |= _meter_values({name: sample[name] for name in SAMPLE_MEMBERS if name in sample})

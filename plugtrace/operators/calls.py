@@ -1,5 +1,7 @@
 """Match Calls to their replies, although message ids recur."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,20 @@ UNANSWERED = "unanswered"
 CALL_COLUMNS = ("event_id", "charger_id", "unique_id", "action", "ingest_ts")
 
 
-def call_replies(events: DataFrame, within_seconds: float = REPLY_SECONDS) -> DataFrame:
-    """Every Call with the outcome, id and latency of the first reply to it in time, if any."""
+def call_replies(
+    events: DataFrame,
+    within_seconds: float = REPLY_SECONDS,
+    own: Sequence[str] = (),
+    theirs: Sequence[str] = (),
+) -> DataFrame:
+    """Every Call with the outcome, id and latency of the first reply to it in time, if any.
+
+    ``own`` names further columns to keep of the Call, and ``theirs`` some to take from its reply.
+    """
     kind = F.col("msg_type")
-    messages = events.where(kind.isin(CALL, CALL_RESULT, CALL_ERROR)).select(*CALL_COLUMNS, kind)
-    next_reply = nearest(F.when(kind != CALL, F.struct("msg_type", *ARRIVAL)))
+    messages = events.where(kind.isin(CALL, CALL_RESULT, CALL_ERROR))
+    messages = messages.select(*CALL_COLUMNS, kind, *own, *theirs)
+    next_reply = nearest(F.when(kind != CALL, F.struct("msg_type", *ARRIVAL, *theirs)))
     blocks = split_groups(messages, MESSAGE, ARRIVAL)
     matched = look_ahead(blocks, MESSAGE, ARRIVAL, reply=next_reply)
 
@@ -29,4 +40,6 @@ def call_replies(events: DataFrame, within_seconds: float = REPLY_SECONDS) -> Da
         F.when(in_time, answer).otherwise(UNANSWERED).alias("outcome"),
         F.when(in_time, F.col("reply.event_id")).alias("reply_event_id"),
         F.when(in_time, latency).alias("latency_seconds"),
+        *own,
+        *[F.when(in_time, F.col("reply")[name]).alias(name) for name in theirs],
     )

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from plugtrace.functions.aggregates import first_filled, last_filled
 from plugtrace.functions.numbers import exact_difference, exact_mean, exact_sum
-from plugtrace.functions.times import HOUR, period_number, seconds_between
+from plugtrace.functions.times import HOUR, period_number, seconds_between, utc_day
 from plugtrace.operators.ordered import look_ahead, look_back, nearest, split_groups
 from plugtrace.operators.payloads import call_time, of_action, sample_time, with_fields
 from plugtrace.operators.replays import dedup_frames
 from plugtrace.operators.sessions import as_tallies, merge_tallies, metered_energy
 from plugtrace.protocol import METER_VALUES, NOT_CHARGING_STATES, STATUS_NOTIFICATION
 from plugtrace.runtime import settle
-from plugtrace.schemas import CONNECTOR
+from plugtrace.schemas import ARRIVAL, CONNECTOR
 
 _REGISTER = "energy_register_kwh"
 _SAMPLE_FIELDS = ("connector_id", "payload_time", "meter_time", "power_kw")
@@ -97,6 +97,36 @@ def register_resets(events: DataFrame) -> DataFrame:
     )
 
 
+def meter_balance(traced: DataFrame) -> DataFrame:
+    """All that each connector's register counted per day, split by where the energy flowed.
+
+    A step leads from one reading to the next to arrive, and counts on the day of that one's sample.
+    Its readings lie in one session, in two, or not both in any. A step down adds only to ``falls``.
+    """
+    session = F.col("start_event_id")
+    readings = of_action(traced, METER_VALUES).where(F.col("connector_id") > 0)
+    readings = readings.dropna(subset=_REGISTER).select(
+        *CONNECTOR, *ARRIVAL, session, _REGISTER, utc_day(sample_time()).alias("day")
+    )
+    blocks = split_groups(settle(readings), CONNECTOR, ARRIVAL)
+    steps = look_back(blocks, CONNECTOR, ARRIVAL, previous=nearest(F.struct(session, _REGISTER)))
+    step = exact_difference(F.col(_REGISTER), F.col("previous")[_REGISTER])
+    is_one_session = session == F.col("previous.start_event_id")
+    parts = {
+        "metered_kwh": F.lit(True),
+        "in_session_kwh": is_one_session,
+        "between_sessions_kwh": ~is_one_session,
+        "sessionless_kwh": is_one_session.isNull(),
+    }
+    rises = [F.when((step > 0) & belongs, step).alias(name) for name, belongs in parts.items()]
+    return (
+        steps.where(F.col("previous").isNotNull())
+        .select(*CONNECTOR, "day", (step < 0).alias("falls"), *rises)
+        .groupBy(*CONNECTOR, "day")
+        .agg(*[exact_sum(name).alias(name) for name in parts], F.count_if("falls").alias("falls"))
+    )
+
+
 def gap_sessions(events: DataFrame, gap_seconds: int = HOUR) -> DataFrame:
     """Charging episodes found from meter frames alone: a longer gap than given begins a new one."""
     # No period of the gap's length can hold a longer gap, so each shrinks to one row first. The

@@ -83,11 +83,12 @@ def known_chargers(sessions: DataFrame, window: DataFrame) -> DataFrame:
     )
 
 
-def charging_curve(readings: DataFrame) -> DataFrame:
+def charging_curve(readings: DataFrame, *extra_columns: str) -> DataFrame:
     """Number each session's readings by sample time, and add the energy delivered so far."""
     keys, order = ["session_id"], ["timestamp", "event_id"]
     register = F.col("energy_register_kwh")
-    blocks = split_groups(settle(readings.select(*keys, *order, *CURVE_MEASURES)), keys, order)
+    readings = settle(readings.select(*keys, *order, *CURVE_MEASURES, *extra_columns))
+    blocks = split_groups(readings, keys, order)
     curves = look_back(blocks, keys, order, earlier=total(F.lit(1)), baseline=farthest(register))
     return curves.select(
         "event_id",
@@ -96,9 +97,19 @@ def charging_curve(readings: DataFrame) -> DataFrame:
         "timestamp",
         *CURVE_MEASURES,
         exact_difference(register, F.coalesce("baseline", register)).alias("cumulative_energy_kwh"),
+        *extra_columns,
     )
 
 
+def listed_curves(readings: DataFrame, current: DataFrame, stored: DataFrame) -> DataFrame:
+    """The curves, from ``freshest_readings``, of the ``current`` and the ``stored`` sessions."""
+    listed = _blend(current.select("session_id"), stored.select("session_id")).groupBy("session_id")
+    listed = settle(listed.agg(F.bool_or(F.col("origin") == "live").alias("is_current")))
+    curves = charging_curve(readings, "origin", "charger_id").join(listed, "session_id")
+    named = ("session_id", "point_no", "origin", "is_current", "event_id", "charger_id")
+    return curves.select(*named, "timestamp", *CURVE_MEASURES, "cumulative_energy_kwh")
+
+
 def preview(
     table: DataFrame, key: str, rows: int = PREVIEW_ROWS, newest: bool = False
 ) -> DataFrame:

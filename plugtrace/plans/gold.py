@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.functions.times import shifted, utc_day
+from plugtrace.operators.audit import session_differences
 from plugtrace.operators.faults import distinct_faults
 from plugtrace.operators.fleet import daily_stats
 from plugtrace.operators.sessions import (
     ACTIVE_SECONDS,
     data_clock,
     readings_of_sessions,
+    reconstruct_sessions,
     restated_sessions,
     session_readings,
     summarize_sessions,
@@ -85,6 +87,11 @@ def build_all(warehouse: Warehouse, sites: DataFrame | None = None, days: Days =
     build_daily_stats(warehouse, events, sites, days)
 
 
+def audit_sessions(archive: Table, sessions: Table, sites: DataFrame | None = None) -> DataFrame:
+    """List how the stored sessions differ from a rebuild of the whole archive; change nothing."""
+    return session_differences(sessions.read(), reconstruct_sessions(archive.read(), sites))
+
+
 def replace_readings(table: Table, sessions: DataFrame, readings: DataFrame) -> None:
     """Swap the stored readings of ``sessions`` for those among ``readings``, even if none."""
     changed = settle(sessions.select("day", "session_id").distinct())

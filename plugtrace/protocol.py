@@ -10,6 +10,11 @@ START = "StartTransaction"
 STOP = "StopTransaction"
 METER_VALUES = "MeterValues"
 STATUS_NOTIFICATION = "StatusNotification"
+AUTHORIZE = "Authorize"
+BOOT = "BootNotification"
+
+# The decision that lets a tag charge.
+ACCEPTED = "Accepted"
 
 # The error code of a healthy connector.
 NO_ERROR = "NoError"

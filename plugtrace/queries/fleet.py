@@ -6,6 +6,8 @@ from plugtrace.operators import fleet
 from plugtrace.operators.faults import distinct_faults
 from plugtrace.operators.sessions import reconstruct_sessions
 from plugtrace.plans import gold
+from plugtrace.plans.archive import archive_days
+from plugtrace.plans.publishing import publish_daily_stats
 from plugtrace.sources.snapshot import charger_sites, raw_events
 from plugtrace.sources.warehouse import Warehouse
 
@@ -69,3 +71,11 @@ def data_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_values(spark: SparkSession, folder: str) -> DataFrame:
     """The days, months, chargers and connectors that a user can pick, in display order."""
     return fleet.dimension_values(_daily(spark, folder))
+
+
+def daily_stats_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the chargers' daily statistics, published once per ingestion day."""
+    warehouse = Warehouse.temporary(spark)
+    archive_days(raw_events(spark, folder), warehouse.archive)
+    publish_daily_stats(warehouse.archive, warehouse.daily_history)
+    return warehouse.daily_history.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plugtrace.operators import faults, statuses
+from plugtrace.operators import faults, firmware, statuses
 from plugtrace.operators.sessions import reconstruct_sessions
 from plugtrace.sources.snapshot import raw_events
 
@@ -42,3 +42,9 @@ def connector_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Each connector's daily downtime and availability."""
     until = statuses.newest_payload_time(raw_events(spark, folder))
     return statuses.connector_availability(status_intervals(spark, folder), until)
+
+
+def firmware_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Faults and unclosed sessions by vendor, model and firmware version."""
+    events = raw_events(spark, folder)
+    return firmware.firmware_reliability(events, reconstruct_sessions(events))

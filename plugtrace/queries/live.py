@@ -7,7 +7,8 @@ from plugtrace.operators import explorer, live
 from plugtrace.operators.payloads import of_action
 from plugtrace.operators.sessions import session_readings
 from plugtrace.operators.tracing import trace_events
-from plugtrace.plans import gold
+from plugtrace.plans import dashboard, gold
+from plugtrace.plans.landing import land_events
 from plugtrace.protocol import START
 from plugtrace.sources.snapshot import charger_sites, raw_events
 from plugtrace.sources.warehouse import Warehouse
@@ -79,3 +80,21 @@ def latest_meter_values(spark: SparkSession, folder: str) -> DataFrame:
 def newest_events(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 newest landed frames, and the size of the landing table."""
     return explorer.preview(raw_events(spark, folder), "event_id", newest=True)
+
+
+def live_charging_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The curve of every session that a user can pick, up to the newest landed reading."""
+    warehouse, events = Warehouse.temporary(spark), raw_events(spark, folder)
+    land_events(warehouse, events, load_id="snapshot")
+    gold.build_sessions_and_readings(warehouse, _already_archived(events))
+    return dashboard.live_charging_curve(warehouse)
+
+
+def stored_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """A dashboard's headline figures, from the stored daily and landing tables alone."""
+    warehouse, events = Warehouse.temporary(spark), raw_events(spark, folder)
+    land_events(warehouse, events, load_id="snapshot")
+    archived = _already_archived(events)
+    gold.build_sessions(warehouse, archived)
+    gold.build_daily_stats(warehouse, archived)
+    return dashboard.headlines(warehouse)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugtrace.functions.times import month_text, utc_day
-from plugtrace.operators import energy, explorer, sites, tracing
+from plugtrace.operators import attempts, energy, explorer, sites, tracing
 from plugtrace.operators.live import before_newest
 from plugtrace.operators.sessions import COMPLETED, reconstruct_sessions, session_readings
 from plugtrace.plans import gold
@@ -110,3 +110,14 @@ def inferred_session_ends(spark: SparkSession, folder: str) -> DataFrame:
     """When the sessions that lack a Stop really ended."""
     events = raw_events(spark, folder)
     return energy.inferred_session_ends(reconstruct_sessions(events), events)
+
+
+def meter_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The energy that each connector's meter counted per day, inside and outside of sessions."""
+    return energy.meter_balance(tracing.trace_events(raw_events(spark, folder)))
+
+
+def charge_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every authorization with its decision, its session and how far it got."""
+    events = raw_events(spark, folder)
+    return attempts.charge_attempts(events, reconstruct_sessions(events))

@@ -4,12 +4,15 @@ import pyarrow.parquet as pq
 
 from tests.brute_force.fleet import FleetResults
 from tests.brute_force.ingest import IngestResults
+from tests.brute_force.operations import OperationResults
 from tests.brute_force.streams import StreamResults
 from tests.brute_force.timelines import TimelineResults
 from tests.brute_force.traffic import TrafficResults
 
 
-class Expected(FleetResults, IngestResults, StreamResults, TimelineResults, TrafficResults):
+class Expected(
+    FleetResults, IngestResults, OperationResults, StreamResults, TimelineResults, TrafficResults
+):
     """One method per report, over the snapshot in a folder."""
 
     def __init__(self, folder):

@@ -52,6 +52,19 @@ class IngestResults(basics.Basics):
             for number, frame in enumerate(_accepted(lines), start=1)
         ]
 
+    def stream_text_feed(self):
+        frames = ordered(self.decode_frames(), "feed_seq")
+        return [pick(row, *FRAME_COLUMNS, frame_no=n) for n, row in enumerate(frames, start=1)]
+
+    def concurrent_ingest(self):
+        writers = {f"feed-{n}": self.stream_ingest() for n in (1, 2, 3)}
+        return [
+            pick(row, *FRAME_COLUMNS, "ingest_ts", writer=writer, file_name=row.get("file_name"))
+            | {"source_seq": row.get("feed_seq", row.get("frame_no"))}
+            for writer, rows in (writers | {"loader": self.load_log_files()}).items()
+            for row in rows
+        ]
+
     def log_profile(self):
         return [
             pick(file, "file_name", parsed=len(_accepted(lines)), skipped=len(_rejected(lines)))

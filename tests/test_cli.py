@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from plugtrace.cli import main
-from tests.traffic import NOON, Log
+from plugtrace.schemas import RAW_EVENTS
+from tests.traffic import NOON, Log, arrow_table
 
 
 def log_text(rows):
@@ -66,3 +67,17 @@ def test_a_text_feed_lands_once_and_shows_a_session_that_is_still_charging(spark
 def test_report_on_a_snapshot(spark, unruly_snapshot, capsys):
     main(["report", "stop_reasons", unruly_snapshot.folder])
     assert "Local" in capsys.readouterr().out
+
+
+def test_a_cycle_feeds_the_audit_the_history_and_the_headlines(spark, tmp_path, shown):
+    log = Log()
+    log.start(0, transaction=1)
+    log.meter(1, power_kw=7.25)
+    log.stop(60, 1)
+    pq.write_table(arrow_table(log.rows, RAW_EVENTS), tmp_path / "events.parquet")
+    main(["cycle", str(tmp_path / "warehouse"), "--events", str(tmp_path / "events.parquet")])
+    main(["publish", str(tmp_path / "warehouse")])
+    assert shown("as-of", "day", "total_energy_kwh") == [(NOON.date(), 7.25)]
+    assert shown("audit", "finding") == shown("receipts", "source") == []
+    assert shown("compact", "closed", "files_after") == [(False, 1)]
+    assert ("month", 7.25) in shown("headlines", "section", "energy_kwh")

@@ -26,9 +26,11 @@ USING_BLOCKS = """
     period_totals unit_history fleet_rollup data_coverage dimension_values charger_overview
     live_sessions live_totals session_explorer freshest_readings fault_episodes session_faults
     status_intervals status_transitions connector_availability measurand_summary ingest_lag
-    table_preview export_sessions_json
+    table_preview export_sessions_json meter_balance charge_attempts firmware_reliability
+    daily_stats_history live_charging_curve
 """.split()
 NEVER_EMPTY = ["live_totals", "data_coverage", "measurand_summary", "fleet_shape"]
+NEVER_EMPTY += ["stored_headlines"]
 
 
 @pytest.fixture(scope="module")

@@ -185,6 +185,25 @@ class Unruly:
         self.random.shuffle(rows)
         return rows
 
+    def greetings(self, events):
+        """Boots, and authorizations with their replies, in the gaps between the events' ids."""
+        pick, rows = self.random.choice, []
+        for event_id, charger, _, key, action, _, now in events:
+            if action == "StartTransaction" or self.random.random() < 0.05:
+                asked = now - timedelta(seconds=pick([0, 0, 5, 3600, 3601]))
+                tag = {"idTag": self.mostly(pick("ab"), "A", "", 5, None)}
+                status = self.mostly(pick(["Accepted", "Blocked"]), "accepted", "", 5, None)
+                answer = {"idTagInfo": self.mostly({"status": status}, status, [{"status": "x"}])}
+                answered = min(now, asked + timedelta(seconds=pick([0, 1, 60, 61])))
+                variety = {"count": event_id % 20}
+                rows.append((event_id - 1, charger, 2, key, "Authorize", tag | variety, asked))
+                rows.append((event_id + 1, charger, 3, key, None, answer | variety, answered))
+            elif self.random.random() < 0.04:
+                names = ("chargePointVendor", "chargePointModel", "firmwareVersion")
+                setup = {name: self.mostly(pick("xX"), "", 1.5, None) for name in names}
+                rows.append((event_id - 1, charger, 2, key, "BootNotification", setup, now))
+        return [(*row[:5], self.spell(row[5]), row[6]) for row in rows]
+
     def line(self, frame):
         charger, kind, key, action, payload = frame
         middle = {2: [action], 3: [], 4: ["Code", 'went : "wrong" {']}[kind]
@@ -229,7 +248,7 @@ def write_unruly_snapshot(folder, seed):
     names += ["ocpp-data-empty.txt", "ocpp-data-blank.txt", "ocpp-data-junk.txt"]
     return write_snapshot(
         folder,
-        raw_events=events,
+        raw_events=events + source.greetings(events),
         feed_lines=feed,
         drop_files=[
             (name, end + timedelta(hours=9 - n, microseconds=n)) for n, name in enumerate(names)
