@@ -6,7 +6,8 @@ covers, and carries the rest into the next round. The turns, end to end, fill th
 
 After ``r`` rounds a queue has sent ``floor(r * quantum)`` tokens, or all it has. So every task
 knows the deficits that all queues carry into any round, and places its own documents exactly
-where one sequential pass would, without waiting for another partition.
+where one sequential pass would, without waiting for another partition. The sources without a share
+of their own, which may be millions, divide the turns of one queue in the same way.
 """
 
 from collections.abc import Iterator, Mapping
@@ -18,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.llm.batches import binary_array, bounds_of, bytes_of, expand, map_batches, text_of
+from plugtrace.llm.shared_turns import PATH, Paths, paths_of
 from plugtrace.llm.tables import in_shuffled_order, store
 from plugtrace.llm.tokens import ENCODING_BATCH_BYTES, Vocabulary
+from plugtrace.runtime import broadcast_if_small, settle
 
 PIECE_SCHEMA = (
     "doc_id long, source string, doc_tokens long, start long, length long, "
@@ -70,11 +73,24 @@ def _cut(batch: pa.RecordBatch, mixture: Mixture, window: int, id_type: np.dtype
     queues, begins, sizes = (batch[name].to_numpy() for name in ("queue", "before", "doc_tokens"))
     ids = bytes_of(batch["ids"])[0].view(id_type).astype("<u4")
 
-    first_rounds = mixture.round_of(queues, begins)
-    rows, steps = expand(mixture.round_of(queues, begins + sizes - 1) - first_rounds + 1)
-    positions = np.maximum(begins[rows], mixture.sent(queues[rows], first_rounds[rows] + steps))
-    places, starts = mixture.place(queues[rows], positions), positions - begins[rows]
-    is_apart = (steps == 0) | (np.diff(places - starts, prepend=0) != 0)
+    paths, everyone = Paths.of(batch["path"]), np.arange(len(batch))
+    first_rounds = mixture.round_of(queues, paths.lift(everyone, begins))
+    last_rounds = mixture.round_of(queues, paths.lift(everyone, begins + sizes - 1))
+    # A small source skips most rounds, so a document is then walked by its tokens instead.
+    rows, steps = expand(np.minimum(sizes, last_rounds - first_rounds + 1))
+    rounds, by_token = first_rounds[rows] + steps, (sizes <= last_rounds - first_rounds)[rows]
+    lifted = paths.lift(rows[by_token], (begins[rows] + steps)[by_token])
+    rounds[by_token] = mixture.round_of(queues[rows][by_token], lifted)
+
+    opened, closed = (mixture.sent(queues[rows], rounds + later) for later in (0, 1))
+    (others, own), (others_after, _) = paths.divide(rows, opened), paths.divide(rows, closed)
+    positions = np.maximum(begins[rows], own)
+    in_queue = opened + others_after - others + positions - own
+    # Of the rounds that would begin at one token, only the last sends it.
+    sends = np.diff(bounds_of(sizes)[rows] + positions - begins[rows], append=len(ids)) > 0
+    rows, starts = rows[sends], (positions - begins[rows])[sends]
+    places = mixture.place(queues[rows], in_queue[sends])
+    is_apart = (np.diff(rows, prepend=-1) != 0) | (np.diff(places - starts, prepend=0) != 0)
     rows, places, starts = rows[is_apart], places[is_apart], starts[is_apart]
     ends = places + np.diff(bounds_of(sizes)[rows] + starts, append=len(ids))
 
@@ -111,7 +127,6 @@ def pack_mixture(
     end_id: int,
     window: int = 4096,
     shares: Mapping[str, float] | None = None,
-    max_queues: int = 256,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -125,11 +140,11 @@ def pack_mixture(
 
     ``shares`` gives sources their fraction of each window; the others divide the rest by their
     tokens. When a queue runs dry, the others fill its room in proportion. Without shares, all run
-    dry together. The named sources and the ``max_queues`` largest others get a queue each; any
-    further ones and the null source share one more.
+    dry together. This holds for any number of sources, of which null is one.
 
     A null or empty text is ``end_id`` alone, and a long one spans as many windows as it needs.
-    Each repeated row is packed, a null id stays null, and an empty table gives no pieces.
+    Each repeated row is packed, a null id stays null, and an empty table gives no pieces. Other
+    columns are not read.
     """
     shares = dict(shares or {})
     if window < 1 or min(shares.values(), default=1) <= 0 or sum(shares.values()) > 1 + 1e-9:
@@ -142,16 +157,22 @@ def pack_mixture(
     )
     encoded = _encode(texts, vocabulary, end_id)
 
-    source, tokens = F.col("source"), F.sum("doc_tokens").alias("tokens")
-    sources = encoded.where(source.isNotNull()).groupBy(source).agg(tokens)
-    ranked = sources.orderBy(source.isin(list(shares)).desc(), F.desc("tokens"), source)
-    queues = dict(ranked.limit(len(shares) + max_queues).collect())
-    pooled = (encoded.agg(tokens).first().tokens or 0) - sum(queues.values())
-    mixture = Mixture.of([*queues.values(), pooled], [*map(shares.get, queues), None], window)
-
+    source, lane = F.col("source"), F.to_json(F.array("source")).alias("lane")
+    sources = settle(encoded.groupBy(source).agg(F.sum("doc_tokens").alias("tokens")))
+    queues = dict(sorted(sources.where(source.isin(list(shares))).collect()))
     number = F.array_position(F.lit(list(queues)).cast("array<string>"), source)
-    queued = encoded.withColumn("queue", F.when(number > 0, number - 1).otherwise(len(queues)))
-    lined_up = in_shuffled_order(queued, "queue", ["ticket", "source"], F.col("doc_tokens"))
+    queue = F.when(number > 0, number - 1).otherwise(len(queues))
+    others = sources.where(queue == len(queues)).select(lane, "tokens")
+    count, pooled = others.agg(F.count("*"), F.sum("tokens")).first()
+    mixture = Mixture.of([*queues.values(), pooled or 0], [*map(shares.get, queues), None], window)
+
+    queued = encoded.select("*", lane, queue.alias("queue"))
+    lined_up = in_shuffled_order(queued, "lane", ["ticket", "source"], F.col("doc_tokens"))
+    if count > 1:
+        paths = broadcast_if_small(settle(paths_of(others, count)))
+        lined_up = lined_up.join(paths, "lane", "left")
+    else:
+        lined_up = lined_up.withColumn("path", F.lit(None).cast(PATH))
     id_type = vocabulary.id_type(end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
