@@ -10,11 +10,12 @@ cosine to expect at each length, and a text is rejected when it falls far short
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,13 +28,15 @@ from plugtrace.llm.batches import (
     text_function,
     text_of,
 )
-from plugtrace.llm.tables import uniform
+from plugtrace.llm.tables import fingerprint, store, uniform
 from plugtrace.llm.words import BLOCK_CHARACTERS, Runs, all_characters, code_points, word_characters
+from plugtrace.operators.ordered import number_rows
+from plugtrace.runtime import broadcast_if_small, settle
 
 UNDETERMINED = "und"
 
-# With the number of features, this bounds a model at 128 MB.
-MAX_CENTROIDS = 1024
+# With the number of features, this bounds what is collected and broadcast at once at 32 MB.
+CENTROIDS_PER_BLOCK = 256
 
 _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
@@ -127,6 +130,27 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, _VERDICT_FIELDS)
 
 
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """A model with more centroids than one block holds. They stay in a table, by ``block``."""
+
+    idf: np.ndarray
+    centroids: DataFrame
+    blocks: int
+
+
+Model = LanguageModel | StoredLanguageModel
+
+
+def _collect(idf: np.ndarray, centroids: DataFrame) -> LanguageModel:
+    fitted = centroids.toArrow().sort_by([("lang", "ascending"), ("cluster", "ascending")])
+    if not len(fitted):
+        nowhere = np.zeros((_FEATURES, 1), np.float32)
+        return LanguageModel(idf, nowhere, np.array([UNDETERMINED], object), np.zeros(1))
+    matrix = np.ascontiguousarray(matrix_of(fitted["at"]).T)
+    return LanguageModel(idf, matrix, fitted["lang"].to_numpy(), fitted["noise"].to_numpy())
+
+
 def _inverse_frequencies(texts: DataFrame, total: int) -> np.ndarray:
     """Count in how many texts each feature occurs; a task sends one row per feature at most."""
 
@@ -142,7 +166,7 @@ def _inverse_frequencies(texts: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + uses))).astype(np.float32)
 
 
-def _fit_centroids(sample: DataFrame, idf: np.ndarray, clusters: int) -> pa.Table:
+def _fit_centroids(sample: DataFrame, idf: np.ndarray, clusters: int) -> DataFrame:
     """Cluster each language's sample in a task of its own, as vectors of bounded size."""
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,14 +185,13 @@ def _fit_centroids(sample: DataFrame, idf: np.ndarray, clusters: int) -> pa.Tabl
         cosines = _cosines(features, weights, centroids).max(axis=1)
         noise = max(0.0, float(np.median(rows["letters"].to_numpy() * (cosines**-2.0 - 1))))
         count = centroids.shape[1]
-        return pa.table(
-            {"lang": rows["lang"][:count], "noise": [noise] * count, "at": rows_array(centroids.T)}
-        )
+        names = {"lang": rows["lang"][:count], "cluster": np.arange(count)}
+        return pa.table({**names, "noise": [noise] * count, "at": rows_array(centroids.T)})
 
     schema = "lang string, draw double, letters long, features array<int>, weights array<float>"
     vectors = map_batches(sample, vectorize, schema).where("letters > 0")
-    fitted = vectors.groupBy("lang").applyInArrow(fit, "lang string, noise double, at array<float>")
-    return fitted.toArrow().sort_by("lang")
+    schema = "lang string, cluster long, noise double, at array<float>"
+    return settle(vectors.groupBy("lang").applyInArrow(fit, schema))
 
 
 def fit_languages(
@@ -177,8 +200,8 @@ def fit_languages(
     sample_per_language: int = 1000,
     text_column: str = "text",
     language_column: str = "lang",
-) -> LanguageModel:
-    """Learn up to ``clusters`` centroids for every language that labels a text.
+) -> Model:
+    """Learn up to ``clusters`` centroids for every language that labels a text, however many.
 
     Document frequencies cover all labelled rows. Centroids are fitted on at most
     ``sample_per_language`` distinct whole texts of each language, drawn by their hash. Rows with
@@ -188,51 +211,68 @@ def fit_languages(
     texts = documents.select(
         F.col(language_column).cast("string").alias("lang"), text_of(text_column).alias("text")
     ).where(F.col("lang").isNotNull())
-    counted = texts.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
-    languages = counted.limit(MAX_CENTROIDS + 1).collect()
-    sizes = {language: distinct for language, _, distinct in languages}
-    if len(sizes) * clusters > MAX_CENTROIDS:
-        raise ValueError(f"languages times clusters must not exceed {MAX_CENTROIDS}")
-    idf = _inverse_frequencies(texts, sum(rows for _, rows, _ in languages))
-
-    rates = F.map_from_arrays(
-        F.lit(list(sizes)).cast("array<string>"),
-        F.lit([2 * sample_per_language / size for size in sizes.values()]).cast("array<double>"),
-    )
-    drawn = texts.withColumn("draw", uniform("text")).where(F.col("draw") < rates[F.col("lang")])
+    rate = (2 * sample_per_language / F.approx_count_distinct("text")).alias("rate")
+    languages = settle(texts.groupBy("lang").agg(F.count("*").alias("rows"), rate))
+    idf = _inverse_frequencies(texts, languages.agg(F.sum("rows")).first()[0] or 0)
+
+    rated = texts.join(broadcast_if_small(languages), "lang").withColumn("draw", uniform("text"))
+    drawn = rated.where("draw < rate").select("lang", "text", "draw")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = drawn.distinct().withColumn("place", place).where(f"place <= {sample_per_language}")
 
     fitted = _fit_centroids(sample, idf, clusters)
-    if not len(fitted):
-        nowhere = np.zeros((_FEATURES, 1), np.float32)
-        return LanguageModel(idf, nowhere, np.array([UNDETERMINED], object), np.zeros(1))
-    centroids = np.ascontiguousarray(matrix_of(fitted["at"]).T)
-    return LanguageModel(idf, centroids, fitted["lang"].to_numpy(), fitted["noise"].to_numpy())
+    blocks = -(-fitted.count() // CENTROIDS_PER_BLOCK)
+    if blocks <= 1:
+        return _collect(idf, fitted)
+    places = number_rows(fitted.select("lang", "cluster"), [], ["lang", "cluster"], "place")
+    block = F.expr(f"(place - 1) DIV {CENTROIDS_PER_BLOCK}")
+    placed = fitted.join(places, ["lang", "cluster"]).withColumn("block", block)
+    return StoredLanguageModel(idf, settle(placed), blocks)
 
 
-def _verdict(documents: DataFrame, model: LanguageModel, tolerance: float, text: str) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def _verdict(shared: Broadcast, tolerance: float, text: str) -> Column:
     kind = "struct<lang_pred: string, score: double, rejected: boolean>"
     return text_function(lambda texts: shared.value.judge(texts, tolerance), kind)(text)
 
 
+def _judged(documents: DataFrame, model: Model, tolerance: float, text: str) -> DataFrame:
+    """Put each document's ``verdict`` beside its ``row``. A stored model takes a pass per block."""
+    broadcast, row = documents.sparkSession.sparkContext.broadcast, F.struct("*").alias("row")
+    if isinstance(model, LanguageModel):
+        return documents.select(row, _verdict(broadcast(model), tolerance, text).alias("verdict"))
+
+    content, passes = fingerprint(text_of(text)).alias("content"), []
+    for block in range(model.blocks):
+        shared = broadcast(_collect(model.idf, model.centroids.where(F.col("block") == block)))
+        verdict = _verdict(shared, tolerance, text).alias("verdict")
+        passes.append(store(documents.select(content, verdict), "language-verdicts"))
+        shared.unpersist()
+    nearest = F.min_by("verdict", F.struct(-F.col("verdict.score"), "verdict.lang_pred"))
+    verdicts = reduce(DataFrame.union, passes).groupBy("content").agg(nearest.alias("verdict"))
+    return documents.select(row, content).join(settle(verdicts), "content")
+
+
 def with_language(
-    documents: DataFrame, model: LanguageModel, tolerance: float = 0.5, text_column: str = "text"
+    documents: DataFrame, model: Model, tolerance: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """Add the nearest language ``lang_pred``, its cosine ``score``, and ``rejected``.
 
     A text is rejected if its cosine falls short of that expected at its length by the fraction
     ``tolerance`` or more. A null text or one without a letter is ``und``, scores 0 and is
     rejected. Ties go to the first language by name. Every row is judged by its whole text alone,
-    repeated or not, and an empty table stays empty. Nothing is shuffled.
+    repeated or not, and an empty table stays empty. Columns with the three names are replaced, and
+    all others stay. With a model of one block, nothing is shuffled.
     """
-    verdict = _verdict(documents, model, tolerance, text_column)
-    return documents.withColumns({name: verdict[name] for name in _VERDICT_FIELDS})
+    row = F.col("row")
+    for name in _VERDICT_FIELDS:
+        row = row.withField(name, F.col("verdict")[name])
+    judged = _judged(documents, model, tolerance, text_column)
+    return judged.select(row.alias("row")).select("row.*")
 
 
 def drop_unknown_languages(
-    documents: DataFrame, model: LanguageModel, tolerance: float = 0.5, text_column: str = "text"
+    documents: DataFrame, model: Model, tolerance: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """Keep the rows, with their own columns only, that ``with_language`` does not reject."""
-    return documents.where(~_verdict(documents, model, tolerance, text_column)["rejected"])
+    judged = _judged(documents, model, tolerance, text_column)
+    return judged.where(~F.col("verdict.rejected")).select("row.*")

@@ -1,8 +1,12 @@
 """Languages are told apart on unseen texts, and unknown ones are rejected."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from plugtrace.llm import language
 from plugtrace.llm.language import drop_unknown_languages, fit_languages, with_language
 from tests.llm.corpus import prose, table, with_clashing_columns
 
@@ -66,6 +70,59 @@ def test_filter_keeps_columns_and_repeated_rows(spark, model):
     assert with_language(rows, model).first().score > 0.5
 
 
+def plain_features(text):
+    """Hashed n-grams of a text without combining marks, counted one letter at a time."""
+    codes = [0, *(ord(c.lower()) if c.isalpha() else 0 for c in text or ""), 0]
+    features = Counter()
+    for before, letter, after in zip(codes, codes[1:], codes[2:]):
+        key = 0
+        for code, factor in zip((letter, before, after), language._MULTIPLIERS.tolist()):
+            key = (key + code) * factor % 2**32
+            features[key >> 17] += letter > 0
+    return +features
+
+
+def test_scores_equal_plain_tf_idf_cosines(spark):
+    rows = [row for row in training_rows() if row[1]]
+    holders = Counter(feature for text, _ in rows for feature in plain_features(text))
+
+    def unit(weights):
+        return Counter({f: w / math.hypot(*weights.values()) for f, w in weights.items()})
+
+    def vector(text):
+        features = plain_features(text)
+        idf = {f: 1 + math.log((1 + len(rows)) / (1 + holders[f])) for f in features}
+        return unit({f: (1 + math.log(count)) * idf[f] for f, count in features.items()})
+
+    centroids = {
+        label: unit(sum((vector(text) for text, own in set(rows) if own == label), Counter()))
+        for label in set(LABELS.values())
+    }
+    texts = [prose(500 + n, 5 + n, style) for n in range(5) for style in LABELS]
+    model = fit_languages(spark.createDataFrame(rows, LABELLED), clusters=1)
+    for row in judged(spark, model, texts):
+        own = vector(row.text)
+        score, label = max((sum(own[f] * at[f] for f in own), n) for n, at in centroids.items())
+        assert (row.lang_pred, row.score) == (label, pytest.approx(score, abs=1e-5))
+
+
+@pytest.mark.parametrize("block", [1, 256])
+def test_ties_go_to_the_first_name_within_and_across_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(language, "CENTROIDS_PER_BLOCK", block)
+    model = fit_languages(spark.createDataFrame([("same", name) for name in "cab"], LABELLED))
+    found = judged(spark, model, ["same", "same", None])
+    assert [row.lang_pred for row in found] == ["a", "a", "und"]
+
+
+def test_hundreds_of_languages_are_learned(spark):
+    # Each made-up language has three letters of its own.
+    letters = {f"l{n}": [chr(0x4E00 + 3 * n + step) for step in range(3)] for n in range(300)}
+    rows = [("".join(own * 9), name) for name, own in letters.items()]
+    model = fit_languages(spark.createDataFrame(rows, LABELLED))
+    found = judged(spark, model, ["".join(own[1:] + own * 4) for own in letters.values()])
+    assert [(row.lang_pred, row.rejected) for row in found] == [(name, False) for name in letters]
+
+
 def test_empty_tables(spark, model):
     untrained = fit_languages(spark.createDataFrame([], LABELLED))
     assert judged(spark, untrained, ["words"]) == [(0, "words", "und", 0.0, True)]
