@@ -1,9 +1,12 @@
 """Finding benchmark items in training text, even when they were edited or reworded in places.
 
-1. Every n-gram of an item is a seed. One pass over the corpus cuts out the passages around seeds.
+1. An item's rare n-grams are its seeds. One pass over the corpus cuts out the passages around them.
 2. Each distinct passage is joined to items on the seeds, and each pair is aligned word by word.
 3. The leaks are joined back to all documents that hold the passage.
 
+Rarity is measured among the items and never in the corpus, so copying a leak cannot hide it. Text
+that many items share, such as an instruction, is aligned through one of them and reported apart.
+
 Only the passages are shuffled. The benchmark may have any size: tasks know it only through a
 filter of bounded size, whose false hits fall away in the joins.
 """
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugtrace.llm.batches import (
@@ -47,22 +50,34 @@ _FILTER_PAGE_BYTES = 1 << 16
 # A reach is rounded up to a power of this base, so that its exponent fits in one byte.
 _REACH_BASE = 1.1
 
+_ALIGNED = (
+    f"digest {FINGERPRINT}, item long, item_id long, is_leak boolean, shared_words long, "
+    "score double, start long, end long"
+)
+
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What seeds an alignment, and how good that must be to count as a leak.
 
-    A seed has ``seed_words`` words. It serves however often the corpus or the benchmark has it,
-    so no text's verdict depends on the other texts.
+    A seed has ``seed_words`` words, and is rare if at most ``rare_items`` items hold it. An item
+    without such a seed takes its rarest. With ``None`` all are rare, which is the exhaustive search
+    and pairs a passage with every item that has a phrase in common with it.
 
     A leak earns ``min_score`` of the points of a verbatim copy. The points of ``enough_words``
     verbatim words always suffice. Those of fewer than ``min_words`` do only for a whole item.
+
+    ``min_words`` words in a row without a rare seed are shared text. An item's own words must add
+    the points that they would need as an item by themselves. Shared text alone contaminates a
+    document only from the points of ``enough_shared_words`` words, as a reading passage has them.
     """
 
     seed_words: int = 3
     min_score: float = 0.5
     min_words: int = 8
     enough_words: int = 13
+    rare_items: int | None = 16
+    enough_shared_words: int = 50
 
     def points_needed(self, item_words: int) -> float:
         """Return the points from which an alignment with an item of this length is a leak."""
@@ -156,6 +171,34 @@ def _read_items(items: DataFrame, search: LeakSearch) -> DataFrame:
     return store(hashed.withColumn("item", F.monotonically_increasing_id()), "benchmark")
 
 
+def _choose_seeds(items: DataFrame, search: LeakSearch) -> tuple[DataFrame, DataFrame]:
+    """Return the items with the places of their ``shared`` n-grams, and each item's seeds."""
+    every = items.select("item", "reach", F.explode(F.array_distinct("seeds")).alias("seed"))
+    is_common = F.col("count") > F.lit(search.rare_items)
+    common = settle(every.groupBy("seed").count().where(is_common))
+    if common.isEmpty():
+        return items.withColumn("shared", F.lit(None).cast("array<int>")), every
+
+    grams = items.select("item", "item_id", "reach", F.posexplode("seeds").alias("place", "seed"))
+    grams = grams.join(broadcast_if_small(common), "seed", "left")
+    in_item, is_rare = Window.partitionBy("item"), F.col("count").isNull()
+    grams = grams.withColumns(
+        {
+            "is_seed": is_rare | (F.row_number().over(in_item.orderBy("count", "place")) == 1),
+            "run": F.count_if(is_rare).over(in_item.orderBy("place")),
+        }
+    )
+    run_words = F.count("count").over(Window.partitionBy("item", "run")) + search.seed_words - 1
+    grams = settle(grams.withColumn("is_shared", ~is_rare & (run_words >= search.min_words)))
+
+    shared = grams.where("is_shared")
+    places = shared.groupBy("item").agg(F.collect_list("place").alias("shared"))
+    holders = shared.groupBy("seed").agg(F.min(F.struct("item_id", "item", "reach")).alias("first"))
+    seeds = grams.where("is_seed").select(*every.columns)
+    seeds = seeds.union(holders.select("first.item", "first.reach", "seed")).distinct()
+    return settle(items.join(places, "item", "left")), settle(seeds)
+
+
 def _passages(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFrame:
     """Cut out the words within reach of seeds. Stretches that overlap make one passage.
 
@@ -194,41 +237,53 @@ def _passages(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFra
     return store(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
 
 
-def _align(pairs: DataFrame, search: LeakSearch) -> DataFrame:
-    """Align each passage with its item, and keep the leaks with their places in the passage."""
+def _judge(
+    item: np.ndarray, shared: list[int] | None, passage: np.ndarray, search: LeakSearch
+) -> tuple[bool, int, float, int, int] | None:
+    """Return for a good alignment: whether it is a leak, its shared words, score, start and end."""
+    needed = search.points_needed(len(item))
+    if most_points(item, passage) < needed:
+        return None
+    points, item_end, end = smith_waterman(item, passage)
+    if points < needed:
+        return None
+    start = end - smith_waterman(item[:item_end][::-1], passage[:end][::-1])[2]
+    is_leak, shared_points = True, 0
+    if shared:
+        is_own = np.ones(len(item), bool)
+        is_own[np.add.outer(shared, np.arange(search.seed_words))] = False
+        shared_points = smith_waterman(np.where(is_own, ~item, item), passage[start:end])[0]
+        own_needed = max(1, search.points_needed(int(is_own.sum())))
+        is_leak = points == MATCH * len(item) or points - shared_points >= own_needed
+    return is_leak, shared_points // MATCH, points / (MATCH * len(item)), start, end
 
-    def leaks_in(batch: pa.RecordBatch) -> Iterator[tuple[int, float, int, int]]:
-        for row, (words, content) in enumerate(zip(batch["words"], batch["content"])):
-            item, passage = words.values.to_numpy(), np.frombuffer(content.as_py(), np.int64)
-            needed = search.points_needed(len(item))
-            if most_points(item, passage) < needed:
-                continue
-            points, item_end, end = smith_waterman(item, passage)
-            if points >= needed:
-                length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])[2]
-                yield row, points / (MATCH * len(item)), end - length, end
+
+def _align(pairs: DataFrame, search: LeakSearch) -> DataFrame:
+    """Align each passage with its item, and keep the good alignments with their places in it."""
+    names = "digest", "item", "item_id"
+    verdict = "is_leak", "shared_words", "score", "start", "end"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if found := list(leaks_in(batch)):
-                rows, scores, starts, ends = map(np.array, zip(*found))
-                names = {name: batch[name].take(rows) for name in ("digest", "item", "item_id")}
-                yield pa.record_batch({**names, "score": scores, "start": starts, "end": ends})
+            items = (words.values.to_numpy() for words in batch["words"])
+            texts = (np.frombuffer(content.as_py(), np.int64) for content in batch["content"])
+            shared = batch["shared"].to_pylist()
+            judged = [_judge(*pair, search) for pair in zip(items, shared, texts)]
+            if rows := [row for row, found in enumerate(judged) if found]:
+                named = {name: batch[name].take(rows) for name in names}
+                yield pa.record_batch(named | dict(zip(verdict, zip(*filter(None, judged)))))
 
     prepare_workers()
-    return pairs.select("digest", "item", "item_id", "words", "content").mapInArrow(
-        align, f"digest {FINGERPRINT}, item long, item_id long, score double, start long, end long"
-    )
+    return pairs.select(*names, "words", "shared", "content").mapInArrow(align, _ALIGNED)
 
 
 def _leaks(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Return for each contaminated ``key`` the number of its items and the best alignment."""
+    """Return the verdict of each ``key`` that holds an item or shared text."""
     named = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
-    items = _read_items(named, search)
-    seed = F.explode(F.array_distinct("seeds")).alias("seed")
-    seeds = items.select("item", "reach", seed)
+    items, seeds = _choose_seeds(_read_items(named, search), search)
     passages = _passages(texts, seeds, search)
 
+    seed = F.explode(F.array_distinct("seeds")).alias("seed")
     hits = passages.select("digest", "passage", seed).join(broadcast_if_small(seeds), "seed")
     pairs = hits.groupBy("digest", "item").agg(F.min("passage").alias("passage"))
     pairs = pairs.join(items, "item").join(passages.select("passage", "content"), "passage")
@@ -236,11 +291,15 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFr
     span = {f"{edge}_word": F.col("first_word") + F.col(edge) for edge in ("start", "end")}
     found = passages.select("key", "first_word", "digest").join(aligned, "digest").withColumns(span)
 
-    details = ["item_id", "score", "start_word", "end_word"]
-    best = F.min(F.struct(-F.col("score"), *details)).alias("best")
-    by_item = found.groupBy("key", "item").agg(best)
-    leaks = by_item.groupBy("key").agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
-    return settle(leaks.select("key", "n_items", *(f"best.{name}" for name in details)))
+    details, is_leak = ["item_id", "score", "start_word", "end_word"], F.col("is_leak")
+    counts = is_leak | (F.col("shared_words") >= search.enough_shared_words)
+    best = F.min(F.when(counts, F.struct(~is_leak, -F.col("score"), *details))).alias("best")
+    shared = F.max("shared_words").alias("shared_words")
+    by_item = found.groupBy("key", "item").agg(best, shared, F.max(is_leak).alias("is_leak"))
+    leaks = by_item.groupBy("key").agg(
+        F.count_if(is_leak).alias("n_items"), F.min("best").alias("best"), shared
+    )
+    return settle(leaks.select("*", *(f"best.{name}" for name in details)).drop("best"))
 
 
 def contamination(
@@ -254,23 +313,25 @@ def contamination(
 
     ``n_items`` counts the items found. The best gives ``item_id``, ``score`` (1 for a verbatim
     copy) and the words from ``start_word`` up to ``end_word``; ties go to the smallest item id,
-    then the earliest place. A clean row has score 0 and nulls for the rest.
+    then the earliest place. A clean row has score 0 and nulls for the rest. ``shared_words`` says
+    how much the row holds of text that many items share, whether it is clean or not.
 
     Whole texts are searched, however long. Null and empty texts are clean, and items shorter than
     a seed match nothing. Items with the same text count once. Each row is judged by its own text,
     even if its id is null or repeated. With an empty benchmark all rows are clean, and an empty
-    corpus gives no rows.
+    corpus gives no rows. Other columns are not read.
     """
     texts = keyed_texts(documents, id_column, text_column)
     leaks = _leaks(texts, benchmark, search)
     return texts.join(broadcast_if_small(leaks), "key", "left").select(
         "key.doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
+        F.col("score").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "item_id",
         F.coalesce("score", F.lit(0.0)).alias("score"),
         "start_word",
         "end_word",
+        F.coalesce("shared_words", F.lit(0)).alias("shared_words"),
     )
 
 
@@ -284,4 +345,5 @@ def drop_contaminated(
     """Keep the rows, with all their columns, that ``contamination`` finds clean."""
     leaks = _leaks(keyed_texts(documents, id_column, text_column), benchmark, search)
     rows = keyed_rows(documents, id_column, text_column)
-    return rows.join(broadcast_if_small(leaks.select("key")), "key", "left_anti").select("row.*")
+    tainted = broadcast_if_small(leaks.dropna(subset="score").select("key"))
+    return rows.join(tainted, "key", "left_anti").select("row.*")

@@ -1,5 +1,6 @@
 """Edited copies of benchmark items are found, and unrelated text is left alone."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from plugtrace.llm import decontamination
 from plugtrace.llm.decontamination import (
     GAP,
     MATCH,
@@ -112,7 +114,7 @@ def test_an_excerpt_that_many_items_share_leaks_them_all(spark):
     items = [f"{shared} {prose(n, 140, 'oo')}" for n in range(12)]
     texts = [around(shared, n) for n in range(11)]
     found = sorted(contamination(table(spark, texts), benchmark(spark, enumerate(items))).collect())
-    assert found == [(n, True, 12, 0, 0.3, 30, 90) for n in range(11)]
+    assert found == [(n, True, 12, 0, 0.3, 30, 90, 0) for n in range(11)]
 
 
 def test_repeated_leaks_with_lone_seeds_are_found_at_their_own_places(spark):
@@ -122,7 +124,7 @@ def test_repeated_leaks_with_lone_seeds_are_found_at_their_own_places(spark):
     leaks = [" ".join("x" if n in at else word for n, word in enumerate(words)) for at in replaced]
     texts = [f"{prose(n, n)} {prose(99, 150, 'oo')} {leak}" for leak in leaks for n in range(12)]
     found = sorted(contamination(table(spark, texts), benchmark(spark)).collect())
-    assert [row[-2:] for row in found] == [(150 + n, 189 + n) for n in range(12)] * 2
+    assert [row[5:7] for row in found] == [(150 + n, 189 + n) for n in range(12)] * 2
     assert [row.score for row in found] == pytest.approx(list(map(plain_score, texts)))
 
 
@@ -147,13 +149,60 @@ def test_stock_phrases_and_shared_templates_are_no_leaks(spark):
     assert [row.score for row in found] == pytest.approx([plain_score(t, items) for t in texts])
 
 
+def test_pairs_do_not_grow_with_the_items_that_share_a_phrase(spark, monkeypatch):
+    pairs, align, instruction = [], decontamination._align, prose(3000, words=15)
+
+    def count_pairs(rows, search):
+        pairs.append(rows.count())
+        return align(rows, search)
+
+    monkeypatch.setattr(decontamination, "_align", count_pairs)
+    texts = [around(phrase, n) for n in range(50) for phrase in ("which of the", instruction)]
+    for count in (100, 400):
+        own = [f"{prose(n, 9, 'oo')} which of the {prose(-n, 9, 'ru')}" for n in range(count)]
+        items = benchmark(spark, enumerate(f"{instruction} {question}" for question in own))
+        found = sorted(contamination(table(spark, texts), items).collect())
+        assert [(row.contaminated, row.shared_words) for row in found] == [(0, 0), (0, 15)] * 50
+    assert pairs == [50, 50]
+
+
+def test_items_of_a_template_leak_only_with_their_own_words(spark):
+    passage, template = prose(2000, words=60), "how many {} are left if ten of them are sold to {}"
+    fillings = [(f"thing{a}", f"name{b}") for a in range(20) for b in range(20)]
+    items = [template.format(*filling) for filling in fillings]
+    items += [f"{passage} {prose(n, 20, 'oo')}" for n in range(20)]
+    texts = [items[47], template.format("pears", "Kim"), passage, items[-1]]
+    corpus, known = table(spark, map(around, texts)), benchmark(spark, enumerate(items))
+    found = [row[1:4] for row in sorted(contamination(corpus, known).collect())]
+    assert found == [(True, 1, 47), (False, 0, None), (True, 0, 400), (True, 1, 419)]
+    assert [row.doc_id for row in drop_contaminated(corpus, known).collect()] == [1]
+
+
+def test_rare_seeds_find_what_aligning_every_edited_copy_finds(spark):
+    draw, instruction = random.Random(0), prose(3000, words=15)
+    questions = [f"{prose(n, 12, 'oo')} which of the {prose(-n, 15, 'oo')}" for n in range(1, 101)]
+    copies = [
+        " ".join("x" if draw.random() < share else word for word in question.split())
+        for share in (0.1, 0.2, 0.3, 0.4)
+        for question in questions
+    ]
+    leaks = {n for n, copy in enumerate(copies) if plain_score(copy, [questions[n % 100]])}
+    corpus = table(spark, [f"{instruction * (n % 2)} {copy}" for n, copy in enumerate(copies)])
+    items = benchmark(spark, enumerate(f"{instruction} {question}" for question in questions))
+    found = {row.doc_id for row in contamination(corpus, items).where("contaminated").collect()}
+    assert len(leaks) > 300 and len(found & leaks) >= 0.99 * len(leaks)
+    exhaustive = contamination(corpus, items, LeakSearch(rare_items=None)).where("contaminated")
+    assert found <= {row.doc_id for row in exhaustive.collect()}
+
+
 def test_places_ties_and_odd_rows(spark):
     long = f"{prose(1, words=50_000)} {ITEMS[2]} {prose(2, words=900)} {ITEMS[0]} {ITEMS[2]}"
     items = [(9, ITEMS[0]), (7, ITEMS[2]), (8, ITEMS[2]), (1, None), (2, "x"), (None, ITEMS[4])]
     texts = [long, ITEMS[4], *ODD_TEXTS]
     found = sorted(contamination(table(spark, texts), benchmark(spark, items)).collect())
-    assert found[:2] == [(0, True, 2, 7, 1.0, 50_000, 50_040), (1, True, 1, None, 1.0, 0, 14)]
-    assert found[2:] == [(n, False, 0, None, 0.0, None, None) for n in range(2, len(texts))]
+    assert found[0] == (0, True, 2, 7, 1.0, 50_000, 50_040, 0)
+    assert found[1] == (1, True, 1, None, 1.0, 0, 14, 0)
+    assert found[2:] == [(n, False, 0, None, 0.0, None, None, 0) for n in range(2, len(texts))]
 
 
 def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
