@@ -113,10 +113,10 @@ def embedding_components(
     reaches the threshold. ``n_links`` counts a row's direct links, ``component_id`` is the
     smallest id that links lead to, and the row with that id is kept.
 
-    A row links with nothing if its group is null, or if its vector is null, empty, zero, or holds
-    a null or non-finite number. Vectors of different lengths do not link. Repeated rows count as
+    A row links with nothing if its group is null, or if its vector is null, empty, zero, or holds a
+    null or non-finite number. Vectors of different lengths do not link. Repeated rows count as
     vectors of their own and get the same answer. A row with a null id links like any other but is
-    never kept. An empty table gives no rows.
+    never kept. An empty table gives no rows. Other columns are not read.
     """
     group = F.col(group_column) if group_column else F.lit(0)
     vector = F.col(vector_column)

@@ -27,6 +27,9 @@ from plugtrace.runtime import broadcast_if_small, settle
 # What a text counts for in a tile beyond its bytes, which bounds the texts in a tile as well.
 _TEXT_OVERHEAD_BYTES = 1024
 
+# Two strips of this size stay well below the 65,536 texts that one batch can number.
+_MAX_TILE_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class CopySearch:
@@ -42,6 +45,10 @@ class CopySearch:
     rows: int = 6
     tile_bytes: int = 1 << 20
 
+    def __post_init__(self) -> None:
+        if not 0 < self.tile_bytes <= _MAX_TILE_BYTES:
+            raise ValueError(f"tile_bytes must lie from 1 to {_MAX_TILE_BYTES}")
+
     def buckets_of(self, texts: pa.Array) -> pa.Array:
         """Return the bucket of each text in every band."""
         return rows_array(band_keys(self.shingling.sets_of(texts), self.bands, self.rows))
@@ -152,10 +159,10 @@ def copy_classes(
     Texts are linked when the weighted Jaccard similarity of their shingles reaches the threshold,
     and a class is all that chains of links connect. Its id is its smallest document id.
 
-    Whole texts are compared, however long. One too short for a shingle is like those with the
-    same words, and one without words only like itself; null is empty. A null id ranks last. Rows
-    with one id are judged by their own texts, ties go by a hash of the text, and repeated rows
-    all get the same answer. An empty table gives no rows.
+    Whole texts are compared, however long. One too short for a shingle is like those with the same
+    words, and one without words only like itself; null is empty. A null id ranks last. Rows with
+    one id are judged by their own texts, ties go by a hash of the text, and repeated rows all get
+    the same answer. An empty table gives no rows. Other columns are not read.
     """
     return _survivors(keyed_texts(documents, id_column, text_column), search).select(
         "key.doc_id",

@@ -148,7 +148,8 @@ def with_quality(documents: DataFrame, forest: Forest, text_column: str = "text"
     """Add ``score``, the probability that a text would be labelled 1. Nothing is shuffled.
 
     Every row is scored by its whole text alone, however long, and repeated or not. A null text
-    scores as an empty one, whose statistics are all 0. An empty table stays empty.
+    scores as an empty one, whose statistics are all 0. An empty table stays empty. A column of that
+    name is replaced, and all others stay.
     """
     return documents.withColumn("score", _score(forest, text_column))
 

@@ -95,9 +95,9 @@ def write_records(
     A repeated task writes the same bytes, and the index is committed last. All executors must
     reach ``folder``; one that holds a dataset already is refused.
 
-    A null or empty text is a record of ``end_id`` alone. Null ids come first. Every repeated row
-    is a record of its own, and rows with one id are ordered by a hash of their text. An empty
-    table gives an empty index and no files.
+    A null or empty text is a record of ``end_id`` alone. Null ids come first. Every repeated row is
+    a record of its own, and rows with one id are ordered by a hash of their text. An empty table
+    gives an empty index and no files. Other columns are not read.
     """
     folder = _qualified(documents.sparkSession, folder)
 

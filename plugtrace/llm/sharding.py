@@ -36,7 +36,8 @@ def with_shards(
 
     Rows with the same key, null included, share a shard and get a slot each. The columns ``ties``
     order them and spread a frequent key over many tasks; rows equal in those too get consecutive
-    slots. Texts play no part, whatever their length. An empty table stays empty.
+    slots. Texts play no part, whatever their length. An empty table stays empty. Columns with the
+    added names are replaced, and all others stay.
     """
     placed = rows.select(
         F.struct("*").alias("row"),

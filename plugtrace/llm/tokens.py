@@ -223,8 +223,9 @@ def with_token_counts(
 
     No special token is added, and nothing is truncated or padded; the string of a special token
     inside a text counts as that token. Null and empty texts count 0. A long text is encoded
-    ``batch_bytes`` at a time, except for a stretch without any safe boundary. Every row is
-    counted by itself, repeated or not, and an empty table stays empty.
+    ``batch_bytes`` at a time, except for a stretch without any safe boundary. Every row is counted
+    by itself, repeated or not, and an empty table stays empty. A column of that name is replaced,
+    and all others stay.
     """
 
     def count(texts: pa.Array) -> pa.Array:

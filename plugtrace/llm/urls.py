@@ -148,7 +148,8 @@ def with_url_verdicts(
 
     Where no rule fits, ``verdict`` is ``block`` for a chance above one half and else ``allow``.
     Null, empty and malformed URLs are judged by the intercept alone, and long ones as a whole.
-    Every row is judged by itself, repeated or not, and an empty table stays empty.
+    Every row is judged by itself, repeated or not, and an empty table stays empty. Columns with the
+    added names are replaced, and all others stay.
     """
     chance = text_function(model.block_chances, "double")("host", "path")
     learned = F.when(F.col("block_chance") > 0.5, BLOCK).otherwise(ALLOW)

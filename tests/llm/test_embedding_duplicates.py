@@ -1,10 +1,13 @@
 """Lattice decoding is exact, and links and components match those of comparing all pairs."""
 
+import math
+
 import numpy as np
 import pytest
 
 from plugtrace.llm.embedding_duplicates import NeighbourSearch, embedding_components
 from plugtrace.llm.lattice import LatticeHash, e8_roots, nearest_e8
+from plugtrace.llm.queries import embedding_duplicates
 from tests.llm.corpus import smallest_reachable
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -84,3 +87,19 @@ def test_extreme_scales_and_null_or_repeated_ids(spark):
 
 def test_empty_table(spark):
     assert components(spark, []) == []
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    # The norm of the second vector is exactly 1.25.
+    rows, cosine = [(0, [1.0, 0.0], 1), (1, [1.0, 0.75], 1)], 1 / 1.25
+    for threshold, links in ((cosine, 1), (np.nextafter(cosine, 1), 0)):
+        found = components(spark, rows, NeighbourSearch(threshold, LatticeHash(width=50)))
+        assert [row.n_links for row in found] == [links] * 2
+
+
+def test_the_job_links_close_vectors_of_one_label(spark, tmp_path):
+    angles = {0: (0, 1), 1: (0.15, 1), 2: (0.3, 1), 3: (0.52, 1), 4: (0, 2)}
+    rows = [(n, [math.cos(angle), math.sin(angle)], label) for n, (angle, label) in angles.items()]
+    spark.createDataFrame(rows, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(embedding_duplicates(spark, str(tmp_path)).collect())
+    assert [row[1:3] for row in found] == [(1, 0), (2, 0), (1, 0), (0, 3), (0, 4)]

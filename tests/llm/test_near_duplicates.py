@@ -10,6 +10,7 @@ import pytest
 
 from plugtrace.llm.dart_minhash import Shingling, paired_similarity, signatures
 from plugtrace.llm.near_duplicates import CopySearch, copy_classes, drop_copies
+from plugtrace.llm.queries import near_duplicate_classes
 from tests.llm.corpus import (
     DOCUMENTS,
     edited,
@@ -93,3 +94,15 @@ def test_one_row_stays_despite_null_and_repeated_ids(spark):
 
 def test_empty_table(spark):
     assert copy_classes(table(spark, [])).collect() == []
+
+
+def test_the_job_gives_the_classes_of_comparing_all_pairs(spark, tmp_path):
+    texts = tangled_texts()[:60]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = near_duplicate_classes(spark, str(tmp_path)).select("doc_id", "class_id")
+    assert dict(found.collect()) == plain_classes(texts)
+
+
+def test_tiles_too_large_to_number_are_refused_at_once():
+    with pytest.raises(ValueError, match="tile_bytes"):
+        CopySearch(tile_bytes=1 << 30)

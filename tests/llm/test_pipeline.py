@@ -72,3 +72,9 @@ def test_stage_by_stage(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_snapshot(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:2]])
+def test_without_anything_to_learn_from_a_classifier_keeps_no_row(spark, tmp_path, stage):
+    docs = write_snapshot(spark, tmp_path, [(7000, prose(1), None, None)])
+    assert stage(spark, docs, str(tmp_path)).collect() == []

@@ -105,3 +105,29 @@ def test_empty_tables(spark, forest):
     untrained = fit_quality(table(spark, []), spark.createDataFrame([], LABELS))
     assert with_quality(table(spark, ["text"]), untrained).first().score == 0.5
     assert with_quality(table(spark, []), forest).collect() == []
+
+
+def test_histogram_splits_equal_those_of_trying_every_cut():
+    random, boosting = np.random.default_rng(3), Boosting(trees=4, depth=2)
+    rows = random.integers(0, 12, (400, 3)).astype(float)
+    labels = (rows[:, 0] + 6 * (rows[:, 2] > 7) + random.normal(0, 2, 400) > 7).astype(float)
+
+    def grow(inside, depth, slopes, curvatures):
+        def step(part):
+            return slopes[part].sum() / (curvatures[part].sum() + boosting.penalty)
+
+        def worth(*parts):
+            return sum(step(part) * slopes[part].sum() for part in parts)
+
+        sides = [column <= cut for column in rows.T for cut in range(11)]
+        best = max(([inside & left, inside & ~left] for left in sides), key=lambda two: worth(*two))
+        if depth and worth(*best) - worth(inside) >= boosting.min_gain:
+            return sum(grow(part, depth - 1, slopes, curvatures) for part in best)
+        return inside * boosting.learning_rate * step(inside)
+
+    forest = boosting.fit(rows, labels)
+    margins = np.full(400, forest.prior)
+    for _ in range(boosting.trees):
+        chances = sigmoid(margins)
+        margins += grow(np.ones(400, bool), 2, labels - chances, chances * (1 - chances))
+    assert forest.predict(rows) == pytest.approx(sigmoid(margins))

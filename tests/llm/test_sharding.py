@@ -1,8 +1,10 @@
 """Shards follow their weights, and a change of weights moves no row needlessly."""
 
+import math
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from plugtrace.llm.sharding import moved_rows, shard_of, with_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
@@ -21,6 +23,23 @@ def assert_gapless(rows):
     assert places == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
 
 
+def plain_shard(key, weights):
+    """The highest bidder. Spark hashes columns in turn, each with the hash so far as its seed."""
+    hashed = xxh64_intdigest(str(key), 42).to_bytes(8, "little")
+
+    def bid(shard):
+        draw = xxh64_intdigest(shard.to_bytes(4, "little"), xxh64_intdigest(hashed, 42))
+        return -weights[shard] / math.log(((draw >> 12) + 0.5) / 2**52)
+
+    return max(range(len(weights)), key=bid)
+
+
+def test_shards_equal_those_of_bidding_one_key_at_a_time(keys):
+    weights = [1, 2.5, 0, 4, 1]
+    found = sorted(keys.select("doc_id", shard_of("doc_id", weights)).collect())
+    assert found == [(key, plain_shard(key, weights)) for key in range(KEYS)]
+
+
 def test_sizes_follow_the_weights_and_slots_have_no_gaps(keys):
     rows = with_shards(keys, [1, 3, 0, 4]).collect()
     shares = {shard: size / KEYS for shard, size in Counter(row.shard for row in rows).items()}

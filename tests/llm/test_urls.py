@@ -1,11 +1,17 @@
 """Rules decide first, and a model learned from labelled URLs decides the rest."""
 
+import math
 import random
+import re
+from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from plugtrace.llm.queries import URL_RULES
+from plugtrace.llm.queries import URL_RULES, url_verdicts
 from plugtrace.llm.urls import fit_url_model, with_rules, with_url_verdicts
+from plugtrace.llm.words import GOLDEN, mix
 from tests.llm.corpus import with_clashing_columns
 
 LABELLED = "url string, verdict string"
@@ -46,6 +52,45 @@ def model(spark):
     return fit_url_model(with_clashing_columns(spark.createDataFrame(rows, LABELLED)), 200)
 
 
+def plain_ruling(url):
+    """The host, path, rule and verdict of a URL in ASCII."""
+    host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.lower(), slash + rest
+    domains = [host.split(".", dots)[-1] for dots in range(host.count(".") + 1)]
+    fitting = [rule for rule in URL_RULES if any((d + path).startswith(rule) for d in domains)]
+    rule = max(fitting, key=len, default=None)
+    return host, path, rule, URL_RULES.get(rule)
+
+
+def plain_chance(weights, host, path):
+    def scramble(value):
+        return int(mix(np.array([value % 2**64], np.uint64))[0])
+
+    features = Counter()
+    for part, text in enumerate((f"{host}\n", f"{path}\n"), start=1):
+        codes = [scramble(ord(character) | part << 32) for character in text]
+        grams = [codes[n : n + size] for size in (3, 4, 5) for n in range(len(text) - size + 1)]
+        hashes = [sum(c * int(GOLDEN) ** n for n, c in enumerate(gram[::-1])) for gram in grams]
+        features.update(scramble(value) >> 48 for value in hashes)
+    values = {feature: 1 + math.log(count) for feature, count in features.items()}
+    margin = sum(weights[f] * value / math.hypot(*values.values()) for f, value in values.items())
+    return 1 / (1 + math.exp(-margin - weights[-1]))
+
+
+def test_chances_equal_those_of_scoring_one_ngram_at_a_time(spark, model):
+    urls = [row[:1] for row in RULED + labelled_urls(20, seed=2)]
+    for row in with_url_verdicts(spark.createDataFrame(urls, "url string"), {}, model).collect():
+        assert row.block_chance == pytest.approx(plain_chance(model.weights, row.host, row.path))
+
+
+def test_the_job_applies_the_rules_to_every_sample_page(spark, sample_data):
+    folder = sample_data / "sf0.01"
+    pages = pq.read_table(folder / "pages.parquet").sort_by("page_id")["url"].to_pylist()
+    for row, url in zip(sorted(url_verdicts(spark, str(folder)).collect()), pages, strict=True):
+        *ruling, verdict = plain_ruling(url)
+        assert row[1:5] == (*ruling, verdict or ("block" if row.block_chance > 0.5 else "allow"))
+
+
 def test_hosts_paths_and_rules(spark):
     pages = spark.createDataFrame([row[:1] for row in RULED], "url string")
     assert with_rules(pages, URL_RULES).collect() == RULED
