@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the snapshot
 folder with the labels and the benchmark. All but the last return their input's columns unchanged,
-extra ones included, and an empty table passes through all of them.
+extra ones included, and an empty table passes through all of them. All read whole texts, however
+long. Repeated rows are judged alike and stay, until ``remove_copies`` keeps one of them.
 
     spark-submit corpus_pipeline.py SNAPSHOT OUTPUT
 """
@@ -38,7 +39,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of exact and near copies."""
+    """Keep one row, that with the smallest id, of each group of exact and near copies.
+
+    Null and empty texts are copies of each other, and so are repeated rows. A null id ranks last.
+    """
     return drop_copies(docs)
 
 
@@ -48,7 +52,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's ids into pieces of windows that mirror the mixture of sources."""
+    """Cut every row's ids into pieces of windows that mirror the mixture of sources.
+
+    A null or empty text is its end id alone, a long one spans several windows, and a null source
+    is a source like any other.
+    """
     return pack_for_training(docs)
 
 
