@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,3 +36,16 @@ def once(value: Column) -> Column:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` mentions it, even inside a branch."""
     return F.transform(F.array(value), body)[0]
+
+
+def bind_analyzed(text: Column, body: Callable[[Column], Column]) -> Column:
+    """Like ``bind``, for a ``body`` that mentions nothing but the text, which is analyzed now.
+
+    Spark passes over a whole expression several times for each level of nested lambdas, and would
+    do so again in every query and batch. Within a ``reusable`` expression, that happens only once.
+    """
+    spark = SparkSession.active()
+    trial = spark.range(0).select(F.transform(F.array(F.lit(None).cast("string")), body))
+    function = trial._jdf.queryExecution().analyzed().expressions().head().child().function()
+    columns = getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils")
+    return F.call_function("transform", F.array(text), Column(columns.column(function)))[0]

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plugtrace.functions.canonical import canonical_spelling
-from plugtrace.functions.evaluation import bind, reusable
+from plugtrace.functions.evaluation import bind, bind_analyzed, reusable
 from plugtrace.functions.json_values import (
     Members,
     as_integer,
@@ -56,48 +56,48 @@ USUAL_MEMBERS = {
 class Field:
     """A typed column: how to read it, and which members of a payload or a sample it needs.
 
-    ``read`` takes the parsed payload and the list of all its samples. ``special_members`` are
-    parsed as they say and not as usual, so they cannot be read along with ``canonical_payload``.
+    ``read`` takes the parsed payload, the list of all its samples, and its text. Fields with
+    ``special_members``, which are not parsed as usual, cannot be read with ``canonical_payload``.
     """
 
-    read: Callable[[Column, Column], Column]
+    read: Callable[[Column, Column, Column], Column]
     members: tuple[str, ...] = ()
     sample_members: Members = field(default_factory=dict)
     special_members: Members = field(default_factory=dict)
 
 
 def _member(name: str, convert: Callable[[Column], Column]) -> Field:
-    return Field(lambda body, _: convert(body[name]), (name,))
+    return Field(lambda body, *_: convert(body[name]), (name,))
 
 
 def _special_text(name: str, path: str = "$") -> Field:
-    def read(body: Column, _: Column) -> Column:
+    def read(body: Column, *_: Column) -> Column:
         return as_string(F.try_variant_get(body[name], path, "variant"))
 
     return Field(read, special_members={name: "variant"})
 
 
-def _payload_time(body: Column, _: Column) -> Column:
+def _payload_time(body: Column, *_: Column) -> Column:
     stated = body["timestamp"]
     return parse_time(F.when(stated != "", stated).otherwise(body["currentTime"]))
 
 
-def _meter_time(body: Column, _: Column) -> Column:
+def _meter_time(body: Column, *_: Column) -> Column:
     return F.get(F.array_compact(F.transform(body["meterValue"]["timestamp"], parse_time)), 0)
 
 
-def _first_context(_: Column, samples: Column) -> Column:
+def _first_context(_body: Column, samples: Column, _text: Column) -> Column:
     return as_string(F.get(F.array_compact(samples), 0)["context"])
 
 
-def _canonical_payload(body: Column, _: Column) -> Column:
-    return canonical_spelling(F.col("payload"), body, USUAL_MEMBERS)
+def _canonical_payload(body: Column, _: Column, text: Column) -> Column:
+    return canonical_spelling(text, body, USUAL_MEMBERS)
 
 
 def _measurand(name: str) -> Field:
     """The first sample of that name decides, even if its value is unreadable."""
 
-    def read(_: Column, samples: Column) -> Column:
+    def read(_body: Column, samples: Column, _text: Column) -> Column:
         index = F.array_position(samples["measurand"], name).cast("int") - 1
         return bind(F.get(samples, index)["value"], parse_number)
 
@@ -147,14 +147,15 @@ def read_fields(*names: str) -> Column:
     if sample:
         members |= _meter_values({name: sample[name] for name in SAMPLE_MEMBERS if name in sample})
 
-    def read(body: Column) -> Column:
+    def read(text: Column, body: Column) -> Column:
         def typed(samples: Column) -> Column:
-            return F.struct(*[FIELDS[name].read(body, samples).alias(name) for name in names])
+            return F.struct(*[FIELDS[name].read(body, samples, text).alias(name) for name in names])
 
         if not sample:
             return typed(F.lit(None))
         return bind(F.flatten(F.array_compact(body["meterValue"]["sampledValue"])), typed)
 
     payload = F.col("payload")
+    parsed = bind_analyzed(payload, lambda text: read_members(text, members, partial(read, text)))
     # Half of all payloads are empty, and need no parsing.
-    return F.when(F.octet_length(payload) >= len('{"":0}'), read_members(payload, members, read))
+    return F.when(F.octet_length(payload) >= len('{"":0}'), parsed)

@@ -23,19 +23,26 @@ def is_fault() -> Column:
     return F.coalesce((F.col("action") == STATUS_NOTIFICATION) & reports_error, F.lit(False))
 
 
-def _fault_reports(events: DataFrame) -> DataFrame:
-    reports = with_fields(of_action(events, STATUS_NOTIFICATION), *FAULT_FIELDS).where(is_fault())
-    return reports.withColumns({"fault_time": F.col("stated_time"), "day": utc_day("stated_time")})
+def _possible_faults(events: DataFrame) -> DataFrame:
+    """A cheap test before parsing: without escapes, a healthy report spells out its error code."""
+    payload = F.col("payload")
+    names_error = payload.rlike(rf'"errorCode"\s*+:(?!\s*+"{NO_ERROR}")')
+    return of_action(events, STATUS_NOTIFICATION).where(names_error | payload.contains("\\u"))
+
+
+def _fault_reports(typed: DataFrame, *extra_columns: str) -> DataFrame:
+    times = {"fault_time": F.col("stated_time"), "day": utc_day("stated_time")}
+    return typed.where(is_fault()).withColumns(times).select(*_FAULT_COLUMNS, *extra_columns)
 
 
 def fault_events(events: DataFrame) -> DataFrame:
     """Every fault report as it landed, replays included."""
-    return _fault_reports(events).select(*_FAULT_COLUMNS)
+    return _fault_reports(with_fields(_possible_faults(events), *FAULT_FIELDS))
 
 
 def digested_faults(events: DataFrame) -> DataFrame:
     """Every fault report, with a ``digest`` that is equal for its copies."""
-    return with_frame_digest(_fault_reports(events)).select(*_FAULT_COLUMNS, "digest")
+    return _fault_reports(with_frame_digest(_possible_faults(events), *FAULT_FIELDS), "digest")
 
 
 def distinct_faults(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ and in the feed. All functions take a DataFrame with a ``line_text`` column, bat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.functions.evaluation import bind, once, reusable
+from plugtrace.functions.evaluation import bind, bind_analyzed, once, reusable
 from plugtrace.functions.json_values import (
     EMPTY_OBJECT,
     STRING_PATTERN,
@@ -48,7 +48,7 @@ def _trim(text: Column | str) -> Column:
 
 @reusable
 def _parsed(name: str) -> Column:
-    return once(parse_strict(F.col(name)))
+    return once(bind_analyzed(F.col(name), parse_strict))
 
 
 def is_blank() -> Column:
@@ -106,7 +106,8 @@ def _as_sent() -> Column:
 
     def cut(skip: Column) -> Column:
         usual = F.array(F.substr(body, skip + 1, F.length(body) - skip - 1))
-        other = bind(split_items(body), lambda sent: F.array(sent[length - 1], sent[1], sent[2]))
+        all_items = bind_analyzed(body, split_items)
+        other = bind(all_items, lambda sent: F.array(sent[length - 1], sent[1], sent[2]))
         return F.when((skip > 0) & (F.size(items) == length), usual).otherwise(other)
 
     return bind(F.length(F.regexp_extract(body, _BEFORE_PAYLOAD, 0)), cut)
@@ -121,7 +122,7 @@ def _frame_column(name: str) -> Column:
         return F.when(own.rlike(_LONG_NUMBER), own).otherwise(read)
 
     if name == "payload":
-        text = bind(F.get(sent, 0), without_repeated_members)
+        text = bind_analyzed(F.get(sent, 0), without_repeated_members)
         return F.when(is_object(F.get(items, _length_of(kind) - 1)), text).otherwise(EMPTY_OBJECT)
     return {
         "charger_id": F.col("_sender"),

@@ -1,5 +1,7 @@
 """Reports on the fleet's daily statistics."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plugtrace.operators import fleet
@@ -14,7 +16,9 @@ from plugtrace.sources.warehouse import Warehouse
 
 def _daily(spark: SparkSession, folder: str, sites: DataFrame | None = None) -> DataFrame:
     events = raw_events(spark, folder)
-    return fleet.daily_stats(reconstruct_sessions(events), distinct_faults(events), sites)
+    # No statistic depends on a session's status, so the clock need not be read from the events.
+    sessions = reconstruct_sessions(events, now=datetime.now(UTC))
+    return fleet.daily_stats(sessions, distinct_faults(events), sites)
 
 
 def build_daily_stats(spark: SparkSession, folder: str) -> DataFrame:

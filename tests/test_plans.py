@@ -40,7 +40,7 @@ def test_typed_views_parse_once_without_a_shuffle(plan, events):
 
 def test_decoding_parses_once_without_a_shuffle(plan, spark, unruly_snapshot):
     text = plan(decode_frames(feed_lines(spark, unruly_snapshot.folder)))
-    assert text.count("parseJson(concat([, CASE WHEN Contains(_body") == 1
+    assert len(re.findall(r"array\(_body#\d+\), lambdafunction\(coalesce\(.*?parseJson", text)) == 1
     assert "Exchange" not in text and "Python" not in text
 
 
