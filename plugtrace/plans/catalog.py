@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plugtrace.operators.explorer import PREVIEW_ROWS, preview
 from plugtrace.runtime import no_rows
 from plugtrace.sources import files
+from plugtrace.sources.tables import ORIGIN
 from plugtrace.sources.warehouse import ARCHIVE_TABLE, SESSIONS_TABLE, Warehouse
 
 _PROFILE = (
@@ -24,7 +25,7 @@ def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     for name in files.visible_names(warehouse.spark, warehouse.root):
         path = f"{warehouse.root}/{name}"
         try:
-            tables[name] = warehouse.spark.read.parquet(path)
+            tables[name] = warehouse.spark.read.parquet(path).drop(ORIGIN)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise

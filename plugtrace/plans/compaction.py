@@ -81,14 +81,15 @@ def finish_compaction(archive: Table, before_adding: DataFrame | None = None) ->
 
 def _merge(archive: Table, bins: dict[date, int], target_bytes: int) -> None:
     aside, total = files.OwnFolder(archive.spark, archive.path), sum(bins.values())
-    _in_bins(archive, bins, target_bytes).drop("file_name").write.parquet(aside.path)
-    copy = archive.spark.read.parquet(aside.path)
+    path = f"{aside.path}/rows"
+    _in_bins(archive, bins, target_bytes).drop("file_name").write.parquet(path)
+    copy = archive.spark.read.parquet(path)
     expected = _fingerprints(archive, copy)
     # The days are listed anew, so this also notices rows that were added in the meantime.
     if _fingerprints(archive, archive.read(bins)) != expected:
         aside.remove()
         raise RuntimeError(f"the rows to merge differ from those in {archive.path}")
-    _journal(archive).write({"copy": aside.path, "bins": total, "days": list(map(str, bins))})
+    _journal(archive).write({"copy": path, "bins": total, "days": list(map(str, bins))})
     _swap_in(archive, copy, total, expected)
     aside.remove()
 

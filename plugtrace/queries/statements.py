@@ -1,9 +1,11 @@
 """The reports restated in DuckDB SQL, as an independent cross-check on a small snapshot.
 
 The statements expect the snapshot's tables as views, the time zone UTC, and landed payloads that
-are valid JSON without repeated keys. One file may build on others, named in its ``Uses`` line.
+are valid JSON without repeated keys. One file may build on others, named in its ``Uses`` line, and
+``<report over events>`` stands for a report that is given other rows as its ``raw_events``.
 """
 
+import re
 from importlib.resources import files
 
 _FOLDER = files("plugtrace.queries") / "sql"
@@ -28,4 +30,9 @@ def _parts(name: str) -> dict[str, str]:
 def statement(name: str) -> str:
     """One self-contained statement for the report of that name."""
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in _parts(name).items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    return re.sub(r"<(\w+) over (\w+)>", _nested, f"WITH {definitions}\nSELECT * FROM {name}")
+
+
+def _nested(found: re.Match) -> str:
+    report, events = found.groups()
+    return f"(WITH raw_events AS (FROM {events}) FROM ({statement(report)}))"
