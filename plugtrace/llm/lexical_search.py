@@ -36,6 +36,7 @@ _QUERIES_AT_ONCE = 256
 _TERMS_AT_ONCE = 512
 _LOOKUPS_AT_ONCE = 1 << 20
 _SEEDS_PER_RESULT = 2
+_HEATS = 32
 
 _INDEX = (
     f"keys array<{DOCUMENT_KEY}>, lengths array<long>, slices binary, term binary, holders long"
@@ -296,6 +297,19 @@ def _weigh(index: LexicalIndex, numbered: DataFrame) -> DataFrame:
     return store(queries, "weighted-queries")
 
 
+def _best(scores: DataFrame, count: int) -> DataFrame:
+    """Rank each query's highest scores.
+
+    Spark applies the limit within every task first. Their winners then meet in heats, so that no
+    task gets the winners of all others.
+    """
+    scores = scores.withColumn("heat", F.spark_partition_id() % _HEATS)
+    for keys in (["query", "heat"], ["query"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc_nulls_last("key.doc_id"))
+        scores = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return scores
+
+
 def search(
     index: LexicalIndex,
     queries: DataFrame,
@@ -324,19 +338,14 @@ def search(
     numbered = store(numbered, "queries")
     weighted = _weigh(index, numbered)
 
-    def best(scores: DataFrame, count: int) -> DataFrame:
-        # Spark applies this limit before the shuffle too, so a task sends ``count`` rows a query.
-        order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("key.doc_id"))
-        return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-
     def rank_exactly(candidates: DataFrame) -> DataFrame:
         wanted = candidates.groupBy("key").agg(F.collect_set("query").alias("queries"))
         texts = index.texts.join(store(wanted, "candidates"), "key")
         texts = texts.withColumn("size", F.length("text") + 8 * F.size("queries").cast("long"))
-        return best(scan_with_queries(texts, weighted, scorer.rescore, _SCORES, block_bytes), top)
+        return _best(scan_with_queries(texts, weighted, scorer.rescore, _SCORES, block_bytes), top)
 
     bounds = scan_with_queries(index.blocks, weighted, scorer.most_promising, _SCORES, block_bytes)
-    last = rank_exactly(best(bounds, scorer.seeds)).where(F.col("rank") == top)
+    last = rank_exactly(_best(bounds, scorer.seeds)).where(F.col("rank") == top)
     floored = weighted.join(last.select("query", F.col("score").alias("floor")), "query", "left")
     floored = store(floored.fillna(1, ["floor"]), "floored-queries")
 
