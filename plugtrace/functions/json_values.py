@@ -37,6 +37,20 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def bind_analyzed(text: Column, body: Callable[[Column], Column]) -> Column:
+    """Like ``bind``, for a ``body`` that mentions nothing but the text, which is analyzed now.
+
+    Spark passes over a whole expression several times for each level of nested lambdas, and would
+    do so again in every query and batch. Within a ``reusable`` expression, that happens only once.
+    """
+    spark = SparkSession.active()
+    allow_repeated_keys(spark)  # Analysis fixes this setting in the parsers.
+    trial = spark.range(0).select(F.transform(F.array(F.lit(None).cast("string")), body))
+    function = trial._jdf.queryExecution().analyzed().expressions().head().child().function()
+    columns = getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils")
+    return F.call_function("transform", F.array(text), Column(columns.column(function)))[0]
+
+
 def _seal(text: Column) -> Column:
     """A marker that the text cannot contain, since it is the text's own hash.
 

@@ -9,11 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plugtrace.functions.canonical import canonical_spelling
-from plugtrace.functions.evaluation import bind, bind_analyzed, reusable
+from plugtrace.functions.evaluation import bind, reusable
 from plugtrace.functions.json_values import (
     Members,
     as_integer,
     as_string,
+    bind_analyzed,
     read_members,
     struct_type,
 )

@@ -7,12 +7,13 @@ and in the feed. All functions take a DataFrame with a ``line_text`` column, bat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.functions.evaluation import bind, bind_analyzed, once, reusable
+from plugtrace.functions.evaluation import bind, once, reusable
 from plugtrace.functions.json_values import (
     EMPTY_OBJECT,
     STRING_PATTERN,
     allow_repeated_keys,
     as_integer,
+    bind_analyzed,
     is_object,
     parse_strict,
     split_items,

@@ -38,16 +38,18 @@ def is_session_frame() -> Column:
     return F.coalesce(action.isin(*SESSION_ACTIONS), F.col("transaction_id").isNotNull())
 
 
+def _may_link() -> Column:
+    return F.col("action").isNull() & may_have_member("transactionId")
+
+
 def may_be_session_frame() -> Column:
-    """The same for a raw event, as far as that can be told without parsing it."""
-    may_link = F.col("action").isNull() & may_have_member("transactionId")
-    return F.col("action").isin(*SESSION_ACTIONS) | may_link
+    """Whether a raw event can affect a session, as far as that shows without parsing it."""
+    return F.col("action").isin(*SESSION_ACTIONS) | _may_link()
 
 
 def boundary_frames(events: DataFrame) -> DataFrame:
     """Parse and settle the Starts, their replies and the Stops, without replays or payload text."""
-    may_link = F.col("action").isNull() & may_have_member("transactionId")
-    candidates = events.where(F.col("action").isin(START, STOP) | may_link)
+    candidates = events.where(F.col("action").isin(START, STOP) | _may_link())
     frames = dedup_frames(candidates, *_BOUNDARY_FIELDS).where(is_session_frame())
     return split_chargers(frames.drop("msg_type", "payload"))
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from plugtrace.functions.numbers import (
@@ -165,6 +166,15 @@ def test_an_oversized_member_costs_no_other_and_still_tells_payloads_apart(spark
     assert spelled[9:] == [*spelled[0:6:2], "{}", "{}", "{}"]
 
 
+def test_a_repeated_key_is_read_alike_whichever_session_is_active(spark):
+    payloads = frame_of(spark, [('{"idTag":{"x":1,"x":2},"idTag":"b"}',)], "payload string")
+    SparkSession(spark.sparkContext, spark._jsparkSession.newSession())
+    try:
+        assert with_fields(payloads, "model", "id_tag").first().id_tag == "b"
+    finally:
+        SparkSession(spark.sparkContext, spark._jsparkSession)
+
+
 def test_a_line_with_an_oversized_member_lands_as_sent(spark):
     payloads = [f'{{"connectorId":1,"x":{part}}}' for part in OVERSIZED]
     lines = frame_of(spark, [(f'c : [3,"u",{text}]',) for text in payloads], "line_text string")
