@@ -1,22 +1,22 @@
 """Keep sessions, readings and daily statistics current as frames arrive, however late.
 
-Each payload is parsed once, and distinct frames go into a ledger. As keyed state, the job keeps
-each connector's latest session as one running tally, each charger's last arrival, and the links
-that resolve Stops. A batch is traced with those alone, and writes only the keys that it changes.
+Each payload is parsed once, and distinct session frames go into a ledger. As keyed state, the job
+keeps each connector's latest session as one running tally, each charger's last arrival, the links
+that resolve Stops, and the faults. A batch needs those alone, and writes only the keys it changes.
 
 The ledger is read only for the chargers whose past has changed: a frame arrived out of order for
 its own charger, or outranks a copy that was counted before. Such a charger is traced anew.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plugtrace.functions.times import DAY, period_number, shifted, utc_day
+from plugtrace.functions.times import shifted, utc_day
 from plugtrace.operators.faults import is_fault
 from plugtrace.operators.fleet import daily_stats
 from plugtrace.operators.payloads import event_time, of_action
@@ -26,7 +26,6 @@ from plugtrace.operators.sessions import (
     as_tallies,
     finish_sessions,
     merge_tallies,
-    newest_time,
     restated_sessions,
     session_readings,
 )
@@ -34,18 +33,19 @@ from plugtrace.operators.tracing import SESSION_FIELDS, is_session_frame, trace_
 from plugtrace.protocol import METER_VALUES, START, STOP
 from plugtrace.runtime import broadcast_if_small, settle
 from plugtrace.schemas import ARRIVAL, CONNECTOR
+from plugtrace.sources.marks import Note
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
-from plugtrace.streaming.batches import Job, Ledger
+from plugtrace.streaming.batches import Job
 from plugtrace.streaming.dedup import leading_copies
 from plugtrace.streaming.links import resolve_new_stops
 from plugtrace.streaming.state import KeyedState
 
-# Roles, which divide the ledger: Starts and their replies, Stops and meter frames, fault reports,
-# and the frames that have moved the fleet's clock on.
+# Roles: Starts and their replies, and Stops and meter frames, which two divide the ledger; fault
+# reports; and the frames that have moved the fleet's clock on.
 _OPENING, _CHARGING, _FAULT, _CLOCK = "opening", "charging", "fault", "clock"
 
-# The ledger's files are sorted by shelf: a fault's day, or one of so many groups of chargers.
+# The ledger's files are sorted by shelf, which is one of so many groups of chargers.
 _CHARGER_SHELVES = 4_096
 
 _FRAMES = (
@@ -61,6 +61,7 @@ _STANDING = (
     "payload_time timestamp, event_count bigint, power_count bigint, power_sum double, "
     "peak_power double, first_register double, last_register double, end_time timestamp"
 )
+_FAULTS = "day date, digest binary, charger_id string, connector_id bigint"
 
 
 def refresh_gold(
@@ -109,12 +110,13 @@ class _Keeper:
         warehouse = self.job.warehouse
         ledger = self.job.ledger(batch_id, _FRAMES, "role", "shelf")
         state = KeyedState(self.job.part("standing"), _STANDING, (*CONNECTOR, "action"), batch_id)
-        batch = self.job.received(batch.withColumn("shelf", _shelf()))
-        ledger.add(batch)
-        new, ticks = batch.where(F.col("role").isin(_OPENING, _CHARGING)), ledger.earlier(_CLOCK)
+        shelf = F.pmod(F.xxhash64("charger_id"), F.lit(_CHARGER_SHELVES)).cast("int")
+        batch = self.job.received(batch.withColumn("shelf", shelf))
+        new = batch.where(F.col("role").isin(_OPENING, _CHARGING))
+        ledger.add(new)
         standing = settle(state.read())
         late = _late_frames(new, standing)
-        clock, late_shelves = _take_stock(batch.unionByName(ticks), late)
+        clock_before, clock, late_shelves = self._take_stock(batch, late, batch_id)
 
         still_open = of_action(standing, START).where(F.col("end_time").isNull())
         retraced, retraced_days = None, set()
@@ -134,7 +136,9 @@ class _Keeper:
         state.update(_changed_standing(new, tallies))
 
         sessions = finish_sessions(tallies.where("is_new"), clock, self.sites)
-        aged = restated_sessions(_possibly_active(warehouse.sessions.read(), ticks, clock), clock)
+        # Only later days can hold a session that is active before this batch or after it.
+        first_day = utc_day(shifted(F.least(clock_before, clock), -ACTIVE_SECONDS))
+        aged = restated_sessions(warehouse.sessions.read().where(F.col("day") >= first_day), clock)
         aged = aged.join(sessions, "start_event_id", "left_anti")
         if retraced is None:
             warehouse.sessions.upsert(sessions.unionByName(aged), ["start_event_id"])
@@ -144,7 +148,19 @@ class _Keeper:
         if self.readings:
             self._store_readings(session_readings(traced), retraced, retraced_days)
         if self.daily:
-            self._refresh_daily(ledger, batch, traced, retraced_days)
+            self._refresh_daily(batch, batch_id, traced, retraced_days)
+
+    def _take_stock(
+        self, batch: DataFrame, late: DataFrame, batch_id: int
+    ) -> tuple[Column, Column, list[int]]:
+        """The fleet's clock before and after a batch, and the shelves of its late frames."""
+        note = Note(self.job.warehouse.spark, f"{self.job.folder}/clock")
+        before = note.read().get(str(batch_id), dict.fromkeys(("payload_time", "ingest_ts")))
+        newest = [F.greatest(F.unix_micros(F.max(name)), F.lit(n)) for name, n in before.items()]
+        rows = batch.drop("shelf").unionByName(late.select("shelf"), allowMissingColumns=True)
+        *micros, shelves = rows.agg(*newest, F.collect_set("shelf")).first()
+        note.write({batch_id: before, batch_id + 1: dict(zip(before, micros))})
+        return _clock(*before.values()), _clock(*micros), shelves
 
     def _days_of(self, rows: DataFrame, time: Column) -> set[date]:
         return self.job.warehouse.daily.partitions_of(rows.select(utc_day(time).alias("day")))
@@ -164,17 +180,18 @@ class _Keeper:
         return frames.groupBy("digest").agg(leader).select("leader.*")
 
     def _refresh_daily(
-        self, ledger: Ledger, batch: DataFrame, traced: DataFrame, retraced_days: set[date]
+        self, batch: DataFrame, batch_id: int, traced: DataFrame, retraced_days: set[date]
     ) -> None:
         """Recompute the days that the batch bears on, which a repeated batch finds alike."""
         warehouse = self.job.warehouse
+        state = KeyedState(self.job.part("faults"), _FAULTS, ("day", "digest"), batch_id)
+        new_faults = batch.where(F.col("role") == _FAULT)
+        state.update(new_faults.withColumn("day", utc_day("payload_time")))
         times = traced.where("is_new").select("start_time").dropna()
-        times = times.union(batch.where(F.col("role") == _FAULT).select("payload_time"))
+        times = times.union(new_faults.select("payload_time"))
         days = retraced_days | self._days_of(times, F.col("start_time"))
 
-        shelves = [(day - date(1970, 1, 1)).days for day in days]
-        faults = _on_shelves(ledger.read(_FAULT), shelves).dropDuplicates(["digest"])
-        faults = faults.withColumn("day", utc_day("payload_time"))
+        faults = warehouse.daily.within(replace(state, batch_id=batch_id + 1).read(), days)
         rebuilt = daily_stats(warehouse.sessions.read(days), faults, self.sites)
         warehouse.daily.rebuild(rebuilt, days)
 
@@ -206,10 +223,9 @@ def _ledger_candidates(events: DataFrame) -> DataFrame:
     return frames.select(*kept, F.inline(entries)).dropna(subset=["role", "lateness"])
 
 
-def _shelf() -> Column:
-    group = F.pmod(F.xxhash64("charger_id"), F.lit(_CHARGER_SHELVES))
-    day = F.when(F.col("role") == _FAULT, period_number("payload_time", DAY))
-    return day.otherwise(group).cast("int")
+def _clock(payload_micros: int | None, arrival_micros: int | None) -> Column:
+    micros = arrival_micros if payload_micros is None else payload_micros
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
 def _on_shelves(frames: DataFrame, shelves: Collection[int]) -> DataFrame:
@@ -224,19 +240,6 @@ def _late_frames(new: DataFrame, standing: DataFrame) -> DataFrame:
     return new.join(horizons, "charger_id").where(is_late)
 
 
-def _take_stock(frames: DataFrame, late: DataFrame) -> tuple[Column, list[int]]:
-    """The fleet's clock and the shelves of the late frames, from one job."""
-    rows = frames.drop("shelf").unionByName(late.select("shelf"), allowMissingColumns=True)
-    micros, shelves = rows.agg(F.unix_micros(newest_time()), F.collect_set("shelf")).first()
-    return F.timestamp_micros(F.lit(micros).cast("bigint")), shelves
-
-
-def _possibly_active(sessions: DataFrame, ticks: DataFrame, clock: Column) -> DataFrame:
-    """Only the days that can hold an active session, by the clock before the batch or after it."""
-    earliest = F.least(ticks.agg(newest_time()).scalar(), clock)
-    return sessions.where(F.col("day") >= utc_day(shifted(earliest, -ACTIVE_SECONDS)))
-
-
 def _trace(located: DataFrame, still_open: DataFrame) -> DataFrame:
     """Trace new frames that have their connectors as tallies, after the sessions ``still_open``."""
     frames = as_tallies(located.drop("digest", "unique_id")).withColumn("is_new", F.lit(True))

@@ -50,7 +50,7 @@ def test_stops_of_any_age_read_no_history_and_a_batch_writes_only_its_keys(wareh
         log.start(0, 1, transaction=1, charger=f"c{number}")
     log.tick(30 * DAY_MINUTES)
     track(warehouse, log.rows)
-    for file in folder.glob("ledger-*/role=opening/*/*.parquet"):
+    for file in folder.glob("ledger-*/*/*/*.parquet"):
         file.write_text("made unreadable for this test")
 
     before = set(folder.rglob("*.parquet"))
