@@ -66,14 +66,15 @@ def exact_difference(left: Column, right: Column) -> Column:
     return F.when(is_noise, rounded).otherwise(left - right)
 
 
-def round_half_even(value: Column, places: int) -> Column:
+@reusable
+def round_half_even(value: Column | str, places: int) -> Column:
     """Round half to even, judging ties on the decimal value that the double stands for.
 
     A decimal tie such as 2.675 has no exact double, so a value within rounding error of a tie is
     taken to be one.
     """
     scale = 10.0**places
-    scaled = value * scale
+    scaled = (F.col(value) if isinstance(value, str) else value) * scale
     half = F.rint(scaled * 2) / 2
     is_close = F.abs(scaled - half) <= F.abs(scaled) * 2e-15 + 1e-10
     return F.rint(F.when(is_close, half).otherwise(scaled)) / scale + 0.0

@@ -15,6 +15,11 @@ from plugtrace.operators.sites import with_sites
 from plugtrace.schemas import CONNECTOR, DAILY, column_names
 
 
+def _rounded(rows: DataFrame, **places: int) -> DataFrame:
+    """Round columns. Within an aggregation, each rounding would repeat its whole sum five times."""
+    return rows.withColumns({name: round_half_even(name, n) for name, n in places.items()})
+
+
 def daily_stats(
     sessions: DataFrame, faults: DataFrame, sites: DataFrame | None = None
 ) -> DataFrame:
@@ -32,33 +37,31 @@ def daily_stats(
     session_count, seconds = F.count_if("is_session"), exact_sum("duration")
     daily = facts.groupBy(*CONNECTOR, "day", apart).agg(
         session_count.alias("session_count"),
-        round_half_even(exact_sum("total_energy_kwh"), 3).alias("total_energy_kwh"),
-        round_half_even(exact_mean("avg_power"), 2).alias("avg_power"),
+        exact_sum("total_energy_kwh").alias("total_energy_kwh"),
+        exact_mean("avg_power").alias("avg_power"),
         F.max("peak_power").alias("peak_power"),
         F.when(session_count > 0, seconds).alias("seconds_in_session"),
-        round_half_even(seconds / DAY * 100, 2).alias("utilization_pct"),
+        (seconds / DAY * 100).alias("utilization_pct"),
         F.count_if(~F.col("is_session")).alias("fault_count"),
     )
+    daily = _rounded(daily, total_energy_kwh=3, avg_power=2, utilization_pct=2)
     return with_sites(daily, sites).select(*column_names(DAILY))
 
 
 def charger_daily(daily: DataFrame) -> DataFrame:
     """Roll the connectors' daily rows up to whole chargers, which get connector 0."""
-    return (
-        daily.groupBy("charger_id", "day")
-        .agg(
-            F.lit(WHOLE_CHARGER).cast("bigint").alias("connector_id"),
-            F.max("site_id").alias("site_id"),
-            F.sum("session_count").alias("session_count"),
-            exact_sum("total_energy_kwh").alias("total_energy_kwh"),
-            round_half_even(exact_mean("avg_power"), 2).alias("avg_power"),
-            F.max("peak_power").alias("peak_power"),
-            exact_sum("seconds_in_session").alias("seconds_in_session"),
-            round_half_even(exact_mean("utilization_pct"), 2).alias("utilization_pct"),
-            F.sum("fault_count").alias("fault_count"),
-        )
-        .select(*column_names(DAILY))
+    chargers = daily.groupBy("charger_id", "day").agg(
+        F.lit(WHOLE_CHARGER).cast("bigint").alias("connector_id"),
+        F.max("site_id").alias("site_id"),
+        F.sum("session_count").alias("session_count"),
+        exact_sum("total_energy_kwh").alias("total_energy_kwh"),
+        exact_mean("avg_power").alias("avg_power"),
+        F.max("peak_power").alias("peak_power"),
+        exact_sum("seconds_in_session").alias("seconds_in_session"),
+        exact_mean("utilization_pct").alias("utilization_pct"),
+        F.sum("fault_count").alias("fault_count"),
     )
+    return _rounded(chargers, avg_power=2, utilization_pct=2).select(*column_names(DAILY))
 
 
 def _labelled(grain: str, period: Column) -> Column:
@@ -78,12 +81,13 @@ def _unit_periods(daily: DataFrame, unit: tuple[str, ...], period: str | None) -
     if period is not None:
         # The first test follows from the second, but lets a stored table skip the other days.
         rows = rows.where(day_text("day").startswith(period) & (F.col("period") == period))
-    return rows.groupBy("grain", "period", *unit).agg(
-        round_half_even(exact_sum("total_energy_kwh"), 2).alias("energy_kwh"),
-        round_half_even(exact_mean("utilization_pct"), 2).alias("avg_utilization_pct"),
+    periods = rows.groupBy("grain", "period", *unit).agg(
+        exact_sum("total_energy_kwh").alias("energy_kwh"),
+        exact_mean("utilization_pct").alias("avg_utilization_pct"),
         F.sum("session_count").alias("sessions"),
         F.sum("fault_count").alias("faults"),
     )
+    return _rounded(periods, energy_kwh=2, avg_utilization_pct=2)
 
 
 def _rank_by_energy(periods: DataFrame, unit: tuple[str, ...]) -> DataFrame:

@@ -23,7 +23,7 @@ from plugtrace.operators.ordered import BLOCK, look_ahead, look_back, nearest, s
 from plugtrace.operators.payloads import CURVE_MEASURES, event_time, of_action
 from plugtrace.operators.replays import dedup_frames, first_copies
 from plugtrace.protocol import METER_VALUES, START, STOP
-from plugtrace.runtime import broadcast_if_small, settle
+from plugtrace.runtime import broadcast_if_small, settle, settling
 from plugtrace.schemas import ARRIVAL, CONNECTOR, MESSAGE, TRANSACTION
 
 SESSION_ACTIONS = (START, STOP, METER_VALUES)
@@ -62,14 +62,24 @@ def distinct_session_frames(
     Meter frames are most of the rows, and join only after the Stops have been resolved. With
     ``days``, only the sessions that start on those days are sure to have all of theirs.
     """
-    boundaries = boundary_frames(events)
-    located = of_action(boundaries, START).unionByName(resolve_stops(boundaries))
+
+    def distinct(meters: DataFrame) -> DataFrame:
+        return dedup_frames(meters, *_METER_FIELDS, *meter_fields).drop("msg_type", "payload")
+
     meters = of_action(events, METER_VALUES)
-    if days is not None:
-        located = settle(located)
-        meters = meters_for_days(meters, located, days)
-    meters = dedup_frames(meters, *_METER_FIELDS, *meter_fields).drop("msg_type", "payload")
-    return settle(meters.unionByName(located.drop(BLOCK), allowMissingColumns=True))
+    if days is None:
+        with settling(distinct(meters)) as parsing:
+            located = _located_boundaries(events)
+        parsed = parsing.result()
+    else:
+        located = _located_boundaries(events)
+        parsed = settle(distinct(meters_for_days(meters, located, days)))
+    return parsed.unionByName(located.drop(BLOCK), allowMissingColumns=True)
+
+
+def _located_boundaries(events: DataFrame) -> DataFrame:
+    boundaries = boundary_frames(events)
+    return settle(of_action(boundaries, START).unionByName(resolve_stops(boundaries)))
 
 
 def meters_for_days(meters: DataFrame, located: DataFrame, days: Collection[date]) -> DataFrame:

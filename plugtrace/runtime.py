@@ -3,9 +3,12 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +85,14 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def settling(rows: DataFrame) -> Iterator[Future[DataFrame]]:
+    """Settle ``rows`` while the block runs jobs that do not need them, so the two overlap."""
+    shared_folder(rows.sparkSession)
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(rows.sparkSession)(settle), rows)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """Return an empty DataFrame that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items()]
