@@ -3,9 +3,12 @@
 Equal vectors are reduced to one node. In every table, the nodes that probe a cell are compared
 with those that lie in it, in tiles. A close pair is counted only where it first meets, so a tile
 can report a count and one link per node, and pairs never become rows.
+
+Cells of a fixed size would fill with unrelated vectors as a group grows. So the cells are cut by as
+many lattices as the data calls for, and tables are added to keep the share of links that is found.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +19,18 @@ from pyspark.sql import functions as F
 from plugtrace.llm.batches import matrix_of, prepare_workers, rows_array
 from plugtrace.llm.components import connected_components, local_roots, with_root
 from plugtrace.llm.lattice import LatticeHash
-from plugtrace.llm.tables import Workspace, fingerprint, store
+from plugtrace.llm.tables import Workspace, fingerprint, store, uniform
 from plugtrace.llm.tiles import compare_in_tiles
+from plugtrace.runtime import settle
 
 _HASHING_BATCH_ROWS = 256
 
+# Sending a vector to a tile moves about as many bytes as this number of probes.
+_PROBES_PER_DELIVERY = 16
+
+# Vectors that so many lattices cannot part are nearly linked. Tiles compare those more cheaply.
+_MAX_LATTICES = 8
+
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = matrix_of(vectors).astype(np.float64)
@@ -28,16 +38,54 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _cosines_within(vectors: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """List each sampled vector's cosines with the others of its group, and whose they are."""
+    owners, cosines = [], []
+    for group in np.unique(groups):
+        places = np.flatnonzero(groups == group)
+        units = _unit_vectors(vectors.take(places))
+        owners.append(np.repeat(places, len(places) - 1))
+        cosines.append((units @ units.T)[~np.eye(len(places), dtype=bool)])
+    return np.concatenate(owners), np.concatenate(cosines)
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
     """The cosine from which vectors are linked, and the tables that find such pairs.
 
-    ``tile_vectors`` bounds a task's memory and changes no result.
+    ``hashing`` is the coarsest index that may be used, and sets the share of links that is found.
+    A finer one is chosen from at most ``sample_vectors`` distinct vectors; 0 keeps it as it is.
+    ``tile_vectors`` bounds a task's memory.
     """
 
     threshold: float = 0.98
     hashing: LatticeHash = LatticeHash()
     tile_vectors: int = 512
+    sample_vectors: int = 1024
+
+    def fitted(self, vectors: pa.Array, groups: np.ndarray, population: int) -> "NeighbourSearch":
+        """Choose the index that moves the least data, from a sample of ``population`` vectors.
+
+        ``groups`` numbers the sampled vectors so that those which may link have the same number.
+        """
+        if len(vectors) < 2:
+            return self
+        owners, cosines = _cosines_within(vectors, groups)
+        scale = (population - 1) / (len(vectors) - 1)
+
+        def cost(hashing: LatticeHash) -> float:
+            met = 2 * scale * np.bincount(owners, hashing.chance_of_meeting(cosines), len(vectors))
+            deliveries = np.minimum(1, met) + met / self.tile_vectors
+            return hashing.tables * hashing.probes * (1 + _PROBES_PER_DELIVERY * deliveries.mean())
+
+        best, lowest = self.hashing, cost(self.hashing)
+        for lattices in range(self.hashing.lattices + 1, _MAX_LATTICES + 1):
+            finer = self.hashing.deepened(lattices, self.threshold)
+            if finer.tables * finer.probes >= lowest:
+                break
+            if (price := cost(finer)) < lowest:
+                best, lowest = finer, price
+        return replace(self, hashing=best)
 
     def cells_of(self, vectors: pa.Array) -> pa.Array:
         """Return the cells that each vector probes, table after table."""
@@ -83,6 +131,18 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda x: x != 0)
 
 
+def _fit_index(usable: DataFrame, search: NeighbourSearch) -> NeighbourSearch:
+    """Size the index by a sample that is the same however the rows are partitioned."""
+    draw = uniform("content")
+    population = usable.agg(F.approx_count_distinct(draw)).first()[0]
+    drawn = usable.where(draw * population < 2 * search.sample_vectors).select(
+        draw.alias("draw"), F.xxhash64("group", F.size("vector")).alias("group"), "vector"
+    )
+    sample = drawn.distinct().orderBy("draw").limit(search.sample_vectors).toArrow()
+    vectors, groups = sample["vector"].combine_chunks(), sample["group"].to_numpy()
+    return search.fitted(vectors, groups, max(population, len(sample)))
+
+
 def _search_tables(nodes: DataFrame, search: NeighbourSearch, workspace: Workspace) -> DataFrame:
     probes = search.hashing.probes
     visits = nodes.select("node", "group", "length", F.posexplode("cells").alias("place", "cell"))
@@ -96,8 +156,8 @@ def _search_tables(nodes: DataFrame, search: NeighbourSearch, workspace: Workspa
         (F.col("place") % probes == 0).alias("is_column"),
     )
     contents = nodes.select("node", "copies", "vector", "cells")
-    count, schema = search.count_links, "node long, root long, links long"
-    return compare_in_tiles(members, contents, count, schema, search.tile_vectors, workspace)
+    compare, schema = search.count_links, "node long, root long, links long"
+    return compare_in_tiles(members, contents, compare, schema, search.tile_vectors, workspace)
 
 
 def embedding_components(
@@ -128,6 +188,7 @@ def embedding_components(
         vector.alias("vector"),
     )
     usable = rows.where(F.col("content").isNotNull())
+    search = _fit_index(usable, search)
     distinct = usable.groupBy("content", "group", "vector").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     )
@@ -144,7 +205,7 @@ def embedding_components(
     nodes = store(distinct.withColumns(hashed), "hashed-vectors")
 
     workspace = Workspace.sized_like(nodes)
-    found = workspace.keep(_search_tables(nodes, search, workspace))
+    found = settle(_search_tables(nodes, search, workspace)).coalesce(workspace.tasks)
     components = connected_components(found.select("node", "root"))
     grouped = with_root(nodes.drop("vector", "cells"), components, "node", "root")
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -4,12 +4,16 @@ E8 is the densest packing in eight dimensions. Its cells are rounder than cubes,
 fewer close pairs than a grid does that keeps as many distant ones apart.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import product
 
 import numpy as np
 
+# Rates that are measured on so many drawn pairs are right to about a hundredth.
+_TRIAL_PAIRS = 4096
+
 
 @cache
 def e8_roots() -> np.ndarray:
@@ -52,15 +56,40 @@ class LatticeHash:
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Return the keys of the cells that vectors probe, by table, each one's own cell first."""
-        count, dimensions = units.shape
+        dimensions = units.shape[1]
         random = np.random.default_rng([self.seed, dimensions])
         shape = (self.tables, self.lattices, 8)
         directions = random.standard_normal((dimensions, *shape)) / self.width
         shifts = random.uniform(0, 2, shape)
         factors = random.integers(-(2**63), 2**63, shape)
-
-        points = np.tensordot(units, directions, 1) + shifts
-        centres = nearest_e8(points)
+        return self._probe(np.tensordot(units, directions, 1) + shifts, factors)
+
+    def deepened(self, lattices: int, cosine: float) -> "LatticeHash":
+        """Use so many lattices, and enough tables to miss no more pairs at ``cosine`` than now."""
+        deeper = replace(self, lattices=lattices)
+        growth = math.log(self._miss_rate(cosine)) / math.log(deeper._miss_rate(cosine))
+        return replace(deeper, tables=math.ceil(self.tables * max(1, growth)))
+
+    def chance_of_meeting(self, cosines: np.ndarray) -> np.ndarray:
+        """Estimate how often one probe finds a vector, taking a cell for a Gaussian blur."""
+        return (1 + 2 * math.pi * self._variance(cosines)) ** (-4 * self.lattices)
+
+    def _variance(self, cosines: np.ndarray | float) -> np.ndarray:
+        """The variance of the gap between two projected vectors, in each coordinate."""
+        return np.maximum(0, 2 - 2 * cosines) / self.width**2
+
+    def _miss_rate(self, cosine: float) -> float:
+        """Measure how often one table misses a pair. Only the cosine matters, not the data."""
+        table, random = replace(self, tables=1), np.random.default_rng(self.seed)
+        factors = random.integers(-(2**63), 2**63, (1, self.lattices, 8))
+        points = random.uniform(0, 2, (_TRIAL_PAIRS, *factors.shape))
+        gaps = random.normal(0, np.sqrt(self._variance(cosine)), points.shape)
+        left, right = table._probe(points, factors), table._probe(points + gaps, factors)
+        found = ((left == right[..., :1]) | (right == left[..., :1])).any(axis=(1, 2)).sum()
+        return 1 - (found + 1) / (_TRIAL_PAIRS + 2)
+
+    def _probe(self, points: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        count, centres = len(points), nearest_e8(points)
         homes = ((2 * centres).astype(np.int64) * factors).sum(axis=(2, 3))[:, :, None]
 
         # A key is linear in its cell's centre, so a step to a neighbour adds a constant to it.

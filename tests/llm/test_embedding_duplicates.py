@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from plugtrace.llm.batches import matrix_of, rows_array
 from plugtrace.llm.embedding_duplicates import NeighbourSearch, embedding_components
 from plugtrace.llm.lattice import LatticeHash, e8_roots, nearest_e8
 from plugtrace.llm.queries import embedding_duplicates
@@ -28,6 +29,32 @@ def components(spark, rows, search=NeighbourSearch()):
     return embedding_components(clashing, search, group_column="label").collect()
 
 
+def fitted_to(vectors, population):
+    search = NeighbourSearch()
+    sample = vectors[: search.sample_vectors]
+    return search.fitted(rows_array(sample), np.zeros(len(sample)), population)
+
+
+def comparisons_per_vector(search, vectors):
+    """Count the other vectors that lie in the cells which a vector probes."""
+    cells = matrix_of(search.cells_of(rows_array(vectors)))
+    homes = np.sort(cells[:, :: search.hashing.probes], axis=None)
+    probes = np.sort(cells, axis=None)
+    met = np.searchsorted(homes, probes, "right") - np.searchsorted(homes, probes)
+    return met.sum() / len(vectors) - search.hashing.tables
+
+
+def on_one_topic(count):
+    """Unit vectors whose cosines lie around 0.5."""
+    return units(np.random.default_rng(3).normal(1, 1, (count, 64)))
+
+
+def turned(vectors, cosine):
+    aside = np.random.default_rng(4).normal(size=vectors.shape)
+    aside = units(aside - vectors * (vectors * aside).sum(axis=1, keepdims=True))
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside
+
+
 def test_decoding_finds_the_nearest_lattice_point():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     nearest = nearest_e8(points)
@@ -69,6 +96,44 @@ def test_each_found_pair_counts_once(spark, search):
     assert sorted(found) == [(n, is_linked[n].sum(), roots[n], roots[n] == n) for n in ids]
 
 
+def test_comparisons_per_vector_do_not_follow_the_rows():
+    few, many = on_one_topic(1500), on_one_topic(24_000)
+    fixed = [comparisons_per_vector(NeighbourSearch(), rows) for rows in (few, many)]
+    fitted = [comparisons_per_vector(fitted_to(rows, len(rows)), rows) for rows in (few, many)]
+    assert fixed[1] > 12 * fixed[0]
+    assert max(fitted) < 2 * fixed[0]
+
+
+@pytest.mark.parametrize("population", [10**5, 10**7, 10**9])
+def test_a_finer_index_finds_as_many_links(population):
+    vectors = on_one_topic(1000)
+    hashing = fitted_to(vectors, population).hashing
+    assert hashing.lattices > LatticeHash().lattices
+    assert meet(hashing.cells(vectors), hashing.cells(turned(vectors, 0.98))).mean() >= 0.99
+
+
+def test_true_copies_do_not_make_the_index_finer():
+    copies = turned(on_one_topic(1).repeat(500, axis=0), 0.995)
+    assert fitted_to(copies, 10**9).hashing == LatticeHash()
+
+
+def test_a_crowded_group_is_searched_with_a_finer_index(spark, monkeypatch):
+    chosen, fit = [], NeighbourSearch.fitted
+
+    def noting(*arguments):
+        chosen.append(fit(*arguments))
+        return chosen[-1]
+
+    monkeypatch.setattr(NeighbourSearch, "fitted", noting)
+    vectors = on_one_topic(4000)
+    vectors = np.concatenate([vectors, turned(vectors[:300], 0.981)])
+    found = components(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())])
+    links = np.array([row.n_links for row in sorted(found)])
+    expected = (vectors @ vectors.T >= 0.98).sum(axis=1) - 1
+    assert chosen[0].hashing.lattices > LatticeHash().lattices
+    assert (links <= expected).all() and links.sum() >= 0.98 * expected.sum()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
