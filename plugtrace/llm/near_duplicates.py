@@ -4,12 +4,15 @@
 2. Nodes that agree in a band of their signatures share a bucket.
 3. Each member of a bucket is compared with the bucket's most central one. This joins nearly all
    of a large group of copies at linear cost.
-4. Members left outside that one's group are compared with all others of the bucket, in tiles.
+4. Members left outside that one's group are compared with all others of the bucket, in tiles. A
+   bucket of many tiles first sheds the texts that share too little to be copies, such as those
+   that only have the same boilerplate.
 
 So two texts that share a bucket and are similar enough always end up in one group, and no step
 lists the pairs within a group.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.llm.batches import rows_array, text_function
+from plugtrace.llm.batches import list_array, map_batches, rows_array, text_function
 from plugtrace.llm.components import connected_components, with_root
 from plugtrace.llm.dart_minhash import Shingling, band_keys, jaccard, paired_similarity
 from plugtrace.llm.tables import Workspace, keyed_rows, keyed_texts, store
@@ -30,6 +33,9 @@ _TEXT_OVERHEAD_BYTES = 1024
 # Two strips of this size stay well below the 65,536 texts that one batch can number.
 _MAX_TILE_BYTES = 16 << 20
 
+# Counting a text's shingles moves about as many bytes as sending it to this number of tiles.
+_TILES_PER_COUNT = 4
+
 
 @dataclass(frozen=True)
 class CopySearch:
@@ -58,6 +64,15 @@ class CopySearch:
         similarity = paired_similarity(self.shingling.sets_of(left), self.shingling.sets_of(right))
         return pa.array(similarity >= self.threshold)
 
+    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each ``text`` by its shingles and their shares of its weight."""
+        for batch in batches:
+            shingles, weights, totals = self.shingling.sets_of(batch["text"])
+            hashes = list_array(shingles.values.view(np.int64), shingles.bounds)
+            shares = list_array(weights / totals[shingles.owners], shingles.bounds)
+            listed = batch.drop_columns("text").append_column("shingle", hashes)
+            yield listed.append_column("share", shares)
+
     def merge_families(self, tile: pa.Table) -> pa.Table:
         """Return just enough links to join the families that have similar texts in a tile."""
         shingles, weights, totals = self.shingling.sets_of(tile["text"].combine_chunks())
@@ -99,6 +114,34 @@ def _shared_buckets(nodes: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.keep(members.join(workspace.lookup(chosen), "bucket"))
 
 
+def _thin_crowds(
+    members: DataFrame, contents: DataFrame, search: CopySearch, workspace: Workspace
+) -> DataFrame:
+    """Take out of crowded buckets the texts that are provably like no other family's there.
+
+    A text's similarity to another is at most the share of its weight that lies in shingles which
+    both have. So one count over all crowded texts, at linear cost, bounds it for all their pairs.
+    """
+    row_bytes = members.where("is_row").groupBy("bucket").agg(F.sum("size").alias("crowd"))
+    crowds = workspace.keep(row_bytes.where(F.col("crowd") > _TILES_PER_COUNT * search.tile_bytes))
+    if crowds.isEmpty():
+        return members
+    marked = members.join(broadcast_if_small(crowds), "bucket", "left")
+    crowded = marked.where("crowd IS NOT NULL").select("node", "family").distinct()
+    texts = contents.join(workspace.lookup(crowded), "node")
+    schema = "node long, family long, shingle array<long>, share array<double>"
+    lists = map_batches(texts, search.list_shingles, schema)
+    entries = F.inline(F.arrays_zip("shingle", "share"))
+    shingles = store(lists, "crowded-shingles").select("node", "family", entries)
+
+    spread = shingles.groupBy("shingle").agg((F.min("family") < F.max("family")).alias("is_shared"))
+    shared = shingles.join(workspace.lookup(spread.where("is_shared")), "shingle", "left_semi")
+    bounds = shared.groupBy("node").agg(F.sum("share").alias("bound"))
+    able = workspace.lookup(bounds.where(F.col("bound") >= search.threshold - 1e-9))
+    kept = marked.join(able, "node", "left").where("crowd IS NULL OR bound IS NOT NULL")
+    return workspace.keep(kept.select(*members.columns))
+
+
 def _link_nodes(
     nodes: DataFrame, texts: DataFrame, search: CopySearch, workspace: Workspace
 ) -> DataFrame:
@@ -121,6 +164,7 @@ def _link_nodes(
     placed = with_root(placed, families, "leader", "leading_family")
     roles = {"is_row": F.col("family") != F.col("leading_family"), "is_column": F.lit(True)}
     placed = workspace.keep(placed.withColumns(roles).drop("members", "leader", "leading_family"))
+    placed = _thin_crowds(placed, contents, search, workspace)
     merge, schema = search.merge_families, "node long, root long"
     merges = compare_in_tiles(placed, contents, merge, schema, search.tile_bytes, workspace)
     return connected_components(families.unionByName(settle(merges)))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from plugtrace.llm import near_duplicates
 from plugtrace.llm.dart_minhash import Shingling, paired_similarity, signatures
 from plugtrace.llm.near_duplicates import CopySearch, copy_classes, drop_copies
 from plugtrace.llm.queries import near_duplicate_classes
@@ -74,6 +75,33 @@ def test_classes_equal_those_of_all_pairs(spark, tile_bytes):
     assert sorted(found) == [(n, root, n == root) for n, root in plain_classes(texts).items()]
 
 
+def test_texts_that_only_share_boilerplate_fill_no_grid(spark, monkeypatch):
+    search, heights, compare = CopySearch(tile_bytes=12_000), [], near_duplicates.compare_in_tiles
+
+    def measuring(members, *arguments):
+        sizes = members.where("is_row").groupBy("bucket").sum("size").collect()
+        heights.extend(math.ceil(size / search.tile_bytes) for _, size in sizes)
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "compare_in_tiles", measuring)
+    texts = [f"{prose(60, words=100)} {prose(n, words=30)}" for n in range(100, 400)]
+    texts += [f"{text} and more" for text in texts[:10]]
+    found = copy_classes(table(spark, texts), search).collect()
+    assert [row.class_id for row in sorted(found)] == [*range(300), *range(10)]
+    assert max(heights) <= 4
+
+
+def test_copies_that_meet_only_in_a_crowd_are_found(spark):
+    search = CopySearch(bands=1, rows=1, tile_bytes=4000)
+    texts = [f"{prose(60, words=100)} {prose(n, words=30)}" for n in range(100, 160)]
+    texts += [f"{text} and more" for text in texts[:20]]
+    buckets = [bucket for (bucket,) in search.buckets_of(pa.array(texts)).to_pylist()]
+    texts = [text for text, bucket in zip(texts, buckets) if buckets.count(bucket) > 40]
+    found = copy_classes(table(spark, texts), search).collect()
+    assert {row.doc_id: row.class_id for row in found} == plain_classes(texts)
+    assert sum(not row.kept for row in found) >= 10
+
+
 def test_short_wordless_and_borderline_texts(spark):
     words = [f"w{n}" for n in range(14)]
     texts = [None, "", "Hi there!", "hi, THERE", "there hi", "!!!", "???", "!!!"]
