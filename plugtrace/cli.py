@@ -13,6 +13,7 @@ from plugtrace.operators.revisions import as_published_on
 from plugtrace.plans import archive, catalog, compaction, dashboard, gold, landing
 from plugtrace.plans.cycle import run_cycle
 from plugtrace.plans.publishing import publish_daily_stats
+from plugtrace.plans.reconcile import reconcile_derived
 from plugtrace.queries import all_reports
 from plugtrace.runtime import build_session
 from plugtrace.sources.export import export_sessions
@@ -38,6 +39,8 @@ _ARGUMENTS = {
     "--by": {"choices": ("source", "writer"), "default": "source"},
     "--events": {"help": "a Parquet table of raw events, of which the new ones are landed first"},
     "--target-bytes": {"type": int, "default": compaction.TARGET_BYTES},
+    "--readings": {"action": "store_true", "help": "merge the readings instead of the archive"},
+    "--dry-run": {"action": "store_true", "help": "report, but change nothing"},
     "--date": {"type": date.fromisoformat, "default": date.max, "help": "by default the newest"},
     "--sections": {"nargs": "+", "choices": dashboard.SECTIONS, "default": dashboard.SECTIONS},
     "--pattern": {"default": LOG_PATTERN},
@@ -90,7 +93,10 @@ def _cycle(warehouse: Warehouse, args: Arguments) -> Outcome:
 
 
 def _compact(warehouse: Warehouse, args: Arguments) -> Outcome:
-    """Merge the small files of the archive's closed days."""
+    """Merge the small files in the closed days of the archive, or of the readings."""
+    if args.readings:
+        report = compaction.compact_readings(warehouse.readings, args.target_bytes, args.days)
+        return report.orderBy("day")
     report = compaction.compact_archive(warehouse.archive, args.target_bytes, args.days)
     return report.orderBy("ingest_day")
 
@@ -100,6 +106,12 @@ def _audit(warehouse: Warehouse, args: Arguments) -> Outcome:
     return gold.audit_sessions(warehouse.archive, warehouse.sessions, _sites(warehouse, args))
 
 
+def _reconcile(warehouse: Warehouse, args: Arguments) -> Outcome:
+    """Rewrite the days on which a derived table differs from a rebuild of the whole archive."""
+    report = reconcile_derived(warehouse, _sites(warehouse, args), args.dry_run)
+    return report.orderBy("drifted", "table_name", "day", ascending=[False, True, True])
+
+
 def _publish(warehouse: Warehouse, args: Arguments) -> Outcome:
     """Extend the history of the chargers' daily statistics up to an ingestion day."""
     return publish_daily_stats(warehouse.archive, warehouse.daily_history, args.date)
@@ -217,8 +229,9 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Arguments], Outcome], tuple[str,
     "consume": (_consume, ("folder", "--format", "--finished", "--every", "--writer")),
     "receipts": (_receipts, ("--by",)),
     "cycle": (_cycle, ("--events", "--sites", "--hours")),
-    "compact": (_compact, ("--days", "--target-bytes")),
+    "compact": (_compact, ("--days", "--target-bytes", "--readings")),
     "audit": (_audit, ("--sites",)),
+    "reconcile": (_reconcile, ("--sites", "--dry-run")),
     "publish": (_publish, ("--date",)),
     "as-of": (_as_of, ("--date", "--days")),
     "headlines": (_headlines, ("--sections",)),

@@ -1,20 +1,22 @@
-"""Merge the small files that frequent runs leave in the archive's closed days.
+"""Merge the small files that frequent runs leave in the closed days of archive and readings.
 
-The rows are first copied aside and checked against the old files. Only then is the day overwritten
-from the copy, and a note lets any later run repeat that step. So no stop can lose a row.
+Archived rows are first copied aside and checked against the old files. Only then is the day
+overwritten from the copy, and a note lets a later run repeat that step. So no stop can lose one.
 
 File names rise in the order in which they became visible. A merged file holds consecutive files and
 takes the name of the last, so a stream that has had them all passes over it, and any other reads
 it. Its rows remember their first file, by which a job that had only some of them drops those.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plugtrace.operators.drift import day_checksums
 from plugtrace.runtime import broadcast_if_small, settle
 from plugtrace.sources import files
 from plugtrace.sources.marks import Note
@@ -22,35 +24,43 @@ from plugtrace.sources.tables import ORIGIN, UNANNOUNCED, Table
 
 TARGET_BYTES = 128 << 20
 
+# Rewrites days as so many files each, and names their last files if those names have changed.
+Merge = Callable[[Table, dict[date, int], int], dict[date, str] | None]
+
 
 def _journal(archive: Table) -> Note:
     return Note(archive.spark, f"{archive.path}/_compaction")
 
 
-def _seal_path(archive: Table, day: date) -> str:
-    return f"{archive.below(day).path}/_compacted"
+def _seal_path(table: Table, day: date) -> str:
+    return f"{table.below(day).path}/_compacted"
 
 
-def _footprint(archive: Table, days: Collection[date] | None) -> DataFrame:
-    return archive.data_files(days).groupBy("ingest_day").agg(
+def _footprint(table: Table, days: Collection[date] | None) -> DataFrame:
+    return table.data_files(days).groupBy(table.partition_by[0]).agg(
         F.count("*").alias("files"), F.sum("size").alias("bytes"), F.max("file_name").alias("last")
     )
 
 
-def _fingerprints(archive: Table, rows: DataFrame) -> set[tuple]:
-    """Per day, the number of rows and a checksum of all their values that ignores their order."""
-    values = [part for name in archive.columns for part in (F.isnull(name), F.col(name))]
-    checksum = F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))
-    return set(rows.groupBy("ingest_day").agg(F.count("*"), checksum).collect())
+def _fingerprints(table: Table, rows: DataFrame) -> set[tuple]:
+    return set(day_checksums(rows.select(*table.columns), table.partition_by[0]).collect())
+
+
+def _by_day(table: Table, numbers: dict[date, int]) -> Column:
+    """Look up a row's day, as text, because a date of the year 1 does not convert."""
+    entries = [F.lit(part) for day, number in numbers.items() for part in (str(day), number)]
+    return F.create_map(*entries)[F.col(table.partition_by[0]).cast("string")]
+
+
+def _first_bin(table: Table, bins: dict[date, int]) -> Column:
+    return _by_day(table, dict(zip(bins, accumulate(bins.values(), initial=0))))
 
 
 def _in_bins(archive: Table, bins: dict[date, int], target_bytes: int) -> DataFrame:
     """The days' rows, each with the ``bin`` of consecutive files that it is merged into."""
-    offsets = zip(bins, accumulate(bins.values(), initial=0))
-    first_bin = F.create_map(*[F.lit(part) for entry in offsets for part in entry])
     # A window over one row per file of a day.
     so_far = F.sum("size").over(Window.partitionBy("ingest_day").orderBy("file_name"))
-    own_bin = first_bin[F.col("ingest_day")] + F.floor((so_far - F.col("size")) / target_bytes)
+    own_bin = _first_bin(archive, bins) + F.floor((so_far - F.col("size")) / target_bytes)
     plan = archive.data_files(bins).withColumn("bin", own_bin.cast("int")).drop("size")
     rows = archive.read_with_origins(bins)
     return rows.join(broadcast_if_small(settle(plan)), ["ingest_day", "file_name"])
@@ -94,36 +104,66 @@ def _merge(archive: Table, bins: dict[date, int], target_bytes: int) -> None:
     aside.remove()
 
 
-def compact_archive(
-    archive: Table, target_bytes: int = TARGET_BYTES, days: Collection[date] | None = None
-) -> DataFrame:
-    """Merge each of the given closed days, or of all, into files of about ``target_bytes``.
+def _merge_readings(readings: Table, bins: dict[date, int], _: int) -> dict[date, str]:
+    """Deal each day's rows evenly to its files, and return the name of each day's last one."""
+    copy = settle(readings.read(bins))
+    expected = _fingerprints(readings, copy)
+    own_bin = _first_bin(readings, bins) + F.pmod(F.xxhash64("event_id"), _by_day(readings, bins))
+    dealt = copy.repartitionById(sum(bins.values()), own_bin.cast("int"))
+    replace(readings, sort_by=("charger_id", "session_id", "event_id")).overwrite(dealt)
+    if _fingerprints(readings, readings.read(bins)) != expected:
+        raise RuntimeError(f"the merged files of {readings.path} differ from their copy")
+    return {day: last for day, *_, last in _footprint(readings, bins).collect()}
 
-    A day is closed once a later one has rows. The newest day, and one that has few enough files or
-    has not changed since it was compacted, is left alone. Reports for each day whether it is
-    ``closed``, its ``files_before`` and ``bytes_before``, and its ``files_after``.
-    """
+
+def _compact(
+    table: Table, merge: Merge, target_bytes: int, days: Collection[date] | None
+) -> DataFrame:
     if target_bytes < 1:
         raise ValueError("the target size must be positive")
-    finish_compaction(archive)
-    newest = max(archive.stored_partitions(), default=date.max)
-    before = settle(_footprint(archive, days))
-    bins, seals = {}, {}
+    newest, column = max(table.stored_partitions(), default=date.max), table.partition_by[0]
+    before = settle(_footprint(table, days))
+    bins, last_files = {}, {}
     for day, count, size, last in before.collect():
         needed, seal = -(-size // target_bytes), f"{target_bytes} {last}"
         is_scattered = day < newest and count > needed
-        if is_scattered and files.read_text(archive.spark, _seal_path(archive, day)) != seal:
-            bins[day], seals[day] = needed, seal
+        if is_scattered and files.read_text(table.spark, _seal_path(table, day)) != seal:
+            bins[day], last_files[day] = needed, last
     if bins:
-        _merge(archive, bins, target_bytes)
-    for day, seal in seals.items():
-        files.write_text(archive.spark, _seal_path(archive, day), seal)
-
-    after = _footprint(archive, days).select("ingest_day", F.col("files").alias("files_after"))
-    return before.join(settle(after), "ingest_day").select(
-        "ingest_day",
-        (F.col("ingest_day") < newest).alias("closed"),
+        last_files |= merge(table, bins, target_bytes) or {}
+    for day, last in last_files.items():
+        files.write_text(table.spark, _seal_path(table, day), f"{target_bytes} {last}")
+
+    after = _footprint(table, days).select(column, F.col("files").alias("files_after"))
+    return before.join(settle(after), column).select(
+        column,
+        (F.col(column) < newest).alias("closed"),
         F.col("files").alias("files_before"),
         F.col("bytes").alias("bytes_before"),
         "files_after",
     )
+
+
+def compact_archive(
+    archive: Table, target_bytes: int = TARGET_BYTES, days: Collection[date] | None = None
+) -> DataFrame:
+    """Merge each of the given closed days, or of all, into files of about ``target_bytes``.
+
+    A day is closed once a later one has rows. The newest day, and one that has few enough files or
+    has not changed since it was compacted, is left alone. Reports for each day whether it is
+    ``closed``, its ``files_before`` and ``bytes_before``, and its ``files_after``.
+    """
+    finish_compaction(archive)
+    return _compact(archive, _merge, target_bytes, days)
+
+
+def compact_readings(
+    readings: Table, target_bytes: int = TARGET_BYTES, days: Collection[date] | None = None
+) -> DataFrame:
+    """Merge the files that each refresh adds to the readings, as ``compact_archive`` would.
+
+    The new files are sorted by charger and session, so the query for one curve skips most of each.
+    This must not run during a refresh. It keeps no note from which to restore a day, as that could
+    undo a later refresh; a day lost in Spark's own swap comes back with ``reconcile_derived``.
+    """
+    return _compact(readings, _merge_readings, target_bytes, days)

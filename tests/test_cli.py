@@ -80,4 +80,6 @@ def test_a_cycle_feeds_the_audit_the_history_and_the_headlines(spark, tmp_path,
     assert shown("as-of", "day", "total_energy_kwh") == [(NOON.date(), 7.25)]
     assert shown("audit", "finding") == shown("receipts", "source") == []
     assert shown("compact", "closed", "files_after") == [(False, 1)]
+    main(["compact", str(tmp_path / "warehouse"), "--readings"])
+    assert shown("reconcile", "rebuilt_rows", "drifted") == [(1, False)] * 3
     assert ("month", 7.25) in shown("headlines", "section", "energy_kwh")
