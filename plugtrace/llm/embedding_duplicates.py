@@ -20,7 +20,7 @@ from plugtrace.llm.batches import matrix_of, prepare_workers, rows_array
 from plugtrace.llm.components import connected_components, local_roots, with_root
 from plugtrace.llm.lattice import LatticeHash
 from plugtrace.llm.tables import Workspace, fingerprint, store, uniform
-from plugtrace.llm.tiles import compare_in_tiles
+from plugtrace.llm.tiles import compare_in_bundles
 from plugtrace.runtime import settle
 
 _HASHING_BATCH_ROWS = 256
@@ -98,26 +98,32 @@ class NeighbourSearch:
                 cells[part] = self.hashing.cells(_unit_vectors(vectors.take(part)))
         return rows_array(cells.reshape(len(vectors), -1))
 
-    def count_links(self, tile: pa.Table) -> pa.Table:
-        """Return for the nodes of a tile their links that are found here first, and a root."""
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        visitors, residents = (np.flatnonzero(tile[is_in]) for is_in in ("is_row", "is_column"))
-        units = _unit_vectors(tile["vector"])
-        left, right = np.nonzero(units[visitors] @ units[residents].T >= self.threshold)
+    def count_links(self, tiles: pa.Table) -> pa.Table:
+        """Return for the nodes of each tile their links that are found there first, and a root."""
+        lengths = pc.list_value_length(tiles["vector"]).to_numpy()
+        alike = (tiles.filter(lengths == length) for length in np.unique(lengths))
+        return pa.concat_tables(map(self._links_of_one_length, alike))
+
+    def _links_of_one_length(self, tiles: pa.Table) -> pa.Table:
+        nodes, copies, numbers = (tiles[name].to_numpy() for name in ("node", "copies", "tile"))
+        visitors, residents = (np.flatnonzero(tiles[is_in]) for is_in in ("is_row", "is_column"))
+        units = _unit_vectors(tiles["vector"])
+        is_close = units[visitors] @ units[residents].T >= self.threshold
+        left, right = np.nonzero(is_close & (numbers[visitors, None] == numbers[residents]))
         left, right = visitors[left], residents[right]
 
-        cells = matrix_of(tile["cells"]).reshape(len(nodes), self.hashing.tables, -1)
+        cells = matrix_of(tiles["cells"]).reshape(len(nodes), self.hashing.tables, -1)
 
-        def probes(table: int, visitor: np.ndarray, resident: np.ndarray) -> np.ndarray:
-            return (cells[visitor, table] == cells[resident, table, :1]).any(axis=1)
+        def probes(table: np.ndarray | int, guest: np.ndarray, host: np.ndarray) -> np.ndarray:
+            return (cells[guest, table] == cells[host, table, :1]).any(axis=1)
 
-        this_table = tile["bucket"][0]["table"].as_py()
-        is_first = (nodes[left] < nodes[right]) | ~probes(this_table, right, left)
+        own_table = pc.struct_field(tiles["bucket"], "table").to_numpy()
+        is_first = (nodes[left] < nodes[right]) | ~probes(own_table[left], right, left)
         left, right = left[is_first], right[is_first]
-        for table in range(this_table):
-            if len(left):
-                is_first = ~(probes(table, left, right) | probes(table, right, left))
-                left, right = left[is_first], right[is_first]
+        for table in range(own_table[left].max(initial=0)):
+            meet = probes(table, left, right) | probes(table, right, left)
+            is_first = ~meet | (own_table[left] <= table)
+            left, right = left[is_first], right[is_first]
 
         links = np.zeros(len(nodes), np.int64)
         np.add.at(links, left, copies[right])
@@ -127,8 +133,10 @@ class NeighbourSearch:
 
 
 def _has_direction(vector: Column) -> Column:
-    is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return is_finite & F.exists(vector, lambda x: x != 0)
+    # Lambdas would not be compiled. NaN is the greatest number, and a search among nulls is null.
+    lowest, highest = F.array_min(vector), F.array_max(vector)
+    is_finite = (lowest > -np.inf) & (highest < np.inf) & ~F.array_contains(vector, np.inf)
+    return is_finite & ((lowest != 0) | (highest != 0))
 
 
 def _fit_index(usable: DataFrame, search: NeighbourSearch) -> NeighbourSearch:
@@ -157,7 +165,7 @@ def _search_tables(nodes: DataFrame, search: NeighbourSearch, workspace: Workspa
     )
     contents = nodes.select("node", "copies", "vector", "cells")
     compare, schema = search.count_links, "node long, root long, links long"
-    return compare_in_tiles(members, contents, compare, schema, search.tile_vectors, workspace)
+    return compare_in_bundles(members, contents, compare, schema, search.tile_vectors, workspace)
 
 
 def embedding_components(

@@ -95,5 +95,9 @@ class LatticeHash:
         # A key is linear in its cell's centre, so a step to a neighbour adds a constant to it.
         steps = (factors @ (2 * e8_roots()).astype(np.int64).T).reshape(1, self.tables, -1)
         leaning = ((points - centres).reshape(-1, 8) @ e8_roots().T).reshape(count, self.tables, -1)
-        nearest = np.argpartition(-leaning, self.probes - 1, axis=2)[:, :, : self.probes - 1]
-        return np.concatenate([homes, homes + np.take_along_axis(steps, nearest, 2)], axis=2)
+        keys = [homes]
+        for _ in range(1, self.probes):
+            nearest = leaning.argmax(axis=2, keepdims=True)
+            np.put_along_axis(leaning, nearest, -np.inf, 2)
+            keys.append(homes + np.take_along_axis(steps, nearest, 2))
+        return np.concatenate(keys, axis=2)

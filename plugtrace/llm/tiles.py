@@ -1,34 +1,17 @@
 """Comparing the members of hash buckets in tiles of bounded size, however large a bucket is."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtrace.llm.batches import prepare_workers
-from plugtrace.llm.tables import Workspace
+from plugtrace.llm.batches import prepare_workers, spans
+from plugtrace.llm.tables import Workspace, fingerprint
 
 
-def compare_in_tiles(
-    members: DataFrame,
-    contents: DataFrame,
-    compare: Callable[[pa.Table], pa.Table],
-    schema: str,
-    side: int,
-    workspace: Workspace,
-) -> DataFrame:
-    """Let every row member of a bucket meet every column member of it in exactly one tile.
-
-    ``members`` has ``bucket``, ``node``, ``family``, ``size``, ``is_row`` and ``is_column``. The
-    rows and the columns of a bucket are each hashed into strips whose sizes add up to about
-    ``side``, and a tile is where two strips cross. Buckets with only one family are skipped
-    before ``contents``, the heavy columns of each ``node``, are attached.
-
-    ``compare`` gets the members of one tile with their contents, and with ``is_row`` and
-    ``is_column`` saying what they are in that tile. It should return a summary, not pairs.
-    """
-
+def _tiled(members: DataFrame, contents: DataFrame, side: int, workspace: Workspace) -> DataFrame:
     def strips(flag: str) -> Column:
         return F.ceil(F.sum(F.when(F.col(flag), F.col("size"))) / side)
 
@@ -50,9 +33,75 @@ def compare_in_tiles(
     }
     placed = members.join(workspace.lookup(grids), "bucket").join(contents, "node")
     tiled = placed.withColumn("tile", F.explode(own_tiles)).withColumns(roles)
+    return tiled.drop("height", "width", "size")
+
+
+def compare_in_tiles(
+    members: DataFrame,
+    contents: DataFrame,
+    compare: Callable[[pa.Table], pa.Table],
+    schema: str,
+    side: int,
+    workspace: Workspace,
+) -> DataFrame:
+    """Let every row member of a bucket meet every column member of it in exactly one tile.
+
+    ``members`` has ``bucket``, ``node``, ``family``, ``size``, ``is_row`` and ``is_column``. The
+    rows and the columns of a bucket are each hashed into strips whose sizes add up to about
+    ``side``, and a tile is where two strips cross. Buckets with only one family are skipped
+    before ``contents``, the heavy columns of each ``node``, are attached.
+
+    ``compare`` gets the members of one tile with their contents, and with ``is_row`` and
+    ``is_column`` saying what they are in that tile. It should return a summary, not pairs.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         return compare(table)
 
     prepare_workers()
-    return tiled.drop("height", "width", "size").groupBy("bucket", "tile").applyInArrow(run, schema)
+    tiled = _tiled(members, contents, side, workspace)
+    return tiled.groupBy("bucket", "tile").applyInArrow(run, schema)
+
+
+def _tile_bounds(rows: pa.Table) -> np.ndarray:
+    keys = np.stack([half.to_numpy() for half in rows["tile"].flatten()])
+    return np.r_[0, 1 + np.flatnonzero(np.diff(keys).any(axis=0)), len(rows)]
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by tile anew, so that none ends inside a tile."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_tables([*unfinished, pa.table(batch)]).combine_chunks()
+        if last := _tile_bounds(rows)[-2]:
+            yield rows[:last]
+        unfinished = [rows[last:]]
+    yield from unfinished
+
+
+def compare_in_bundles(
+    members: DataFrame,
+    contents: DataFrame,
+    compare: Callable[[pa.Table], pa.Table],
+    schema: str,
+    side: int,
+    workspace: Workspace,
+) -> DataFrame:
+    """Like ``compare_in_tiles``, where most tiles are too small to be worth a call each.
+
+    ``compare`` gets one large tile, or several whole ones with at most ``side`` members in all.
+    Members of the same tile have the same number in ``tile``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            bounds = _tile_bounds(rows)
+            numbers = pa.array(np.repeat(bounds[:-1], np.diff(bounds)))
+            numbered = rows.drop_columns("tile").append_column("tile", numbers)
+            for first, last in spans(bounds, side):
+                yield from compare(numbered[bounds[first] : bounds[last]]).to_batches()
+
+    prepare_workers()
+    tiled = _tiled(members, contents, side, workspace)
+    named = tiled.withColumn("tile", fingerprint("bucket", "tile"))
+    return named.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)

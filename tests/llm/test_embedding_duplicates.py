@@ -96,6 +96,12 @@ def test_each_found_pair_counts_once(spark, search):
     assert sorted(found) == [(n, is_linked[n].sum(), roots[n], roots[n] == n) for n in ids]
 
 
+def test_vectors_of_several_lengths_link_among_their_own(spark):
+    vectors = [[1.0] * length + [nudge] for length in (2, 3, 9) for nudge in (0.0, 0.01, 0.02)]
+    found = components(spark, [(n, vector, 1) for n, vector in enumerate(vectors)])
+    assert sorted(found) == [(n, 2, n - n % 3, n % 3 == 0) for n in range(9)]
+
+
 def test_comparisons_per_vector_do_not_follow_the_rows():
     few, many = on_one_topic(1500), on_one_topic(24_000)
     fixed = [comparisons_per_vector(NeighbourSearch(), rows) for rows in (few, many)]
