@@ -16,7 +16,7 @@ from plugtrace.operators.faults import distinct_faults
 from plugtrace.operators.fleet import daily_stats
 from plugtrace.operators.sessions import data_clock, session_readings, summarize_sessions
 from plugtrace.operators.tracing import distinct_session_frames, trace_frames
-from plugtrace.runtime import settle
+from plugtrace.runtime import overlapping, settle
 from plugtrace.schemas import CONNECTOR
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
@@ -61,17 +61,18 @@ def reconcile_derived(
 
     frames = distinct_session_frames(events)
     traced = settle(trace_frames(frames))
-    sessions = settle(summarize_sessions(traced, data_clock(events, frames), sites))
-    daily = settle(daily_stats(sessions, distinct_faults(events), sites))
     # Without a connector, a charger's sessions and its faults are two rows of a day.
     apart = (F.isnull("connector_id") & (F.col("session_count") > 0)).alias("apart")
-    rebuilds = {
-        "sessions": (warehouse.sessions, sessions, ["start_event_id"]),
-        "readings": (warehouse.readings, session_readings(traced), ["event_id"]),
-        "daily": (warehouse.daily, daily, [*CONNECTOR, apart]),
-    }
-    reports = [
-        _reconcile(*rebuild, dry_run).select(F.lit(name).alias("table_name"), "*")
-        for name, rebuild in rebuilds.items()
-    ]
-    return reduce(DataFrame.unionByName, reports)
+
+    def mend(name: str, table: Table, rebuilt: DataFrame, *keys: Column | str) -> DataFrame:
+        report = _reconcile(table, rebuilt, keys, dry_run)
+        return report.select(F.lit(name).alias("table_name"), "*")
+
+    with overlapping(warehouse.spark) as meanwhile:
+        readings = session_readings(traced)
+        on_readings = meanwhile(mend, "readings", warehouse.readings, readings, "event_id")
+        sessions = settle(summarize_sessions(traced, data_clock(events, frames), sites))
+        on_sessions = meanwhile(mend, "sessions", warehouse.sessions, sessions, "start_event_id")
+        daily = settle(daily_stats(sessions, distinct_faults(events), sites))
+        on_daily = mend("daily", warehouse.daily, daily, *CONNECTOR, apart)
+    return reduce(DataFrame.unionByName, [on_sessions.result(), on_readings.result(), on_daily])

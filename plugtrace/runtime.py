@@ -3,7 +3,7 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import urlparse
@@ -38,6 +38,9 @@ SESSION_SETTINGS = {
 
 BROADCAST_ROWS = 100_000
 
+# Starts a function with the given arguments, and does not wait for it.
+Meanwhile = Callable[..., Future]
+
 _SMALLEST_SCAN_TASK_BYTES = 4 << 20
 _SMALLEST_PARSE_TASK_BYTES = 128 << 10
 
@@ -85,6 +88,26 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def overlapping(spark: SparkSession) -> Iterator[Meanwhile]:
+    """Let a block start steps that it need not wait for, as one small job leaves most cores idle.
+
+    The block ends, and raises the first failure, only once all steps have ended. So another
+    attempt never meets a write of this one. Cancelling the caller's jobs cancels the steps' too.
+    """
+    shared_folder(spark)
+    steps = []
+
+    def meanwhile(step: Callable, *arguments: object) -> Future:
+        steps.append(pool.submit(inheritable_thread_target(spark)(step), *arguments))
+        return steps[-1]
+
+    with ThreadPoolExecutor() as pool:
+        yield meanwhile
+    for step in steps:
+        step.result()
+
+
 @contextmanager
 def settling(rows: DataFrame) -> Iterator[Future[DataFrame]]:
     """Settle ``rows`` while the block runs jobs that do not need them, so the two overlap."""

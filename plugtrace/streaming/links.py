@@ -14,7 +14,7 @@ from plugtrace.operators.ordered import BLOCK, split_groups
 from plugtrace.operators.payloads import of_action
 from plugtrace.operators.tracing import follow_links, link_replies
 from plugtrace.protocol import START, STOP
-from plugtrace.runtime import settle
+from plugtrace.runtime import Meanwhile, settle
 from plugtrace.schemas import ARRIVAL, MESSAGE, TRANSACTION, column_names, column_types
 from plugtrace.streaming.batches import Job
 from plugtrace.streaming.state import KeyedState
@@ -33,7 +33,7 @@ def _keyed_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def resolve_new_stops(
-    job: Job, batch_id: int, new: DataFrame, retraced: DataFrame | None = None
+    job: Job, batch_id: int, new: DataFrame, retraced: DataFrame | None, meanwhile: Meanwhile
 ) -> DataFrame:
     """Give the Stops among a batch's session frames their connectors, and update the state.
 
@@ -63,5 +63,5 @@ def resolve_new_stops(
     rows = _keyed_by(of_action(openings, START), MESSAGE).unionByName(_keyed_by(links, TRANSACTION))
     standing = F.struct(is_reply & F.col("connector_id").isNotNull(), *ARRIVAL)
     latest = rows.groupBy(*_KEYS).agg(F.max_by(F.struct("*"), standing).alias("latest"))
-    state.update(latest.select("latest.*"))
+    meanwhile(state.update, latest.select("latest.*"))
     return stops

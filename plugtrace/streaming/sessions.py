@@ -31,7 +31,7 @@ from plugtrace.operators.sessions import (
 )
 from plugtrace.operators.tracing import SESSION_FIELDS, is_session_frame, trace_frames
 from plugtrace.protocol import METER_VALUES, START, STOP
-from plugtrace.runtime import broadcast_if_small, settle
+from plugtrace.runtime import Meanwhile, broadcast_if_small, overlapping, settle
 from plugtrace.schemas import ARRIVAL, CONNECTOR
 from plugtrace.sources.marks import Note
 from plugtrace.sources.tables import Table
@@ -107,13 +107,18 @@ class _Keeper:
         return self.job.start(frames.drop("lateness"), self.process, every, output_mode="update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the tables side by side. A repeated batch copes with any of them being written."""
+        with overlapping(self.job.warehouse.spark) as meanwhile:
+            self._apply(batch, batch_id, meanwhile)
+
+    def _apply(self, batch: DataFrame, batch_id: int, meanwhile: Meanwhile) -> None:
         warehouse = self.job.warehouse
         ledger = self.job.ledger(batch_id, _FRAMES, "role", "shelf")
         state = KeyedState(self.job.part("standing"), _STANDING, (*CONNECTOR, "action"), batch_id)
         shelf = F.pmod(F.xxhash64("charger_id"), F.lit(_CHARGER_SHELVES)).cast("int")
         batch = self.job.received(batch.withColumn("shelf", shelf))
         new = batch.where(F.col("role").isin(_OPENING, _CHARGING))
-        ledger.add(new)
+        recording = meanwhile(ledger.add, new)
         standing = settle(state.read())
         late = _late_frames(new, standing)
         clock_before, clock, late_shelves = self._take_stock(batch, late, batch_id)
@@ -121,6 +126,7 @@ class _Keeper:
         still_open = of_action(standing, START).where(F.col("end_time").isNull())
         retraced, retraced_days = None, set()
         if late_shelves:
+            recording.result()  # The ledger cannot be listed while a partition is swapped in.
             retraced = broadcast_if_small(settle(late.select("charger_id").distinct()))
             past = _on_shelves(ledger.earlier(_OPENING, _CHARGING), late_shelves)
             past = past.join(retraced, "charger_id", "left_semi")
@@ -128,12 +134,16 @@ class _Keeper:
             new = settle(self._leaders(new.unionByName(past)))
             still_open = still_open.join(retraced, "charger_id", "left_anti")
 
-        stops = resolve_new_stops(self.job.part("links"), batch_id, new, retraced)
+        stops = resolve_new_stops(self.job.part("links"), batch_id, new, retraced, meanwhile)
         traced = settle(_trace(of_action(new, START, METER_VALUES).unionByName(stops), still_open))
         tallies = merge_tallies(
             traced, F.min("ingest_ts").alias("ingest_ts"), F.bool_or("is_new").alias("is_new")
         )
-        state.update(_changed_standing(new, tallies))
+        meanwhile(state.update, _changed_standing(new, tallies))
+        if self.readings:
+            meanwhile(self._store_readings, session_readings(traced), retraced, retraced_days)
+        if self.daily:
+            touched = meanwhile(self._record_faults, batch, batch_id, traced, retraced_days)
 
         sessions = finish_sessions(tallies.where("is_new"), clock, self.sites)
         # Only later days can hold a session that is active before this batch or after it.
@@ -145,10 +155,10 @@ class _Keeper:
         else:
             changed = sessions.unionByName(aged.join(retraced, "charger_id", "left_anti"))
             _restate(warehouse.sessions, changed, "start_event_id", retraced, retraced_days)
-        if self.readings:
-            self._store_readings(session_readings(traced), retraced, retraced_days)
         if self.daily:
-            self._refresh_daily(batch, batch_id, traced, retraced_days)
+            days, faults = touched.result()
+            rebuilt = daily_stats(warehouse.sessions.read(days), faults, self.sites)
+            warehouse.daily.rebuild(rebuilt, days)
 
     def _take_stock(
         self, batch: DataFrame, late: DataFrame, batch_id: int
@@ -179,10 +189,13 @@ class _Keeper:
         leader = F.min_by(F.struct("*"), F.struct(*self.precedence)).alias("leader")
         return frames.groupBy("digest").agg(leader).select("leader.*")
 
-    def _refresh_daily(
+    def _record_faults(
         self, batch: DataFrame, batch_id: int, traced: DataFrame, retraced_days: set[date]
-    ) -> None:
-        """Recompute the days that the batch bears on, which a repeated batch finds alike."""
+    ) -> tuple[set[date], DataFrame]:
+        """Store the batch's faults, and return the days that it bears on with all of theirs.
+
+        A repeated batch finds the same days.
+        """
         warehouse = self.job.warehouse
         state = KeyedState(self.job.part("faults"), _FAULTS, ("day", "digest"), batch_id)
         new_faults = batch.where(F.col("role") == _FAULT)
@@ -190,10 +203,7 @@ class _Keeper:
         times = traced.where("is_new").select("start_time").dropna()
         times = times.union(new_faults.select("payload_time"))
         days = retraced_days | self._days_of(times, F.col("start_time"))
-
-        faults = warehouse.daily.within(replace(state, batch_id=batch_id + 1).read(), days)
-        rebuilt = daily_stats(warehouse.sessions.read(days), faults, self.sites)
-        warehouse.daily.rebuild(rebuilt, days)
+        return days, warehouse.daily.within(replace(state, batch_id=batch_id + 1).read(), days)
 
 
 def _ledger_candidates(events: DataFrame) -> DataFrame:

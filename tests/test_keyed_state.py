@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from plugtrace.plans.archive import archive_new, prune_landing
 from plugtrace.plans.landing import land_events
+from plugtrace.sources.tables import Table
 from plugtrace.streaming import state
-from plugtrace.streaming.batches import Job
+from plugtrace.streaming.batches import Job, Ledger
 from plugtrace.streaming.replay import replay
 from plugtrace.streaming.sessions import refresh_gold, track_sessions
 from plugtrace.streaming.state import KeyedState
 from tests.compare import tuples, values
+from tests.crashes import crash_in
 from tests.test_streaming import assert_equal_to_full_build
 from tests.traffic import Log, Unruly, frame_of
 
@@ -80,6 +82,24 @@ def test_many_batches_of_unruly_traffic_equal_a_full_build(spark, warehouse, mon
     assert_equal_to_full_build(warehouse, events.toArrow().to_pylist())
 
 
+def test_a_batch_is_repeated_if_only_a_write_on_the_side_failed(spark, warehouse):
+    def refresh():
+        archive_new(frame_of(spark, log.rows), warehouse.archive)
+        refresh_gold(warehouse.archive.stream(), warehouse).awaitTermination()
+
+    log = Log()
+    log.start(0, transaction=1)
+    log.meter(1, power_kw=7)
+    for step in [(Table, "add_missing", 1), (Ledger, "add"), (KeyedState, "update")]:
+        with crash_in(*step):
+            refresh()
+        assert warehouse.sessions.read().count() == 1
+    refresh()
+    log.stop(60, 1)
+    refresh()
+    assert_equal_to_full_build(warehouse, log.rows)
+
+
 def test_loads_are_forgotten_once_their_day_is_pruned(spark, warehouse):
     log, job, seen, remembered = Log(), Job(warehouse, "follower"), [], []
     for day in range(6):

@@ -1,10 +1,11 @@
-"""Intermediate results go to the folder that the cluster names, and never to a private one."""
+"""Intermediate results go to the folder that the cluster names, and no step outlives its job."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
 
-from plugtrace.runtime import shared_folder
+from plugtrace.runtime import overlapping, shared_folder
 
 
 class Context:
@@ -41,3 +42,19 @@ def test_only_a_single_machine_may_do_without_the_setting():
     assert "plugtrace-" in shared_folder(session("local[2]", {}))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", {}))
+
+
+def test_a_failed_step_is_raised_only_when_the_others_have_ended(spark):
+    with pytest.raises(ZeroDivisionError), overlapping(spark) as meanwhile:
+        meanwhile(divmod, 1, 0)
+        slow = meanwhile(time.sleep, 0.5)
+    assert slow.done()
+
+
+def test_steps_take_over_the_properties_of_their_caller(spark):
+    context, key = spark.sparkContext, "spark.jobGroup.id"
+    context.setLocalProperty(key, "caller")
+    with overlapping(spark) as meanwhile:
+        seen = meanwhile(context.getLocalProperty, key)
+        context.setLocalProperty(key, None)
+    assert seen.result() == "caller"
