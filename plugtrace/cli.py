@@ -59,6 +59,10 @@ def _sites(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
     return warehouse.spark.read.schema(schemas.CHARGER_SITES).parquet(args.sites)
 
 
+def _recent(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    return warehouse.arrivals.read_recent(args.minutes)
+
+
 def _load(warehouse: Warehouse, args: Arguments) -> Outcome:
     """Land log files."""
     return landing.load_log_files(warehouse, args.paths, writer=args.writer or "loader")
@@ -160,13 +164,13 @@ def _export(warehouse: Warehouse, args: Arguments) -> Outcome:
 
 def _overview(warehouse: Warehouse, args: Arguments) -> Outcome:
     """Show the recently seen chargers and what they are doing."""
-    shown = live.charger_overview(warehouse.landing.read(), args.minutes, args.chargers)
+    shown = live.charger_overview(_recent(warehouse, args), args.minutes, args.chargers)
     return shown.orderBy("charger_id", "start_event_id")
 
 
 def _sessions(warehouse: Warehouse, args: Arguments) -> Outcome:
     """List current and past sessions."""
-    current = live.live_sessions(warehouse.landing.read(), window_minutes=args.minutes)
+    current = live.live_sessions(_recent(warehouse, args), window_minutes=args.minutes)
     sides = [explorer.fleet_slice(s, args.chargers) for s in (current, warehouse.sessions.read())]
     return explorer.session_explorer(*sides).orderBy("charger_id", "list_position")
 
@@ -181,7 +185,7 @@ def _curve(warehouse: Warehouse, args: Arguments) -> Outcome:
 
 def _live_totals(warehouse: Warehouse, args: Arguments) -> Outcome:
     """Show the data clock, and how many chargers are seen and in session."""
-    return live.live_totals(warehouse.landing.read(), args.minutes)
+    return live.live_totals(_recent(warehouse, args), args.minutes)
 
 
 def _newest(warehouse: Warehouse, args: Arguments) -> Outcome:

@@ -28,7 +28,7 @@ def _section(warehouse: Warehouse, name: str) -> DataFrame:
     if name == "coverage":
         return fleet.data_coverage(warehouse.daily.read()).select("*", whole)
     if name == "live":
-        totals = live.live_totals(warehouse.landing.read())
+        totals = live.live_totals(warehouse.arrivals.read_recent(live.LIVE_MINUTES))
         return totals.select("chargers_seen", "chargers_in_session", whole)
     if name == "newest":
         events = warehouse.landing.read().select(*EVENT_COLUMNS)
@@ -69,7 +69,7 @@ def live_charging_curve(
         of_days = warehouse.sessions.within(rows, days)
         return explorer.fleet_slice(of_days, chargers, session_id=session_id)
 
-    window = live.recent_window(warehouse.landing.read(), window_minutes)
+    window = live.recent_window(warehouse.arrivals.read_recent(window_minutes), window_minutes)
     frames = distinct_session_frames(window)
     traced = settle(trace_frames(explorer.fleet_slice(frames, chargers)))
     active = summarize_sessions(traced, data_clock(window, frames)).where(F.col("status") == ACTIVE)

@@ -28,9 +28,13 @@ FILES, FEED = "files", "feed"
 LOADS_PER_PAGE = 64
 
 
-def publish_events(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
-    """Add events to the landing table, except on days for which this load has landed already."""
+def publish_events(warehouse: Warehouse, events: DataFrame, load_id: str, writer: str = "") -> None:
+    """Add events to the landing table, except on days for which this load has landed already.
+
+    They are read twice. A load without a ``writer`` counts as a writer of its own.
+    """
     rows = events.withColumns({"ingest_day": utc_day("ingest_ts"), "load_id": F.lit(load_id)})
+    warehouse.arrivals.enter(rows, load_id, writer or load_id)
     unknown = no_rows(warehouse.spark, warehouse.landing.schema)
     warehouse.landing.add_partitions(rows.unionByName(unknown, allowMissingColumns=True))
 
@@ -83,7 +87,7 @@ class Load:
             return
         events, receipts = number(claim["id_before"])
         events = events.withColumn("writer", F.lit(self.writer))
-        publish_events(self.warehouse, events, self.load_id)
+        publish_events(self.warehouse, events, self.load_id, f"{self.kind}/{self.writer}")
         self._file(receipts.withColumn("load_id", F.lit(self.load_id)), claim["load_no"])
         self._claim.write(claim | {"done": True})
 

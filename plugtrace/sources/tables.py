@@ -81,6 +81,13 @@ class Table:
             return self._scan(self.schema, folders).select(*self.columns)
         return no_rows(self.spark, self.schema)
 
+    def read_nested(self, partitions: Collection[tuple]) -> DataFrame:
+        """Like ``read``, for inner partitions, each named by all of its partition values."""
+        paths = sorted({self.below(*partition).path for partition in partitions})
+        if folders := [path for path in paths if files.exists(self.spark, path)]:
+            return self._scan(self.schema, folders).select(*self.columns)
+        return no_rows(self.spark, self.schema)
+
     def read_with_origins(self, partitions: Collection) -> DataFrame:
         """The rows of stored partitions, each with its ``file_name`` and its ``first_file``."""
         rows = self._scan(f"{self.schema}, {ORIGIN} string", self._folders(partitions))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from plugtrace import schemas
 from plugtrace.functions.times import utc_day
 from plugtrace.runtime import no_rows, scratch_folder
+from plugtrace.sources.arrivals import ArrivalIndex
 from plugtrace.sources.marks import HighWaterMark
 from plugtrace.sources.tables import Table
 
@@ -45,6 +46,11 @@ class Warehouse:
         """Frames as they landed, replays included, with the file or feed that each came from."""
         return self.table("raw_events", schemas.LANDING, "ingest_day", "load_id")
 
+    @property
+    def arrivals(self) -> ArrivalIndex:
+        """The way to the landing table's newest loads, which is all that live views read."""
+        return ArrivalIndex(self.landing, f"{self.root}/_arrivals")
+
     @property
     def receipts(self) -> Table:
         """How many lines each load ingested and skipped, per file or feed."""
