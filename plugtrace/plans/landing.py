@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtrace.functions.times import utc_day
+from plugtrace.operators.drift import day_checksums
 from plugtrace.operators.lines import (
     accepted_frames,
     classify_lines,
@@ -39,12 +40,34 @@ def land_events(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
 
 
 def land_new_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Land those of the events whose id is neither in the landing table nor in the archive."""
-    days = warehouse.landing.partitions_of(events.select(utc_day("ingest_ts").alias("ingest_day")))
+    """Land those of the events whose id is neither in the landing table nor in the archive.
+
+    A day whose ids have the same count and checksum in the archive is passed over. Only the ids of
+    the other days are compared one by one.
+    """
+    ids = events.select("event_id", utc_day("ingest_ts").alias("ingest_day"))
+    offered = _id_checksums(ids)
+    days = {day for day, *_ in offered}
     landed, archived = (table.read(days) for table in (warehouse.landing, warehouse.archive))
-    known = landed.select("event_id").union(archived.select("event_id"))
-    new = broadcast_if_small(settle(events.select("event_id").join(known, "event_id", "left_anti")))
-    land_events(warehouse, events.join(new, "event_id", "left_semi"), f"events-{uuid.uuid4().hex}")
+    open_days = {day for day, *_ in offered - _id_checksums(archived)}
+    ids = warehouse.landing.within(ids, open_days).select("event_id")
+    known = landed.select("event_id").union(archived.select("event_id")).where(_in_id_range(ids))
+
+    rows = events.withColumn("ingest_day", utc_day("ingest_ts"))
+    rows = warehouse.landing.within(rows, open_days)
+    if not known.isEmpty():
+        new = settle(ids.join(known, "event_id", "left_anti"))
+        rows = rows.where(_in_id_range(new)).join(broadcast_if_small(new), "event_id", "left_semi")
+    land_events(warehouse, rows, f"events-{uuid.uuid4().hex}")
+
+
+def _id_checksums(rows: DataFrame) -> set[tuple]:
+    return set(day_checksums(rows.select("event_id", "ingest_day"), "ingest_day").collect())
+
+
+def _in_id_range(ids: DataFrame) -> Column:
+    """A test that all these ids pass. Ids tend to rise, so a scan skips most others by it."""
+    return F.col("event_id").between(*ids.agg(F.min("event_id"), F.max("event_id")).first())
 
 
 def land_lines(

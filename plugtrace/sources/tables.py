@@ -19,6 +19,9 @@ ORIGIN = "first_file"
 # Streams do not see a file whose name begins with this character.
 UNANNOUNCED = "~"
 
+# Appended rows that would make files of fewer rows than this, on average, are worth a shuffle.
+SMALL_FILE_ROWS = 10_000
+
 # The characters that Spark escapes in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -66,11 +69,11 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _in_path(self) -> dict[str, Column]:
-        return {
-            name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1).cast(kind)
-            for name, kind in column_types(self.schema).items()
-            if name in self.partition_by
-        }
+        def value(name: str) -> Column:
+            rest = F.substring_index("_metadata.file_path", f"/{name}=", -1)
+            return F.substring_index(rest, "/", 1).cast(column_types(self.schema)[name])
+
+        return {name: value(name) for name in self.columns if name in self.partition_by}
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the given top-level partitions, or of all. No other folder is even listed.
@@ -185,15 +188,23 @@ class Table:
         """Append the rows whose integer ``key`` their partition lacks, and rewrite no file.
 
         Keys tend to rise, so the statistics of older files rule them out of the comparison.
-        ``rows`` are read twice.
+        ``rows`` are read twice, and regrouped only if they would otherwise make small files.
         """
-        bounds = F.min(key), F.max(key), F.collect_set(self.partition_by[0])
-        lowest, highest, partitions = rows.agg(*bounds).first()
+        top = self.partition_by[0]
+        pieces = rows.groupBy(top, F.spark_partition_id()).agg(
+            F.min(key).alias("lowest"), F.max(key).alias("highest"), F.count("*").alias("size")
+        )
+        bounds = F.min("lowest"), F.max("highest"), F.collect_set(top), F.avg("size")
+        lowest, highest, partitions, file_rows = pieces.agg(*bounds).first()
         if not partitions:
             return
         stored = self.read(partitions).where(F.col(key).between(lowest, highest)).select(key)
-        missing = rows.join(stored, key, "left_anti").select(*self.columns)
-        self._publish(missing.hint("rebalance", *self.partition_by), len(self.partition_by) + 1)
+        are_all_new = stored.isEmpty()
+        missing = rows if are_all_new else rows.join(stored, key, "left_anti")
+        missing = missing.select(*self.columns)
+        if not are_all_new or file_rows < SMALL_FILE_ROWS:
+            missing = missing.hint("rebalance", *self.partition_by)
+        self._publish(missing, len(self.partition_by) + 1)
 
     def clear_all(self, partitions: DataFrame) -> None:
         """Empty any number of partitions in one job, by swapping a hidden file into each."""

@@ -11,6 +11,7 @@ from plugtrace.plans.archive import archive_new
 from plugtrace.plans.landing import land_feed_lines, land_files, load_log_files, total_counts
 from plugtrace.plans.loads import FEED, FILES, Load
 from plugtrace.runtime import settle
+from plugtrace.schemas import EVENT_COLUMNS
 from plugtrace.sources import files
 from plugtrace.sources.logs import FILES_PER_LOAD, LOG_PATTERN, list_logs
 from plugtrace.sources.tables import Table
@@ -106,4 +107,6 @@ def archive_landed(warehouse: Warehouse, every: str | None = None) -> StreamingQ
     def process(batch: DataFrame, _: int) -> None:
         archive_new(batch, warehouse.archive)
 
-    return Job(warehouse, "archive_landed").start(warehouse.landing.stream(), process, every)
+    # A batch computes every column of its stream, whichever of them are used.
+    landed = warehouse.landing.stream().select(*EVENT_COLUMNS)
+    return Job(warehouse, "archive_landed").start(landed, process, every)
