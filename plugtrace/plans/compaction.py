@@ -6,6 +6,9 @@ overwritten from the copy, and a note lets a later run repeat that step. So no s
 File names rise in the order in which they became visible. A merged file holds consecutive files and
 takes the name of the last, so a stream that has had them all passes over it, and any other reads
 it. Its rows remember their first file, by which a job that had only some of them drops those.
+
+Rows take ten times their stored size in memory, so no task sorts a whole merged file. The copy is
+sorted in small runs that do not overlap, and a merged file is its runs one after the other.
 """
 
 from collections.abc import Callable, Collection
@@ -17,13 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugtrace.operators.drift import day_checksums
-from plugtrace.runtime import broadcast_if_small, settle
+from plugtrace.runtime import broadcast_if_small, settle, tuned
 from plugtrace.sources import files
 from plugtrace.sources.marks import Note
 from plugtrace.sources.tables import ORIGIN, UNANNOUNCED, Table
 
 TARGET_BYTES = 128 << 20
 
+# The stored bytes that one task sorts.
+RUN_BYTES = 4 << 20
+
 # Rewrites days as so many files each, and names their last files if those names have changed.
 Merge = Callable[[Table, dict[date, int], int], dict[date, str] | None]
 
@@ -70,11 +76,14 @@ def _swap_in(archive: Table, copy: DataFrame, bins: int, expected: set[tuple]) -
     """Overwrite the copy's days with one file per bin, check those, and show them to streams."""
     days = [day for day, *_ in expected]
     merged = copy.repartitionById(bins, "bin").select(*archive.columns, ORIGIN)
-    archive.overwrite(merged, UNANNOUNCED)
+    # Unless it has a writer to spare, Spark sorts a task's rows by day, although they have but one.
+    with tuned(archive.spark, "spark.sql.maxConcurrentOutputFileWriters", 2):
+        replace(archive, sort_by=()).overwrite(merged, UNANNOUNCED)
     stored = archive.read_with_origins(days)
     if _fingerprints(archive, stored) != expected:
         raise RuntimeError(f"the merged files of {archive.path} differ from their checked copy")
-    names = stored.groupBy("ingest_day", "file_name").agg(F.max(ORIGIN).alias("last"))
+    last_origin = F.array_max(F.collect_set(ORIGIN))  # The plain maximum of text sorts all rows.
+    names = stored.groupBy("ingest_day", "file_name").agg(last_origin.alias("last"))
     for day, name, last in names.orderBy("ingest_day", "last").collect():
         folder = archive.below(day).path
         files.publish(archive.spark, f"{folder}/{name}", f"{folder}/{last}")
@@ -92,7 +101,12 @@ def finish_compaction(archive: Table, before_adding: DataFrame | None = None) ->
 def _merge(archive: Table, bins: dict[date, int], target_bytes: int) -> None:
     aside, total = files.OwnFolder(archive.spark, archive.path), sum(bins.values())
     path = f"{aside.path}/rows"
-    _in_bins(archive, bins, target_bytes).drop("file_name").write.parquet(path)
+    size = _footprint(archive, bins).agg(F.sum("bytes")).first()[0]
+    rows, order = _in_bins(archive, bins, target_bytes).drop("file_name"), ("bin", *archive.sort_by)
+    runs = rows.repartitionByRange(-(-size // RUN_BYTES), *order).sortWithinPartitions(*order)
+    # This shuffle gives its disk space back before the one that gathers the runs needs as much.
+    with tuned(archive.spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        runs.write.parquet(path)
     copy = archive.spark.read.parquet(path)
     expected = _fingerprints(archive, copy)
     # The days are listed anew, so this also notices rows that were added in the meantime.

@@ -2,6 +2,7 @@
 
 import posixpath
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -44,6 +45,8 @@ Meanwhile = Callable[..., Future]
 _SMALLEST_SCAN_TASK_BYTES = 4 << 20
 _SMALLEST_PARSE_TASK_BYTES = 128 << 10
 
+_SETTING_LOCKS = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -60,6 +63,18 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@contextmanager
+def tuned(spark: SparkSession, setting: str, value: int | bool) -> Iterator[None]:
+    """Change, for one block, a setting on which no result depends. Threads take turns at it."""
+    with _SETTING_LOCKS.setdefault(setting, threading.RLock()):
+        configured = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, configured)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 

@@ -131,3 +131,21 @@ def test_reading_a_day_lists_no_other(runs):
 
 def test_a_missing_archive_needs_nothing(warehouse):
     assert compact_archive(warehouse.archive).count() == 0
+
+
+def test_no_task_sorts_a_whole_merged_file(spark, runs, monkeypatch):
+    runs.run(3, 4, 5, DAY_MINUTES)
+    writer, merges = Table._writer, []
+
+    def watched(table, rows, *arguments):
+        spare_writers = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        merges.append((table.sort_by, spare_writers, len(rows.inputFiles())))
+        return writer(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_writer", watched)
+    size = sum(file.stat().st_size for file in data_files(runs.archive, FIRST))
+    monkeypatch.setattr(compaction, "RUN_BYTES", size // 3 + 1)
+    assert values(compact_archive(runs.archive), "files_after") == [1, 1]
+    assert merges == [((), "2", 3)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_rows(runs.archive.read(), runs.rows)
