@@ -47,6 +47,10 @@ def _trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def _trim_start(text: Column) -> Column:
+    return F.ltrim(text, F.lit(WHITE_SPACE))
+
+
 @reusable
 def _parsed(name: str) -> Column:
     return once(bind_analyzed(F.col(name), parse_strict))
@@ -61,10 +65,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Give each non-blank line either the frame columns or the ``rejection`` that skips it."""
     allow_repeated_keys(lines.sparkSession)
     sender = F.substring_index("_line", SEPARATOR, 1)
-    body = _trim(F.substr("_line", F.length(sender) + len(SEPARATOR) + 1))
+    body = _trim_start(F.substr("_line", F.length(sender) + len(SEPARATOR) + 1))
+    # Trimming the end passes over the whole text, and the usual line has no need of it.
+    text = F.col("line_text")
+    line = F.when(text.endswith("]"), _trim_start(text)).otherwise(_trim(text))
     parsed = (
         lines.where(~is_blank())
-        .select("*", _trim("line_text").alias("_line"))
+        .select("*", line.alias("_line"))
         .select(
             *lines.columns,
             _trim(sender).alias("_sender"),

@@ -40,6 +40,14 @@ def list_files(path: str, pattern: str, _: Iterator[pa.RecordBatch]) -> Iterator
     )
 
 
+def keep_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the rows whose ``file_name`` is that of a file in the folder."""
+    system, root = _locate(folder)
+    for batch in batches:
+        found = system.get_file_info([f"{root}/{name}" for name in batch["file_name"].to_pylist()])
+        yield batch.filter(pa.array([entry.is_file for entry in found], pa.bool_()))
+
+
 def _after_last_break(data: bytes) -> int:
     return max(data.rfind(b"\n"), data.rfind(b"\r")) + 1
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugtrace.runtime import no_rows
+from plugtrace.runtime import no_rows, tuned
 from plugtrace.sources import byte_ranges, files
 
 LOG_PATTERN = "ocpp-data-*.txt"
@@ -59,6 +59,16 @@ def list_logs(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     return spark.range(0, 1, 1, 1).mapInArrow(listing, "file_name string, size bigint")
 
 
+def present_files(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    """The paths, in order, of those of a load's files that are still in the folder.
+
+    A task looks them up, which spares the driver a dozen calls into the JVM for each.
+    """
+    keep = partial(byte_ranges.keep_files, files.qualified(spark, folder))
+    present = file_names(spark, names).coalesce(1).mapInArrow(keep, "file_name string")
+    return sorted(f"{folder}/{name}" for (name,) in present.collect())
+
+
 def read_stretches(
     spark: SparkSession, stretches: Sequence[Stretch], name: str | None = None
 ) -> DataFrame:
@@ -82,7 +92,11 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in paths]
     # Spark gives the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(literal_paths).select(
+    # By default, Spark starts a task for each path just to learn its size.
+    cores = spark.sparkContext.defaultParallelism
+    with tuned(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        lines = spark.read.text(literal_paths)
+    return lines.select(
         name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),

@@ -12,8 +12,7 @@ from plugtrace.plans.landing import land_feed_lines, land_files, load_log_files,
 from plugtrace.plans.loads import FEED, FILES, Load
 from plugtrace.runtime import settle
 from plugtrace.schemas import EVENT_COLUMNS
-from plugtrace.sources import files
-from plugtrace.sources.logs import FILES_PER_LOAD, LOG_PATTERN, list_logs
+from plugtrace.sources.logs import FILES_PER_LOAD, LOG_PATTERN, list_logs, present_files
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
 from plugtrace.streaming.batches import Job, batch_name
@@ -71,8 +70,7 @@ def watch_drop_folder(
         while batch := names.where(F.col("file_name") > last_name).take(files_per_load):
             last_name = batch[-1].file_name
             load_id = f"{scan_id}-{hashlib.sha256(last_name.encode()).hexdigest()[:16]}"
-            paths = [f"{folder}/{file.file_name}" for file in batch]
-            if paths := [path for path in paths if files.is_file(spark, path)]:
+            if paths := present_files(spark, folder, [file.file_name for file in batch]):
                 land_files(Load(warehouse, FILES, writer, load_id), paths, scanned_at, arrivals)
 
     return job.start_ticking(scan, every)

@@ -7,9 +7,11 @@ import pytest
 from plugtrace.operators.profiling import log_profile
 from plugtrace.plans.history import run_history
 from plugtrace.plans.landing import ingest_report, land_events
-from plugtrace.sources import snapshot
+from plugtrace.sources import files, snapshot
 from plugtrace.sources.logs import file_names, read_logs
-from tests.compare import assert_rows
+from plugtrace.streaming import ingest
+from tests.compare import assert_rows, values
+from tests.crashes import crash_in
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +51,22 @@ def test_history_from_files_and_feed(spark, unruly_snapshot, drop_folder, wareho
         [row for row in unruly_snapshot.load_log_files() if row["file_name"] in names],
         json_columns=["payload"],
     )
+
+
+def test_a_scan_asks_the_jvm_about_no_single_file(warehouse, tmp_path, monkeypatch):
+    folder, asked, locate = tmp_path / "drop", [], files.locate
+    folder.mkdir()
+    for number in range(3):
+        (folder / f"ocpp-data-{number}.txt").write_text('c : [3,"u",{}]\n')  # A made-up frame.
+
+    def watched(spark, path):
+        asked.append(path)
+        return locate(spark, path)
+
+    monkeypatch.setattr(files, "locate", watched)
+    with crash_in(ingest, "land_files"):
+        ingest.watch_drop_folder(str(folder), warehouse).awaitTermination()
+    (folder / "ocpp-data-1.txt").unlink()
+    ingest.watch_drop_folder(str(folder), warehouse).awaitTermination()
+    assert values(warehouse.landing.read(), "source") == ["ocpp-data-0.txt", "ocpp-data-2.txt"]
+    assert not [path for path in asked if path.endswith(".txt")]
