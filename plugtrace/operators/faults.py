@@ -23,11 +23,15 @@ def is_fault() -> Column:
     return F.coalesce((F.col("action") == STATUS_NOTIFICATION) & reports_error, F.lit(False))
 
 
-def _possible_faults(events: DataFrame) -> DataFrame:
+def may_be_fault() -> Column:
     """A cheap test before parsing: without escapes, a healthy report spells out its error code."""
     payload = F.col("payload")
     names_error = payload.rlike(rf'"errorCode"\s*+:(?!\s*+"{NO_ERROR}")')
-    return of_action(events, STATUS_NOTIFICATION).where(names_error | payload.contains("\\u"))
+    return (F.col("action") == STATUS_NOTIFICATION) & (names_error | payload.contains("\\u"))
+
+
+def _possible_faults(events: DataFrame) -> DataFrame:
+    return events.where(may_be_fault())
 
 
 def _fault_reports(typed: DataFrame, *extra_columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ is therefore an overwrite keyed by that id, and every read of state leaves that
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plugtrace.functions.json_values import allow_repeated_keys
 from plugtrace.operators.matching import matching
-from plugtrace.runtime import broadcast_if_small, is_single_machine, no_rows, settle
+from plugtrace.runtime import (
+    SESSION_SETTINGS,
+    broadcast_if_small,
+    is_single_machine,
+    no_rows,
+    settle,
+)
 from plugtrace.sources import files
 from plugtrace.sources.tables import ORIGIN, Table
 from plugtrace.sources.warehouse import Warehouse
@@ -36,6 +42,20 @@ def _state_partitions(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, configured)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Spark's default store holds all state on the heap. Use it only if the session asks for it."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, SESSION_SETTINGS[setting])
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def batch_name(batch: DataFrame, batch_id: int) -> str:
     """Equal for a repeated batch, but not for a query that lost its progress and counts anew."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -69,9 +89,12 @@ class Job:
         allow_repeated_keys(stream.sparkSession)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         has_state_store = output_mode == "update"
-        with _state_partitions(stream.sparkSession) if has_state_store else nullcontext():
-            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        if not has_state_store:
+            return writer.start()
+        with _state_partitions(stream.sparkSession), _state_on_disk(stream.sparkSession):
+            return writer.start()
 
     def start_ticking(self, process: Callable[[str], None], every: str | None) -> StreamingQuery:
         """Like ``start``, for a job that finds its own input. It is given the ``batch_name``."""

@@ -47,7 +47,7 @@ def resolve_new_stops(
         firsts = frames.groupBy(*keys).agg(F.min_by(asks, F.struct(*ARRIVAL)).alias("asks"))
         if retraced is not None:
             firsts = firsts.join(retraced, "charger_id", "left_anti")
-        past = state.look_up(_keyed_by(firsts.where("asks"), keys)).where(~asks)
+        past = settle(state.look_up(_keyed_by(firsts.where("asks"), keys)).where(~asks))
         together = frames.unionByName(past, allowMissingColumns=True)
         return split_groups(together, keys, ARRIVAL)
 

@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plugtrace.runtime import scratch_folder
+from plugtrace.runtime import scratch_folder, tuned
 from plugtrace.sources import files
 
 DELIVERIES = 3
 
 _MIN_FILE_ROWS = 2_000
 
+# Compressed JSON is slow to parse. In larger tasks, most cores would wait for the last few.
+_TASK_BYTES = 8 << 20
+_ROW_GROUP_BYTES = _TASK_BYTES // 2
+
 
 def replay(
     rows: DataFrame,
@@ -37,7 +41,12 @@ def replay(
     # Enough files for each delivery to keep all cores busy.
     file_rows = max(count // (deliveries * spark.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
     writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_rows)
-    writer.partitionBy("delivery").parquet(f"{folder}/pending")
+    writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+    # Dictionaries cost more than they save in row groups this small.
+    writer = writer.option("parquet.enable.dictionary", False)
+    # With a file open for each delivery, no task has to sort its rows first.
+    with tuned(spark, "spark.sql.maxConcurrentOutputFileWriters", deliveries + 1):
+        writer.partitionBy("delivery").parquet(f"{folder}/pending")
 
     files.make_folder(spark, f"{folder}/inbox")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
@@ -45,4 +54,5 @@ def replay(
         pending = f"{folder}/pending/delivery={number}"
         if files.exists(spark, pending):
             files.publish(spark, pending, f"{folder}/inbox/{number}")
-            start(reader.parquet(f"{folder}/inbox")).awaitTermination()
+            with tuned(spark, "spark.sql.files.maxPartitionBytes", _TASK_BYTES):
+                start(reader.parquet(f"{folder}/inbox")).awaitTermination()

@@ -1,6 +1,6 @@
 """Keep sessions, readings and daily statistics current as frames arrive, however late.
 
-Each payload is parsed once, and distinct session frames go into a ledger. As keyed state, the job
+Only the frames that count are digested, and distinct ones go into a ledger. As keyed state, the job
 keeps each connector's latest session as one running tally, each charger's last arrival, the links
 that resolve Stops, and the faults. A batch needs those alone, and writes only the keys it changes.
 
@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plugtrace.functions.payload import FIELDS, may_have_member
 from plugtrace.functions.times import shifted, utc_day
-from plugtrace.operators.faults import is_fault
+from plugtrace.operators.faults import is_fault, may_be_fault
 from plugtrace.operators.fleet import daily_stats
-from plugtrace.operators.payloads import event_time, of_action
+from plugtrace.operators.payloads import event_time, of_action, with_fields
 from plugtrace.operators.replays import with_frame_digest
 from plugtrace.operators.sessions import (
     ACTIVE_SECONDS,
@@ -29,10 +30,16 @@ from plugtrace.operators.sessions import (
     restated_sessions,
     session_readings,
 )
-from plugtrace.operators.tracing import SESSION_FIELDS, is_session_frame, trace_frames
+from plugtrace.operators.tracing import (
+    SESSION_ACTIONS,
+    SESSION_FIELDS,
+    is_session_frame,
+    may_be_session_frame,
+    trace_frames,
+)
 from plugtrace.protocol import METER_VALUES, START, STOP
 from plugtrace.runtime import Meanwhile, broadcast_if_small, overlapping, settle
-from plugtrace.schemas import ARRIVAL, CONNECTOR
+from plugtrace.schemas import ARRIVAL, CONNECTOR, column_types
 from plugtrace.sources.marks import Note
 from plugtrace.sources.tables import Table
 from plugtrace.sources.warehouse import Warehouse
@@ -48,6 +55,9 @@ _OPENING, _CHARGING, _FAULT, _CLOCK = "opening", "charging", "fault", "clock"
 # The ledger's files are sorted by shelf, which is one of so many groups of chargers.
 _CHARGER_SHELVES = 4_096
 
+# Only readings show these fields.
+_READING_FIELDS = ("meter_time", "soc_pct")
+
 _FRAMES = (
     "digest binary, displaces boolean, event_id bigint, ingest_ts timestamp, charger_id string, "
     "unique_id string, action string, connector_id bigint, transaction_id bigint, reason string, "
@@ -89,7 +99,7 @@ def track_sessions(
 ) -> StreamingQuery:
     """Upsert sessions, open ones included, as frames land. Of copies the first to arrive counts."""
     keeper = _Keeper(Job(warehouse, "track_sessions"), sites, ARRIVAL, readings=False, daily=False)
-    return keeper.start(events, every)
+    return keeper.start(events, every, unused=_READING_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -102,8 +112,11 @@ class _Keeper:
     readings: bool
     daily: bool
 
-    def start(self, events: DataFrame, every: str | None) -> StreamingQuery:
-        frames = leading_copies(_ledger_candidates(events), ["lateness", *self.precedence])
+    def start(
+        self, events: DataFrame, every: str | None, unused: Collection[str] = ()
+    ) -> StreamingQuery:
+        candidates = _ledger_candidates(events, self.daily, unused)
+        frames = leading_copies(candidates, ["lateness", *self.precedence])
         return self.job.start(frames.drop("lateness"), self.process, every, output_mode="update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -135,10 +148,11 @@ class _Keeper:
             still_open = still_open.join(retraced, "charger_id", "left_anti")
 
         stops = resolve_new_stops(self.job.part("links"), batch_id, new, retraced, meanwhile)
-        traced = settle(_trace(of_action(new, START, METER_VALUES).unionByName(stops), still_open))
-        tallies = merge_tallies(
-            traced, F.min("ingest_ts").alias("ingest_ts"), F.bool_or("is_new").alias("is_new")
-        )
+        traced = _trace(of_action(new, START, METER_VALUES).unionByName(stops), still_open)
+        if self.readings or self.daily:
+            traced = settle(traced)
+        extra = F.min("ingest_ts").alias("ingest_ts"), F.bool_or("is_new").alias("is_new")
+        tallies = settle(merge_tallies(traced, *extra))
         meanwhile(state.update, _changed_standing(new, tallies))
         if self.readings:
             meanwhile(self._store_readings, session_readings(traced), retraced, retraced_days)
@@ -206,33 +220,51 @@ class _Keeper:
         return days, warehouse.daily.within(replace(state, batch_id=batch_id + 1).read(), days)
 
 
-def _ledger_candidates(events: DataFrame) -> DataFrame:
+def _ledger_candidates(events: DataFrame, faults: bool, unused: Collection[str]) -> DataFrame:
     """Type the events, and enter each for the places that it can win in ``leading_copies``.
 
-    A session frame or fault competes with its copies. Every event also competes to be the last
-    to have arrived and the one with the newest payload time; the two winners make the clock.
+    A session frame competes with its copies, and so does a fault if ``faults`` are wanted. Every
+    event also competes to have the newest payload time or, if it has none, to be the last to have
+    arrived; the two winners make the clock. ``unused`` fields are left null.
     """
-    role = (
-        F.when(is_fault(), _FAULT)
-        .when(F.col("action").isin(STOP, METER_VALUES), _CHARGING)
-        .when(is_session_frame(), _OPENING)
+    is_charging = F.col("action").isin(STOP, METER_VALUES)
+    role = F.when(is_charging, _CHARGING).when(is_session_frame(), _OPENING)
+    may_count, fields = may_be_session_frame(), [f for f in SESSION_FIELDS if f not in unused]
+    if faults:
+        role, may_count = role.when(is_fault(), _FAULT), may_count | may_be_fault()
+        fields += ["error_code", "stated_time"]
+    frames = _typed_where(events, may_count, fields).withColumns(
+        {
+            **{name: F.lit(None).cast(column_types(_FRAMES)[name]) for name in unused},
+            "digest": F.when(role.isNotNull(), F.col("digest")),
+            # Once it is in the digest, a message id only serves to tie a reply to its Start.
+            "unique_id": F.when(role == _OPENING, F.col("unique_id")),
+        }
     )
-    frames = with_frame_digest(events, *SESSION_FIELDS, "error_code", "stated_time")
 
     def entry(digest: Column, lateness: Column, role: Column) -> Column:
         return F.struct(digest.alias("digest"), lateness.alias("lateness"), role.alias("role"))
 
+    place = F.when(F.col("payload_time").isNull(), "ingest_ts").otherwise("payload_time")
     entries = F.array(
         entry(F.col("digest"), F.lit(0).cast("bigint"), role),
-        *[
-            entry(F.lit(time).cast("binary"), -F.unix_micros(time), F.lit(_CLOCK))
-            for time in ("ingest_ts", "payload_time")
-        ],
+        entry(place.cast("binary"), -F.unix_micros(event_time()), F.lit(_CLOCK)),
     )
     kept = ("event_id", "ingest_ts", "charger_id", "unique_id", "action", *SESSION_FIELDS)
     return frames.select(*kept, F.inline(entries)).dropna(subset=["role", "lateness"])
 
 
+def _typed_where(events: DataFrame, wanted: Column, fields: Sequence[str]) -> DataFrame:
+    """``with_frame_digest`` for the ``wanted`` events. Of the others only the time is read."""
+    payload, may_state_time = F.col("payload"), may_have_member(*FIELDS["payload_time"].members)
+    other = F.when(wanted, None).when(may_state_time, payload)
+    parted = events.withColumns({"wanted_payload": F.when(wanted, payload), "payload": other})
+    timed = with_fields(parted, "payload_time").withColumnRenamed("payload_time", "other_time")
+    timed = timed.drop("payload").withColumnRenamed("wanted_payload", "payload")
+    frames = with_frame_digest(timed, *fields)
+    return frames.withColumn("payload_time", F.coalesce("payload_time", "other_time"))
+
+
 def _clock(payload_micros: int | None, arrival_micros: int | None) -> Column:
     micros = arrival_micros if payload_micros is None else payload_micros
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
